@@ -1,0 +1,41 @@
+"""Surrogate keys without a global sort or a counter."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from salesmart.functions.expressions import listed, with_columns
+
+# Several lanes per shuffle partition even out how lanes hash onto partitions.
+LANES_PER_PARTITION = 16
+
+
+def lane_count(rows: DataFrame) -> int:
+    """The number of lanes, which follows the session's shuffle parallelism."""
+    return LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def lane_of(natural_key: Sequence[str], lanes: int) -> str:
+    """The lane of a row. Distinct keys spread evenly, whatever their parts have in common."""
+    return f"pmod(xxhash64({listed(natural_key)}), {lanes}L)"
+
+
+def assign_keys(
+    rows: DataFrame, column: str, natural_key: Sequence[str], after: int = 0
+) -> DataFrame:
+    """Give a distinct key above ``after`` to every row that has none in ``column`` yet.
+
+    Each lane numbers its new rows in natural key order, and the lanes interleave their numbers.
+    Keys are nearly dense and depend on the rows alone, so a task that is run again hands out the
+    same ones. ``natural_key`` must be unique.
+    """
+    if column not in rows.columns:
+        rows = rows.selectExpr("*", f"CAST(NULL AS bigint) AS {column}")
+    lanes = lane_count(rows)
+    lane = lane_of(natural_key, lanes)
+    place = (
+        f"count_if({column} IS NULL) OVER "
+        f"(PARTITION BY {lane} ORDER BY {listed(natural_key)} ROWS UNBOUNDED PRECEDING)"
+    )
+    new_key = f"{after}L + ({place} - 1) * {lanes} + {lane} + 1"
+    return with_columns(rows, **{column: f"coalesce({column}, {new_key})"})
