@@ -1,6 +1,6 @@
 """The checks that a database would enforce as constraints, run as queries over Parquet."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from salesmart.dimensions.model import (
     PROMOTION,
     STORE,
 )
-from salesmart.facts.model import FACTS, INVENTORY, SALES, Role
+from salesmart.facts.model import FACTS, INVENTORY, SALES, Fact, Role
 from salesmart.facts.star import StagedStar, Star, open_star
 from salesmart.functions.expressions import aggregate, listed, literal, named
 from salesmart.functions.parsing import to_amount, to_integer
@@ -166,35 +166,41 @@ def count_orphans(star: Star, **dimensions_of: Star) -> DataFrame:
     Each keyword names a result column and the star whose dimensions it is counted against. Facts
     are counted per member first, so only distinct members meet the dimensions.
     """
-    roles = list(dict.fromkeys(role for fact in FACTS for role in fact.roles))
-    member = ["role_name", "member"]
+    member = ["dimension_name", "member"]
 
-    def pointers(role: Role, columns: Sequence[str]) -> dict[str, str]:
-        return {"role_name": literal(role.name), "member": f"concat_ws(chr(31), {listed(columns)})"}
+    def pointer(role: Role, columns: Iterable[str]) -> list[str]:
+        values = [literal(role.dimension.table.name), f"concat_ws(chr(31), {listed(columns)})"]
+        return named(dict(zip(member, values)))
 
-    uses = []
-    for fact in FACTS:
+    def pointers(fact: Fact) -> DataFrame:
         rows = star.select(fact, [column for role in fact.roles for column in star.link(role)])
-        each = (f"struct({listed(named(pointers(role, star.link(role))))})" for role in fact.roles)
-        uses.append(rows.selectExpr(f"'{fact.table.name}' AS fact_name", f"inline(array({listed(each)}))"))
-    used = aggregate(union_all(uses), ["fact_name", *member], facts="count(*)")
-    held = union_all(
-        role.dimension.with_reserved(other.members(role.dimension)).selectExpr(
-            *named(pointers(role, star.link(role).values())), f"'{name}' AS holder"
+        by_role = listed(
+            f"struct('{role.name}' AS role_name, {listed(pointer(role, star.link(role)))})"
+            for role in fact.roles
         )
-        for name, other in dimensions_of.items()
-        for role in roles
+        return rows.selectExpr(f"'{fact.table.name}' AS fact_name", f"inline(array({by_role}))")
+
+    def members(holder: str, role: Role) -> DataFrame:
+        identity = star.link(role).values()
+        rows = dimensions_of[holder].all_members(role.dimension, identity)
+        return rows.selectExpr(*pointer(role, identity), f"'{holder}' AS holder")
+
+    roles = {role.dimension: role for fact in FACTS for role in fact.roles}.values()
+    held = aggregate(
+        union_all(members(holder, role) for holder in dimensions_of for role in roles),
+        member,
+        **{f"in_{holder}": f"bool_or(holder = '{holder}')" for holder in dimensions_of},
     )
-    holders = aggregate(
-        held, member, **{f"in_{name}": f"bool_or(holder = '{name}')" for name in dimensions_of}
+    used = aggregate(
+        union_all(map(pointers, FACTS)), ["fact_name", "role_name", *member], facts="count(*)"
     )
-    foreign_keys = listed(f"('{fact.table.name}', '{role.name}', 0L)" for fact in FACTS for role in fact.roles)
-    unused = star.spark.sql(f"VALUES {foreign_keys} AS foreign_keys(fact_name, role_name, facts)")
+    every_key = (f"('{fact.table.name}', '{role.name}', 0L)" for fact in FACTS for role in fact.roles)
+    unused = star.spark.sql(f"VALUES {listed(every_key)} AS unused(fact_name, role_name, facts)")
     return aggregate(
-        union_all([used.join(holders, member, "left"), unused]),
+        union_all([used.join(held, member, "left"), unused]),
         ["fact_name", "role_name"],
         fact_rows="sum(facts)",
-        **{name: f"sum(if(in_{name}, 0, facts))" for name in dimensions_of},
+        **{holder: f"sum(if(in_{holder}, 0, facts))" for holder in dimensions_of},
     )
 
 

@@ -6,12 +6,11 @@ begins, so the ordinary as-of lookup finds it, and it is never the current versi
 
 from pyspark.sql import DataFrame
 
-from salesmart.dimensions.lookup import look_up
+from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.model import UNKNOWN, Dimension, is_real
 from salesmart.functions.dates import HIGH_DATE
 from salesmart.functions.expressions import aggregate, listed, literal, with_columns
 from salesmart.operators.combine import union_all
-from salesmart.operators.keys import assign_keys
 from salesmart.sources.warehouse import Batch, Snapshot
 
 PLACEHOLDER_VERSION = 0
@@ -28,7 +27,7 @@ def add_placeholders(batch: Batch, dimension: Dimension, mentions: DataFrame, da
     """Make sure that every real id in ``mentions`` has a member on its ``day``."""
     (natural_id,) = dimension.natural_key
     stored = batch.read(dimension.table).where(f"{dimension.key} > 0")
-    resolved = look_up(mentions, dimension, stored, {"member_key": dimension.key}, day)
+    resolved = look_up(mentions, [Lookup(dimension, stored, {"member_key": dimension.key})], day)
     unresolved = resolved.where(f"member_key = {UNKNOWN.key} AND {is_real(natural_id)}")
     needed = aggregate(unresolved, [natural_id], needed_from=f"min({day})")
 
@@ -47,8 +46,8 @@ def add_placeholders(batch: Batch, dimension: Dimension, mentions: DataFrame, da
             **_where("needed_from IS NOT NULL", batch, valid_from="needed_from"),
         },
     ).drop("needed_from")
-    keyed = assign_keys(placeholders, dimension.key, [natural_id], batch.last_key(dimension.table))
-    batch.replace(dimension.table, union_all([closed.where(f"NOT {IS_PLACEHOLDER}"), keyed]), [False])
+    others = closed.where(f"NOT {IS_PLACEHOLDER}")
+    batch.replace(dimension.table, union_all([others, placeholders]), partitions=[False])
     batch.marks[_mark(dimension)] = True
     fill_placeholders(batch, dimension)
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from salesmart.dimensions.calendar import calendar
 from salesmart.dimensions.inferred import fill_placeholders, has_placeholders
-from salesmart.dimensions.members import first_load_date, flag_combinations, observations
+from salesmart.dimensions.members import first_load_date, flag_combinations, observations, versions
 from salesmart.dimensions.model import DATE, DIMENSIONS, ORDER_JUNK, Dimension, is_real
 from salesmart.functions.expressions import listed, literal, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.history import keep_history, overwrite_history
-from salesmart.operators.keys import assign_keys
 from salesmart.quality.validation import clean_input
 from salesmart.session import run_together
 from salesmart.sources.staging import REF_ORDER_FLAG, Staging
@@ -33,23 +32,28 @@ def load_dimensions(
     run_together(batch.spark, (partial(_load, batch, staging, each) for each in dimensions))
 
 
-def merge_versions(batch: Batch, dimension: Dimension, clean: DataFrame, first_load: date) -> None:
+def merge_versions(
+    batch: Batch, dimension: Dimension, clean: DataFrame, first_load: date | None
+) -> None:
     """Type 2: close changed versions, open their successors and overwrite the rest in place."""
-    current = batch.read(dimension.table, partitions=[True])
     observed = observations(dimension, clean, F.expr(literal(first_load)))
-    history = keep_history(
-        _after_stored(dimension, current, "valid_from", observed),
-        dimension.natural_key,
-        RECENCY,
-        dimension.tracked,
-        fixed=[*dimension.fixed, "stored"],
-    )
-    continued = with_columns(
-        history,
-        version_number="version_number + coalesce(stored.version_number - 1, 0)",
-        stored="if(version_number = 1, stored, NULL)",
-    )
-    batch.replace(dimension.table, key_and_stamp(batch, dimension, continued), partitions=[True])
+    if batch.holds(dimension.table):
+        current = batch.read(dimension.table, partitions=[True])
+        continued = keep_history(
+            _after_stored(dimension, current, "valid_from", observed),
+            dimension.natural_key,
+            RECENCY,
+            dimension.tracked,
+            fixed=[*dimension.fixed, "stored"],
+        )
+        history = with_columns(
+            continued,
+            version_number="version_number + coalesce(stored.version_number - 1, 0)",
+            stored="if(version_number = 1, stored, NULL)",
+        )
+    else:
+        history = versions(dimension, observed)
+    batch.replace(dimension.table, table_rows(batch, dimension, history), partitions=[True])
     if has_placeholders(batch, dimension):
         fill_placeholders(batch, dimension)
 
@@ -59,45 +63,46 @@ def merge_overwrites(batch: Batch, dimension: Dimension, clean: DataFrame) -> No
     observed = clean.where(is_real(*dimension.natural_key)).selectExpr(
         "*", "load_date AS effective_date", "load_date AS first_load_date"
     )
-    members = overwrite_history(
-        _after_stored(dimension, batch.read(dimension.table), "last_changed_date", observed),
-        dimension.natural_key,
-        RECENCY,
-        compared=dimension.feed.column_names,
-        fixed=["first_load_date", "stored"],
-    )
-    batch.replace(dimension.table, key_and_stamp(batch, dimension, members))
+    fixed = ["first_load_date"]
+    if batch.holds(dimension.table):
+        stored = batch.read(dimension.table)
+        observed = _after_stored(dimension, stored, "last_changed_date", observed)
+        fixed.append("stored")
+    compared = dimension.feed.column_names
+    members = overwrite_history(observed, dimension.natural_key, RECENCY, compared, fixed)
+    batch.replace(dimension.table, table_rows(batch, dimension, members))
 
 
-def key_and_stamp(batch: Batch, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Make table rows of members that carry their ``stored`` row, null for a new one.
+def table_rows(batch: Batch, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Stamp members for storing, and add the reserved ones, which are constants.
 
-    A stored row keeps its key and insert time, and its other stamps too if nothing in it changed.
-    The reserved members are constants, so writing them again changes nothing.
+    A member that carries its ``stored`` row keeps that row's key and insert time, and its other
+    stamps too if nothing in it changed.
     """
-    validity = ["version_number", "valid_from", "valid_to"] if dimension.is_versioned else []
-    compared = [*dimension.feed.column_names, *validity]
-    is_same = " AND ".join(f"{column} = stored.{column}" for column in compared)
-    stamped = with_columns(
-        batch.stamp(members.selectExpr("*", f"{is_same} AS _is_same")),
-        dw_inserted_at="coalesce(stored.dw_inserted_at, dw_inserted_at)",
-        **{dimension.key: f"stored.{dimension.key}"},
-        **{
-            stamp: f"if(_is_same, stored.{stamp}, {stamp})"
-            for stamp in ("dw_batch_id", "dw_source_system", "dw_updated_at")
-        },
-    )
-    identity = [*dimension.natural_key, *validity[:1]]
-    keyed = assign_keys(stamped, dimension.key, identity, after=batch.last_key(dimension.table))
-    return dimension.with_reserved(keyed.drop("stored"))
+    stamped = batch.stamp(members)
+    if "stored" in members.columns:
+        validity = ["version_number", "valid_from", "valid_to"] if dimension.is_versioned else []
+        compared = [*dimension.feed.column_names, *validity]
+        is_same = f"struct({listed(compared)}) = struct({listed(f'stored.{c}' for c in compared)})"
+        stamped = with_columns(
+            stamped,
+            dw_inserted_at="coalesce(stored.dw_inserted_at, dw_inserted_at)",
+            **{dimension.key: f"stored.{dimension.key}"},
+            **{
+                stamp: f"if({is_same}, stored.{stamp}, {stamp})"
+                for stamp in ("dw_batch_id", "dw_source_system", "dw_updated_at")
+            },
+        )
+    return dimension.with_reserved(dimension.table.conform(stamped))
 
 
 def add_flag_combinations(batch: Batch, allowed: DataFrame) -> None:
     """Append the combinations of order flags that the junk dimension lacks."""
     table, flags = ORDER_JUNK.table, list(ORDER_JUNK.natural_key)
-    new = flag_combinations(allowed).join(batch.read(table), flags, "left_anti")
-    keyed = batch.stamp(assign_keys(new, ORDER_JUNK.key, flags, after=batch.last_key(table)))
-    batch.append(table, keyed if batch.holds(table) else ORDER_JUNK.with_reserved(keyed))
+    missing = flag_combinations(allowed).join(batch.read(table), flags, "left_anti")
+    # Written by one task, the few combinations get consecutive keys, which fit an int.
+    new = table.conform(batch.stamp(missing)).coalesce(1)
+    batch.append(table, new if batch.holds(table) else ORDER_JUNK.with_reserved(new))
 
 
 def seed_reserved_members(batch: Batch) -> int:

@@ -1,17 +1,28 @@
 """Resolve natural keys to dimension members, as of a day where the dimension keeps history."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.dimensions.model import NOT_APPLICABLE, UNKNOWN, Dimension
-from salesmart.functions.expressions import listed, with_columns
-from salesmart.operators.combine import join_hot
+from salesmart.functions.expressions import listed, named
+from salesmart.operators.combine import splittable_match
 
 # Put before a column of a versioned dimension, this asks for the member's value today.
 AS_IS = "current_"
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """What to fetch from a dimension's real ``members``: new names mapped to its columns."""
+
+    dimension: Dimension
+    members: DataFrame
+    wanted: Mapping[str, str]
+
+
 def attribute(dimension: Dimension, column: str) -> str:
     """A column of the dimension, or an as-is column, as an expression over all its versions."""
     if not column.startswith(AS_IS):
@@ -20,33 +31,37 @@ def attribute(dimension: Dimension, column: str) -> str:
     return f"max_by({column.removeprefix(AS_IS)}, version_number) OVER ({member})"
 
 
-def look_up(
-    rows: DataFrame,
-    dimension: Dimension,
-    members: DataFrame,
-    wanted: Mapping[str, str],
-    day: str | None = None,
-) -> DataFrame:
-    """Add ``wanted`` (new name to dimension column) to rows that carry the natural key.
+def look_up(rows: DataFrame, lookups: Sequence[Lookup], day: str | None = None) -> DataFrame:
+    """Add the wanted columns to rows that carry the natural key of each dimension.
 
     A versioned dimension answers with the version valid on ``day``, never simply the current one,
     so a late fact still meets its own past. No row is dropped or doubled: one that names Not
     Applicable gets that member's values, and any other without a match gets those of Unknown.
     """
-    found = [f"{attribute(dimension, column)} AS _found_{name}" for name, column in wanted.items()]
-    condition = "true"
+    joined, answers = rows, {}
+    for lookup in lookups:
+        joined = _join_members(joined, lookup, day)
+        for name, column in lookup.wanted.items():
+            answers[name] = f"coalesce(_found_{name}, {_fallback(lookup.dimension, column)})"
+    kept = (column for column in rows.columns if column not in answers)
+    return joined.selectExpr(*kept, *named(answers)) if answers else rows
+
+
+def _join_members(rows: DataFrame, lookup: Lookup, day: str | None) -> DataFrame:
+    dimension, prefix = lookup.dimension, f"_{lookup.dimension.table.name}_"
+    matched_on = list(dimension.natural_key)
+    match = splittable_match(matched_on, [prefix + column for column in matched_on])
     if dimension.is_versioned:
-        found += ["valid_from AS _valid_from", "valid_to AS _valid_to"]
-        condition = f"{day} >= _valid_from AND {day} <= _valid_to"
-    candidates = members.selectExpr(*dimension.natural_key, *found)
-    matched = join_hot(rows, candidates, dimension.natural_key, "left", condition)
-
-    def resolved(name: str, column: str) -> str:
-        not_applicable = dimension.reserved_value(NOT_APPLICABLE, column.removeprefix(AS_IS))
-        unknown = dimension.reserved_value(UNKNOWN, column.removeprefix(AS_IS))
-        fallback = f"if({dimension.names_member(NOT_APPLICABLE)}, {not_applicable}, {unknown})"
-        return f"coalesce(_found_{name}, {fallback})"
-
-    answers = {name: resolved(name, column) for name, column in wanted.items()}
-    helpers = [f"_found_{name}" for name in wanted]
-    return with_columns(matched, **answers).drop("_valid_from", "_valid_to", *helpers)
+        matched_on += ["valid_from", "valid_to"]
+        match += f" AND {day} >= {prefix}valid_from AND {day} <= {prefix}valid_to"
+    candidates = lookup.members.selectExpr(
+        *(f"{column} AS {prefix}{column}" for column in matched_on),
+        *(f"{attribute(dimension, own)} AS _found_{name}" for name, own in lookup.wanted.items()),
+    )
+    return rows.join(candidates, F.expr(match), "left")
+
+
+def _fallback(dimension: Dimension, column: str) -> str:
+    not_applicable = dimension.reserved_value(NOT_APPLICABLE, column.removeprefix(AS_IS))
+    unknown = dimension.reserved_value(UNKNOWN, column.removeprefix(AS_IS))
+    return f"if({dimension.names_member(NOT_APPLICABLE)}, {not_applicable}, {unknown})"

@@ -5,7 +5,7 @@ Not Applicable member (no value was expected). Facts therefore never carry a nul
 a fact to a dimension never loses a row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.dates import HIGH_DATE, LOW_DATE
 from salesmart.functions.expressions import Value, listed, literal
-from salesmart.operators.combine import union_all
 from salesmart.quality import feeds
 from salesmart.quality.feeds import Feed
 from salesmart.sources.tables import LINEAGE, RECENCY, STAMPS, Table
@@ -91,18 +90,18 @@ class Dimension:
         same = (f"{column} = {self.reserved_value(member, column)}" for column in self.natural_key)
         return f"({' AND '.join(same)})"
 
-    def reserved_members(self, spark: SparkSession) -> DataFrame:
-        """The two reserved rows, with all columns of the table."""
+    def reserved_members(self, spark: SparkSession, columns: Sequence[str] = ()) -> DataFrame:
+        """The two reserved rows, with some or by default all columns of the table."""
+        columns = columns or list(self.table.types)
         rows = (
-            f"({listed(self.reserved_value(member, column) for column in self.table.types)})"
+            f"({listed(self.reserved_value(member, column) for column in columns)})"
             for member in RESERVED
         )
-        return spark.sql(f"VALUES {listed(rows)} AS reserved({listed(self.table.types)})")
+        return spark.sql(f"VALUES {listed(rows)} AS reserved({listed(columns)})").coalesce(1)
 
     def with_reserved(self, members: DataFrame) -> DataFrame:
-        """Real members followed by the reserved ones, in the columns that ``members`` has."""
-        reserved = self.reserved_members(members.sparkSession)
-        return union_all([members, reserved]).selectExpr(*members.columns)
+        """Real members, in any of the table's columns, followed by the reserved ones."""
+        return members.union(self.reserved_members(members.sparkSession, members.columns))
 
 
 def _table(name: str, feed: Feed, history: str, partition_by: tuple[str, ...] = ()) -> Table:

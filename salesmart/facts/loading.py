@@ -9,12 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from salesmart.dimensions.lookup import look_up
+from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact
 from salesmart.facts.rows import dated_positions, standing_lines, with_profit, with_stock_value
 from salesmart.functions.dates import date_key, month_of_key
 from salesmart.functions.expressions import aggregate, literal, with_columns
-from salesmart.operators.keys import assign_keys
 from salesmart.operators.latest import latest_with_totals
 from salesmart.operators.upsert import upsert
 from salesmart.quality.feeds import WARN
@@ -44,8 +43,7 @@ def merge_sales(batch: Batch, lines: DataFrame, months: Sequence[int]) -> DataFr
         year_partition=f"if({year} > {LAST_PARTITION_YEAR}, 'p_max', concat('p_', {year}))",
         order_month_key=month_of_key("order_date_key"),
     )
-    merged = _merge(batch, SALES, incoming, months)
-    return assign_keys(merged, "sales_key", SALES.grain, after=batch.last_key(SALES.table))
+    return _merge(batch, SALES, incoming, months)
 
 
 def load_inventory(batch: Batch, positions: DataFrame) -> None:
@@ -68,15 +66,13 @@ def load_inventory(batch: Batch, positions: DataFrame) -> None:
 
 def resolve_keys(batch: Batch, fact: Fact, rows: DataFrame) -> DataFrame:
     """Add the surrogate key of every role. Sales also get the product's cost on the order date."""
+    lookups = []
     for role in fact.roles:
-        if role.is_date:
-            continue
-        wanted = {role.key: role.dimension.key}
-        if fact is SALES and role is PRODUCT:
-            wanted["unit_cost"] = "unit_cost"
-        members = batch.read(role.dimension.table).where(f"{role.dimension.key} > 0")
-        rows = look_up(rows, role.dimension, members, wanted, fact.day.name)
-    return rows
+        if not role.is_date:
+            cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
+            members = batch.read(role.dimension.table).where(f"{role.dimension.key} > 0")
+            lookups.append(Lookup(role.dimension, members, {role.key: role.dimension.key, **cost}))
+    return look_up(rows, lookups, fact.day.name)
 
 
 def months_to_rewrite(batch: Batch, table: Table, rows: DataFrame, day: str) -> list[int]:

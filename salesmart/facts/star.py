@@ -6,14 +6,14 @@ warehouse or straight on staging; both give the same rows.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.dimensions.lookup import attribute, look_up
+from salesmart.dimensions.lookup import Lookup, attribute, look_up
 from salesmart.dimensions.members import staged_members
 from salesmart.dimensions.model import DATE, Dimension
 from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact, Role
@@ -21,7 +21,6 @@ from salesmart.facts.rows import dated_positions, standing_lines, with_profit, w
 from salesmart.functions.dates import date_key, key_between
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import TOTAL_TYPE
-from salesmart.operators.keys import assign_keys
 from salesmart.operators.latest import latest_per_key
 from salesmart.quality.cleansing import read_valid
 from salesmart.sources.staging import Staging
@@ -69,7 +68,11 @@ class Star(ABC):
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar with its reserved members."""
-        return DATE.with_reserved(self.members(DATE))
+        return self.all_members(DATE, DATE.table.types)
+
+    def all_members(self, dimension: Dimension, columns: Iterable[str]) -> DataFrame:
+        """Some columns of a dimension's rows, with its reserved members."""
+        return dimension.with_reserved(self.members(dimension).selectExpr(*columns))
 
     @abstractmethod
     def members(self, dimension: Dimension) -> DataFrame:
@@ -102,10 +105,8 @@ class StoredStar(Star):
         self.spark = snapshot.spark
         self.snapshot = snapshot
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        """The stored calendar."""
-        return self.snapshot.read(DATE.table)
+    def all_members(self, dimension: Dimension, columns: Iterable[str]) -> DataFrame:
+        return self.snapshot.read(dimension.table).selectExpr(*columns)
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self.snapshot.read(dimension.table).where(f"{dimension.key} > 0")
@@ -154,7 +155,8 @@ class StoredStar(Star):
 class StagedStar(Star):
     """The star that loading all of staging would give, computed without storing anything.
 
-    Its rows belong to no batch, so their ``dw_batch_id`` is that of their landing.
+    Its rows belong to no batch: their ``dw_batch_id`` is that of their landing, and ``sales_key``
+    only tells the rows of one query apart.
     """
 
     def __init__(self, staging: Staging) -> None:
@@ -177,13 +179,12 @@ class StagedStar(Star):
     def describe(self, fact: Fact, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Look up the attributes among ``columns`` for rows that still carry natural ids."""
         needs_cost = fact is SALES and not _NEEDS_COST.isdisjoint(columns)
+        lookups = []
         for role in fact.roles:
-            wanted = _wanted(role, columns)
-            if needs_cost and role is PRODUCT:
-                wanted["unit_cost"] = "unit_cost"
-            if wanted and not role.is_date:
-                members = self.members(role.dimension)
-                rows = look_up(rows, role.dimension, members, wanted, fact.day.name)
+            cost = {"unit_cost": "unit_cost"} if needs_cost and role is PRODUCT else {}
+            if not role.is_date and (wanted := _wanted(role, columns) | cost):
+                lookups.append(Lookup(role.dimension, self.members(role.dimension), wanted))
+        rows = look_up(rows, lookups, fact.day.name)
         return with_profit(rows) if needs_cost else rows
 
     def _rows(self, fact: Fact, columns: Collection[str], period: Period | None) -> DataFrame:
@@ -200,7 +201,7 @@ class StagedStar(Star):
     def _sales(self, valid: DataFrame, columns: Collection[str]) -> DataFrame:
         lines = standing_lines(valid)
         if "sales_key" in columns:
-            lines = assign_keys(lines, "sales_key", SALES.grain)
+            lines = lines.selectExpr("*", "monotonically_increasing_id() + 1 AS sales_key")
         return self.describe(SALES, lines, columns)
 
     def _inventory(self, valid: DataFrame, columns: Collection[str]) -> DataFrame:

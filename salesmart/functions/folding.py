@@ -20,6 +20,7 @@ def fold_text(column: str) -> Column:
 
     @F.pandas_udf("string")
     def fold_batch(texts: pd.Series) -> pd.Series:
-        return texts.map({text: fold(text) for text in texts.dropna().unique()})
+        folded = {text: fold(text) for text in texts.dropna().unique()}
+        return pd.Series([folded.get(text) for text in texts], dtype=object)
 
     return fold_batch(column)

@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import aggregate, listed, named
 from salesmart.mart.rollups import customer_rfm
@@ -40,7 +42,7 @@ def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
     if not moments.customers:
         return customers.selectExpr("*", "1 AS segment")
     scaled = (f"({name} - {moments[name].mean}D) / {moments[name].spread}D" for name in FEATURES)
-    points = customers.selectExpr("*", f"array({listed(scaled)}) AS features")
+    points = customers.withColumn("features", array_to_vector(F.expr(f"array({listed(scaled)})")))
 
     def fit(seed: int):
         return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE).fit(points)

@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import listed, with_columns
 from salesmart.operators.combine import union_all
-from salesmart.operators.keys import lane_count, lane_of
 from salesmart.operators.latest import newest_first
 
 
@@ -23,20 +21,17 @@ def upsert(
 
     Where both hold a key, the row that is greater in ``order`` wins, the incoming one on a tie,
     so the result does not depend on the order of arrival. Whichever wins, the columns named in
-    ``from_stored`` and ``from_incoming`` come from that side. The result is partitioned by lane,
-    so ``assign_keys`` on the same key needs no further shuffle.
+    ``from_stored`` and ``from_incoming`` come from that side.
     """
-    lane = lane_of(key, lane_count(stored))
-    both = union_all(
-        [stored.selectExpr("*", "false AS _incoming"), incoming.selectExpr("*", "true AS _incoming")]
-    )
-    rivals = f"(PARTITION BY {lane}, {listed(key)} ORDER BY {newest_first([*order, '_incoming'])})"
+    stored = stored.selectExpr("*", "false AS _incoming")
+    incoming = incoming.selectExpr("*", "true AS _incoming")
+    rivals = f"(PARTITION BY {listed(key)} ORDER BY {newest_first([*order, '_incoming'])})"
 
     def take(column: str, is_own: str) -> str:
         return f"if({is_own}, {column}, coalesce(lead({column}) OVER {rivals}, {column}))"
 
     ranked = with_columns(
-        both.repartition(F.expr(lane)),
+        union_all([stored, incoming]),
         _age=f"row_number() OVER {rivals}",
         **{column: take(column, "NOT _incoming") for column in from_stored},
         **{column: take(column, "_incoming") for column in from_incoming},

@@ -11,7 +11,6 @@ from salesmart.facts.star import open_star
 from salesmart.functions.expressions import named, with_columns
 from salesmart.operators.combine import join_hot
 from salesmart.operators.history import keep_history
-from salesmart.operators.keys import assign_keys
 from salesmart.session import run_together
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
@@ -20,6 +19,7 @@ CUSTOMER_PROFILE = Table(
     "warehouse",
     "dim_customer_profile",
     "profile_key bigint, loyalty_tier string, customer_segment string",
+    surrogate_key="profile_key",
 )
 CUSTOMER_ADDRESS = Table(
     "warehouse",
@@ -28,6 +28,7 @@ CUSTOMER_ADDRESS = Table(
     "email string, city string, state_province string, country string, region string, "
     "postal_code string, signup_date date, valid_from date, valid_to date, is_current boolean, "
     "first_customer_version int, last_customer_version int",
+    surrogate_key="address_key",
 )
 SALES_BY_PROFILE = Table(
     "warehouse",
@@ -71,8 +72,9 @@ def dim_customer_mini(
     three tables are rebuilt together; the result is the sales with what their keys stand for.
     """
     star = open_star(spark, data_dir)
-    versions = CUSTOMER.with_reserved(star.members(CUSTOMER))
-    profiles = assign_keys(versions.select(*PROFILE).distinct(), "profile_key", PROFILE)
+    history = [*CUSTOMER.feed.column_names, "version_number", "valid_from"]
+    versions = CUSTOMER.with_reserved(star.members(CUSTOMER).selectExpr(*history))
+    profiles = versions.select(*PROFILE).distinct()
     sales = star.sales(
         *SALES.grain,
         "customer_id",
@@ -106,11 +108,10 @@ def _address_versions(versions: DataFrame) -> DataFrame:
         "version_number AS first_customer_version",
         "version_number AS last_customer_version",
     )
-    history = keep_history(
+    return keep_history(
         observed,
         ["customer_id"],
         order=["last_customer_version"],
         tracked=ADDRESS,
         as_opened=["first_customer_version"],
     ).withColumnRenamed("version_number", "address_version")
-    return assign_keys(history, "address_key", ["customer_id", "address_version"])

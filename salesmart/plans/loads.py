@@ -18,6 +18,7 @@ from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
 from salesmart.quality.feeds import EXTRACT_FEEDS, LIST_FEEDS
 from salesmart.quality.quarantine import REJECTED_LIST_ENTRY, quarantine_feeds
+from salesmart.quality.replay import RECOVERED_LINES
 from salesmart.quality.validation import account_for_rows, write_clean_tables
 from salesmart.session import run_together
 from salesmart.sources.staging import CUTOVER, Staging
@@ -59,7 +60,7 @@ class Load:
         )
 
     def load_facts(self) -> None:
-        """Upsert the clean rows that are due. Dimensions must be loaded first."""
+        """Upsert the new clean rows, those held back, and those recovered since the last load."""
         batch = self.batch
         lines = batch.written(SALES.feed.clean_table)
         positions = batch.written(INVENTORY.feed.clean_table)
@@ -67,6 +68,8 @@ class Load:
             held = batch.before.read(SALES.feed.clean_table).where(f"order_date >= DATE'{held_from}'")
             lines = union_all([lines, held])
             positions = union_all([positions, batch.before.read(INVENTORY.feed.clean_table)])
+        if batch.last_written(RECOVERED_LINES) > batch.before.last_written(SALES.feed.clean_table):
+            lines = union_all([lines, batch.read(RECOVERED_LINES)])
         if self.cutover:
             batch.marks[_HELD_BACK_FROM] = self.cutover.isoformat()
             load_sales(batch, lines, last_day=self.cutover - timedelta(days=1))
@@ -86,7 +89,9 @@ class Load:
             for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)
         )
         feeds = aggregate(landings, ["feed"], rows="count(*)", latest="max(_loaded_at)").collect()
-        self.batch.count(rows_read=sum(feed.rows for feed in feeds))
+        # Rows that this very batch landed were counted then.
+        landed = [feed.source.name for feed in EXTRACT_FEEDS if self.batch.wrote(feed.source)]
+        self.batch.count(rows_read=sum(feed.rows for feed in feeds if feed.feed not in landed))
         self.batch.marks[_READ_THROUGH] = {
             **self.batch.marks.get(_READ_THROUGH, {}),
             **{feed.feed: feed.latest.isoformat() for feed in feeds},

@@ -84,7 +84,8 @@ def quarantine_replay(
 ) -> DataFrame:
     """Apply the staff's corrections to the quarantined order lines and show how each line fares.
 
-    A warehouse without a quarantine first gets one from the staged order lines.
+    A warehouse without a quarantine first gets one from the staged order lines. The next load
+    takes the recovered lines into the sales fact.
     """
     staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.snapshot().holds(REJECTED_RECORD):

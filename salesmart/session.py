@@ -9,15 +9,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# ANSI mode makes an overflowing amount fail its load. Adaptive execution picks broadcast joins
-# from measured sizes and splits the partitions of hot join keys.
 SETTINGS = {
+    # An amount that overflows must fail its load.
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Broadcast joins are chosen from measured sizes, and the partitions of hot keys are split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A load is well over a hundred stages; these keep down the time spent planning them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

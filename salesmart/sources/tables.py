@@ -25,8 +25,9 @@ def column_types(schema: str) -> dict[str, str]:
 class Table:
     """A Parquet table in one of the layers staging, warehouse, mart and meta.
 
-    ``partition_by`` splits it into folders. With ``sort_by``, each partition is also gathered into
-    evenly sized files and sorted, so that readers can skip row groups.
+    Rows without a ``surrogate_key`` get one as they are written. ``partition_by`` splits the table
+    into folders. With ``sort_by``, each partition is also gathered into evenly sized files and
+    sorted, so that readers can skip row groups.
     """
 
     layer: str
@@ -42,9 +43,13 @@ class Table:
         return column_types(self.schema)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, in their declared types."""
-        casts = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items())
-        return rows.selectExpr(*casts)
+        """Exactly the declared columns, in their declared types. Only the key may be missing."""
+        values = {name: name for name in self.types}
+        if self.surrogate_key and self.surrogate_key not in rows.columns:
+            values[self.surrogate_key] = "NULL"
+        return rows.selectExpr(
+            *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.types.items())
+        )
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer removes from plans."""

@@ -161,18 +161,24 @@ class Batch(Snapshot):
         }
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> dict[str, Any]:
-        metrics = {"written": "count(*)"}
-        if table.surrogate_key:
-            metrics["last_key"] = f"max({table.surrogate_key})"
-        if table.layer == "warehouse" and "dw_batch_id" in table.types:
-            is_new = f"dw_inserted_at = {literal(self.started_at)}"
-            metrics["inserted"] = f"count_if(dw_batch_id = {self.batch_id} AND {is_new})"
-            metrics["updated"] = f"count_if(dw_batch_id = {self.batch_id} AND NOT {is_new})"
-        rows = table.conform(rows)
+        """Write rows and return what was observed of them.
+
+        New keys and the counts both arise in the writing stage, after the last shuffle. Of a task
+        that is run twice only one attempt commits, so keys stay distinct and counts exact. Keys
+        have gaps, which spares them a shuffle of their own.
+        """
+        rows, metrics = table.conform(rows), {"written": "count(*)"}
         if table.sort_by:
             gathered = rows.hint("rebalance", *table.partition_by)
             rows = gathered.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        # Observed in the writing stage, where a task that is run again still counts once.
+        if key := table.surrogate_key:
+            new_key = f"{self.last_key(table) + 1}L + monotonically_increasing_id()"
+            keyed = f"coalesce({key}, CAST({new_key} AS {table.types[key]}))"
+            rows, metrics["last_key"] = with_columns(rows, **{key: keyed}), f"max({key})"
+        if "dw_batch_id" in table.types:
+            is_new = f"dw_inserted_at = {literal(self.started_at)}"
+            metrics["inserted"] = f"count_if(dw_batch_id = {self.batch_id} AND {is_new})"
+            metrics["updated"] = f"count_if(dw_batch_id = {self.batch_id} AND NOT {is_new})"
         observation = Observation()
         observed = rows.observe(observation, *map(F.expr, named(metrics)))
         observed.write.partitionBy(*table.partition_by).parquet(path)

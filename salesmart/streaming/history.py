@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.dimensions.inferred import has_placeholders
-from salesmart.dimensions.loading import key_and_stamp, known_first_load, note_first_load
+from salesmart.dimensions.loading import known_first_load, note_first_load, table_rows
 from salesmart.dimensions.members import observations, versions
 from salesmart.dimensions.model import CUSTOMER, Dimension
 from salesmart.functions.expressions import literal, with_columns
@@ -69,7 +69,7 @@ def restate_history(batch: Batch, staged: DataFrame, dimension: Dimension) -> No
     matched = history.selectExpr("*", _OPENING).join(
         stored.selectExpr(*key, _OPENING, "struct(*) AS stored"), [*key, "opening"], "left"
     )
-    batch.replace(dimension.table, union_all([untouched, key_and_stamp(batch, dimension, matched)]))
+    batch.replace(dimension.table, union_all([untouched, table_rows(batch, dimension, matched)]))
 
 
 def _log_table(dimension: Dimension) -> Table:

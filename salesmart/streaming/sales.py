@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.dimensions.lookup import look_up
+from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.model import CHANNEL
 from salesmart.facts.loading import load_sales, months_to_rewrite
 from salesmart.facts.model import SALES
@@ -72,8 +72,9 @@ def update_channel_revenue(batch: Batch, staged: DataFrame) -> None:
     batch.replace(CHANNEL_LINES, latest_per_key(known, SALES.grain, RECENCY), months)
 
     channels = batch.read(CHANNEL.table).where(f"{CHANNEL.key} > 0")
+    known_channel = Lookup(CHANNEL, channels, {"channel_id": "channel_id"})
     totals = aggregate(
-        look_up(batch.written(CHANNEL_LINES), CHANNEL, channels, {"channel_id": "channel_id"}),
+        look_up(batch.written(CHANNEL_LINES), [known_channel]),
         ["channel_id", "order_date_key"],
         line_count="count(*)",
         units_sold="sum(quantity)",
