@@ -76,7 +76,9 @@ BOOKKEEPING_CONSTRAINTS = {
     },
     BATCH_LOG: {
         "ck_etl_batch_status": f"batch_status NOT IN ({listed(map(literal, BATCH_STATUSES))})",
-        "ck_etl_batch_rowcounts": "least(rows_read, rows_inserted, rows_updated, rows_rejected) < 0",
+        "ck_etl_batch_rowcounts": (
+            "least(rows_read, rows_inserted, rows_updated, rows_rejected) < 0"
+        ),
         "ck_etl_batch_timespan": "ended_at < started_at",
     },
     QUALITY_LOG: {
@@ -168,22 +170,31 @@ def count_orphans(star: Star, **dimensions_of: Star) -> DataFrame:
     """
     member = ["dimension_name", "member"]
 
-    def pointer(role: Role, columns: Iterable[str]) -> list[str]:
-        values = [literal(role.dimension.table.name), f"concat_ws(chr(31), {listed(columns)})"]
-        return named(dict(zip(member, values)))
+    def spelt(columns: Iterable[str]) -> str:
+        return f"concat_ws(chr(31), {listed(columns)})"
 
-    def pointers(fact: Fact) -> DataFrame:
+    def uses(fact: Fact) -> DataFrame:
         rows = star.select(fact, [column for role in fact.roles for column in star.link(role)])
-        by_role = listed(
-            f"struct('{role.name}' AS role_name, {listed(pointer(role, star.link(role)))})"
+        by_role = listed(spelt(star.link(role)) for role in fact.roles)
+        pointers = rows.selectExpr(f"posexplode(array({by_role})) AS (place, member)")
+        names = listed(
+            f"struct('{fact.table.name}' AS fact_name, '{role.name}' AS role_name, "
+            f"'{role.dimension.table.name}' AS dimension_name)"
             for role in fact.roles
         )
-        return rows.selectExpr(f"'{fact.table.name}' AS fact_name", f"inline(array({by_role}))")
+        counted = aggregate(pointers, ["place", "member"], facts="count(*)").selectExpr(
+            f"inline(slice(array({names}), place + 1, 1))", "member", "facts"
+        )
+        return union_all([counted, star.spark.sql(f"SELECT inline(array({names})), 0L AS facts")])
 
     def members(holder: str, role: Role) -> DataFrame:
         identity = star.link(role).values()
         rows = dimensions_of[holder].all_members(role.dimension, identity)
-        return rows.selectExpr(*pointer(role, identity), f"'{holder}' AS holder")
+        return rows.selectExpr(
+            f"'{role.dimension.table.name}' AS dimension_name",
+            f"{spelt(identity)} AS member",
+            f"'{holder}' AS holder",
+        )
 
     roles = {role.dimension: role for fact in FACTS for role in fact.roles}.values()
     held = aggregate(
@@ -191,13 +202,8 @@ def count_orphans(star: Star, **dimensions_of: Star) -> DataFrame:
         member,
         **{f"in_{holder}": f"bool_or(holder = '{holder}')" for holder in dimensions_of},
     )
-    used = aggregate(
-        union_all(map(pointers, FACTS)), ["fact_name", "role_name", *member], facts="count(*)"
-    )
-    every_key = (f"('{fact.table.name}', '{role.name}', 0L)" for fact in FACTS for role in fact.roles)
-    unused = star.spark.sql(f"VALUES {listed(every_key)} AS unused(fact_name, role_name, facts)")
     return aggregate(
-        union_all([used.join(held, member, "left"), unused]),
+        union_all(map(uses, FACTS)).join(held, member, "left"),
         ["fact_name", "role_name"],
         fact_rows="sum(facts)",
         **{holder: f"sum(if(in_{holder}, 0, facts))" for holder in dimensions_of},
@@ -224,8 +230,12 @@ def audit_check_constraints(
     )
     both = staged.join(check_ranges(warehouse), "constraint_name")
     counts = both.columns[1:]
-    with_total = both.selectExpr("explode(array(constraint_name, 'ALL')) AS constraint_name", *counts)
-    return aggregate(with_total, ["constraint_name"], **{count: f"sum({count})" for count in counts})
+    with_total = both.selectExpr(
+        "explode(array(constraint_name, 'ALL')) AS constraint_name", *counts
+    )
+    return aggregate(
+        with_total, ["constraint_name"], **{count: f"sum({count})" for count in counts}
+    )
 
 
 def audit_unique_keys(

@@ -7,7 +7,6 @@ from salesmart.dimensions.loading import load_dimensions, seed_reserved_members
 from salesmart.dimensions.model import DIMENSIONS, PROMOTION, RESERVED, Reserved
 from salesmart.facts.loading import resolve_keys
 from salesmart.facts.model import SALES, Role
-from salesmart.facts.rows import standing_lines
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
@@ -43,7 +42,9 @@ def reserved_member_usage(facts: DataFrame) -> DataFrame:
         for role in SALES.roles
         for member in RESERVED
     )
-    members = facts.sparkSession.sql(f"VALUES {names} AS members(role_name, member_key, member_name)")
+    members = facts.sparkSession.sql(
+        f"VALUES {names} AS members(role_name, member_key, member_name)"
+    )
     counts = aggregate(
         uses, ["role_name", "member_key"], lines="count(*)", sales=total("net_sales_amount")
     )
@@ -68,8 +69,7 @@ def dim_reserved_members(
         load_dimensions(batch, staging)
         seed_reserved_members(batch)
         check_reserved_members(batch)
-    lines = standing_lines(read_clean(staging, SALES.feed))
-    return reserved_member_usage(resolve_keys(batch, SALES, lines))
+    return reserved_member_usage(resolve_keys(batch, SALES, read_clean(staging, SALES.feed)))
 
 
 def _member_name(role: Role, member: Reserved) -> str:

@@ -124,7 +124,7 @@ def ask(
     last_day: date | None = None,
     as_is: bool = False,
 ) -> DataFrame:
-    """Compute measures by attributes; --where is a JSON object of each attribute's allowed values."""
+    """Compute measures by attributes; --where maps attributes to allowed values, in JSON."""
     period = (first_day or CALENDAR_START, last_day or CALENDAR_END)
     question = Question(
         SALES if fact == "sales" else INVENTORY,

@@ -13,6 +13,7 @@ from salesmart.sources.staging import CUTOVER
 
 _AT_CUTOVER = "_at_cutover"
 _SOURCE = re.compile(r"\b((?:FROM|JOIN)\s+)([a-z_0-9]+)\b")
+_MACRO_CALL = re.compile(r"\{\{(\w+):(.*?)\}\}", re.DOTALL)
 _LANDED = re.compile(r"stg_\w+|ref_promotion|ref_channel")
 
 # Used in statements as {{name: argument; argument}}. DuckDB divides decimals as doubles, so an
@@ -24,7 +25,9 @@ _MACROS = {
     "yes": "coalesce(upper(trim({0}, ' ')) IN ('Y', '1', 'TRUE', 'YES'), false)",
     "integer": "TRY_CAST(regexp_extract({0}, '^ *(-?[0-9]+) *$', 1) AS INTEGER)",
     "number": "TRY_CAST(regexp_extract({0}, '^ *(-?[0-9]+([.][0-9]+)?) *$', 1) AS DECIMAL(12,2))",
-    "unsigned_integer": "coalesce(TRY_CAST(regexp_extract({0}, '^ *([0-9]+) *$', 1) AS INTEGER), 0)",
+    "unsigned_integer": (
+        "coalesce(TRY_CAST(regexp_extract({0}, '^ *([0-9]+) *$', 1) AS INTEGER), 0)"
+    ),
     "unsigned_number": (
         "coalesce(TRY_CAST(regexp_extract({0}, '^ *([0-9]+([.][0-9]+)?) *$', 1) "
         "AS DECIMAL(12,2)), 0)"
@@ -34,7 +37,8 @@ _MACROS = {
         "AND NOT contains({0}, '0000-') THEN TRY_CAST({0} AS DATE) END"
     ),
     "date_key": (
-        "CASE WHEN year({0}) BETWEEN 2020 AND 2030 THEN strftime({0}, '%Y%m%d')::INTEGER ELSE -1 END"
+        "CASE WHEN year({0}) BETWEEN 2020 AND 2030 "
+        "THEN strftime({0}, '%Y%m%d')::INTEGER ELSE -1 END"
     ),
     "total": "coalesce(sum({0}), 0)::DECIMAL(16,2)",
     "quotient": (
@@ -66,8 +70,9 @@ def complete(query: str, **replaced: str) -> str:
                 parts[name] = definition
 
     gather(query)
-    chain = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in {**parts, "result": query}.items())
-    return re.sub(r"\{\{(\w+):(.*?)\}\}", _expand, f"WITH {chain}\nSELECT * FROM result", flags=re.S)
+    parts["result"] = query
+    chain = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in parts.items())
+    return _MACRO_CALL.sub(_expand, f"WITH {chain}\nSELECT * FROM result")
 
 
 @cache

@@ -73,7 +73,7 @@ def fill_placeholders(batch: Batch, dimension: Dimension) -> None:
 
 
 def _where(condition: str, batch: Batch, **changes: str) -> dict[str, str]:
-    """Expressions that apply ``changes``, and the batch's stamps, to the rows meeting a condition."""
+    """Expressions that apply ``changes`` and the batch's stamps where a condition holds."""
     changes |= {"dw_batch_id": literal(batch.batch_id), "dw_updated_at": literal(batch.started_at)}
     return {column: f"if({condition}, {value}, {column})" for column, value in changes.items()}
 

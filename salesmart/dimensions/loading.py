@@ -28,7 +28,7 @@ from salesmart.sources.warehouse import Batch
 def load_dimensions(
     batch: Batch, staging: Staging, dimensions: Iterable[Dimension] = DIMENSIONS
 ) -> None:
-    """Apply the loads in ``staging`` to stored dimensions; a new one starts with its reserved rows."""
+    """Apply the loads in ``staging`` to stored dimensions, creating any that are missing."""
     run_together(batch.spark, (partial(_load, batch, staging, each) for each in dimensions))
 
 
@@ -124,7 +124,8 @@ def known_first_load(batch: Batch, dimension: Dimension) -> date | None:
 
 def note_first_load(batch: Batch, dimension: Dimension, staged: DataFrame) -> date | None:
     """Move the known first load back if ``staged`` holds an earlier one, and return it."""
-    days = [day for day in (known_first_load(batch, dimension), *first_load_date(staged).first()) if day]
+    (earliest_staged,) = first_load_date(staged).first()
+    days = [day for day in (known_first_load(batch, dimension), earliest_staged) if day]
     if days:
         batch.marks[f"{dimension.table.name}.first_load_date"] = min(days).isoformat()
     return min(days, default=None)

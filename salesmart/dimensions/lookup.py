@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.dimensions.model import NOT_APPLICABLE, UNKNOWN, Dimension
 from salesmart.functions.expressions import listed, named
-from salesmart.operators.combine import splittable_match
+from salesmart.operators.skew import Salting, find_hot_keys, fits_broadcast, join_spread
+from salesmart.sources.tables import RECENCY
 
 # Put before a column of a versioned dimension, this asks for the member's value today.
 AS_IS = "current_"
@@ -31,34 +31,48 @@ def attribute(dimension: Dimension, column: str) -> str:
     return f"max_by({column.removeprefix(AS_IS)}, version_number) OVER ({member})"
 
 
-def look_up(rows: DataFrame, lookups: Sequence[Lookup], day: str | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    day: str | None = None,
+    mentions: DataFrame | None = None,
+) -> DataFrame:
     """Add the wanted columns to rows that carry the natural key of each dimension.
 
     A versioned dimension answers with the version valid on ``day``, never simply the current one,
     so a late fact still meets its own past. No row is dropped or doubled: one that names Not
     Applicable gets that member's values, and any other without a match gets those of Unknown.
+
+    ``mentions`` are rows with about the same keys that can be read without a shuffle. If given,
+    their hot keys are salted in the join to any dimension that is too large to broadcast.
     """
+    can_salt = mentions is not None
+    large = [each for each in lookups if can_salt and not fits_broadcast(each.members)]
+    hot_keys = find_hot_keys(mentions, [each.dimension.natural_key for each in large])
+    salting = {each.dimension: Salting(hot, RECENCY) for each, hot in zip(large, hot_keys)}
     joined, answers = rows, {}
     for lookup in lookups:
-        joined = _join_members(joined, lookup, day)
+        joined = _join_members(joined, lookup, day, salting.get(lookup.dimension))
         for name, column in lookup.wanted.items():
             answers[name] = f"coalesce(_found_{name}, {_fallback(lookup.dimension, column)})"
     kept = (column for column in rows.columns if column not in answers)
     return joined.selectExpr(*kept, *named(answers)) if answers else rows
 
 
-def _join_members(rows: DataFrame, lookup: Lookup, day: str | None) -> DataFrame:
+def _join_members(
+    rows: DataFrame, lookup: Lookup, day: str | None, salting: Salting | None
+) -> DataFrame:
     dimension, prefix = lookup.dimension, f"_{lookup.dimension.table.name}_"
-    matched_on = list(dimension.natural_key)
-    match = splittable_match(matched_on, [prefix + column for column in matched_on])
+    key, validity, is_valid = dimension.natural_key, (), "true"
     if dimension.is_versioned:
-        matched_on += ["valid_from", "valid_to"]
-        match += f" AND {day} >= {prefix}valid_from AND {day} <= {prefix}valid_to"
-    candidates = lookup.members.selectExpr(
-        *(f"{column} AS {prefix}{column}" for column in matched_on),
+        validity = ("valid_from", "valid_to")
+        is_valid = f"{day} >= {prefix}valid_from AND {day} <= {prefix}valid_to"
+    members = lookup.members.selectExpr(
+        *(f"{column} AS {prefix}{column}" for column in (*key, *validity)),
         *(f"{attribute(dimension, own)} AS _found_{name}" for name, own in lookup.wanted.items()),
     )
-    return rows.join(candidates, F.expr(match), "left")
+    member_key = [prefix + column for column in key]
+    return join_spread(rows, members, key, member_key, "left", is_valid, salting)
 
 
 def _fallback(dimension: Dimension, column: str) -> str:

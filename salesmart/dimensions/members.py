@@ -53,7 +53,9 @@ def observations(dimension: Dimension, clean: DataFrame, first_load: Column) ->
 
 def versions(dimension: Dimension, observed: DataFrame) -> DataFrame:
     """The history that the observations tell, comparing tracked columns exactly."""
-    return keep_history(observed, dimension.natural_key, RECENCY, dimension.tracked, dimension.fixed)
+    return keep_history(
+        observed, dimension.natural_key, RECENCY, dimension.tracked, dimension.fixed
+    )
 
 
 def collated_versions(dimension: Dimension, observed: DataFrame) -> DataFrame:

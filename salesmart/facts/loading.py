@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 
 from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact
-from salesmart.facts.rows import dated_positions, standing_lines, with_profit, with_stock_value
+from salesmart.facts.rows import (
+    dated_lines,
+    dated_positions,
+    standing_lines,
+    with_profit,
+    with_stock_value,
+)
 from salesmart.functions.dates import date_key, month_of_key
 from salesmart.functions.expressions import aggregate, literal, with_columns
 from salesmart.operators.latest import latest_with_totals
@@ -39,7 +45,7 @@ def merge_sales(batch: Batch, lines: DataFrame, months: Sequence[int]) -> DataFr
     """The stored sales of some months with clean order lines of those months upserted."""
     year = f"greatest(order_date_key DIV 10000, {FIRST_PARTITION_YEAR})"
     incoming = with_columns(
-        with_profit(resolve_keys(batch, SALES, standing_lines(lines))),
+        with_profit(resolve_keys(batch, SALES, lines)),
         year_partition=f"if({year} > {LAST_PARTITION_YEAR}, 'p_max', concat('p_', {year}))",
         order_month_key=month_of_key("order_date_key"),
     )
@@ -52,7 +58,7 @@ def load_inventory(batch: Batch, positions: DataFrame) -> None:
     Positions with an unresolved day, product or store can fall on the same key, where they
     overwrite each other instead of adding up. How many did is logged as a warning.
     """
-    resolved = resolve_keys(batch, INVENTORY, dated_positions(positions))
+    resolved = resolve_keys(batch, INVENTORY, positions)
     standing = latest_with_totals(
         resolved.drop(*INVENTORY.feed.key), INVENTORY.grain, RECENCY, clean_rows="count(*)"
     )
@@ -64,15 +70,17 @@ def load_inventory(batch: Batch, positions: DataFrame) -> None:
     _log_overwritten_positions(batch)
 
 
-def resolve_keys(batch: Batch, fact: Fact, rows: DataFrame) -> DataFrame:
-    """Add the surrogate key of every role. Sales also get the product's cost on the order date."""
+def resolve_keys(batch: Batch, fact: Fact, clean: DataFrame) -> DataFrame:
+    """Clean rows with the key of every role; of sales the standing lines, with their day's cost."""
     lookups = []
     for role in fact.roles:
         if not role.is_date:
             cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
             members = batch.read(role.dimension.table).where(f"{role.dimension.key} > 0")
             lookups.append(Lookup(role.dimension, members, {role.key: role.dimension.key, **cost}))
-    return look_up(rows, lookups, fact.day.name)
+    if fact is SALES:
+        return look_up(standing_lines(clean), lookups, fact.day.name, dated_lines(clean))
+    return look_up(dated_positions(clean), lookups, fact.day.name, clean)
 
 
 def months_to_rewrite(batch: Batch, table: Table, rows: DataFrame, day: str) -> list[int]:

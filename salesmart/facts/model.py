@@ -34,8 +34,10 @@ class Role:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A fact table, unique on ``grain``. Its first role is the day on which the event happened.
+    """A fact table, unique on ``grain``.
 
+    ``day`` is the role of the event date, which clean rows hold under that role's name. ``roles``
+    are in join order: dimensions that may need a shuffle come first, while rows are still narrow.
     ``amount`` is the column by which loads are reconciled, and ``derived`` are columns that are
     computed for readers instead of being stored.
     """
@@ -43,15 +45,11 @@ class Fact:
     table: Table
     feed: Feed
     grain: tuple[str, ...]
+    day: Role
     roles: tuple[Role, ...]
     amount: str
     derived: Mapping[str, str]
 
-    @property
-    def day(self) -> Role:
-        """The role of the event date; clean rows hold that date under the role's name."""
-        return self.roles[0]
-
     @property
     def month_key(self) -> str:
         """The finest partition column: the event's month as yyyyMM."""
@@ -131,7 +129,8 @@ SALES = Fact(
     ),
     feed=feeds.ORDER_LINES,
     grain=("order_number", "order_line_number", "order_date_key"),
-    roles=(ORDER_DATE, SHIP_DATE, STORE, PROMOTION, CHANNEL, ORDER_JUNK, PRODUCT, CUSTOMER),
+    day=ORDER_DATE,
+    roles=(CUSTOMER, PRODUCT, ORDER_DATE, SHIP_DATE, STORE, PROMOTION, CHANNEL, ORDER_JUNK),
     amount="net_sales_amount",
     derived={
         "ship_date": "if(ship_date_key = 0, NULL, ship_date)",
@@ -152,7 +151,8 @@ INVENTORY = Fact(
     ),
     feed=feeds.INVENTORY,
     grain=("product_key", "store_key", "snapshot_date_key"),
-    roles=(SNAPSHOT_DATE, STORE, PRODUCT),
+    day=SNAPSHOT_DATE,
+    roles=(PRODUCT, SNAPSHOT_DATE, STORE),
     amount="inventory_value_amount",
     derived={"is_below_reorder_point": IS_BELOW_REORDER_POINT},
 )

@@ -21,10 +21,15 @@ def dated_lines(lines: DataFrame) -> DataFrame:
         lines,
         order_date_key=date_key("order_date"),
         ship_date_key=f"if(shipped_date_blank, {NOT_APPLICABLE.key}, {date_key('shipped_date')})",
-        promotion_id=f"if(promotion_id = '', {literal(NOT_APPLICABLE.natural_id)}, promotion_id)",
+        promotion_id=promotion_or_none("promotion_id"),
     )
 
 
+def promotion_or_none(promotion_id: str) -> str:
+    """A clean promotion id, the empty one being that of the Not Applicable member."""
+    return f"if({promotion_id} = '', {literal(NOT_APPLICABLE.natural_id)}, {promotion_id})"
+
+
 def standing_lines(lines: DataFrame) -> DataFrame:
     """The latest clean line of each sales fact key, with its revenue."""
     return with_revenue(latest_per_key(dated_lines(lines), SALES.grain, RECENCY))

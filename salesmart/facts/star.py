@@ -17,9 +17,15 @@ from salesmart.dimensions.lookup import Lookup, attribute, look_up
 from salesmart.dimensions.members import staged_members
 from salesmart.dimensions.model import DATE, Dimension
 from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact, Role
-from salesmart.facts.rows import dated_positions, standing_lines, with_profit, with_stock_value
+from salesmart.facts.rows import (
+    dated_positions,
+    promotion_or_none,
+    standing_lines,
+    with_profit,
+    with_stock_value,
+)
 from salesmart.functions.dates import date_key, key_between
-from salesmart.functions.expressions import aggregate
+from salesmart.functions.expressions import aggregate, named
 from salesmart.functions.measures import TOTAL_TYPE
 from salesmart.operators.latest import latest_per_key
 from salesmart.quality.cleansing import read_valid
@@ -70,6 +76,11 @@ class Star(ABC):
         """The calendar with its reserved members."""
         return self.all_members(DATE, DATE.table.types)
 
+    def last_date_key(self, fact: Fact, days: int = 1) -> Column:
+        """The key of the fact's last event day, or the first of its last few, as a subquery."""
+        keys = self._date_keys(fact, days).distinct().orderBy(F.desc("day_key")).limit(days)
+        return keys.selectExpr("min(day_key)").scalar()
+
     def all_members(self, dimension: Dimension, columns: Iterable[str]) -> DataFrame:
         """Some columns of a dimension's rows, with its reserved members."""
         return dimension.with_reserved(self.members(dimension).selectExpr(*columns))
@@ -83,8 +94,8 @@ class Star(ABC):
         """The fact columns that identify a role's member, mapped to the dimension's columns."""
 
     @abstractmethod
-    def last_date_key(self, fact: Fact) -> Column:
-        """The fact's greatest event date key, as a scalar subquery."""
+    def _date_keys(self, fact: Fact, days: int) -> DataFrame:
+        """A column ``day_key`` that holds at least the last ``days`` event days of the fact."""
 
     @abstractmethod
     def _rows(self, fact: Fact, columns: Collection[str], period: Period | None) -> DataFrame:
@@ -114,14 +125,10 @@ class StoredStar(Star):
     def link(self, role: Role) -> dict[str, str]:
         return {role.key: role.dimension.key}
 
-    def last_date_key(self, fact: Fact) -> Column:
-        last_month = self.snapshot.partitions(fact.table)[-1:]
-        return self.snapshot.read(fact.table, last_month).selectExpr(f"max({fact.day.key})").scalar()
-
     def sales_totals(
         self, by: Sequence[str], period: Period | None = None, **sums: str
     ) -> DataFrame:
-        """When one dimension supplies all of ``by``, it is joined to totals per key, not to lines."""
+        """A dimension that supplies all of ``by`` is joined to totals per key, not to lines."""
         role = next((role for role in SALES.roles if by and set(by) <= set(role.attributes)), None)
         if role is None or role.is_date:
             return super().sales_totals(by, period, **sums)
@@ -129,6 +136,10 @@ class StoredStar(Star):
         labelled = self._join(per_key, role, _wanted(role, by))
         return _add_up(labelled, by, {name: name for name in sums})
 
+    def _date_keys(self, fact: Fact, days: int) -> DataFrame:
+        last_months = self.snapshot.partitions(fact.table)[-days:]
+        return self.snapshot.read(fact.table, last_months).selectExpr(f"{fact.day.key} AS day_key")
+
     def _rows(self, fact: Fact, columns: Collection[str], period: Period | None) -> DataFrame:
         rows = self.snapshot.read(fact.table)
         if period:
@@ -172,10 +183,6 @@ class StagedStar(Star):
         identity = (*role.dimension.natural_key, "version_number")
         return {name: column for name, column in role.attributes.items() if column in identity}
 
-    def last_date_key(self, fact: Fact) -> Column:
-        valid = read_valid(self.staging, fact.feed)
-        return valid.selectExpr(f"max({date_key(fact.day.name)})").scalar()
-
     def describe(self, fact: Fact, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Look up the attributes among ``columns`` for rows that still carry natural ids."""
         needs_cost = fact is SALES and not _NEEDS_COST.isdisjoint(columns)
@@ -184,9 +191,14 @@ class StagedStar(Star):
             cost = {"unit_cost": "unit_cost"} if needs_cost and role is PRODUCT else {}
             if not role.is_date and (wanted := _wanted(role, columns) | cost):
                 lookups.append(Lookup(role.dimension, self.members(role.dimension), wanted))
-        rows = look_up(rows, lookups, fact.day.name)
+        if lookups:
+            rows = look_up(rows, lookups, fact.day.name, self._mentions(fact, lookups))
         return with_profit(rows) if needs_cost else rows
 
+    def _date_keys(self, fact: Fact, days: int) -> DataFrame:
+        valid = read_valid(self.staging, fact.feed)
+        return valid.selectExpr(f"{date_key(fact.day.name)} AS day_key")
+
     def _rows(self, fact: Fact, columns: Collection[str], period: Period | None) -> DataFrame:
         valid = read_valid(self.staging, fact.feed)
         rows = self._sales(valid, columns) if fact is SALES else self._inventory(valid, columns)
@@ -198,6 +210,14 @@ class StagedStar(Star):
                 rows = self._join_calendar(rows, {role.key: DATE.key}, wanted)
         return rows
 
+    def _mentions(self, fact: Fact, lookups: Sequence[Lookup]) -> DataFrame:
+        """The natural keys of all staged rows; validity hardly bears on which are hot."""
+        keys = {column for lookup in lookups for column in lookup.dimension.natural_key}
+        cleaned = {each.name: each.expression for each in fact.feed.columns if each.name in keys}
+        if "promotion_id" in cleaned:
+            cleaned["promotion_id"] = promotion_or_none(cleaned["promotion_id"])
+        return self.staging.read(fact.feed.source).selectExpr(*named(cleaned))
+
     def _sales(self, valid: DataFrame, columns: Collection[str]) -> DataFrame:
         lines = standing_lines(valid)
         if "sales_key" in columns:

@@ -129,7 +129,9 @@ def answer(star: Star, question: Question) -> DataFrame:
     if any(each.is_balance for each in measures.values()):
         # There is at most one row per calendar day.
         rows = rows.join(F.broadcast(_snapshot_days(star, question)), fact.day.key)
-    return aggregate(rows, question.by, **{name: each.expression for name, each in measures.items()})
+    return aggregate(
+        rows, question.by, **{name: each.expression for name, each in measures.items()}
+    )
 
 
 def adhoc_star_query(

@@ -16,7 +16,9 @@ from salesmart.session import materialize
 MIN_HISTORY_DAYS = 400
 
 
-def category_sales_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, data_dir: str, horizon_days: int = 28
+) -> DataFrame:
     """Each category's least squares forecast for the days after the last order date.
 
     All categories share the same days, and a least squares forecast is linear in the observed

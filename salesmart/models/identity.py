@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.dimensions.model import is_real
 from salesmart.functions.expressions import aggregate
-from salesmart.operators.combine import join_hot
 from salesmart.operators.components import connected_components
+from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import read_clean
 from salesmart.quality.feeds import CUSTOMERS
 from salesmart.session import materialize

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ CENTRE_TOLERANCE = 0.01
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """K-means segments of the standardised log features, numbered from the biggest spenders down."""
+    """K-means segments of the standardised log features, the biggest spenders first."""
     features = customer_rfm(spark, data_dir).selectExpr("customer_id", *named(FEATURES))
     return assign_segments(materialize(features, "rfm-features"), segments)
 
@@ -44,8 +44,9 @@ def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
     scaled = (f"({name} - {moments[name].mean}D) / {moments[name].spread}D" for name in FEATURES)
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({listed(scaled)})")))
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE)
+        return k_means.fit(points)
 
     models = run_together(customers.sparkSession, (partial(fit, seed) for seed in range(STARTS)))
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)

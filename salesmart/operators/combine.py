@@ -1,11 +1,8 @@
-"""Unions, and joins that survive a hot key."""
+"""Stacking DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from salesmart.functions.expressions import listed
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,25 +15,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
         return parts[0]
     half = len(parts) // 2
     return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)
-
-
-def splittable_match(key: Sequence[str], other_key: Sequence[str]) -> str:
-    """An equi-join condition under which Spark can spread a hot key over many tasks.
-
-    Adaptive execution broadcasts a side if its measured size allows, and otherwise splits skewed
-    partitions. It can split only when both sides come straight from a shuffle and nothing
-    downstream relies on the join's partitioning, which is not so when one side was just grouped by
-    the same key. Matching on the key's hash as well gives the join shuffles of its own.
-    """
-    pairs = [(f"xxhash64({listed(key)})", f"xxhash64({listed(other_key)})"), *zip(key, other_key)]
-    return " AND ".join(f"{mine} = {theirs}" for mine, theirs in pairs)
-
-
-def join_hot(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, condition: str = "true"
-) -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a side with few rows per key."""
-    other_key = [f"_other_{column}" for column in key]
-    renamed = other.withColumnsRenamed(dict(zip(key, other_key)))
-    match = F.expr(f"{splittable_match(key, other_key)} AND ({condition})")
-    return rows.join(renamed, match, how).drop(*other_key)

@@ -8,12 +8,12 @@ and no component is ever gathered in one task.
 from pyspark.sql import DataFrame
 
 from salesmart.functions.expressions import aggregate
-from salesmart.operators.combine import join_hot
+from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``a`` to ``b``: each linked ``node``, its ``component`` (least node) and ``size``."""
+    """Each ``node`` of the edges ``a``-``b`` with its ``component`` (least node) and ``size``."""
     edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
     merges = [_merge_targets(edges, seed=0)]
     while not (edges := materialize(_contract(edges, merges[-1]), "edges")).isEmpty():

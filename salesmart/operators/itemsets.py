@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from salesmart.functions.expressions import aggregate, listed
-from salesmart.operators.combine import join_hot, union_all
+from salesmart.operators.combine import union_all
+from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
 # Baskets with more items than this may be set aside. It affects the work done, never the result.
@@ -38,15 +39,20 @@ def frequent_itemsets(
         stem = [*stem, f"item_{size - 1}"]
         extended = pairs.withColumnRenamed("rarer", stem[-1])
         itemset = [*stem, "item"]
-        frequent = aggregate(extended, itemset, baskets="count(*)").where(f"baskets >= {min_baskets}")
+        counted = aggregate(extended, itemset, baskets="count(*)")
+        frequent = counted.where(f"baskets >= {min_baskets}")
         if size < max_size:
             frequent = materialize(frequent, "itemsets")
             members = join_hot(extended, frequent, itemset, "left_semi")
-        levels.append(frequent.selectExpr(f"sort_array(array({listed(itemset)})) AS items", "baskets"))
+        levels.append(
+            frequent.selectExpr(f"sort_array(array({listed(itemset)})) AS items", "baskets")
+        )
     return union_all(levels)
 
 
-def _pairs(members: DataFrame, stem: Sequence[str], min_baskets: int, large_basket: int) -> DataFrame:
+def _pairs(
+    members: DataFrame, stem: Sequence[str], min_baskets: int, large_basket: int
+) -> DataFrame:
     """Baskets holding a stem, a ``rarer`` item and an ``item``: all of them for a frequent pair."""
     group, member = [*stem, "basket"], [*stem, "item"]
     large = aggregate(members, group, size="count(*)").where(f"size > {large_basket}")
@@ -57,14 +63,17 @@ def _pairs(members: DataFrame, stem: Sequence[str], min_baskets: int, large_bask
     place = f"row_number() OVER (PARTITION BY {listed(member)} ORDER BY size DESC, basket)"
     aside = in_large.selectExpr("*", f"{place} AS place").where(f"place < {min_baskets}")
     aside = materialize(aggregate(aside, member, aside="collect_list(basket)"), "itemsets")
-    kept = join_hot(members, aside, member, "left").where("array_contains(aside, basket) IS NOT TRUE")
+    kept = join_hot(members, aside, member, "left").where(
+        "array_contains(aside, basket) IS NOT TRUE"
+    )
 
     candidates = aggregate(
         _pairs_within(kept.where("aside IS NOT NULL"), group), [*member, "rarer"], shared="count(*)"
     )
     rarer_aside = aside.selectExpr(*stem, "item AS rarer", "aside AS rarer_aside")
+    candidates = join_hot(candidates, aside, member, "inner")
     probes = (
-        join_hot(join_hot(candidates, aside, member, "inner"), rarer_aside, [*stem, "rarer"], "inner")
+        join_hot(candidates, rarer_aside, [*stem, "rarer"], "inner")
         .where(f"shared + least(size(aside), size(rarer_aside)) >= {min_baskets}")
         .selectExpr(*member, "rarer", "explode(array_union(aside, rarer_aside)) AS basket")
     )

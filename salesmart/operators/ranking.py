@@ -32,5 +32,6 @@ def tile_of(position: str, row_total: str, tiles: int) -> str:
     """NTILE from a known position: tile sizes differ by at most one, the larger ones first."""
     size, larger = f"({row_total} DIV {tiles})", f"({row_total} % {tiles})"
     in_larger = f"{position} <= {larger} * ({size} + 1)"
-    before = f"if({in_larger}, ({position} - 1) DIV ({size} + 1), ({position} - 1 - {larger}) DIV {size})"
-    return f"CAST({before} + 1 AS int)"
+    among_larger = f"({position} - 1) DIV ({size} + 1)"
+    among_smaller = f"({position} - 1 - {larger}) DIV {size}"
+    return f"CAST(if({in_larger}, {among_larger}, {among_smaller}) + 1 AS int)"

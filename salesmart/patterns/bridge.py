@@ -6,7 +6,7 @@ from salesmart.dimensions.model import NOT_APPLICABLE
 from salesmart.facts.star import StagedStar
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
-from salesmart.operators.combine import join_hot
+from salesmart.operators.skew import join_hot
 from salesmart.sources.staging import ORDER_REP, Staging
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse

@@ -1,4 +1,4 @@
-"""A factless fact: what was on promotion where and when. Sales alone cannot show what did not sell."""
+"""A factless fact of what was on promotion, since sales cannot show what did not sell."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from salesmart.dimensions.model import PRODUCT, PROMOTION, STORE
 from salesmart.facts.star import StagedStar, Star
 from salesmart.functions.dates import KNOWN_DATES, calendar_days, date_key
 from salesmart.functions.expressions import aggregate
-from salesmart.operators.combine import join_hot
+from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 from salesmart.sources.staging import PROMOTION_LISTING, Staging
 from salesmart.sources.tables import Table

@@ -9,8 +9,8 @@ from salesmart.dimensions.model import ADDRESS, CUSTOMER
 from salesmart.facts.model import SALES
 from salesmart.facts.star import open_star
 from salesmart.functions.expressions import named, with_columns
-from salesmart.operators.combine import join_hot
 from salesmart.operators.history import keep_history
+from salesmart.operators.skew import join_hot
 from salesmart.session import run_together
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
@@ -95,8 +95,8 @@ def dim_customer_mini(
         at_address = "customer_version BETWEEN first_customer_version AND last_customer_version"
         keyed = join_hot(sales, addresses, ["customer_id"], "inner", at_address)
         batch.replace(SALES_BY_PROFILE, keyed.join(profiles, PROFILE))
-    stored = batch.read(SALES_BY_PROFILE).join(addresses, "address_key").join(profiles, "profile_key")
-    return stored.selectExpr(
+    stored = batch.read(SALES_BY_PROFILE).join(addresses, "address_key")
+    return stored.join(profiles, "profile_key").selectExpr(
         *SALES.grain, "customer_id", "address_version", "profile_key", *PROFILE, "net_sales_amount"
     )
 

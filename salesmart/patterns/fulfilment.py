@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.expressions import aggregate, listed
-from salesmart.operators.combine import join_hot, union_all
+from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_with_totals
+from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import read_clean
 from salesmart.quality.feeds import ORDER_LINES
 from salesmart.sources.staging import CUTOVER, Staging

@@ -10,7 +10,7 @@ from salesmart.facts.model import SALES
 from salesmart.facts.rows import standing_lines
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
-from salesmart.operators.combine import join_hot
+from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import read_clean
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
@@ -31,7 +31,8 @@ def dim_product_inferred(
         add_placeholders(batch, PRODUCT, lines, "order_date")
         placeholders = batch.read(PRODUCT.table, partitions=[False]).where(IS_PLACEHOLDER)
         periods = placeholders.selectExpr("product_id", "valid_to")
-        load_sales(batch, join_hot(lines, periods, ["product_id"], "left_semi", "order_date <= valid_to"))
+        early = join_hot(lines, periods, ["product_id"], "left_semi", "order_date <= valid_to")
+        load_sales(batch, early)
     sales = aggregate(
         batch.read(SALES.table),
         ["product_key"],

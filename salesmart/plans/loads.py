@@ -65,8 +65,8 @@ class Load:
         lines = batch.written(SALES.feed.clean_table)
         positions = batch.written(INVENTORY.feed.clean_table)
         if held_from := batch.marks.pop(_HELD_BACK_FROM, None):
-            held = batch.before.read(SALES.feed.clean_table).where(f"order_date >= DATE'{held_from}'")
-            lines = union_all([lines, held])
+            earlier = batch.before.read(SALES.feed.clean_table)
+            lines = union_all([lines, earlier.where(f"order_date >= DATE'{held_from}'")])
             positions = union_all([positions, batch.before.read(INVENTORY.feed.clean_table)])
         if batch.last_written(RECOVERED_LINES) > batch.before.last_written(SALES.feed.clean_table):
             lines = union_all([lines, batch.read(RECOVERED_LINES)])
@@ -123,7 +123,8 @@ def warehouse_historical_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Run the historical load and report the size of each table, and the sales loaded."""
-    stored = load_history(Warehouse(spark, warehouse_dir), Staging.in_folder(spark, data_dir), cutover)
+    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stored = load_history(warehouse, staging, cutover)
     sales_totals = [
         f"{total('net_sales_amount')} AS net_sales",
         f"{total('gross_profit_amount')} AS gross_profit",

@@ -66,7 +66,9 @@ def feed_outcomes(staging: Staging, feeds: Sequence[Feed], profile: DataFrame) -
         "rows_read AS records_checked",
         "inline(outcomes)",
     )
-    return union_all([by_row, *(_repeated_ids(staging, feed) for feed in feeds if feed.unique_rule)])
+    return union_all(
+        [by_row, *(_repeated_ids(staging, feed) for feed in feeds if feed.unique_rule)]
+    )
 
 
 def referential_outcomes(lines: DataFrame, masters: Staging) -> DataFrame:

@@ -21,7 +21,7 @@ RECOVERED_LINES = replace(ORDER_LINES.clean_table, name="recovered_order_lines")
 STILL_REJECTED = replace(REJECTED_RECORD, name="still_rejected_order_lines")
 
 _FIELDS = business_columns(ORDER_LINES.source)
-_ROW_ID = "struct(load_batch_id, coalesce(source_file, '') AS source_file, source_row_num) AS row_id"
+_ROW_ID = "struct(load_batch_id, coalesce(source_file, '') AS file, source_row_num) AS row_id"
 
 
 def correct_lines(quarantined: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def correct_lines(quarantined: DataFrame, corrections: DataFrame) -> DataFrame:
         ["correction_id"],
     )
     fixes = aggregate(
-        last_fixes, ["row_id"], fixes="map_from_entries(collect_list(struct(column_name, new_value)))"
+        last_fixes, [
+            "row_id"
+        ], fixes="map_from_entries(collect_list(struct(column_name, new_value)))"
     )
     lines = quarantined.where(f"source_object = '{ORDER_LINES.source.name}'")
     payload_schema = listed(f"{column} string" for column in _FIELDS)

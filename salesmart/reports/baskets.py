@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from salesmart.dimensions.model import is_real
 from salesmart.facts.star import open_star
 from salesmart.functions.expressions import aggregate
-from salesmart.operators.combine import join_hot
 from salesmart.operators.itemsets import frequent_itemsets
+from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
 MAX_SET_SIZE = 4

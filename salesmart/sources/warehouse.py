@@ -100,11 +100,11 @@ class Batch(Snapshot):
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as written by this batch, naming their ``source_system`` if they have one."""
-        has_sender = "source_system" in rows.columns
+        sender = "source_system" if "source_system" in rows.columns else literal(SYSTEM)
         return with_columns(
             rows,
             dw_batch_id=f"{self.batch_id}L",
-            dw_source_system="coalesce(source_system, 'UNKNOWN')" if has_sender else literal(SYSTEM),
+            dw_source_system=f"coalesce({sender}, 'UNKNOWN')",
             dw_inserted_at=literal(self.started_at),
             dw_updated_at=literal(self.started_at),
         )
@@ -197,7 +197,9 @@ class Warehouse:
         for candidate in range(self.last_batch_id() if batch_id is None else batch_id, 0, -1):
             record = self._read_record(candidate, "end")
             if record and record["batch_status"] == "SUCCESS":
-                return Snapshot(self.spark, self.root, candidate, record["folders"], record["marks"])
+                return Snapshot(
+                    self.spark, self.root, candidate, record["folders"], record["marks"]
+                )
         return Snapshot(self.spark, self.root, 0, {}, {})
 
     @contextmanager

@@ -14,8 +14,9 @@ from salesmart.facts.loading import merge_sales, months_to_rewrite
 from salesmart.facts.model import SALES
 from salesmart.functions.dates import date_key
 from salesmart.functions.expressions import listed, named
-from salesmart.operators.combine import join_hot, union_all
+from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
+from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import clean_rows, judge, rejected_rows
 from salesmart.quality.feeds import ORDER_LINES, Feed
 from salesmart.quality.quarantine import quarantine
@@ -57,7 +58,7 @@ def stream_changes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def apply_changes(batch: Batch, changes: DataFrame) -> None:
-    """Apply a piece of the log, dimensions first, so that a sale finds a customer created with it."""
+    """Apply a piece of the log, dimensions first, so that a sale finds its new customer."""
     steps = [partial(_update_member_status, batch, changes)]
     for dimension in (CUSTOMER, PRODUCT):
         written = _as_staged(changes, dimension.feed).where("NOT is_deleted")
@@ -93,7 +94,9 @@ def _as_staged(changes: DataFrame, feed: Feed) -> DataFrame:
 
 def _deleted_keys(deletions: DataFrame) -> DataFrame:
     """The last deletion of each fact key. One whose key cannot be read names no loaded line."""
-    key = {each.name: each.expression for each in ORDER_LINES.columns if each.name in ORDER_LINES.key}
+    key = {
+        each.name: each.expression for each in ORDER_LINES.columns if each.name in ORDER_LINES.key
+    }
     keyed = judge(ORDER_LINES, deletions).where("trim(order_number) <> ''")
     readable = keyed.selectExpr(*named(key), *RECENCY).dropna(subset=list(key))
     dated = readable.selectExpr("*", f"{date_key('order_date')} AS order_date_key")

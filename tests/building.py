@@ -27,7 +27,12 @@ _ARROW_TYPES = {
     "decimal(6,4)": pa.decimal128(6, 4),
     "decimal(16,2)": pa.decimal128(16, 2),
 }
-_PLACE = {"city_name": "Elm", "state_province": "Vale", "country_name": "Aria", "region_name": "East"}
+_PLACE = {
+    "city_name": "Elm",
+    "state_province": "Vale",
+    "country_name": "Aria",
+    "region_name": "East",
+}
 _row_numbers = count(10_000_000)
 
 Row = tuple[Table, dict]
@@ -139,7 +144,14 @@ def flag(name: str, value: str) -> Row:
 def usual_masters() -> list[Row]:
     """The members that a usual line or position names."""
     flags = {"order_status": "Placed", "payment_method": "Card", "shipping_priority": "Rush"}
-    return [customer(), product(), store(), promotion(), channel(), *map(flag, flags, flags.values())]
+    return [
+        customer(),
+        product(),
+        store(),
+        promotion(),
+        channel(),
+        *map(flag, flags, flags.values()),
+    ]
 
 
 def to_arrow(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
@@ -172,7 +184,9 @@ def write_rows(path: Path, table: Table, rows: Iterable[Row]) -> None:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found = [
+        row[0] if len(columns) == 1 else tuple(row) for row in rows.selectExpr(*columns).collect()
+    ]
     try:
         return sorted(found)
     except TypeError:

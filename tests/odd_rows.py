@@ -19,7 +19,9 @@ def odd_rows() -> list[Row]:
 def _masters() -> list[Row]:
     return [
         customer(),
-        customer(loaded="2025-07-01", loyalty_tier="Gold", city_name="Fir", signup_date="2022-01-01"),
+        customer(
+            loaded="2025-07-01", loyalty_tier="Gold", city_name="Fir", signup_date="2022-01-01"
+        ),
         customer(loaded="2025-08-16", loyalty_tier="Gold", city_name="FÍR", email="new@a.invalid"),
         customer(loaded="2025-10-01T01:00", loyalty_tier="Bronze"),
         customer(loaded="2025-10-01T02:00"),
@@ -86,7 +88,9 @@ def _lines() -> list[Row]:
         line("SO-H", ordered_at="2023-02-28", unit_price="0", discount_amount="-1"),
         line("SO-I", ordered_at="2025-02-28", store_id="S-B", channel_id="CH-B", product_id="P-C"),
         line("SO-J", ordered_at="2020-01-01", promotion_id="PR-B", discount_amount=None),
-        line("SO-K", ordered_at="2020-01-02", promotion_id="PR-B", quantity="-3", discount_amount=""),
+        line(
+            "SO-K", ordered_at="2020-01-02", promotion_id="PR-B", quantity="-3", discount_amount=""
+        ),
         line("SO-L", ordered_at="2027-01-15", unit_price="0.005", quantity="0002"),
         line("SO-M", ordered_at="2025-10-02", order_line_number="32767", is_gift=" tRuE "),
         line("SO-N", product_id="ALL"),
@@ -125,7 +129,11 @@ def _links() -> list[Row]:
 
 
 def _corrected_lines() -> list[Row]:
-    broken = [line("SO-W", quantity="two"), line(None, unit_price='"\\\n'), line("SO-X", quantity="")]
+    broken = [
+        line("SO-W", quantity="two"),
+        line(None, unit_price='"\\\n'),
+        line("SO-X", quantity=""),
+    ]
     fixes = [
         (0, "quantity", "0"),
         (0, "quantity", " 2"),

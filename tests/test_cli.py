@@ -12,7 +12,9 @@ def test_every_job_has_a_name_of_its_own_and_a_description():
 
 
 def test_a_job_takes_its_parameters_as_typed_options():
-    arguments = build_parser().parse_args(["store_period_revenue", "in", "--last-day", "2025-02-03"])
+    arguments = build_parser().parse_args(
+        ["store_period_revenue", "in", "--last-day", "2025-02-03"]
+    )
     assert (arguments.first_day, arguments.last_day) == (date(2025, 1, 1), date(2025, 2, 3))
 
 

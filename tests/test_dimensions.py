@@ -65,20 +65,35 @@ def test_history_equals_applying_one_row_at_a_time_however_loads_are_batched(war
         loads.append([])
         for name in (f"C-{n}" for n in range(60) if generator.random() < 0.7):
             tier, city, email = (generator.choice(options) for options in ("AAAB", "XXXY", "12"))
-            sent = {"loyalty_tier": tier, "city_name": city, "email": email, "signup_date": str(day)}
+            sent = {
+                "loyalty_tier": tier,
+                "city_name": city,
+                "email": email,
+                "signup_date": str(day),
+            }
             loads[-1].append(customer(name, str(day), **sent))
             versions = history.setdefault(name, [])
             if not versions or versions[-1]["tracked"] != (tier, city):
                 if versions:
                     versions[-1]["to"] = day - timedelta(days=1)
                 start = LOW_DATE if day == days[0] else day
-                versions.append({"tracked": (tier, city), "from": start, "to": HIGH_DATE, "day": day})
+                versions.append(
+                    {"tracked": (tier, city), "from": start, "to": HIGH_DATE, "day": day}
+                )
             versions[-1]["email"] = email
     for first, last in ((0, 2), (2, 3), (3, 7)):
         stored = load(warehouse, CUSTOMER, *sum(loads[first:last], []))
     columns = "customer_id version_number loyalty_tier city email signup_date valid_from valid_to"
     assert values(stored, *columns.split()) == sorted(
-        (name, number, *each["tracked"], each["email"], versions[0]["day"], each["from"], each["to"])
+        (
+            name,
+            number,
+            *each["tracked"],
+            each["email"],
+            versions[0]["day"],
+            each["from"],
+            each["to"],
+        )
         for name, versions in history.items()
         for number, each in enumerate(versions, start=1)
     )
@@ -148,7 +163,8 @@ def test_a_placeholder_is_filled_in_place_when_the_feed_catches_up(spark, wareho
 
 def test_fiscal_periods_weeks_and_holidays(spark):
     days = calendar(spark).where("date_key IN (20210101, 20250630, 20250701)")
-    assert values(days, "date_key", "fiscal_year", "fiscal_quarter", "week_of_year", "is_holiday") == [
+    columns = ("date_key", "fiscal_year", "fiscal_quarter", "week_of_year", "is_holiday")
+    assert values(days, *columns) == [
         (20210101, 2021, 3, 53, True),
         (20250630, 2025, 4, 27, False),
         (20250701, 2026, 1, 27, False),

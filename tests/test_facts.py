@@ -22,7 +22,9 @@ def send(warehouse, fact, *rows):
     return batch.read(fact.table)
 
 
-@pytest.mark.parametrize("job", [jobs.fact_sales_load, jobs.fact_inventory_load, late_arriving_sales])
+@pytest.mark.parametrize(
+    "job", [jobs.fact_sales_load, jobs.fact_inventory_load, late_arriving_sales]
+)
 def test_job_matches_its_statement(check, job):
     check(job)
 
@@ -37,7 +39,10 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(check, warehouse):
 
 
 def test_a_late_line_gets_the_versions_and_cost_of_its_order_date(spark, warehouse):
-    changes = [customer(loaded="2025-07-01", loyalty_tier="Gold"), product("P-A", "2025-07-01", unit_cost="15")]
+    changes = [
+        customer(loaded="2025-07-01", loyalty_tier="Gold"),
+        product("P-A", "2025-07-01", unit_cost="15"),
+    ]
     with warehouse.batch("dimensions") as batch:
         load_dimensions(batch, stage(spark, *usual_masters(), *changes))
     send(

@@ -64,12 +64,15 @@ def test_stockout_cases_and_labels_match_their_statement(check):
 def test_stockout_risk_beats_the_base_rate_on_the_held_out_week(spark, samples):
     folder = str(samples / "sf0.01")
     scored = stockout_risk_model(spark, folder).toPandas()
-    share = cross_checks.complete("SELECT avg(runs_out::INTEGER) FROM stockout_cases WHERE age >= 21")
+    share = cross_checks.complete(
+        "SELECT avg(runs_out::INTEGER) FROM stockout_cases WHERE age >= 21"
+    )
     [(base_rate,)] = connect(folder).sql(share).fetchall()
     true, false = (scored.risk[scored.runs_out == label].to_numpy() for label in (True, False))
     assert scored.risk.between(0, 1).all()
     assert (np.sign(true[:, None] - false).mean() + 1) / 2 >= 0.8
-    assert ((scored.risk - scored.runs_out) ** 2).mean() < ((base_rate - scored.runs_out) ** 2).mean()
+    error = ((scored.risk - scored.runs_out) ** 2).mean()
+    assert error < ((base_rate - scored.runs_out) ** 2).mean()
 
 
 def test_stock_features_do_not_look_ahead(spark):
@@ -103,7 +106,9 @@ def test_the_forecast_equals_a_least_squares_fit_of_each_category(spark, data_di
     for category in {row[0] for row in sales}:
         sold = {day: amount for name, day, amount in sales if name == category}
         fit, *_ = np.linalg.lstsq(design[:length], [sold.get(day, 0) for day in days[:length]])
-        wanted |= {(category, day, length): y for day, y in zip(days[length:], design[length:] @ fit)}
+        wanted |= {
+            (category, day, length): y for day, y in zip(days[length:], design[length:] @ fit)
+        }
     found = {row[:3]: row[3] for row in category_sales_forecast(spark, data_dir).collect()}
     assert found == pytest.approx(wanted, abs=1e-6)
 

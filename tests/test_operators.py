@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators.combine import join_hot
 from salesmart.operators.components import connected_components
 from salesmart.operators.itemsets import frequent_itemsets
 from salesmart.operators.latest import latest_per_key, latest_with_totals
 from salesmart.operators.ranking import number_rows, tile_of
+from salesmart.operators.skew import join_hot
 from salesmart.operators.upsert import upsert
 from tests.building import frame, values
 
@@ -30,7 +30,9 @@ def test_upsert_prefers_the_later_row_and_takes_named_columns_from_their_side(sp
     stored = frame(spark, schema, [(key, 5, "stored", 1, 1) for key in "abcd"])
     sent = {"a": 4, "b": 5, "c": 6, "e": 1}
     incoming = frame(spark, schema, [(key, n, "incoming", 2, 2) for key, n in sent.items()])
-    merged = upsert(stored, incoming, ["id"], ["sent"], from_stored=["born"], from_incoming=["seen"])
+    merged = upsert(
+        stored, incoming, ["id"], ["sent"], from_stored=["born"], from_incoming=["seen"]
+    )
     assert values(merged, "id", "text", "born", "seen") == [
         ("a", "stored", 1, 2),
         ("b", "incoming", 1, 2),

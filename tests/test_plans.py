@@ -55,7 +55,9 @@ def test_a_replay_moves_nothing(check):
 
 
 def test_a_stopped_load_is_unseen_and_can_be_run_again(check):
-    attempts = check(drills.warehouse_restart_after_stop, open_columns=["batch_id", "elapsed_seconds"])
+    attempts = check(
+        drills.warehouse_restart_after_stop, open_columns=["batch_id", "elapsed_seconds"]
+    )
     assert values(attempts, "attempt", "batch_id", "elapsed_seconds >= 0") == [
         (1, 1, True),
         (2, 2, True),
@@ -80,7 +82,9 @@ def test_the_next_load_takes_recovered_lines_and_outdates_the_rollups(
     spark, data_dir, built_dir, tmp_path
 ):
     folder = str(shutil.copytree(built_dir, tmp_path / "copy"))
-    assert all("mv_sales_monthly" in name for name in sales_monthly_rollup(spark, folder).inputFiles())
+    assert all(
+        "mv_sales_monthly" in name for name in sales_monthly_rollup(spark, folder).inputFiles()
+    )
     quarantine_replay(spark, data_dir, folder)
     batch = loads.load_increment(Warehouse(spark, folder), Staging.in_folder(spark, data_dir))
     sales = batch.read(SALES.table)

@@ -30,7 +30,9 @@ def test_job_matches_its_statement(check, job):
     check(job)
 
 
-@pytest.mark.parametrize("job", [quarantine.quarantine_master_rows, quarantine.quarantine_fact_rows])
+@pytest.mark.parametrize(
+    "job", [quarantine.quarantine_master_rows, quarantine.quarantine_fact_rows]
+)
 def test_quarantine_matches_its_statement(check, job):
     rows = check(job, open_columns=["reject_reason", "raw_payload"])
     assert rows.where("reject_reason IS NULL OR raw_payload IS NULL").isEmpty()
@@ -51,7 +53,13 @@ def test_validation_stores_clean_tables_quarantine_and_every_kind_of_rule(check,
     assert all(stored.holds(feed.clean_table) for feed in EXTRACT_FEEDS)
     assert values(result, "sum(rows_rejected)") == [stored.read(quarantine.REJECTED_RECORD).count()]
     log = values(stored.read(outcomes.QUALITY_LOG), "rule_type", "severity", "is_passed")
-    assert {row[0] for row in log} == {"NOT_NULL", "RANGE", "UNIQUE", "REFERENTIAL", "RECONCILIATION"}
+    assert {row[0] for row in log} == {
+        "NOT_NULL",
+        "RANGE",
+        "UNIQUE",
+        "REFERENTIAL",
+        "RECONCILIATION",
+    }
     assert {row[1:] for row in log if row[0] == "RECONCILIATION"} == {("ERROR", True)}
 
 

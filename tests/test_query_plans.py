@@ -1,6 +1,7 @@
 """The properties of physical plans on which behaviour at scale depends."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,12 +9,14 @@ import pytest
 from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.members import staged_members
 from salesmart.dimensions.model import CUSTOMER
+from salesmart.facts.jobs import fact_sales_load
 from salesmart.facts.star import open_star
-from salesmart.mart.views import sales_detail
+from salesmart.mart.views import inventory_detail, sales_detail
 from salesmart.reports.outlets import channel_daily_revenue
 from salesmart.reports.products import top_products
-from salesmart.reports.trends import monthly_revenue_growth
+from salesmart.reports.trends import margin_trend_by_tier, monthly_revenue_growth
 from salesmart.sources.staging import CUTOVER, STG_CUSTOMER, Staging
+from salesmart.sources.tables import RECENCY
 
 
 @pytest.fixture
@@ -70,9 +73,37 @@ def test_a_stored_dimension_is_joined_to_totals_and_not_to_lines(spark, built_di
     assert plan.index("Join") < plan.index("HashAggregate(keys=[product_key")
 
 
-def test_a_hot_customer_is_split_when_the_dimension_is_too_large_to_broadcast(
-    spark, data_dir, settings, plan_of
-):
+def hot_lines(spark):
+    """Order lines of which one customer holds a third."""
+    return spark.range(0, 90_000, numPartitions=8).selectExpr(
+        *(f"xxhash64(id) AS {column}" for column in RECENCY),
+        "if(id % 3 = 0, 'C-A', concat('C-', id)) AS customer_id",
+        "DATE'2025-07-01' + CAST(id % 5 AS int) AS day",
+    )
+
+
+def city_lookup(spark, data_dir):
+    members = staged_members(Staging.in_folder(spark, data_dir), CUSTOMER)
+    return [Lookup(CUSTOMER, members, {"city": "city"})]
+
+
+def test_a_dimension_that_fits_is_broadcast_and_not_salted(spark, data_dir, plan_of):
+    lines = hot_lines(spark)
+    plan = plan_of(look_up(lines, city_lookup(spark, data_dir), "day", mentions=lines))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_a_hot_customer_is_salted_when_the_dimension_does_not_fit(spark, data_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100", "spark.sql.adaptive.enabled": "false"})
+    lines = hot_lines(spark)
+    resolved = look_up(lines, city_lookup(spark, data_dir), "day", mentions=lines)
+    placed = resolved.selectExpr("spark_partition_id()", "city").collect()
+    assert len(placed) == 90_000 and sum(city == "Fir" for _, city in placed) == 30_000
+    hot_rows = Counter(task for task, city in placed if city == "Fir")
+    assert max(hot_rows.values()) < 10_000
+
+
+def test_a_hot_customer_that_nobody_foresaw_is_split(spark, data_dir, settings, plan_of):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,13 +113,13 @@ def test_a_hot_customer_is_split_when_the_dimension_is_too_large_to_broadcast(
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    lines = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS line",
-        "if(id % 3 = 0, 'C-A', concat('C-', id)) AS customer_id",
-        "DATE'2025-07-01' + CAST(id % 5 AS int) AS day",
-    )
-    members = staged_members(Staging.in_folder(spark, data_dir), CUSTOMER)
-    resolved = look_up(lines, [Lookup(CUSTOMER, members, {"city": "city"})], "day")
-    totals = resolved.selectExpr("count(*)", "count_if(city = 'Fir')", "max(line)")
+    resolved = look_up(hot_lines(spark), city_lookup(spark, data_dir), "day")
+    totals = resolved.selectExpr("count(*)", "count_if(city = 'Fir')", "max(source_row_num)")
     assert totals.collect()[0][:2] == (90_000, 30_000)
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
+@pytest.mark.parametrize("job", [inventory_detail, fact_sales_load, margin_trend_by_tier])
+def test_results_are_the_same_when_nothing_can_be_broadcast(check, settings, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    check(job)

@@ -99,7 +99,9 @@ def test_distinct_estimates_are_close_at_every_level(spark, samples):
 def test_order_value_quantiles_lie_near_their_rank(spark, samples):
     folder = str(samples / "sf0.01")
     exact = connect(folder).sql(cross_checks.statement("sorted_order_values")).fetchall()
-    found = {row[:2]: row for row in estimates.approx_order_value_quantiles(spark, folder).collect()}
+    found = {
+        row[:2]: row for row in estimates.approx_order_value_quantiles(spark, folder).collect()
+    }
     assert len(found) == len(exact)
     for year, channel, ordered in exact:
         row, n = found[year, channel], len(ordered)

@@ -81,7 +81,9 @@ def test_a_piece_that_is_offered_again_is_not_applied_again(warehouse, arrive):
 def test_customer_extracts_in_reverse_order(data_dir, arrive, expected):
     stored = arrive(stream_history, *newest_first(data_dir, STG_CUSTOMER, 3))
     members = StoredStar(stored).members(CUSTOMER)
-    assert_same_rows(history_columns(CUSTOMER, members).collect(), expected("FROM dim_customer_scd2"))
+    assert_same_rows(
+        history_columns(CUSTOMER, members).collect(), expected("FROM dim_customer_scd2")
+    )
     assert values(members, "count(DISTINCT customer_key) = count(*)") == [True]
 
 
@@ -103,7 +105,9 @@ def test_an_amended_line_leaves_its_former_channel(spark, warehouse, arrive):
     first = [line("SO-1", "2025-07-01"), line("SO-2", ordered_at="2025-01-05", channel_id="CH-X")]
     amended = line("SO-1", "2025-08-01", channel_id="CH-B", quantity="1")
     second = [amended, amended, line("SO-1", "2025-06-30", quantity="50")]
-    stored = arrive(stream_channel_revenue, *(piece(STG_ORDER_LINE, *rows) for rows in (first, second)))
+    stored = arrive(
+        stream_channel_revenue, *(piece(STG_ORDER_LINE, *rows) for rows in (first, second))
+    )
     columns = ("channel_id", "order_date_key", "line_count", "units_sold")
     assert values(stored.read(CHANNEL_DAILY_REVENUE), *columns) == [
         ("CH-B", 20250310, 1, 1),
@@ -122,7 +126,14 @@ def test_a_late_old_snapshot_does_not_replace_a_newer_one(arrive):
 def test_inserts_updates_and_deletes_from_the_change_log(arrive):
     def changes(*entries):
         rows = (
-            (datetime(2025, 3, day), day, place, table.name, operation, json.dumps(image, default=str))
+            (
+                datetime(2025, 3, day),
+                day,
+                place,
+                table.name,
+                operation,
+                json.dumps(image, default=str),
+            )
             for place, (day, operation, (table, image)) in enumerate(entries)
         )
         return to_arrow(CHANGE_LOG.schema, rows)

@@ -58,7 +58,11 @@ def test_replacing_a_partition_keeps_the_others_and_earlier_snapshots(spark, war
         batch.append(NOTES, notes(spark, ("a", 1), ("b", 2), ("c", 3), ("d", 12)))
     with warehouse.batch("second") as batch:
         batch.replace(NOTES, notes(spark, ("B", 2)), partitions=[2, 3])
-    assert values(warehouse.snapshot().read(NOTES), "day", "text") == [(1, "a"), (2, "B"), (12, "d")]
+    assert values(warehouse.snapshot().read(NOTES), "day", "text") == [
+        (1, "a"),
+        (2, "B"),
+        (12, "d"),
+    ]
     assert values(warehouse.snapshot(1).read(NOTES), "text") == ["a", "b", "c", "d"]
 
 
