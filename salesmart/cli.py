@@ -88,6 +88,12 @@ def history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return batch_history(Warehouse(spark, warehouse_dir)).orderBy("batch_id", ascending=False)
 
 
+def unused(spark: SparkSession, warehouse_dir: str, since_batch: int) -> None:
+    """List the folders that only snapshots older than a batch use. Nothing is removed."""
+    for folder in Warehouse(spark, warehouse_dir).unused_folders(since_batch):
+        print(folder)
+
+
 def stream(
     spark: SparkSession,
     name: typing.Literal[tuple(STREAMS)],
@@ -137,7 +143,7 @@ def ask(
     return adhoc_star_query(spark, data_dir, question)
 
 
-OPERATIONS = (load, land, load_files, refresh, audit, history, stream, sql, ask)
+OPERATIONS = (load, land, load_files, refresh, audit, history, unused, stream, sql, ask)
 
 
 def find_jobs() -> list[Callable[..., DataFrame]]:

@@ -26,7 +26,7 @@ def has_placeholders(stored: Snapshot, dimension: Dimension) -> bool:
 def add_placeholders(batch: Batch, dimension: Dimension, mentions: DataFrame, day: str) -> None:
     """Make sure that every real id in ``mentions`` has a member on its ``day``."""
     (natural_id,) = dimension.natural_key
-    stored = batch.read(dimension.table).where(f"{dimension.key} > 0")
+    stored = dimension.real_members(batch)
     resolved = look_up(mentions, [Lookup(dimension, stored, {"member_key": dimension.key})], day)
     unresolved = resolved.where(f"member_key = {UNKNOWN.key} AND {is_real(natural_id)}")
     needed = aggregate(unresolved, [natural_id], needed_from=f"min({day})")

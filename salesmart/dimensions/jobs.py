@@ -33,7 +33,7 @@ def dim_customer_scd2(
 ) -> DataFrame:
     """Customer history: versioned on tier and address, contact details overwritten in place."""
     *_, stored = _load_in_stages(spark, data_dir, warehouse_dir, cutover, [CUSTOMER])
-    return history_columns(CUSTOMER, _real_members(stored, CUSTOMER))
+    return history_columns(CUSTOMER, CUSTOMER.real_members(stored))
 
 
 def dim_product_scd2(
@@ -41,7 +41,7 @@ def dim_product_scd2(
 ) -> DataFrame:
     """Product history: versioned on cost and price, descriptions overwritten in place."""
     *_, stored = _load_in_stages(spark, data_dir, warehouse_dir, cutover, [PRODUCT])
-    return history_columns(PRODUCT, _real_members(stored, PRODUCT))
+    return history_columns(PRODUCT, PRODUCT.real_members(stored))
 
 
 def dim_store_scd1(
@@ -50,7 +50,7 @@ def dim_store_scd1(
     """Stores as they are now, with the days on which each first appeared and last changed."""
     *_, stored = _load_in_stages(spark, data_dir, warehouse_dir, cutover, [STORE])
     columns = [*STORE.feed.column_names, "first_load_date", "last_changed_date"]
-    return _real_members(stored, STORE).selectExpr(*columns)
+    return STORE.real_members(stored).selectExpr(*columns)
 
 
 def dim_promotion_scd1(
@@ -90,7 +90,7 @@ def dim_surrogate_keys(
     dimensions = [CUSTOMER, PRODUCT]
     stages = _load_in_stages(spark, data_dir, warehouse_dir, cutover, dimensions, replay=True)
     keys = union_all(
-        _real_members(stored, dimension).selectExpr(
+        dimension.real_members(stored).selectExpr(
             f"'{dimension.table.name}' AS dimension_name",
             f"{dimension.natural_key[0]} AS natural_id",
             "version_number",
@@ -117,10 +117,6 @@ def history_columns(dimension: Dimension, versions: DataFrame) -> DataFrame:
     )
 
 
-def _real_members(stored: Snapshot, dimension: Dimension) -> DataFrame:
-    return stored.read(dimension.table).where(f"{dimension.key} > 0")
-
-
 def _load_in_stages(
     spark: SparkSession,
     data_dir: str,
@@ -154,4 +150,4 @@ def _load_list(
                 lambda: quarantine_feeds(batch, staging, [dimension.feed], REJECTED_LIST_ENTRY),
             ],
         )
-    return _real_members(batch, dimension).selectExpr(*dimension.feed.column_names)
+    return dimension.real_members(batch).selectExpr(*dimension.feed.column_names)

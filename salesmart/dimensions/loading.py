@@ -122,13 +122,12 @@ def known_first_load(batch: Batch, dimension: Dimension) -> date | None:
     return date.fromisoformat(day) if day else None
 
 
-def note_first_load(batch: Batch, dimension: Dimension, staged: DataFrame) -> date | None:
-    """Move the known first load back if ``staged`` holds an earlier one, and return it."""
-    (earliest_staged,) = first_load_date(staged).first()
-    days = [day for day in (known_first_load(batch, dimension), earliest_staged) if day]
-    if days:
-        batch.marks[f"{dimension.table.name}.first_load_date"] = min(days).isoformat()
-    return min(days, default=None)
+def note_first_load(batch: Batch, dimension: Dimension, day: date | None) -> date | None:
+    """Move the known first load back to ``day`` if that is earlier, and return the first load."""
+    first_load = min(filter(None, [known_first_load(batch, dimension), day]), default=None)
+    if first_load:
+        batch.marks[f"{dimension.table.name}.first_load_date"] = first_load.isoformat()
+    return first_load
 
 
 def _load(batch: Batch, staging: Staging, dimension: Dimension) -> None:
@@ -138,9 +137,9 @@ def _load(batch: Batch, staging: Staging, dimension: Dimension) -> None:
     elif dimension is ORDER_JUNK:
         add_flag_combinations(batch, staging.read(REF_ORDER_FLAG))
     elif dimension.is_versioned:
-        first_load = known_first_load(batch, dimension) or note_first_load(
-            batch, dimension, staging.read(dimension.feed.source)
-        )
+        if not (first_load := known_first_load(batch, dimension)):
+            (earliest,) = first_load_date(staging.read(dimension.feed.source)).first()
+            first_load = note_first_load(batch, dimension, earliest)
         merge_versions(batch, dimension, clean_input(batch, staging, dimension.feed), first_load)
     else:
         merge_overwrites(batch, dimension, clean_input(batch, staging, dimension.feed))

@@ -16,7 +16,7 @@ from salesmart.functions.expressions import Value, listed, literal
 from salesmart.quality import feeds
 from salesmart.quality.feeds import Feed
 from salesmart.sources.tables import LINEAGE, RECENCY, STAMPS, Table
-from salesmart.sources.warehouse import SYSTEM
+from salesmart.sources.warehouse import SYSTEM, Snapshot
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,10 @@ class Dimension:
         )
         return spark.sql(f"VALUES {listed(rows)} AS reserved({listed(columns)})").coalesce(1)
 
+    def real_members(self, stored: Snapshot) -> DataFrame:
+        """The stored rows, without the reserved ones."""
+        return stored.read(self.table).where(f"{self.key} > 0")
+
     def with_reserved(self, members: DataFrame) -> DataFrame:
         """Real members, in any of the table's columns, followed by the reserved ones."""
         return members.union(self.reserved_members(members.sparkSession, members.columns))

@@ -76,7 +76,7 @@ def resolve_keys(batch: Batch, fact: Fact, clean: DataFrame) -> DataFrame:
     for role in fact.roles:
         if not role.is_date:
             cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
-            members = batch.read(role.dimension.table).where(f"{role.dimension.key} > 0")
+            members = role.dimension.real_members(batch)
             lookups.append(Lookup(role.dimension, members, {role.key: role.dimension.key, **cost}))
     if fact is SALES:
         return look_up(standing_lines(clean), lookups, fact.day.name, dated_lines(clean))

@@ -120,7 +120,7 @@ class StoredStar(Star):
         return self.snapshot.read(dimension.table).selectExpr(*columns)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return self.snapshot.read(dimension.table).where(f"{dimension.key} > 0")
+        return dimension.real_members(self.snapshot)
 
     def link(self, role: Role) -> dict[str, str]:
         return {role.key: role.dimension.key}

@@ -30,8 +30,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id AS a", "posexplode(array(email, name_and_place)) AS (kind, trait)"
     ).where("trait IS NOT NULL")
     shared = aggregate(traits, ["kind", "trait"], b="min(a)", last="max(a)").where("b <> last")
-    groups = connected_components(join_hot(traits, shared, ["kind", "trait"], "inner"))
+    links = join_hot(traits, shared, ["kind", "trait"], "inner", spread_by=["a"])
+    groups = connected_components(links)
     ids = contacts.selectExpr("customer_id AS node").distinct()
     return ids.join(groups, "node", "left").selectExpr(
-        "node AS customer_id", "coalesce(component, node) AS group_id", "coalesce(size, 1) AS group_size"
+        "node AS customer_id",
+        "coalesce(component, node) AS group_id",
+        "coalesce(size, 1) AS group_size",
     )

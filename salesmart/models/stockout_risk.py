@@ -54,7 +54,12 @@ def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = held_out.selectExpr("*", "0.5D AS risk")
     else:
         forest = RandomForestRegressor(
-            predictionCol="risk", numTrees=12, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=0
+            predictionCol="risk",
+            numTrees=12,
+            maxDepth=6,
+            minInstancesPerNode=10,
+            featureSubsetStrategy="sqrt",
+            seed=0,
         )
         labelled = training.selectExpr("features", "CAST(runs_out AS double) AS label")
         scored = forest.fit(labelled).transform(held_out)

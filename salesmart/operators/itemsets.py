@@ -32,7 +32,7 @@ def frequent_itemsets(
     result has the sorted array ``items`` and the number of ``baskets`` that hold them all.
     """
     supports = aggregate(baskets, ["item"], support="count(*)").where(f"support >= {min_baskets}")
-    members = join_hot(baskets, supports, ["item"], "inner")
+    members = join_hot(baskets, supports, ["item"], "inner", spread_by=["basket"])
     levels, stem = [], []
     for size in range(2, max_size + 1):
         pairs = _pairs(materialize(members, "itemsets"), stem, min_baskets, large_basket)

@@ -60,7 +60,7 @@ def join_spread(
     route, other_route = f"xxhash64({listed(key)})", f"xxhash64({listed(other_key)})"
     if salting and salting.hot_hashes:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts, salt = min(SALTS_PER_PARTITION * partitions, MAX_SALTS), f"{other_key[0]}_salt"
+        salts, salt = min(SALTS_PER_PARTITION * partitions, MAX_SALTS), _salt_column(other_key)
         is_hot = f"IN ({listed(f'{value}L' for value in salting.hot_hashes)})"
         copies = f"sequence(0, if({other_route} {is_hot}, {salts - 1}, 0))"
         other = other.selectExpr("*", f"explode({copies}) AS {salt}")
@@ -73,9 +73,26 @@ def join_spread(
 
 
 def join_hot(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, condition: str = "true"
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str,
+    condition: str = "true",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """``join_spread`` on key columns that have the same names on both sides."""
+    """``join_spread`` on key columns that have the same names on both sides.
+
+    Give ``spread_by`` where ``rows`` are cheap to scan once more: their hot keys are then salted
+    unless ``other`` can be broadcast.
+    """
+    salting = None
+    if spread_by and not fits_broadcast(other):
+        salting = Salting(*find_hot_keys(rows, [key]), spread_by)
     other_key = [f"_other_{column}" for column in key]
     renamed = other.withColumnsRenamed(dict(zip(key, other_key)))
-    return join_spread(rows, renamed, key, other_key, how, condition).drop(*other_key)
+    joined = join_spread(rows, renamed, key, other_key, how, condition, salting)
+    return joined.drop(*other_key, _salt_column(other_key))
+
+
+def _salt_column(other_key: Sequence[str]) -> str:
+    return f"{other_key[0]}_salt"

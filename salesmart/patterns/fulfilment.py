@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.functions.dates import date_key, month_of_key
 from salesmart.functions.expressions import aggregate, listed
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_with_totals
 from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import read_clean
 from salesmart.quality.feeds import ORDER_LINES
+from salesmart.session import materialize
 from salesmart.sources.staging import CUTOVER, Staging
 from salesmart.sources.tables import LINEAGE, RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
@@ -21,14 +23,18 @@ LINE_PROGRESS = Table(
     "warehouse",
     "order_line_progress",
     "order_number string, order_line_number int, order_date date, shipped_date date, "
-    f"order_status string, {_LOAD_DATES}, {LINEAGE}",
+    f"order_status string, {_LOAD_DATES}, {LINEAGE}, order_month_key int",
+    partition_by=("order_month_key",),
+    sort_by=("order_date",),
 )
 ORDER_FULFILMENT = Table(
     "warehouse",
     "fact_order_fulfilment",
     "order_number string, line_count bigint, shipped_lines bigint, order_date date, "
     f"first_ship_date date, last_ship_date date, days_to_ship int, {_LOAD_DATES}, "
-    "order_status string",
+    "order_status string, order_month_key int",
+    partition_by=("order_month_key",),
+    sort_by=("order_date",),
 )
 
 _MILESTONES = {
@@ -39,30 +45,61 @@ _MILESTONES = {
 
 
 def update_fulfilment(batch: Batch, lines: DataFrame) -> None:
-    """Apply clean order lines to the orders that they belong to. Repeats change nothing."""
-    progress = LINE_PROGRESS.conform(
-        lines.selectExpr(
-            "*",
-            "load_date AS first_load_date",
-            "if(shipped_date IS NULL, NULL, load_date) AS shipped_load_date",
-            "load_date AS last_load_date",
-        )
+    """Apply clean order lines to their orders, rewriting only the months that hold those orders.
+
+    Repeated lines change nothing.
+    """
+    progress = lines.selectExpr(
+        "*",
+        "load_date AS first_load_date",
+        "if(shipped_date IS NULL, NULL, load_date) AS shipped_load_date",
+        "load_date AS last_load_date",
+        f"{month_of_key(date_key('order_date'))} AS order_month_key",
     )
-    reported = lines.select("order_number").distinct()
-    is_first_load = not batch.holds(LINE_PROGRESS)
+    progress = LINE_PROGRESS.conform(progress)
+    if not batch.holds(LINE_PROGRESS):
+        batch.replace(LINE_PROGRESS, _standing_lines(progress))
+        batch.replace(ORDER_FULFILMENT, _orders(batch.written(LINE_PROGRESS)))
+        return
 
-    def stored(table: Table, how: str) -> DataFrame:
-        return join_hot(batch.read(table), reported, ["order_number"], how)
+    progress = materialize(progress, "progress")
+    reported = progress.select("order_number").distinct()
 
-    standing = latest_with_totals(
-        union_all([stored(LINE_PROGRESS, "left_semi"), progress]),
-        ["order_number", "order_line_number"],
-        RECENCY,
-        **_MILESTONES,
-    )
-    batch.replace(LINE_PROGRESS, union_all([stored(LINE_PROGRESS, "left_anti"), standing]))
-    orders = aggregate(
-        batch.read(LINE_PROGRESS) if is_first_load else stored(LINE_PROGRESS, "left_semi"),
+    def of_reported(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_hot(rows, reported, ["order_number"], how)
+
+    # The calendar bounds the number of months.
+    touched = of_reported(batch.read(LINE_PROGRESS)).select("order_month_key").distinct()
+    months = [month for (month,) in touched.collect()]
+
+    def update(table: Table, rows: DataFrame) -> None:
+        others = of_reported(batch.read(table, months), "left_anti")
+        batch.replace(table, union_all([others, rows]), months)
+
+    known = union_all([of_reported(batch.read(LINE_PROGRESS, months)), progress])
+    update(LINE_PROGRESS, _standing_lines(known))
+    update(ORDER_FULFILMENT, _orders(of_reported(batch.written(LINE_PROGRESS))))
+
+
+def fact_order_fulfilment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutover: date = CUTOVER
+) -> DataFrame:
+    """Store the orders known before the cutover, then update them from the later loads."""
+    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for loads in (staging.before(cutover), staging.since(cutover)):
+        with warehouse.batch(ORDER_FULFILMENT.name) as batch:
+            update_fulfilment(batch, read_clean(loads, ORDER_LINES))
+    return batch.read(ORDER_FULFILMENT).drop("order_month_key")
+
+
+def _standing_lines(progress: DataFrame) -> DataFrame:
+    line = ["order_number", "order_line_number"]
+    return latest_with_totals(progress, line, RECENCY, **_MILESTONES)
+
+
+def _orders(standing_lines: DataFrame) -> DataFrame:
+    return aggregate(
+        standing_lines,
         ["order_number"],
         line_count="count(*)",
         shipped_lines="count(shipped_date)",
@@ -73,17 +110,6 @@ def update_fulfilment(batch: Batch, lines: DataFrame) -> None:
             "if(count(shipped_date) = count(*), datediff(max(shipped_date), min(order_date)), NULL)"
         ),
         order_status=f"max_by(order_status, struct({listed(RECENCY)}))",
+        order_month_key="min_by(order_month_key, order_date)",
         **_MILESTONES,
     )
-    batch.replace(ORDER_FULFILMENT, union_all([stored(ORDER_FULFILMENT, "left_anti"), orders]))
-
-
-def fact_order_fulfilment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutover: date = CUTOVER
-) -> DataFrame:
-    """Store the orders known before the cutover, then update them from the later loads."""
-    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for loads in (staging.before(cutover), staging.since(cutover)):
-        with warehouse.batch(ORDER_FULFILMENT.name) as batch:
-            update_fulfilment(batch, read_clean(loads, ORDER_LINES))
-    return batch.read(ORDER_FULFILMENT)

@@ -16,13 +16,13 @@ from salesmart.facts.model import INVENTORY, SALES, Fact
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
-from salesmart.quality.feeds import EXTRACT_FEEDS, LIST_FEEDS
+from salesmart.quality.feeds import EXTRACT_FEEDS, FACT_FEEDS, LIST_FEEDS, MASTER_FEEDS
 from salesmart.quality.quarantine import REJECTED_LIST_ENTRY, quarantine_feeds
 from salesmart.quality.replay import RECOVERED_LINES
 from salesmart.quality.validation import account_for_rows, write_clean_tables
 from salesmart.session import run_together
 from salesmart.sources.staging import CUTOVER, Staging
-from salesmart.sources.warehouse import Batch, Snapshot, Warehouse
+from salesmart.sources.warehouse import SYSTEM, Batch, Snapshot, Warehouse
 
 _READ_THROUGH = "staging.read_through"
 _HELD_BACK_FROM = "staging.held_back_from"
@@ -45,21 +45,33 @@ class Load:
         )
 
     def run(self) -> None:
-        """Clean first; then load the star while the quarantine and the quality log are written."""
+        """Run both halves. Within each, steps that do not need one another run side by side."""
+        self.prepare()
+        self.complete()
+
+    def prepare(self) -> None:
+        """Write the clean tables and bring the dimensions up to date."""
         batch = self.batch
         run_together(
             batch.spark,
             [
-                partial(write_clean_tables, batch, self.new),
-                partial(quarantine_feeds, batch, self.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
+                self._load_dimensions,
                 self._note_position,
+                partial(write_clean_tables, batch, self.new, FACT_FEEDS),
+                partial(quarantine_feeds, batch, self.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
             ],
         )
-        run_together(
-            batch.spark, [self._load_star, partial(account_for_rows, batch, self.new, self.landed)]
-        )
 
-    def load_facts(self) -> None:
+    def complete(self) -> None:
+        """Load the facts, and write the quarantine and the quality log."""
+        accounting = partial(account_for_rows, self.batch, self.new, self.landed)
+        run_together(self.batch.spark, [self._load_facts, accounting])
+
+    def _load_dimensions(self) -> None:
+        write_clean_tables(self.batch, self.new, MASTER_FEEDS)
+        load_dimensions(self.batch, self.new)
+
+    def _load_facts(self) -> None:
         """Upsert the new clean rows, those held back, and those recovered since the last load."""
         batch = self.batch
         lines = batch.written(SALES.feed.clean_table)
@@ -79,16 +91,25 @@ class Load:
                 [partial(load_sales, batch, lines), partial(load_inventory, batch, positions)],
             )
 
-    def _load_star(self) -> None:
-        load_dimensions(self.batch, self.new)
-        self.load_facts()
-
     def _note_position(self) -> None:
         landings = union_all(
-            self.new.read(feed.source).selectExpr(f"'{feed.source.name}' AS feed", "_loaded_at")
+            self.new.read(feed.source).selectExpr(
+                f"'{feed.source.name}' AS feed", "_loaded_at", "_source_system"
+            )
             for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)
         )
-        feeds = aggregate(landings, ["feed"], rows="count(*)", latest="max(_loaded_at)").collect()
+        by_sender = aggregate(
+            landings, ["feed", "_source_system"], rows="count(*)", latest="max(_loaded_at)"
+        )
+        feeds = aggregate(
+            by_sender,
+            ["feed"],
+            rows="sum(rows)",
+            latest="max(latest)",
+            main_sender="max_by(_source_system, rows)",
+        ).collect()
+        senders = sorted({feed.main_sender for feed in feeds if feed.main_sender})
+        self.batch.source_system = listed(senders) or SYSTEM
         # Rows that this very batch landed were counted then.
         landed = [feed.source.name for feed in EXTRACT_FEEDS if self.batch.wrote(feed.source)]
         self.batch.count(rows_read=sum(feed.rows for feed in feeds if feed.feed not in landed))

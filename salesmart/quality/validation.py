@@ -1,5 +1,6 @@
 """The validation stage of a batch: clean tables, quarantine, quality log and reconciliation."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,13 @@ from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Batch, Warehouse
 
 
-def write_clean_tables(batch: Batch, staging: Staging) -> None:
-    """Replace the five typed clean tables with the usable rows of ``staging``."""
+def write_clean_tables(batch: Batch, staging: Staging, feeds: Iterable[Feed]) -> None:
+    """Replace the feeds' typed clean tables with the usable rows of ``staging``."""
 
     def write(feed: Feed) -> None:
         batch.replace(feed.clean_table, read_clean(staging, feed))
 
-    run_together(batch.spark, (partial(write, feed) for feed in EXTRACT_FEEDS))
+    run_together(batch.spark, (partial(write, feed) for feed in feeds))
 
 
 def clean_input(batch: Batch, staging: Staging, feed: Feed) -> DataFrame:
@@ -73,7 +74,7 @@ def validate_staging(
     """Validate all five feeds and show per table and load day where every staged row went."""
     staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch("validate_staging") as batch:
-        write_clean_tables(batch, staging)
+        write_clean_tables(batch, staging, EXTRACT_FEEDS)
         reconciliation = account_for_rows(batch, staging, staging)
     return reconciliation
 

@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -9,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources.filesystem import Folder
+
 SETTINGS = {
     # An amount that overflows must fail its load.
     "spark.sql.ansi.enabled": "true",
@@ -37,14 +38,20 @@ def build_session(
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
+    """Name a new folder that every executor can reach. It is removed when Spark exits."""
+    shared = Folder(spark, f"{shared_dir(spark)}/salesmart")
+    return shared.new_temporary_child(purpose)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a local session may go without one."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

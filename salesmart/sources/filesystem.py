@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder addressed by path or URI. Names are relative to it; nothing is ever deleted."""
+    """A folder addressed by path or URI. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -42,5 +42,12 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def new_temporary_child(self, prefix: str) -> str:
+        """An unused path within a new child folder, which is removed when the JVM exits."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._locate(name))
+        self._file_system.deleteOnExit(self._locate(name))
+        return f"{self.path}/{name}/data"
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -27,13 +27,13 @@ from salesmart.sources.tables import Table
 BATCH_LOG = Table(
     "meta",
     "etl_batch",
-    "batch_id bigint, batch_name string, batch_status string, started_at timestamp, "
-    "ended_at timestamp, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
-    "rows_rejected bigint, error_message string",
+    "batch_id bigint, batch_name string, source_system string, batch_status string, "
+    "started_at timestamp, ended_at timestamp, rows_read bigint, rows_inserted bigint, "
+    "rows_updated bigint, rows_rejected bigint, error_message string",
 )
 BATCH_STATUSES = ("RUNNING", "SUCCESS", "FAILED", "ABORTED")
 
-# The source system of rows that the warehouse makes itself.
+# The source system of rows and batches that the warehouse makes itself.
 SYSTEM = "SYSTEM"
 
 _LOG_FOLDER = f"{BATCH_LOG.layer}/{BATCH_LOG.name}"
@@ -94,6 +94,7 @@ class Batch(Snapshot):
         super().__init__(before.spark, before.root, batch_id, {**before.folders}, {**before.marks})
         self.before = before
         self.name = name
+        self.source_system = SYSTEM
         self.started_at = datetime.now(timezone.utc)
         self._counters = Counter(rows_read=0, rows_inserted=0, rows_updated=0, rows_rejected=0)
         self._lock = threading.Lock()
@@ -155,6 +156,7 @@ class Batch(Snapshot):
         return {
             "batch_id": self.batch_id,
             "batch_name": self.name,
+            "source_system": self.source_system,
             "batch_status": "RUNNING",
             "started_at": self.started_at.isoformat(),
             **self._counters,
@@ -230,6 +232,23 @@ class Warehouse:
         records = self.spark.read.schema(BATCH_LOG.schema).json(f"{self.root.path}/{_LOG_FOLDER}")
         return latest_per_key(records, ["batch_id"], ["ended_at"])
 
+    def unused_folders(self, since_batch: int) -> list[str]:
+        """The data folders that no reader needs of ``since_batch`` or later; safe to remove.
+
+        A folder that a batch drops never comes back, so that one snapshot decides.
+        """
+        oldest = self.snapshot(since_batch)
+        used = {f"{table}/{leaf}" for table, leaves in oldest.folders.items() for leaf in leaves}
+        found = {
+            name for depth in range(3) for name in self.root.glob("*/*/write=*" + "/*=*" * depth)
+        }
+        leaves = found - {name.rpartition("/")[0] for name in found}
+        return sorted(
+            f"{self.root.path}/{name}"
+            for name in leaves
+            if _writer_of(name) <= oldest.batch_id and name.partition("/")[2] not in used
+        )
+
     def last_batch_id(self) -> int:
         """The id of the last batch that started, 0 if the folder holds no warehouse."""
         started = self.root.glob(f"{_LOG_FOLDER}/*.start.json")
@@ -249,6 +268,10 @@ def _record_name(batch_id: int, event: str) -> str:
     return f"{_LOG_FOLDER}/{batch_id:06d}.{event}.json"
 
 
+def _writer_of(folder: str) -> int:
+    return int(folder.partition("write=")[2].partition("-")[0])
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

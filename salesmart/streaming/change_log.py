@@ -25,7 +25,7 @@ from salesmart.sources.staging import business_columns
 from salesmart.sources.tables import LINEAGE, RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 from salesmart.streaming.follow import Inbox, follow
-from salesmart.streaming.history import restate_history
+from salesmart.streaming.history import update_history
 
 # One entry per changed source row, ordered by its first three columns. table_name names the row's
 # staging table and operation is INSERT, UPDATE or DELETE. row_image is the row after the change as
@@ -62,7 +62,7 @@ def apply_changes(batch: Batch, changes: DataFrame) -> None:
     steps = [partial(_update_member_status, batch, changes)]
     for dimension in (CUSTOMER, PRODUCT):
         written = _as_staged(changes, dimension.feed).where("NOT is_deleted")
-        steps.append(partial(restate_history, batch, written, dimension))
+        steps.append(partial(update_history, batch, written, dimension))
     lines = _as_staged(changes, ORDER_LINES)
     written, deleted = lines.where("NOT is_deleted"), _deleted_keys(lines.where("is_deleted"))
     steps.append(partial(quarantine, batch, rejected_rows(ORDER_LINES, written)))

@@ -6,10 +6,12 @@ not in a state store, so there is no watermark and no row is ever too late.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.session import run_together
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Batch, Warehouse
 
@@ -44,8 +46,8 @@ def follow(
         if piece_id <= warehouse.snapshot().marks.get(mark, -1):
             return
         with warehouse.batch(name) as batch:
-            apply_piece(batch, piece)
-            batch.count(rows_read=piece.count())
+            _, rows = run_together(batch.spark, [partial(apply_piece, batch, piece), piece.count])
+            batch.count(rows_read=rows)
             batch.marks[mark] = piece_id
 
     reader = warehouse.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)

@@ -1,8 +1,8 @@
 """Dimension history from extract rows that may arrive in any order.
 
 A row of an earlier load can split, move or remove a version, which the versions alone cannot
-show. So every clean row is kept in a log, and a member's history is told again from its log
-whenever a piece mentions it.
+show. So every clean row is kept in a log. A piece that is later than all before it is merged like
+any load; any other has the members that it mentions told again from their log.
 """
 
 from dataclasses import replace
@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.dimensions.inferred import has_placeholders
-from salesmart.dimensions.loading import known_first_load, note_first_load, table_rows
+from salesmart.dimensions.loading import (
+    known_first_load,
+    merge_versions,
+    note_first_load,
+    table_rows,
+)
 from salesmart.dimensions.members import observations, versions
 from salesmart.dimensions.model import CUSTOMER, Dimension
 from salesmart.functions.expressions import literal, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
-from salesmart.quality.cleansing import clean_rows, rejected_rows
+from salesmart.quality.cleansing import LOAD_DATE, clean_rows, rejected_rows
 from salesmart.quality.quarantine import quarantine
 from salesmart.session import run_together
 from salesmart.sources.tables import RECENCY, Table
@@ -35,32 +40,46 @@ def stream_history(
     warehouse: Warehouse, inbox: Inbox, dimension: Dimension = CUSTOMER
 ) -> StreamingQuery:
     """Keep a versioned dimension current from arriving raw rows of its feed."""
-    apply_piece = partial(restate_history, dimension=dimension)
+    apply_piece = partial(update_history, dimension=dimension)
     return follow(warehouse, inbox, dimension.feed.source, dimension.table.name, apply_piece)
 
 
-def restate_history(batch: Batch, staged: DataFrame, dimension: Dimension) -> None:
+def update_history(batch: Batch, staged: DataFrame, dimension: Dimension) -> None:
     """Give raw rows their place in a dimension's history by load day; quarantine invalid ones."""
-    if has_placeholders(batch, dimension):
-        raise ValueError(f"{dimension.table.name} has inferred members; load it in batches")
-    feed, key, log = dimension.feed, list(dimension.natural_key), _log_table(dimension)
-    stored = batch.read(dimension.table).where(f"{dimension.key} > 0")
+    earliest, latest = staged.selectExpr(f"min({LOAD_DATE})", f"max({LOAD_DATE})").first()
+    if earliest is None:
+        return
+    log, mark = _log_table(dimension), f"{dimension.table.name}.logged_through"
     former_first_load = known_first_load(batch, dimension)
-    arrived = clean_rows(feed, staged)
+    first_load = note_first_load(batch, dimension, earliest)
+    logged_through = batch.marks.get(mark, "")
+    arrived = clean_rows(dimension.feed, staged)
     if batch.last_written(dimension.table) > batch.last_written(log):
-        arrived = union_all([arrived, log.conform(_as_rows(stored, former_first_load))])
-    first_load, *_ = run_together(
+        loaded = log.conform(_as_rows(dimension.real_members(batch), former_first_load))
+        arrived = union_all([arrived, loaded])
+        (logged_through,) = loaded.selectExpr("coalesce(string(max(load_date)), '')").first()
+    run_together(
         batch.spark,
         [
-            partial(note_first_load, batch, dimension, staged),
             partial(batch.append, log, arrived),
-            partial(quarantine, batch, rejected_rows(feed, staged)),
+            partial(quarantine, batch, rejected_rows(dimension.feed, staged)),
         ],
     )
+    if earliest.isoformat() > logged_through:
+        merge_versions(batch, dimension, batch.written(log), first_load)
+    else:
+        _restate(batch, dimension, first_load, everyone=first_load != former_first_load)
+    batch.marks[mark] = max(logged_through, latest.isoformat())
+
 
+def _restate(batch: Batch, dimension: Dimension, first_load: date, everyone: bool) -> None:
+    """Tell again the members that the batch logged; an earlier first load concerns ``everyone``."""
+    if has_placeholders(batch, dimension):
+        raise ValueError(f"{dimension.table.name} has inferred members and needs loads in order")
+    key, log = list(dimension.natural_key), _log_table(dimension)
+    stored = dimension.real_members(batch)
     logged, untouched = batch.read(log), dimension.table.empty(batch.spark)
-    # An earlier first load changes how every history starts, mentioned in this piece or not.
-    if first_load == former_first_load:
+    if not everyone:
         mentioned = batch.written(log).select(*key)
         logged = logged.join(mentioned, key, "left_semi")
         untouched = stored.join(mentioned, key, "left_anti")

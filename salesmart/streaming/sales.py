@@ -71,7 +71,7 @@ def update_channel_revenue(batch: Batch, staged: DataFrame) -> None:
     known = union_all([incoming, batch.read(CHANNEL_LINES, months)])
     batch.replace(CHANNEL_LINES, latest_per_key(known, SALES.grain, RECENCY), months)
 
-    channels = batch.read(CHANNEL.table).where(f"{CHANNEL.key} > 0")
+    channels = CHANNEL.real_members(batch)
     known_channel = Lookup(CHANNEL, channels, {"channel_id": "channel_id"})
     totals = aggregate(
         look_up(batch.written(CHANNEL_LINES), [known_channel]),

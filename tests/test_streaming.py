@@ -16,7 +16,7 @@ from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.sources.staging import STG_CUSTOMER, STG_INVENTORY, STG_ORDER_LINE, Staging
 from salesmart.streaming.change_log import CHANGE_LOG, MEMBER_STATUS, stream_changes
 from salesmart.streaming.follow import Inbox
-from salesmart.streaming.history import restate_history, stream_history
+from salesmart.streaming.history import stream_history, update_history
 from salesmart.streaming.sales import (
     CHANNEL_DAILY_REVENUE,
     stream_channel_revenue,
@@ -87,12 +87,15 @@ def test_customer_extracts_in_reverse_order(data_dir, arrive, expected):
     assert values(members, "count(DISTINCT customer_key) = count(*)") == [True]
 
 
-def test_a_stream_continues_the_history_that_batches_loaded(spark, data_dir, warehouse, expected):
-    staging, day = Staging.in_folder(spark, data_dir), date(2025, 10, 1)
+@pytest.mark.parametrize("resent_from", [date(2025, 10, 1), date(2025, 8, 1)])
+def test_a_stream_continues_the_history_that_batches_loaded(
+    spark, data_dir, warehouse, expected, resent_from
+):
+    staging = Staging.in_folder(spark, data_dir)
     with warehouse.batch("batch load") as loaded:
-        load_dimensions(loaded, staging.before(day), [CUSTOMER])
+        load_dimensions(loaded, staging.before(date(2025, 10, 1)), [CUSTOMER])
     with warehouse.batch("piece") as streamed:
-        restate_history(streamed, staging.since(day).read(STG_CUSTOMER), CUSTOMER)
+        update_history(streamed, staging.since(resent_from).read(STG_CUSTOMER), CUSTOMER)
     before, after = (StoredStar(state).members(CUSTOMER) for state in (loaded, streamed))
     assert_same_rows(history_columns(CUSTOMER, after).collect(), expected("FROM dim_customer_scd2"))
     identity = ("customer_id", "version_number", "customer_key")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from salesmart.session import scratch_dir
+from salesmart.session import scratch_dir, shared_dir
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
 from tests.building import frame, values
@@ -66,6 +66,17 @@ def test_replacing_a_partition_keeps_the_others_and_earlier_snapshots(spark, war
     assert values(warehouse.snapshot(1).read(NOTES), "text") == ["a", "b", "c", "d"]
 
 
+def test_folders_that_no_recent_snapshot_uses_are_listed(spark, warehouse):
+    for day in (1, 2, 2):
+        with warehouse.batch("load") as batch:
+            batch.replace(NOTES, notes(spark, ("a", day)), partitions=[day])
+    with warehouse.batch("still running") as batch:
+        batch.append(NOTES, notes(spark, ("b", 3)))
+        assert warehouse.unused_folders(since_batch=2) == []
+        (unused,) = warehouse.unused_folders(since_batch=3)
+    assert "/write=000002-" in unused and unused.endswith("/day=2")
+
+
 def test_keys_are_distinct_positive_and_never_used_again(spark, warehouse):
     rows = spark.range(0, 1_000, numPartitions=5).selectExpr("string(id) AS text", "1 AS day")
     keys = []
@@ -88,11 +99,11 @@ def session_stub(master, checkpoint_dir):
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder():
-    folder = scratch_dir(session_stub("yarn", "/shared/"), "edges")
-    assert Path(folder).parent == Path("/shared/salesmart")
+def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
+    assert shared_dir(session_stub("yarn", "/shared/")) == "/shared"
+    assert Path(scratch_dir(spark, "edges")).is_relative_to(shared_dir(spark))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_dir(session_stub("yarn", None), "edges")
+        shared_dir(session_stub("yarn", None))
