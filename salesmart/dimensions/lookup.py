@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from salesmart.dimensions.model import NOT_APPLICABLE, UNKNOWN, Dimension
+from salesmart.dimensions.model import NOT_APPLICABLE, UNKNOWN, Dimension, Reserved
 from salesmart.functions.expressions import listed, named
 from salesmart.operators.skew import Salting, find_hot_keys, fits_broadcast, join_spread
 from salesmart.sources.tables import RECENCY
@@ -14,14 +15,53 @@ from salesmart.sources.tables import RECENCY
 AS_IS = "current_"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
-    """What to fetch from a dimension's real ``members``: new names mapped to its columns."""
+    """What to fetch from a dimension's real ``members``: new names mapped to its columns.
+
+    The values travel as one struct, so that each dimension needs a single fallback. With one per
+    column, the generated code of a wide view outgrows what the JVM will compile.
+    """
 
     dimension: Dimension
     members: DataFrame
     wanted: Mapping[str, str]
 
+    def own(self, column: str) -> str:
+        """A name for one of this lookup's working columns that no other has."""
+        return f"_{self.dimension.table.name}_{column}"
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The members, with only what they are matched on and what is wanted of them."""
+        validity = ("valid_from", "valid_to") if self.dimension.is_versioned else ()
+        matched_on = {self.own(name): name for name in (*self.dimension.natural_key, *validity)}
+        values = {name: attribute(self.dimension, column) for name, column in self.wanted.items()}
+        found = f"struct({listed(named(values))}) AS {self.own('found')}"
+        return self.members.selectExpr(*named(matched_on), found)
+
+    def join(self, rows: DataFrame, day: str | None, salting: Salting | None) -> DataFrame:
+        """Left-join the candidates."""
+        key, is_valid = self.dimension.natural_key, "true"
+        if self.dimension.is_versioned:
+            is_valid = f"{day} >= {self.own('valid_from')} AND {day} <= {self.own('valid_to')}"
+        own_key = [self.own(column) for column in key]
+        return join_spread(rows, self.candidates, key, own_key, "left", is_valid, salting)
+
+    def answer(self) -> str:
+        """After the join: the struct of the member found, or else of a reserved member."""
+        is_not_applicable = self.dimension.names_member(NOT_APPLICABLE)
+        not_applicable, unknown = self._reserved(NOT_APPLICABLE), self._reserved(UNKNOWN)
+        fallback = f"if({is_not_applicable}, {not_applicable}, {unknown})"
+        return f"coalesce({self.own('found')}, {fallback})"
+
+    def _reserved(self, member: Reserved) -> str:
+        values = {
+            name: self.dimension.reserved_value(member, column.removeprefix(AS_IS))
+            for name, column in self.wanted.items()
+        }
+        return f"struct({listed(named(values))})"
+
 
 def attribute(dimension: Dimension, column: str) -> str:
     """A column of the dimension, or an as-is column, as an expression over all its versions."""
@@ -47,35 +87,12 @@ def look_up(
     their hot keys are salted in the join to any dimension that is too large to broadcast.
     """
     can_salt = mentions is not None
-    large = [each for each in lookups if can_salt and not fits_broadcast(each.members)]
+    large = [each for each in lookups if can_salt and not fits_broadcast(each.candidates)]
     hot_keys = find_hot_keys(mentions, [each.dimension.natural_key for each in large])
-    salting = {each.dimension: Salting(hot, RECENCY) for each, hot in zip(large, hot_keys)}
-    joined, answers = rows, {}
+    salting = {each: Salting(hot, RECENCY) for each, hot in zip(large, hot_keys)}
+    kept = [name for name in rows.columns if not any(name in each.wanted for each in lookups)]
     for lookup in lookups:
-        joined = _join_members(joined, lookup, day, salting.get(lookup.dimension))
-        for name, column in lookup.wanted.items():
-            answers[name] = f"coalesce(_found_{name}, {_fallback(lookup.dimension, column)})"
-    kept = (column for column in rows.columns if column not in answers)
-    return joined.selectExpr(*kept, *named(answers)) if answers else rows
-
-
-def _join_members(
-    rows: DataFrame, lookup: Lookup, day: str | None, salting: Salting | None
-) -> DataFrame:
-    dimension, prefix = lookup.dimension, f"_{lookup.dimension.table.name}_"
-    key, validity, is_valid = dimension.natural_key, (), "true"
-    if dimension.is_versioned:
-        validity = ("valid_from", "valid_to")
-        is_valid = f"{day} >= {prefix}valid_from AND {day} <= {prefix}valid_to"
-    members = lookup.members.selectExpr(
-        *(f"{column} AS {prefix}{column}" for column in (*key, *validity)),
-        *(f"{attribute(dimension, own)} AS _found_{name}" for name, own in lookup.wanted.items()),
-    )
-    member_key = [prefix + column for column in key]
-    return join_spread(rows, members, key, member_key, "left", is_valid, salting)
-
-
-def _fallback(dimension: Dimension, column: str) -> str:
-    not_applicable = dimension.reserved_value(NOT_APPLICABLE, column.removeprefix(AS_IS))
-    unknown = dimension.reserved_value(UNKNOWN, column.removeprefix(AS_IS))
-    return f"if({dimension.names_member(NOT_APPLICABLE)}, {not_applicable}, {unknown})"
+        rows = lookup.join(rows, day, salting.get(lookup))
+    answers = {lookup.own("answer"): lookup.answer() for lookup in lookups}
+    answered = rows.selectExpr("*", *named(answers))
+    return answered.selectExpr(*kept, *(f"{answer}.*" for answer in answers))

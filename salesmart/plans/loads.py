@@ -39,9 +39,14 @@ class Load:
         self.batch = batch
         self.cutover = cutover
         self.landed = staging.before(cutover) if cutover else staging
-        read_through = batch.marks.get(_READ_THROUGH, {})
+        # A feed that this very batch has landed is new as a whole; the others have a position.
+        self.followed = [
+            feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS) if not batch.wrote(feed.source)
+        ]
+        positions = batch.marks.get(_READ_THROUGH, {})
+        names = positions.keys() & {table.name for table in self.followed}
         self.new = self.landed.after(
-            {table: datetime.fromisoformat(moment) for table, moment in read_through.items()}
+            {name: datetime.fromisoformat(positions[name]) for name in names}
         )
 
     def run(self) -> None:
@@ -93,10 +98,10 @@ class Load:
 
     def _note_position(self) -> None:
         landings = union_all(
-            self.new.read(feed.source).selectExpr(
-                f"'{feed.source.name}' AS feed", "_loaded_at", "_source_system"
+            self.new.read(table).selectExpr(
+                f"'{table.name}' AS feed", "_loaded_at", "_source_system"
             )
-            for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)
+            for table in self.followed
         )
         by_sender = aggregate(
             landings, ["feed", "_source_system"], rows="count(*)", latest="max(_loaded_at)"
@@ -108,11 +113,9 @@ class Load:
             latest="max(latest)",
             main_sender="max_by(_source_system, rows)",
         ).collect()
-        senders = sorted({feed.main_sender for feed in feeds if feed.main_sender})
-        self.batch.source_system = listed(senders) or SYSTEM
-        # Rows that this very batch landed were counted then.
-        landed = [feed.source.name for feed in EXTRACT_FEEDS if self.batch.wrote(feed.source)]
-        self.batch.count(rows_read=sum(feed.rows for feed in feeds if feed.feed not in landed))
+        senders = {self.batch.source_system, *(feed.main_sender for feed in feeds)}
+        self.batch.source_system = listed(sorted(senders - {None, SYSTEM})) or SYSTEM
+        self.batch.count(rows_read=sum(feed.rows for feed in feeds))
         self.batch.marks[_READ_THROUGH] = {
             **self.batch.marks.get(_READ_THROUGH, {}),
             **{feed.feed: feed.latest.isoformat() for feed in feeds},

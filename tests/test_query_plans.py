@@ -73,6 +73,15 @@ def test_a_stored_dimension_is_joined_to_totals_and_not_to_lines(spark, built_di
     assert plan.index("Join") < plan.index("HashAggregate(keys=[product_key")
 
 
+@pytest.mark.parametrize("source", ["data_dir", "built_dir"])
+def test_the_widest_view_generates_code_that_the_jvm_will_compile(spark, request, capsys, source):
+    view = sales_detail(spark, request.getfixturevalue(source))
+    view.collect()
+    view.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def hot_lines(spark):
     """Order lines of which one customer holds a third."""
     return spark.range(0, 90_000, numPartitions=8).selectExpr(

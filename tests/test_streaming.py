@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from salesmart.facts.star import StoredStar
 from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.sources.staging import STG_CUSTOMER, STG_INVENTORY, STG_ORDER_LINE, Staging
 from salesmart.streaming.change_log import CHANGE_LOG, MEMBER_STATUS, stream_changes
-from salesmart.streaming.follow import Inbox
+from salesmart.streaming.follow import Inbox, follow
 from salesmart.streaming.history import stream_history, update_history
 from salesmart.streaming.sales import (
     CHANNEL_DAILY_REVENUE,
@@ -78,6 +79,14 @@ def test_a_piece_that_is_offered_again_is_not_applied_again(warehouse, arrive):
     assert values(StoredStar(stored).sales("order_number"), "order_number") == ["SO-1", "SO-3"]
 
 
+def test_pieces_are_processed_with_adaptive_execution(arrive):
+    def note_setting(batch, rows):
+        batch.marks["adaptive"] = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    stream = partial(follow, source=STG_ORDER_LINE, name="probe", apply_piece=note_setting)
+    assert arrive(stream, piece(STG_ORDER_LINE, line())).marks["adaptive"] == "true"
+
+
 def test_customer_extracts_in_reverse_order(data_dir, arrive, expected):
     stored = arrive(stream_history, *newest_first(data_dir, STG_CUSTOMER, 3))
     members = StoredStar(stored).members(CUSTOMER)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from salesmart.session import scratch_dir, shared_dir
 from salesmart.sources.tables import Table
@@ -87,6 +88,19 @@ def test_keys_are_distinct_positive_and_never_used_again(spark, warehouse):
     assert len(keys) == 2_000 and keys == sorted(set(keys)) and keys[0] > 0
 
 
+def test_keys_and_counts_survive_tasks_that_die_halfway(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() % 2 and not task.attemptNumber():
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(0, 4_000, numPartitions=4).selectExpr("string(id) AS text", "1 AS day")
+    with warehouse.batch("load") as batch:
+        assert batch.append(NOTES, rows.mapInArrow(die_once, rows.schema)) == 4_000
+    assert values(batch.read(NOTES), "count(*)", "count(DISTINCT note_key)") == [(4_000, 4_000)]
+
+
 def test_a_folder_name_may_hold_spaces_and_be_a_uri(spark, tmp_path):
     with Warehouse(spark, str(tmp_path / "my warehouse")).batch("first") as batch:
         batch.append(NOTES, notes(spark, ("a", 1)))
