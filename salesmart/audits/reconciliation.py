@@ -63,6 +63,22 @@ def audit_revenue_totals(
     return totals.selectExpr("*", f"{money(f'net_sales - {in_fact}')} AS gap_to_fact")
 
 
+def audit_revenue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's net sales came from: the landing batches that sent its standing lines.
+
+    Revenue from a batch long after the month explains why a reported figure has moved.
+    """
+    lines = open_star(spark, data_dir).sales(
+        "order_year_month", "loaded_at", "load_batch_id", "net_sales_amount"
+    )
+    return aggregate(
+        lines.selectExpr("*", "CAST(loaded_at AS date) AS load_date"),
+        ["order_year_month", "load_date", "load_batch_id"],
+        line_count="count(*)",
+        net_sales=total("net_sales_amount"),
+    )
+
+
 def _effects(staging: Staging, feed: Feed) -> DataFrame:
     """What the standing row of each key and load day does to the key's previous standing row."""
     standing = latest_per_key(read_valid(staging, feed), [*feed.key, "load_date"], RECENCY)

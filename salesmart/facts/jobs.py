@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES
+from salesmart.facts.restating import restate_facts
 from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
@@ -45,6 +46,7 @@ def fact_sales_load(
     staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch(SALES.table.name) as batch:
         load_dimensions(batch, staging)
+        restate_facts(batch)
         load_sales(batch, read_clean(staging, SALES.feed), first_day, last_day)
     return StoredStar(batch).sales(
         *SALES_IDENTITY,
@@ -70,6 +72,7 @@ def fact_inventory_load(
     staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch(INVENTORY.table.name) as batch:
         load_dimensions(batch, staging, [role.dimension for role in INVENTORY.roles])
+        restate_facts(batch)
         load_inventory(batch, read_clean(staging, INVENTORY.feed))
     return StoredStar(batch).inventory(
         "snapshot_date_key",

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from salesmart.dimensions.lookup import Lookup, look_up
-from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact
+from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact, Role
 from salesmart.facts.rows import (
     dated_lines,
     dated_positions,
@@ -72,17 +72,19 @@ def load_inventory(batch: Batch, positions: DataFrame) -> None:
 
 def resolve_keys(batch: Batch, fact: Fact, clean: DataFrame) -> DataFrame:
     """Clean rows with the key of every role; of sales the standing lines, with their day's cost."""
-    lookups = []
-    for role in fact.roles:
-        if not role.is_date:
-            cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
-            members = role.dimension.real_members(batch)
-            lookups.append(Lookup(role.dimension, members, {role.key: role.dimension.key, **cost}))
+    lookups = [key_lookup(batch, fact, role) for role in fact.roles if not role.is_date]
     if fact is SALES:
         return look_up(standing_lines(clean), lookups, fact.day.name, dated_lines(clean))
     return look_up(dated_positions(clean), lookups, fact.day.name, clean)
 
 
+def key_lookup(batch: Batch, fact: Fact, role: Role) -> Lookup:
+    """The lookup of what a fact stores about a role: its key and, for sales, the product's cost."""
+    cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
+    wanted = {role.key: role.dimension.key, **cost}
+    return Lookup(role.dimension, role.dimension.real_members(batch), wanted)
+
+
 def months_to_rewrite(batch: Batch, table: Table, rows: DataFrame, day: str) -> list[int]:
     """The stored months that ``rows`` may touch. The calendar bounds them to 133."""
     stored = set(map(int, batch.partitions(table)))

@@ -204,7 +204,7 @@ class StagedStar(Star):
         rows = self._sales(valid, columns) if fact is SALES else self._inventory(valid, columns)
         if period:
             rows = rows.where(key_between(fact.day.key, *period))
-        rows = rows.drop(fact.day.name).withColumnRenamed("load_batch_id", "dw_batch_id")
+        rows = rows.drop(fact.day.name).selectExpr("*", "load_batch_id AS dw_batch_id")
         for role in fact.roles:
             if role.is_date and (wanted := _wanted(role, columns)):
                 rows = self._join_calendar(rows, {role.key: DATE.key}, wanted)

@@ -7,6 +7,7 @@ from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import PRODUCT
 from salesmart.facts.loading import load_sales
 from salesmart.facts.model import SALES
+from salesmart.facts.restating import restate_facts
 from salesmart.facts.rows import standing_lines
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
@@ -28,6 +29,7 @@ def dim_product_inferred(
     lines = standing_lines(read_clean(staging, SALES.feed))
     with Warehouse(spark, warehouse_dir).batch("infer_products") as batch:
         load_dimensions(batch, staging, [PRODUCT])
+        restate_facts(batch)
         add_placeholders(batch, PRODUCT, lines, "order_date")
         placeholders = batch.read(PRODUCT.table, partitions=[False]).where(IS_PLACEHOLDER)
         periods = placeholders.selectExpr("product_id", "valid_to")

@@ -13,6 +13,7 @@ from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES, Fact
+from salesmart.facts.restating import restate_facts
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
@@ -79,6 +80,7 @@ class Load:
     def _load_facts(self) -> None:
         """Upsert the new clean rows, those held back, and those recovered since the last load."""
         batch = self.batch
+        restate_facts(batch)
         lines = batch.written(SALES.feed.clean_table)
         positions = batch.written(INVENTORY.feed.clean_table)
         if held_from := batch.marks.pop(_HELD_BACK_FROM, None):

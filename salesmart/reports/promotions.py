@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.dimensions.model import PROMOTION
 from salesmart.facts.star import open_star
-from salesmart.functions.dates import calendar_days, date_key
+from salesmart.functions.dates import KNOWN_DATES, calendar_days, date_key
 from salesmart.functions.expressions import aggregate, with_columns
-from salesmart.functions.measures import margin, money, ratio
+from salesmart.functions.measures import margin, money, ratio, total
 
 
 def promoted_vs_unpromoted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,22 @@ def promotion_window_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{money(so_far)} AS running_net_sales",
         f"try_divide(CAST({so_far} AS double), CAST({in_all} AS double)) AS running_share",
     )
+
+
+def promotion_window_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's lines before, during and after its dates, and the discount given outside.
+
+    Lines of unknown order date are left out, as are campaigns without lines.
+    """
+    star = open_star(spark, data_dir)
+    days = star.sales_totals(
+        ["promotion_id", "order_date"], KNOWN_DATES, lines="*", discount="discount_amount"
+    )
+    return aggregate(
+        days.join(star.members(PROMOTION), "promotion_id"),
+        ["promotion_id", "start_date", "end_date"],
+        lines_before="sum(if(order_date < start_date, lines, 0))",
+        lines_during="sum(if(order_date BETWEEN start_date AND end_date, lines, 0))",
+        lines_after="sum(if(order_date > end_date, lines, 0))",
+        discount_outside=total("if(order_date BETWEEN start_date AND end_date, 0, discount)"),
+    )

@@ -1,16 +1,12 @@
-WITH expected AS (
-    SELECT product_id, store_id, full_date AS day, last_seen
-    FROM (
-        SELECT product_id, store_id, min(snapshot_date) AS first_seen,
-            max(snapshot_date) AS last_seen
-        FROM tracked_positions GROUP BY ALL
-    ) JOIN dim_date ON full_date >= first_seen
-    WHERE full_date <= (SELECT max(snapshot_date) FROM tracked_positions)
+WITH numbered AS (
+    SELECT product_id, store_id, snapshot_date AS day, quantity_on_hand,
+        row_number() OVER (PARTITION BY product_id, store_id ORDER BY snapshot_date) AS n,
+        max(snapshot_date) OVER () AS last_day
+    FROM tracked_positions
 )
-SELECT e.product_id, e.store_id, min(day) AS gap_start, max(day) AS gap_end,
-    count(*)::INTEGER AS missing_days, quantity_on_hand AS last_quantity_on_hand,
-    snapshot_date = last_seen AS is_open
-FROM expected e ASOF JOIN tracked_positions t
-    ON t.product_id = e.product_id AND t.store_id = e.store_id AND day >= snapshot_date
-WHERE day > snapshot_date
-GROUP BY e.product_id, e.store_id, snapshot_date, last_seen, quantity_on_hand
+SELECT a.product_id, a.store_id, a.day + 1 AS gap_start, coalesce(b.day - 1, a.last_day) AS gap_end,
+    (gap_end - gap_start + 1)::INTEGER AS missing_days, a.quantity_on_hand AS last_quantity_on_hand,
+    b.day IS NULL AS is_open
+FROM numbered a
+LEFT JOIN numbered b ON b.product_id = a.product_id AND b.store_id = a.store_id AND b.n = a.n + 1
+WHERE missing_days > 0

@@ -142,6 +142,11 @@ class Batch(Snapshot):
         own = set(self.folders.get(table.name, [])) - set(self.before.folders.get(table.name, []))
         return self._read_folders(table, sorted(own))
 
+    def replaced(self, table: Table) -> DataFrame:
+        """The rows that the table had before, and that this batch's writes took the place of."""
+        gone = set(self.before.folders.get(table.name, [])) - set(self.folders.get(table.name, []))
+        return self._read_folders(table, sorted(gone))
+
     def last_key(self, table: Table) -> int:
         """The greatest surrogate key that the table has ever held, 0 before the first."""
         return self.marks.get(f"{table.name}.last_key", 0)

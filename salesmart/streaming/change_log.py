@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.dimensions.model import CUSTOMER, PRODUCT
 from salesmart.facts.loading import merge_sales, months_to_rewrite
 from salesmart.facts.model import SALES
+from salesmart.facts.restating import restate_facts
 from salesmart.functions.dates import date_key
 from salesmart.functions.expressions import listed, named
 from salesmart.operators.combine import union_all
@@ -68,6 +69,7 @@ def apply_changes(batch: Batch, changes: DataFrame) -> None:
     steps.append(partial(quarantine, batch, rejected_rows(ORDER_LINES, written)))
     steps.append(partial(batch.append, DELETED_SALES, deleted))
     run_together(batch.spark, steps)
+    restate_facts(batch)
 
     clean = clean_rows(ORDER_LINES, written)
     months = months_to_rewrite(batch, SALES.table, union_all([clean, deleted]), "order_date")

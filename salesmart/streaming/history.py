@@ -22,6 +22,7 @@ from salesmart.dimensions.loading import (
 )
 from salesmart.dimensions.members import observations, versions
 from salesmart.dimensions.model import CUSTOMER, Dimension
+from salesmart.facts.restating import restate_facts
 from salesmart.functions.expressions import literal, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
@@ -39,8 +40,12 @@ _OPENING = "if(version_number = 1, DATE'0001-01-01', valid_from) AS opening"
 def stream_history(
     warehouse: Warehouse, inbox: Inbox, dimension: Dimension = CUSTOMER
 ) -> StreamingQuery:
-    """Keep a versioned dimension current from arriving raw rows of its feed."""
-    apply_piece = partial(update_history, dimension=dimension)
+    """Keep a versioned dimension current from raw rows of its feed, and stored facts in step."""
+
+    def apply_piece(batch: Batch, piece: DataFrame) -> None:
+        update_history(batch, piece, dimension)
+        restate_facts(batch)
+
     return follow(warehouse, inbox, dimension.feed.source, dimension.table.name, apply_piece)
 
 

@@ -5,10 +5,12 @@ from decimal import Decimal
 import pytest
 
 from salesmart.dimensions.loading import load_dimensions
+from salesmart.dimensions.model import CUSTOMER, PRODUCT
 from salesmart.facts import jobs
 from salesmart.facts.late import late_arriving_sales
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES
+from salesmart.facts.restating import restate_facts
 from salesmart.facts.star import StoredStar
 from salesmart.quality.cleansing import read_clean
 from salesmart.quality.outcomes import QUALITY_LOG
@@ -78,6 +80,33 @@ def test_an_amendment_keeps_the_key_and_an_earlier_row_never_replaces_it(warehou
     assert counters == [(1, 2, 0), (2, 1, 2)]
 
 
+def test_facts_follow_a_change_that_arrives_later_on_their_own_day(spark, warehouse):
+    with warehouse.batch("dimensions") as batch:
+        load_dimensions(batch, stage(spark, *usual_masters()))
+    days = ("2025-10-01", "2025-10-02")
+    send(warehouse, SALES, line("SO-0"), *(line(f"SO-{day}", day, ordered_at=day) for day in days))
+    send(warehouse, INVENTORY, *(position(day, day) for day in days))
+    changes = [
+        customer("C-A", days[1], loyalty_tier="Gold"),
+        product("P-A", days[1], unit_cost="15"),
+    ]
+    with warehouse.batch("second batch of the day") as batch:
+        load_dimensions(batch, stage(spark, *changes), [CUSTOMER, PRODUCT])
+        restate_facts(batch)
+    assert values(batch.written(SALES.table), "order_month_key") == [202510, 202510]
+    send(warehouse, INVENTORY, position(days[1], quantity_on_hand="7"))
+
+    star = StoredStar(warehouse.snapshot())
+    columns = ("order_date_key", "customer_loyalty_tier", "total_cost_amount")
+    assert values(star.sales(*columns), *columns) == [
+        (20250310, "Silver", 30),
+        (20251001, "Silver", 30),
+        (20251002, "Gold", 45),
+    ]
+    columns = ("snapshot_date_key", "product_version", "quantity_on_hand")
+    assert values(star.inventory(*columns), *columns) == [(20251001, 1, 100), (20251002, 2, 7)]
+
+
 def test_an_amount_that_overflows_fails_the_load(warehouse):
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         send(warehouse, SALES, line(quantity="2000000000", unit_price="9999999999"))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from salesmart.quality import cleansing, outcomes, quarantine
+from salesmart.quality import cleansing, freshness, outcomes, quarantine
 from salesmart.quality.feeds import EXTRACT_FEEDS, ORDER_LINES
 from salesmart.quality.replay import RECOVERED_LINES, STILL_REJECTED, quarantine_replay
 from salesmart.quality.validation import validate_staging
@@ -24,6 +24,7 @@ from tests.building import line, stage, values
         outcomes.dq_master_rules,
         outcomes.dq_fact_rules,
         outcomes.dq_referential_rules,
+        freshness.dq_feed_freshness,
     ],
 )
 def test_job_matches_its_statement(check, job):

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from salesmart import cross_checks
+from salesmart.audits.reconciliation import audit_revenue_lineage
 from salesmart.mart import adhoc, rollups, views
 from salesmart.models.promotion_lift import promotion_lift_model
 from salesmart.reports import (
@@ -56,7 +57,9 @@ def source(request):
         customers.tier_revenue_as_was_as_is,
         promotions.promoted_vs_unpromoted,
         promotions.promotion_window_trend,
+        promotions.promotion_window_compliance,
         promotion_lift_model,
+        audit_revenue_lineage,
         stock.stock_alerts,
         stock.stockout_frequency,
         stock.stock_balances,

@@ -12,7 +12,10 @@ from salesmart.dimensions.jobs import history_columns
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import CHANNEL, CUSTOMER
 from salesmart.facts.jobs import SALES_SUMMARY
+from salesmart.facts.loading import load_sales
 from salesmart.facts.star import StoredStar
+from salesmart.quality.cleansing import read_clean
+from salesmart.quality.feeds import ORDER_LINES
 from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.sources.staging import STG_CUSTOMER, STG_INVENTORY, STG_ORDER_LINE, Staging
 from salesmart.streaming.change_log import CHANGE_LOG, MEMBER_STATUS, stream_changes
@@ -111,6 +114,17 @@ def test_a_stream_continues_the_history_that_batches_loaded(
     assert set(values(before, *identity)) < set(values(after, *identity))
 
 
+def test_sales_are_not_orphaned_when_a_late_row_removes_their_version(spark, warehouse, arrive):
+    mistake = customer(loaded="2025-08-01T01:00", loyalty_tier="Gold")
+    arrive(stream_history, piece(STG_CUSTOMER, customer(), mistake))
+    with warehouse.batch("sales") as batch:
+        lines = [line("SO-1", ordered_at="2025-09-01"), line("SO-2", ordered_at="2099-01-01")]
+        load_sales(batch, read_clean(stage(spark, *lines), ORDER_LINES))
+    stored = arrive(stream_history, piece(STG_CUSTOMER, customer(loaded="2025-08-01T02:00")))
+    tiers = StoredStar(stored).sales("customer_loyalty_tier")
+    assert values(tiers, "customer_loyalty_tier") == ["Silver", "Silver"]
+
+
 def test_an_amended_line_leaves_its_former_channel(spark, warehouse, arrive):
     with warehouse.batch("channels") as batch:
         load_dimensions(batch, stage(spark, channel(), channel("CH-B")), [CHANNEL])
