@@ -23,14 +23,17 @@ def has_placeholders(stored: Snapshot, dimension: Dimension) -> bool:
     return stored.marks.get(_mark(dimension), False)
 
 
-def add_placeholders(batch: Batch, dimension: Dimension, mentions: DataFrame, day: str) -> None:
-    """Make sure that every real id in ``mentions`` has a member on its ``day``."""
-    (natural_id,) = dimension.natural_key
-    stored = dimension.real_members(batch)
-    resolved = look_up(mentions, [Lookup(dimension, stored, {"member_key": dimension.key})], day)
-    unresolved = resolved.where(f"member_key = {UNKNOWN.key} AND {is_real(natural_id)}")
-    needed = aggregate(unresolved, [natural_id], needed_from=f"min({day})")
+def unresolved(stored: Snapshot, dimension: Dimension, mentions: DataFrame, day: str) -> DataFrame:
+    """The ``mentions`` of a real id that has no member on their ``day``."""
+    lookup = Lookup(dimension, dimension.real_members(stored), {"member_key": dimension.key})
+    is_missing = f"member_key = {UNKNOWN.key} AND {is_real(*dimension.natural_key)}"
+    return look_up(mentions, [lookup], day).where(is_missing).drop("member_key")
+
 
+def add_placeholders(batch: Batch, dimension: Dimension, missing: DataFrame, day: str) -> None:
+    """Add placeholders, or start them earlier, to cover the ``unresolved`` mentions given."""
+    (natural_id,) = dimension.natural_key
+    needed = aggregate(missing, [natural_id], needed_from=f"min({day})")
     closed = batch.read(dimension.table, partitions=[False])
     blank = {
         **{column: dimension.reserved_value(UNKNOWN, column) for column in dimension.table.types},

@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b`` with its ``component`` (least node) and ``size``."""
     edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
     merges = [_merge_targets(edges, seed=0)]
-    while not (edges := materialize(_contract(edges, merges[-1]), "edges")).isEmpty():
+    while not (edges := materialize(_merge_ends(edges, merges[-1]), "edges")).isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
 
     roots = merges.pop()
@@ -39,7 +39,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return aggregate(ends, ["node"], target=f"min_by(candidate, {rank('candidate')})")
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, targets: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = targets.selectExpr(f"node AS {end}", f"target AS new_{end}")
         edges = join_hot(edges, renamed, [end], "inner")

@@ -6,6 +6,7 @@ from salesmart.dimensions.model import PRODUCT, PROMOTION, STORE
 from salesmart.facts.star import StagedStar, Star
 from salesmart.functions.dates import KNOWN_DATES, calendar_days, date_key
 from salesmart.functions.expressions import aggregate
+from salesmart.operators.combine import union_all
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 from salesmart.sources.staging import PROMOTION_LISTING, Staging
@@ -24,7 +25,10 @@ LISTING = ["promotion_id", "product_id", "store_id"]
 def promotion_coverage_unsold(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the coverage fact, and count for each listing the days with and without a sale."""
+    """Store the coverage fact, and count for each listing the days with and without a sale.
+
+    Sales are matched to listings by date range, which spares a join to one row per covered day.
+    """
     staging = Staging.in_folder(spark, data_dir)
     star = StagedStar(staging)
     listings = materialize(_known_listings(star, staging.read(PROMOTION_LISTING)), "listings")
@@ -32,29 +36,21 @@ def promotion_coverage_unsold(
     with Warehouse(spark, warehouse_dir).batch(PROMOTION_COVERAGE.name) as batch:
         batch.replace(PROMOTION_COVERAGE, days.selectExpr("*", f"{date_key('day')} AS date_key"))
 
-    place = ["product_id", "store_id", "date_key"]
-    lines = star.sales(*LISTING, "order_date_key", "quantity", period=KNOWN_DATES)
-    sales = aggregate(
-        lines.where("quantity > 0").withColumnsRenamed(
-            {"order_date_key": "date_key", "promotion_id": "sold_under"}
-        ),
-        [*place, "sold_under"],
-        lines="count(*)",
+    place = ["product_id", "store_id"]
+    lines = star.sales(*LISTING, "order_date", "quantity", period=KNOWN_DATES)
+    sales = lines.where("quantity > 0").withColumnRenamed("promotion_id", "sold_under")
+    sold = join_hot(sales, listings, place, "inner", "order_date BETWEEN start_date AND end_date")
+    sold_days = aggregate(
+        sold, [*LISTING, "order_date"], promoted="count_if(sold_under = promotion_id)"
     )
-    sold = aggregate(
-        batch.read(PROMOTION_COVERAGE).join(sales, place),
+    return aggregate(
+        union_all([listings, batch.read(PROMOTION_COVERAGE), sold_days]),
         LISTING,
-        sold_days="count(DISTINCT date_key)",
-        promoted_lines="sum(if(sold_under = promotion_id, lines, 0))",
-    )
-    covered_days = f"CAST(size({calendar_days('start_date', 'end_date')}) AS bigint)"
-    return listings.join(sold, LISTING, "left").selectExpr(
-        *LISTING,
-        f"{covered_days} AS covered_days",
-        "coalesce(sold_days, 0) AS sold_days",
-        f"{covered_days} - coalesce(sold_days, 0) AS unsold_days",
-        "coalesce(promoted_lines, 0) AS promoted_lines",
-        "sold_days IS NULL AS is_unsold",
+        covered_days="count(date_key)",
+        sold_days="count(order_date)",
+        unsold_days="count(date_key) - count(order_date)",
+        promoted_lines="coalesce(sum(promoted), 0)",
+        is_unsold="count(order_date) = 0",
     )
 
 

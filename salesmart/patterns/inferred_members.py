@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.dimensions.inferred import IS_PLACEHOLDER, IS_UNFILLED, add_placeholders
+from salesmart.dimensions.inferred import IS_PLACEHOLDER, IS_UNFILLED, add_placeholders, unresolved
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import PRODUCT
 from salesmart.facts.loading import load_sales
 from salesmart.facts.model import SALES
 from salesmart.facts.restating import restate_facts
-from salesmart.facts.rows import standing_lines
+from salesmart.facts.rows import dated_lines, standing_lines
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
 from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import read_clean
+from salesmart.session import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
@@ -26,15 +27,15 @@ def dim_product_inferred(
     warehouse fills those that the feed has caught up with, so the facts need no second visit.
     """
     staging = Staging.in_folder(spark, data_dir)
-    lines = standing_lines(read_clean(staging, SALES.feed))
+    lines = read_clean(staging, SALES.feed)
+    mentions = standing_lines(lines).selectExpr(*SALES.grain, "product_id", "order_date")
     with Warehouse(spark, warehouse_dir).batch("infer_products") as batch:
         load_dimensions(batch, staging, [PRODUCT])
         restate_facts(batch)
-        add_placeholders(batch, PRODUCT, lines, "order_date")
-        placeholders = batch.read(PRODUCT.table, partitions=[False]).where(IS_PLACEHOLDER)
-        periods = placeholders.selectExpr("product_id", "valid_to")
-        early = join_hot(lines, periods, ["product_id"], "left_semi", "order_date <= valid_to")
-        load_sales(batch, early)
+        early = materialize(unresolved(batch, PRODUCT, mentions, "order_date"), "early-sales")
+        add_placeholders(batch, PRODUCT, early, "order_date")
+        load_sales(batch, join_hot(dated_lines(lines), early, SALES.grain, "left_semi"))
+    placeholders = batch.read(PRODUCT.table, partitions=[False]).where(IS_PLACEHOLDER)
     sales = aggregate(
         batch.read(SALES.table),
         ["product_key"],

@@ -1,5 +1,6 @@
 """From staging all the way to the mart and its reports."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -69,7 +70,7 @@ def write_reports(warehouse: Warehouse) -> str:
     """Write the standard reports for the last published batch, and return their folder."""
     folder = f"{warehouse.root.path}/reports/{warehouse.snapshot().batch_id:06d}"
 
-    def write(report) -> None:
+    def write(report: Callable[[SparkSession, str], DataFrame]) -> None:
         report(warehouse.spark, warehouse.root.path).write.parquet(f"{folder}/{report.__name__}")
 
     run_together(warehouse.spark, (partial(write, report) for report in STANDARD_REPORTS))

@@ -58,7 +58,10 @@ def stream_sales_fact(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def stream_channel_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``CHANNEL_DAILY_REVENUE`` current. Of the dimensions it needs only the channels."""
+    """Keep ``CHANNEL_DAILY_REVENUE`` current. Of the dimensions it needs only the channels.
+
+    Invalid lines are passed over; quarantining them is left to the load of the fact.
+    """
     return follow(warehouse, inbox, ORDER_LINES.source, "channel_revenue", update_channel_revenue)
 
 

@@ -24,7 +24,10 @@ STOCK_POSITIONS = Table(
 
 
 def stream_stock(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``STOCK_POSITIONS`` current. Ids are not looked up, so it needs no dimensions."""
+    """Keep ``STOCK_POSITIONS`` current. Ids are not looked up, so it needs no dimensions.
+
+    Invalid rows are passed over; quarantining them is left to the load of the fact.
+    """
     return follow(warehouse, inbox, INVENTORY.source, "stock_positions", update_stock_positions)
 
 

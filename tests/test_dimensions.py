@@ -8,7 +8,7 @@ import pytest
 
 from salesmart.dimensions import jobs
 from salesmart.dimensions.calendar import calendar
-from salesmart.dimensions.inferred import add_placeholders
+from salesmart.dimensions.inferred import add_placeholders, unresolved
 from salesmart.dimensions.loading import load_dimensions, seed_reserved_members
 from salesmart.dimensions.model import CUSTOMER, DIMENSIONS, ORDER_JUNK, PRODUCT, STORE
 from salesmart.functions.dates import HIGH_DATE, LOW_DATE
@@ -151,7 +151,7 @@ def test_a_placeholder_is_filled_in_place_when_the_feed_catches_up(spark, wareho
     for day in (date(2025, 8, 2), date(2025, 8, 1)):
         with warehouse.batch("infer") as batch:
             mentions = frame(spark, "product_id string, day date", [("P-A", day), ("P-NEW", day)])
-            add_placeholders(batch, PRODUCT, mentions, "day")
+            add_placeholders(batch, PRODUCT, unresolved(batch, PRODUCT, mentions, "day"), "day")
     ((key, name),) = values(batch.read(PRODUCT.table, [False]), "product_key", "product_name")
     stored = load(warehouse, PRODUCT, product("P-NEW", "2025-09-01", unit_cost="4.50"))
     placeholder = stored.where("version_number = 0")
