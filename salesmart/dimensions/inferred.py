@@ -71,6 +71,8 @@ def fill_placeholders(batch: Batch, dimension: Dimension) -> None:
         **{column: f"first.{column}" for column in attributes},
     )
     waiting = closed.where(IS_UNFILLED).join(first_versions, natural_id, "left")
+    if waiting.where("first IS NOT NULL").isEmpty():
+        return
     filled = with_columns(waiting, **filling).drop("first")
     batch.replace(dimension.table, union_all([closed.where(f"NOT {IS_UNFILLED}"), filled]), [False])
 

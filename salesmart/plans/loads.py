@@ -14,7 +14,7 @@ from salesmart.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dim
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES, Fact
 from salesmart.facts.restating import restate_facts
-from salesmart.functions.expressions import aggregate, listed, literal
+from salesmart.functions.expressions import listed, literal
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
 from salesmart.quality.feeds import EXTRACT_FEEDS, FACT_FEEDS, LIST_FEEDS, MASTER_FEEDS
@@ -39,16 +39,7 @@ class Load:
     def __init__(self, batch: Batch, staging: Staging, cutover: date | None = None) -> None:
         self.batch = batch
         self.cutover = cutover
-        self.landed = staging.before(cutover) if cutover else staging
-        # A feed that this very batch has landed is new as a whole; the others have a position.
-        self.followed = [
-            feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS) if not batch.wrote(feed.source)
-        ]
-        positions = batch.marks.get(_READ_THROUGH, {})
-        names = positions.keys() & {table.name for table in self.followed}
-        self.new = self.landed.after(
-            {name: datetime.fromisoformat(positions[name]) for name in names}
-        )
+        self.new = _take_new_rows(batch, staging.before(cutover) if cutover else staging)
 
     def run(self) -> None:
         """Run both halves. Within each, steps that do not need one another run side by side."""
@@ -62,7 +53,6 @@ class Load:
             batch.spark,
             [
                 self._load_dimensions,
-                self._note_position,
                 partial(write_clean_tables, batch, self.new, FACT_FEEDS),
                 partial(quarantine_feeds, batch, self.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
             ],
@@ -70,7 +60,7 @@ class Load:
 
     def complete(self) -> None:
         """Load the facts, and write the quarantine and the quality log."""
-        accounting = partial(account_for_rows, self.batch, self.new, self.landed)
+        accounting = partial(account_for_rows, self.batch, self.new)
         run_together(self.batch.spark, [self._load_facts, accounting])
 
     def _load_dimensions(self) -> None:
@@ -98,31 +88,6 @@ class Load:
                 [partial(load_sales, batch, lines), partial(load_inventory, batch, positions)],
             )
 
-    def _note_position(self) -> None:
-        landings = union_all(
-            self.new.read(table).selectExpr(
-                f"'{table.name}' AS feed", "_loaded_at", "_source_system"
-            )
-            for table in self.followed
-        )
-        by_sender = aggregate(
-            landings, ["feed", "_source_system"], rows="count(*)", latest="max(_loaded_at)"
-        )
-        feeds = aggregate(
-            by_sender,
-            ["feed"],
-            rows="sum(rows)",
-            latest="max(latest)",
-            main_sender="max_by(_source_system, rows)",
-        ).collect()
-        senders = {self.batch.source_system, *(feed.main_sender for feed in feeds)}
-        self.batch.source_system = listed(sorted(senders - {None, SYSTEM})) or SYSTEM
-        self.batch.count(rows_read=sum(feed.rows for feed in feeds))
-        self.batch.marks[_READ_THROUGH] = {
-            **self.batch.marks.get(_READ_THROUGH, {}),
-            **{feed.feed: feed.latest.isoformat() for feed in feeds},
-        }
-
 
 def load_history(warehouse: Warehouse, staging: Staging, cutover: date = CUTOVER) -> Batch:
     """Fill an empty warehouse with its dimensions and all sales from before the cutover."""
@@ -184,6 +149,27 @@ def warehouse_incremental_load(
     )
 
 
+def _take_new_rows(batch: Batch, landed: Staging) -> Staging:
+    """The rows past each feed's position, which this counts and moves to their end.
+
+    A feed that this very batch has landed is new as a whole, and was counted then.
+    """
+    tables = [feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)]
+    followed = {table.name for table in tables if not batch.wrote(table)}
+    positions = batch.marks.get(_READ_THROUGH, {})
+    new = landed.after(
+        {name: datetime.fromisoformat(positions[name]) for name in followed & positions.keys()}
+    )
+    extents = new.extents(tables)
+    taken = [extent for name, extent in extents.items() if name in followed]
+    senders = {extent.main_sender for extent in extents.values() if extent.main_sender}
+    batch.source_system = listed(sorted(senders)) or SYSTEM
+    batch.count(rows_read=sum(extent.rows for extent in taken))
+    moved = {extent.name: extent.last_loaded_at.isoformat() for extent in taken}
+    batch.marks[_READ_THROUGH] = positions | moved
+    return new.within(extents)
+
+
 def _dimension_changes(batch: Batch, dimension: Dimension) -> DataFrame:
     history = "valid_to" if dimension.is_versioned else "last_changed_date"
     content = f"struct({listed(dimension.feed.column_names)}, {history})"

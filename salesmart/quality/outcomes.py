@@ -30,6 +30,11 @@ QUALITY_LOG = Table(
     "records_failed_clean bigint, is_passed boolean, checked_at timestamp",
 )
 
+# Since when the master feeds have listed each id, so that a load need not reread their history.
+KNOWN_IDS = Table(
+    "meta", "known_master_id", "rule_name string, id string, listed_since date, valid_since date"
+)
+
 REFERENTIAL_RULES = {
     "orderline_product_resolvable": PRODUCTS,
     "orderline_customer_resolvable": CUSTOMERS,
@@ -71,7 +76,26 @@ def feed_outcomes(staging: Staging, feeds: Sequence[Feed], profile: DataFrame) -
     )
 
 
-def referential_outcomes(lines: DataFrame, masters: Staging) -> DataFrame:
+def known_ids(masters: Staging, known_before: DataFrame) -> DataFrame:
+    """Rows of ``KNOWN_IDS``, brought up to date with more loads of the master feeds."""
+    listings = (
+        judge(feed, masters.read(feed.source)).selectExpr(
+            f"'{name}' AS rule_name",
+            f"trim({feed.key[0]}) AS id",
+            "load_date AS listed_since",
+            "if(reject_rule IS NULL, load_date, NULL) AS valid_since",
+        )
+        for name, feed in REFERENTIAL_RULES.items()
+    )
+    return aggregate(
+        union_all([known_before, *listings]).where("id <> ''"),
+        ["rule_name", "id"],
+        listed_since="min(listed_since)",
+        valid_since="min(valid_since)",
+    )
+
+
+def referential_outcomes(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Count staged order lines whose product, customer or promotion was unknown on arrival.
 
     ``records_failed`` looks at all master rows and ``records_failed_clean`` at the valid ones,
@@ -85,18 +109,6 @@ def referential_outcomes(lines: DataFrame, masters: Staging) -> DataFrame:
     )
     mentioned = lines.selectExpr(f"{LOAD_DATE} AS load_date", f"inline(array({mentions}))")
     mention_counts = aggregate(mentioned, mentioned.columns, lines="count(*)")
-    listings = union_all(
-        judge(feed, masters.read(feed.source)).selectExpr(
-            f"'{name}' AS rule_name", f"trim({feed.key[0]}) AS id", "load_date", "reject_rule"
-        )
-        for name, feed in REFERENTIAL_RULES.items()
-    )
-    known = aggregate(
-        listings.where("id <> ''"),
-        ["rule_name", "id"],
-        listed_since="min(load_date)",
-        valid_since="min(load_date) FILTER (WHERE reject_rule IS NULL)",
-    )
 
     def failed(since: str) -> str:
         return f"sum(if({since} <= load_date OR (id = '' AND NOT is_required), 0, lines))"
@@ -149,7 +161,8 @@ def dq_referential_rules(
     """Log and return the counts of unknown ids on order lines. These warn and never reject."""
     staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch("referential_rules") as batch:
-        log_outcomes(batch, referential_outcomes(staging.read(ORDER_LINES.source), staging))
+        known = known_ids(staging, batch.read(KNOWN_IDS))
+        log_outcomes(batch, referential_outcomes(staging.read(ORDER_LINES.source), known))
     return batch.written(QUALITY_LOG).drop("batch_id", "checked_at", "target_object")
 
 

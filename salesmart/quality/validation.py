@@ -10,7 +10,9 @@ from salesmart.operators.combine import union_all
 from salesmart.quality.cleansing import read_clean
 from salesmart.quality.feeds import ERROR, EXTRACT_FEEDS, ORDER_LINES, Feed
 from salesmart.quality.outcomes import (
+    KNOWN_IDS,
     feed_outcomes,
+    known_ids,
     log_outcomes,
     profile_loads,
     referential_outcomes,
@@ -37,14 +39,13 @@ def clean_input(batch: Batch, staging: Staging, feed: Feed) -> DataFrame:
     return read_clean(staging, feed)
 
 
-def account_for_rows(batch: Batch, staging: Staging, masters: Staging) -> DataFrame:
-    """Quarantine and log what ``write_clean_tables`` left out; return the reconciliation.
-
-    Order lines are checked against ``masters``, which may reach further back than ``staging``.
-    """
+def account_for_rows(batch: Batch, staging: Staging) -> DataFrame:
+    """Quarantine and log what ``write_clean_tables`` left out; return the reconciliation."""
 
     def log_unknown_ids() -> None:
-        log_outcomes(batch, referential_outcomes(staging.read(ORDER_LINES.source), masters))
+        batch.replace(KNOWN_IDS, known_ids(staging, batch.read(KNOWN_IDS)))
+        lines = staging.read(ORDER_LINES.source)
+        log_outcomes(batch, referential_outcomes(lines, batch.read(KNOWN_IDS)))
 
     profile, *_ = run_together(
         batch.spark,
@@ -75,7 +76,7 @@ def validate_staging(
     staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch("validate_staging") as batch:
         write_clean_tables(batch, staging, EXTRACT_FEEDS)
-        reconciliation = account_for_rows(batch, staging, staging)
+        reconciliation = account_for_rows(batch, staging)
     return reconciliation
 
 

@@ -1,12 +1,13 @@
 """The raw inputs. Business columns of the feeds are all text, so no bad value can stop landing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from salesmart.functions.expressions import listed, literal
+from salesmart.functions.expressions import aggregate, listed, literal
+from salesmart.operators.combine import union_all
 from salesmart.sources.tables import Table
 
 # The first day of regular loading. What landed earlier is the historical load.
@@ -76,10 +77,7 @@ def business_columns(table: Table) -> list[str]:
 
 @dataclass(frozen=True)
 class Staging:
-    """Access to the staged tables, perhaps narrowed to some of their loads.
-
-    Narrowing compares the raw ``_loaded_at`` column, so it reaches the Parquet scan.
-    """
+    """Access to the staged tables, perhaps narrowed to some of their loads."""
 
     spark: SparkSession
     read: Callable[[Table], DataFrame]
@@ -110,6 +108,43 @@ class Staging:
 
         return self._where(condition)
 
+    def extents(self, tables: Iterable[Table]) -> dict[str, Row]:
+        """Per table with rows: their number, last landing, range of batches and main sender."""
+        audit = ["_load_batch_id", "_loaded_at", "_source_system"]
+        by_sender = aggregate(
+            union_all(
+                self.read(each).selectExpr(f"'{each.name}' AS name", *audit) for each in tables
+            ),
+            ["name", "_source_system"],
+            rows="count(*)",
+            last_loaded_at="max(_loaded_at)",
+            first_batch="min(_load_batch_id)",
+            last_batch="max(_load_batch_id)",
+        )
+        by_table = aggregate(
+            by_sender,
+            ["name"],
+            rows="sum(rows)",
+            last_loaded_at="max(last_loaded_at)",
+            first_batch="min(first_batch)",
+            last_batch="max(last_batch)",
+            main_sender="max_by(_source_system, rows)",
+        )
+        return {extent.name: extent for extent in by_table.collect()}
+
+    def within(self, extents: Mapping[str, Row]) -> "Staging":
+        """The same rows, given their ``extents``, but read without touching other batches.
+
+        Spark skips Parquet row groups by a range of numbers, but not by a zoneless timestamp.
+        """
+
+        def condition(table: Table) -> str:
+            if extent := extents.get(table.name):
+                return f"_load_batch_id BETWEEN {extent.first_batch} AND {extent.last_batch}"
+            return "false"
+
+        return self._where(condition)
+
     def _where(self, condition: Callable[[Table], str]) -> "Staging":
         def read(table: Table) -> DataFrame:
             rows = self.read(table)

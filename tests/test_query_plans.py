@@ -53,9 +53,11 @@ def test_a_period_is_filtered_before_the_shuffle(spark, data_dir, plan_of):
     assert "20240331" in plan.split("Exchange")[1]
 
 
-def test_a_range_of_loads_reaches_the_scan(spark, data_dir, plan_of):
-    rows = Staging.in_folder(spark, data_dir).before(CUTOVER).read(STG_CUSTOMER)
-    assert re.search(r"PushedFilters: .*LessThan\(_loaded_at", plan_of(rows))
+def test_a_load_can_skip_the_row_groups_of_earlier_batches(spark, samples, plan_of):
+    new = Staging.in_folder(spark, str(samples / "sf0.001")).since(CUTOVER)
+    rows = new.within(new.extents([STG_CUSTOMER])).read(STG_CUSTOMER)
+    assert "GreaterThanOrEqual(_load_batch_id,2)" in plan_of(rows)
+    assert rows.count() == new.read(STG_CUSTOMER).count()
 
 
 def test_a_period_prunes_stored_partitions(spark, built_dir, plan_of):
