@@ -156,6 +156,7 @@ class StoredStar(Star):
         return rows
 
     def _join(self, rows: DataFrame, role: Role, wanted: Mapping[str, str]) -> DataFrame:
+        """Neither side is partitioned by the key, so adaptive execution can split a hot one."""
         members = self.snapshot.read(role.dimension.table).selectExpr(
             f"{role.dimension.key} AS {role.key}",
             *(f"{attribute(role.dimension, column)} AS {name}" for name, column in wanted.items()),

@@ -6,17 +6,31 @@ from datetime import date
 
 import pytest
 
+from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.members import staged_members
 from salesmart.dimensions.model import CUSTOMER
 from salesmart.facts.jobs import fact_sales_load
-from salesmart.facts.star import open_star
+from salesmart.facts.loading import load_sales
+from salesmart.facts.star import StoredStar, open_star
+from salesmart.functions.expressions import aggregate, literal, named
 from salesmart.mart.views import inventory_detail, sales_detail
+from salesmart.quality.cleansing import clean_rows
+from salesmart.quality.feeds import ORDER_LINES
 from salesmart.reports.outlets import channel_daily_revenue
 from salesmart.reports.products import top_products
 from salesmart.reports.trends import margin_trend_by_tier, monthly_revenue_growth
-from salesmart.sources.staging import CUTOVER, STG_CUSTOMER, Staging
+from salesmart.sources.staging import CUTOVER, STG_CUSTOMER, STG_ORDER_LINE, Staging
 from salesmart.sources.tables import RECENCY
+from tests.building import customer, line, rows_of, stage
+
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture
@@ -115,21 +129,33 @@ def test_a_hot_customer_is_salted_when_the_dimension_does_not_fit(spark, data_di
 
 
 def test_a_hot_customer_that_nobody_foresaw_is_split(spark, data_dir, settings, plan_of):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+    settings(SKEW_AT_SMALL_SIZES)
     resolved = look_up(hot_lines(spark), city_lookup(spark, data_dir), "day")
     totals = resolved.selectExpr("count(*)", "count_if(city = 'Fir')", "max(source_row_num)")
     assert totals.collect()[0][:2] == (90_000, 30_000)
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
 
 
+def test_a_hot_customer_is_split_in_the_stored_star(spark, warehouse, settings, plan_of):
+    with warehouse.batch("load") as batch:
+        load_dimensions(batch, stage(spark, *(customer(f"C-{n}") for n in range(900))), [CUSTOMER])
+        (usual,) = rows_of(STG_ORDER_LINE, [line()])
+        varying = {
+            "order_number": "md5(string(id))",
+            "customer_id": "concat('C-', if(id % 3 = 0, 0, id % 900))",
+            "ordered_at": "concat('2025-0', 1 + id % 8, '-01')",
+            "_source_file": "''",
+        }
+        constants = {column: literal(value) for column, value in usual.items()}
+        staged = spark.range(30_000).selectExpr(*named(constants | varying))
+        load_sales(batch, clean_rows(ORDER_LINES, staged))
+    settings(SKEW_AT_SMALL_SIZES)
+    lines = StoredStar(batch).sales("customer_id", "order_number")
+    orders = aggregate(lines, ["customer_id"], orders="count(DISTINCT order_number)")
+    assert dict(orders.collect())["C-0"] == 10_000
+    assert "SortMergeJoin(skew=true)" in plan_of(orders)
+
+
 @pytest.mark.parametrize("job", [inventory_detail, fact_sales_load, margin_trend_by_tier])
 def test_results_are_the_same_when_nothing_can_be_broadcast(check, settings, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
