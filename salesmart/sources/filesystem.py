@@ -11,22 +11,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match a pattern such as ``log/*.json``."""
+    def glob(self, pattern: str, only_last: bool = False) -> list[str]:
+        """The sorted names that match a pattern such as ``log/*.json``, or only the last one."""
         plain_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        matches = self._file_system.globStatus(self._hadoop_path(f"{plain_path}/{pattern}"))
-        if not matches:
-            return []
-        # Joined in the JVM: a stream's batch log is too long to fetch one name at a time.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        matches = self._file_system.globStatus(self._hadoop_path(f"{plain_path}/{pattern}")) or []
+        if matches and only_last:
+            matches = [matches[len(matches) - 1]]
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -256,8 +256,8 @@ class Warehouse:
 
     def last_batch_id(self) -> int:
         """The id of the last batch that started, 0 if the folder holds no warehouse."""
-        started = self.root.glob(f"{_LOG_FOLDER}/*.start.json")
-        return max((int(name.split("/")[-1].split(".")[0]) for name in started), default=0)
+        last = self.root.glob(f"{_LOG_FOLDER}/*.start.json", only_last=True)
+        return int(last[0].rpartition("/")[2].partition(".")[0]) if last else 0
 
     def _read_record(self, batch_id: int, event: str) -> dict[str, Any] | None:
         name = _record_name(batch_id, event)
@@ -270,7 +270,7 @@ class Warehouse:
 
 
 def _record_name(batch_id: int, event: str) -> str:
-    return f"{_LOG_FOLDER}/{batch_id:06d}.{event}.json"
+    return f"{_LOG_FOLDER}/{batch_id:012d}.{event}.json"
 
 
 def _writer_of(folder: str) -> int:

@@ -101,6 +101,13 @@ def test_keys_and_counts_survive_tasks_that_die_halfway(spark, warehouse):
     assert values(batch.read(NOTES), "count(*)", "count(DISTINCT note_key)") == [(4_000, 4_000)]
 
 
+def test_batches_are_numbered_in_order_and_pass_their_marks_on(warehouse):
+    for number in range(1, 13):
+        with warehouse.batch("count") as batch:
+            assert (batch.batch_id, batch.marks.get("seen", 0)) == (number, number - 1)
+            batch.marks["seen"] = number
+
+
 def test_a_folder_name_may_hold_spaces_and_be_a_uri(spark, tmp_path):
     with Warehouse(spark, str(tmp_path / "my warehouse")).batch("first") as batch:
         batch.append(NOTES, notes(spark, ("a", 1)))
