@@ -1,7 +1,8 @@
 """Jobs that maintain one dimension and return it without keys, stamps or reserved members.
 
 Given a ``warehouse_dir`` they merge into what is stored there; otherwise they start a scratch
-warehouse. Running a job again on the same loads changes nothing.
+warehouse. Running a job again on the same loads changes nothing. They leave facts alone, so on a
+warehouse that holds facts prefer a full load, which keeps both in step.
 """
 
 from collections.abc import Sequence

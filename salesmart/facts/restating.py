@@ -29,10 +29,11 @@ def restate_facts(batch: Batch) -> None:
     """
     for role in (CUSTOMER, PRODUCT):
         facts = [fact for fact in FACTS if role in fact.roles and batch.holds(fact.table)]
-        if facts and batch.wrote(role.dimension.table):
-            shortened = _shortened_versions(batch, role)
-            (first_day,) = shortened.selectExpr("min(lost_from)").first()
-            for fact in facts if first_day else ():
+        if not facts or not batch.wrote(role.dimension.table):
+            continue
+        shortened = _shortened_versions(batch, role)
+        if first_day := shortened.selectExpr("min(lost_from)").first()[0]:
+            for fact in facts:
                 _restate(batch, fact, role, shortened, first_day)
 
 

@@ -73,11 +73,11 @@ def update_history(batch: Batch, staged: DataFrame, dimension: Dimension) -> Non
     if earliest.isoformat() > logged_through:
         merge_versions(batch, dimension, batch.written(log), first_load)
     else:
-        _restate(batch, dimension, first_load, everyone=first_load != former_first_load)
+        _retell(batch, dimension, first_load, everyone=first_load != former_first_load)
     batch.marks[mark] = max(logged_through, latest.isoformat())
 
 
-def _restate(batch: Batch, dimension: Dimension, first_load: date, everyone: bool) -> None:
+def _retell(batch: Batch, dimension: Dimension, first_load: date, everyone: bool) -> None:
     """Tell again the members that the batch logged; an earlier first load concerns ``everyone``."""
     if has_placeholders(batch, dimension):
         raise ValueError(f"{dimension.table.name} has inferred members and needs loads in order")

@@ -1,6 +1,10 @@
 """Audits give the stated figures on sound data, and fail on damage made up for the tests."""
 
+import itertools
+import random
 import shutil
+from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -11,6 +15,7 @@ from salesmart.facts.model import SALES
 from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import with_columns
 from salesmart.sources.warehouse import Warehouse
+from tests.building import frame, values
 
 
 @pytest.fixture
@@ -53,6 +58,26 @@ def test_audit_of_a_stored_warehouse_matches_its_statement(check, built_dir, aud
     check(audit, built_dir)
 
 
+def test_overlaps_are_counted_as_if_every_pair_were_compared(spark):
+    generator, rows = random.Random(6), []
+    for member, version in itertools.product("abcdefgh", range(1, 6)):
+        first, last = sorted(date(2025, 1, generator.randint(1, 9)) for _ in range(2))
+        rows.append(("dim", member, version, first, last, generator.random() < 0.3))
+    schema = (
+        "dimension_name string, natural_id string, version_number int, valid_from date, "
+        "valid_to date, is_current boolean"
+    )
+    overlaps, rivals = Counter(), Counter()
+    for _, member, version, first, last, is_current in rows:
+        others = [row for row in rows if row[1] == member and row[2] != version]
+        overlaps[version] += sum(max(first, row[3]) <= min(last, row[4]) for row in others)
+        rivals[version] += is_current and any(row[5] for row in others)
+    faults = versions.window_faults(frame(spark, schema, rows))
+    assert values(faults, "version_number", "overlap_pairs", "multi_current_rows") == [
+        (version, overlaps[version], rivals[version]) for version in range(1, 6)
+    ]
+
+
 def test_a_value_out_of_range_fails(damage):
     warehouse = damage(STORE.table, lambda rows: with_columns(rows, square_feet="-1"))
     with pytest.raises(AuditFailure, match="ck_dim_store_square_feet"):
