@@ -22,9 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = merges.pop()
     for earlier in reversed(merges):
         onward = roots.selectExpr("node AS target", "target AS root")
-        roots = join_hot(earlier, onward, ["target"], "left").selectExpr(
-            "node", "coalesce(root, target) AS target"
-        )
+        followed = join_hot(earlier, onward, ["target"], "left")
+        roots = materialize(followed.selectExpr("node", "coalesce(root, target) target"), "roots")
     components = aggregate(roots, ["target"], component="min(node)", size="count(*)")
     return join_hot(roots, components, ["target"], "left").drop("target")
 
@@ -36,7 +35,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if({rank('a')} < {rank('b')}, a, b) AS candidate"
     )
-    return aggregate(ends, ["node"], target=f"min_by(candidate, {rank('candidate')})")
+    targets = aggregate(ends, ["node"], target=f"min_by(candidate, {rank('candidate')})")
+    return materialize(targets, "merges")
 
 
 def _merge_ends(edges: DataFrame, targets: DataFrame) -> DataFrame:
