@@ -8,6 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,10 @@ from salesmart.streaming.sales import (
 )
 from salesmart.streaming.stock import STOCK_POSITIONS, stream_stock
 
+JOB_PACKAGES = (
+    "audits dimensions facts mart models patterns plans quality reports sources".split()
+)
+
 STREAMS = {
     "sales": stream_sales_fact,
     "customers": stream_history,
@@ -149,7 +154,9 @@ OPERATIONS = (load, land, load_files, refresh, audit, history, unused, stream, s
 def find_jobs() -> list[Callable[..., DataFrame]]:
     """The library's jobs: its public functions from a session and ``data_dir`` to a DataFrame."""
     jobs = []
-    for found in pkgutil.walk_packages(salesmart.__path__, f"{salesmart.__name__}."):
+    packages = (importlib.import_module(f"salesmart.{name}") for name in JOB_PACKAGES)
+    modules = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
+    for found in chain.from_iterable(modules):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
