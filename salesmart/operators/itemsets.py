@@ -4,10 +4,11 @@ A set is extended only within baskets that hold it, and only by items that were
 with its stem (Zaki, "Scalable algorithms for association mining", 2000). Items are ordered from
 rare to common, so a best seller is never the stem of a crowd of candidates.
 
-Very large baskets are not expanded into their pairs. A pair that shares n baskets also shares one
+Very large baskets are rarely expanded into pairs. A pair that shares n baskets also shares one
 that is not among the n - 1 largest of either item (the prefix filter of Chaudhuri, Ganti and
 Kaushik, 2006). So each item sets its largest baskets aside, candidates come from the rest, and
-only candidates are looked up in what was set aside. Nothing is lost.
+only candidates are looked up in what was set aside. Large baskets that still must be paired are cut
+into blocks, and each pair of blocks is joined on its own. Nothing is lost.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from salesmart.operators.combine import union_all
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
-# Baskets with more items than this may be set aside. It affects the work done, never the result.
+# Larger baskets are set aside or cut into blocks of this size. It never affects the result.
 LARGE_BASKET = 256
 
 
@@ -57,18 +58,20 @@ def _pairs(
     group, member = [*stem, "basket"], [*stem, "item"]
     large = aggregate(members, group, size="count(*)").where(f"size > {large_basket}")
     if large.isEmpty():
-        return _pairs_within(members, group)
+        return pairs_within(members, group)
 
     in_large = join_hot(members, large, group, "inner")
     place = f"row_number() OVER (PARTITION BY {listed(member)} ORDER BY size DESC, basket)"
     aside = in_large.selectExpr("*", f"{place} AS place").where(f"place < {min_baskets}")
     aside = materialize(aggregate(aside, member, aside="collect_list(basket)"), "itemsets")
-    kept = join_hot(members, aside, member, "left").where(
-        "array_contains(aside, basket) IS NOT TRUE"
+    sized = join_hot(members, large, group, "left").selectExpr(
+        "*", f"int(coalesce(ceil(size / {large_basket}), 1)) AS blocks"
     )
+    kept = join_hot(sized, aside, member, "left").where("array_contains(aside, basket) IS NOT TRUE")
+    kept = materialize(kept.selectExpr("* EXCEPT (aside)", "aside IS NOT NULL has_aside"), "itemsets")
 
     candidates = aggregate(
-        _pairs_within(kept.where("aside IS NOT NULL"), group), [*member, "rarer"], shared="count(*)"
+        pairs_within(kept.where("has_aside"), group), [*member, "rarer"], shared="count(*)"
     )
     rarer_aside = aside.selectExpr(*stem, "item AS rarer", "aside AS rarer_aside")
     candidates = join_hot(candidates, aside, member, "inner")
@@ -80,11 +83,21 @@ def _pairs(
     with_item = join_hot(probes, in_large.drop("size"), [*group, "item"], "inner")
     rarer_members = in_large.selectExpr(*group, "item AS rarer")
     with_both = join_hot(with_item, rarer_members, [*group, "rarer"], "left_semi")
-    return union_all([_pairs_within(kept, group), materialize(with_both, "itemsets")])
+    return union_all([pairs_within(kept, group), materialize(with_both, "itemsets")])
 
 
-def _pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    rarer = members.selectExpr(*group, "item AS rarer", "support AS rarer_support")
+def pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """All pairs of each group. Members that know their basket's ``blocks`` meet block by block."""
+    rarer, key = members, list(group)
+    if "blocks" in members.columns:
+        own, every = "int(pmod(xxhash64(item), blocks))", "explode(sequence(0, blocks - 1))"
+        rarer = members.selectExpr("*", f"{own} AS rarer_block", f"{every} AS block")
+        members = members.selectExpr("*", f"{every} AS rarer_block", f"{own} AS block")
+        key += ["rarer_block", "block"]
+        # Adaptive execution sizes tasks by their input, which here is tiny beside their output.
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        members, rarer = members.repartition(tasks, *key), rarer.repartition(tasks, *key)
+    rarer = rarer.selectExpr(*key, "item AS rarer", "support AS rarer_support")
     is_rarer = "rarer_support < support OR (rarer_support = support AND rarer < item)"
-    pairs = members.join(rarer, list(group)).where(is_rarer)
+    pairs = members.join(rarer, key).where(is_rarer)
     return pairs.selectExpr(*group, "rarer", "item", "support")

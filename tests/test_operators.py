@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components
-from salesmart.operators.itemsets import frequent_itemsets
+from salesmart.operators.itemsets import frequent_itemsets, pairs_within
 from salesmart.operators.latest import latest_per_key, latest_with_totals
 from salesmart.operators.ranking import number_rows, tile_of
 from salesmart.operators.skew import join_hot
@@ -110,3 +110,15 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded_into_its_pairs(spark):
     pairs = frequent_itemsets(catalogue, min_baskets=3, max_size=2)
     summary = "count(*)", "bool_and(baskets = 3 AND items[1] = items[0] + 1)"
     assert values(pairs, *summary) == [(50_000, True)]
+
+
+def test_more_large_baskets_than_the_support_are_exact_and_spread_over_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(600).selectExpr("id AS item", "explode(sequence(1, 5)) AS basket")
+    pairs = frequent_itemsets(members, min_baskets=3, max_size=2, large_basket=50)
+    assert values(pairs, "count(*)", "min(baskets)", "max(baskets)") == [(179_700, 5, 5)]
+
+    one = members.where("basket = 1").selectExpr("*", "5 AS support", "12 AS blocks")
+    tasks = pairs_within(one, ["basket"]).selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 179_700 and max(sizes) < sum(sizes) / 4
