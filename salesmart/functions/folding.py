@@ -2,7 +2,7 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +11,19 @@ def fold_text(column: str) -> Column:
     """Decompose canonically, drop combining marks and lower-case.
 
     Spark has no Unicode normalisation function, and its accent-insensitive collations go too far:
-    they also equate different letters such as ø and o, or ß and ss.
+    they also equate different letters such as ø and o, or ß and ss. So text beyond ASCII goes to
+    Python, which folds each distinct value of a batch once.
     """
 
     def fold(text: str) -> str:
         decomposed = unicodedata.normalize("NFD", text)
         return "".join(c for c in decomposed if unicodedata.category(c)[0] != "M").lower()
 
-    @F.pandas_udf("string")
-    def fold_batch(texts: pd.Series) -> pd.Series:
-        folded = {text: fold(text) for text in texts.dropna().unique()}
-        return pd.Series([folded.get(text) for text in texts], dtype=object)
+    @F.arrow_udf("string")
+    def fold_batch(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        folded = pa.array(map(fold, distinct.dictionary.to_pylist()), pa.string())
+        return folded.take(distinct.indices)
 
-    return fold_batch(column)
+    beyond_ascii = F.when(F.octet_length(column) > F.length(column), F.col(column))
+    return F.coalesce(fold_batch(beyond_ascii), F.lower(column))
