@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.dimensions.model import PRODUCT, PROMOTION, STORE
 from salesmart.facts.star import StagedStar, Star
-from salesmart.functions.dates import KNOWN_DATES, calendar_days, date_key
-from salesmart.functions.expressions import aggregate
+from salesmart.functions.dates import KNOWN_DATES, calendar_days, date_key, month_of_key
+from salesmart.functions.expressions import aggregate, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
@@ -16,7 +16,8 @@ from salesmart.sources.warehouse import Warehouse
 PROMOTION_COVERAGE = Table(
     "warehouse",
     "fact_promotion_coverage",
-    "date_key int, promotion_id string, product_id string, store_id string",
+    "date_key int, promotion_id string, product_id string, store_id string, month_key int",
+    partition_by=("month_key",),
 )
 
 LISTING = ["promotion_id", "product_id", "store_id"]
@@ -33,8 +34,9 @@ def promotion_coverage_unsold(
     star = StagedStar(staging)
     listings = materialize(_known_listings(star, staging.read(PROMOTION_LISTING)), "listings")
     days = listings.selectExpr("*", f"explode({calendar_days('start_date', 'end_date')}) AS day")
+    days = with_columns(with_columns(days, date_key=date_key("day")), month_key=month_of_key("date_key"))
     with Warehouse(spark, warehouse_dir).batch(PROMOTION_COVERAGE.name) as batch:
-        batch.replace(PROMOTION_COVERAGE, days.selectExpr("*", f"{date_key('day')} AS date_key"))
+        batch.replace(PROMOTION_COVERAGE, days)
 
     place = ["product_id", "store_id"]
     lines = star.sales(*LISTING, "order_date", "quantity", period=KNOWN_DATES)
@@ -43,12 +45,13 @@ def promotion_coverage_unsold(
     sold_days = aggregate(
         sold, [*LISTING, "order_date"], promoted="count_if(sold_under = promotion_id)"
     )
+    covered = with_columns(listings, days=f"size({calendar_days('start_date', 'end_date')})")
     return aggregate(
-        union_all([listings, batch.read(PROMOTION_COVERAGE), sold_days]),
+        union_all([covered, sold_days]),
         LISTING,
-        covered_days="count(date_key)",
+        covered_days="sum(days)",
         sold_days="count(order_date)",
-        unsold_days="count(date_key) - count(order_date)",
+        unsold_days="sum(days) - count(order_date)",
         promoted_lines="coalesce(sum(promoted), 0)",
         is_unsold="count(order_date) = 0",
     )
