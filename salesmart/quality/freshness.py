@@ -1,20 +1,46 @@
 """Whether each feed is up to date. Row rules cannot notice a load that never came."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.functions.expressions import aggregate
+from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.operators.combine import union_all
 from salesmart.quality.cleansing import LOAD_DATE
 from salesmart.quality.feeds import EXTRACT_FEEDS, LIST_FEEDS
 from salesmart.sources.staging import Staging
 
+AS_OF = date(2026, 1, 5)
+
+# How many days old each feed's last load may be. The hand-kept lists come when they change.
+MAX_AGE_DAYS = {
+    "stg_sales_order_line": 1,
+    "stg_inventory": 1,
+    "stg_customer": 7,
+    "stg_product": 7,
+    "stg_store": 31,
+}
+
 
-def dq_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's last load: how far it is behind the newest of any feed, and how large it was.
+def per_feed(limits: Mapping[str, float], sql_type: str) -> str:
+    """The limit of a row's ``source_object``; null if it has none."""
+    entries = (f"{literal(name)}, CAST({limit} AS {sql_type})" for name, limit in limits.items())
+    return f"map({listed(entries)})[source_object]"
 
-    A feed is overdue once it is further behind than the longest pause between its own loads.
+
+def dq_feed_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    max_age_days: Mapping[str, int] = MAX_AGE_DAYS,
+) -> DataFrame:
+    """Each feed's last load up to a day: how old and how large it is.
+
+    A feed with a limit is overdue if that load is older, or if it has had none.
     """
-    staging = Staging.in_folder(spark, data_dir)
+    staging = Staging.in_folder(spark, data_dir).where(f"{LOAD_DATE} <= {literal(as_of)}")
+    names = listed(literal(feed.source.name) for feed in (*EXTRACT_FEEDS, *LIST_FEEDS))
     rows = union_all(
         staging.read(feed.source).selectExpr(
             f"'{feed.source.name}' AS source_object", f"{LOAD_DATE} AS load_date"
@@ -28,15 +54,15 @@ def dq_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         f"lag(size) {history} AS prior_size",
     )
     feeds = aggregate(
-        loads,
+        union_all([loads, spark.sql(f"SELECT explode(array({names})) AS source_object")]),
         ["source_object"],
-        load_count="count(*)",
+        load_count="count(load_date)",
         last_load_date="max(load_date)",
         last_load_rows="max_by(size, load_date)",
         prior_load_rows="max_by(prior_size, load_date)",
         longest_pause_days="max(pause)",
     )
-    behind = "datediff(max(last_load_date) OVER (), last_load_date)"
-    return feeds.selectExpr(
-        "*", f"{behind} AS days_behind", f"({behind} > longest_pause_days) IS TRUE AS is_overdue"
-    )
+    behind = f"datediff({literal(as_of)}, last_load_date)"
+    limit = per_feed(MAX_AGE_DAYS | max_age_days, "int")
+    is_overdue = f"coalesce({behind} > {limit}, {limit} IS NOT NULL)"
+    return feeds.selectExpr("*", f"{behind} AS days_behind", f"{is_overdue} AS is_overdue")

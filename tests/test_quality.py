@@ -1,10 +1,11 @@
 """Cleansing, quarantine, the quality log and replay."""
 
 import json
+from datetime import date
 
 import pytest
 
-from salesmart.quality import cleansing, freshness, outcomes, quarantine
+from salesmart.quality import alerts, cleansing, freshness, outcomes, quarantine
 from salesmart.quality.feeds import EXTRACT_FEEDS, ORDER_LINES
 from salesmart.quality.replay import RECOVERED_LINES, STILL_REJECTED, quarantine_replay
 from salesmart.quality.validation import validate_staging
@@ -39,6 +40,17 @@ def test_quarantine_matches_its_statement(check, job):
     assert rows.where("reject_reason IS NULL OR raw_payload IS NULL").isEmpty()
 
 
+def test_alerts_match_their_statement_and_are_not_stored_twice(check, warehouse):
+    for _ in range(2):
+        check(alerts.dq_sla_alerts, warehouse.root.path)
+
+
+def test_all_feeds_can_be_overdue_at_once(spark, data_dir):
+    limits = {"ref_promotion": 90, "ref_channel": 90}
+    feeds = freshness.dq_feed_freshness(spark, data_dir, date(2027, 1, 1), limits)
+    assert values(feeds, "is_overdue") == [True] * 7
+
+
 def test_the_payload_holds_every_raw_value_verbatim(spark):
     # A line corrupted for the test.
     broken = line(" SO-1 ", quantity='"2"\\\n', customer_id=None, store_id="", product_id="🪚")
