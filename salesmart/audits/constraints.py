@@ -1,91 +1,24 @@
 """The checks that a database would enforce as constraints, run as queries over Parquet."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.dimensions.inferred import PLACEHOLDER_VERSION
-from salesmart.dimensions.model import (
-    CHANNEL,
-    CUSTOMER,
-    DATE,
-    ORDER_JUNK,
-    PRODUCT,
-    PROMOTION,
-    STORE,
-)
+from salesmart.dimensions.model import CHANNEL, CUSTOMER, ORDER_JUNK, PRODUCT, PROMOTION, STORE
 from salesmart.facts.model import FACTS, INVENTORY, SALES, Fact, Role
-from salesmart.facts.star import StagedStar, Star, open_star
+from salesmart.facts.star import StagedStar, Star, StoredStar
 from salesmart.functions.expressions import aggregate, listed, literal, named
 from salesmart.functions.parsing import to_amount, to_integer
 from salesmart.operators.combine import union_all
-from salesmart.plans.loads import has_been_loaded, load_increment
+from salesmart.plans.loads import loaded_warehouse
 from salesmart.quality.cleansing import read_valid
-from salesmart.quality.feeds import ERROR, WARN, Feed
-from salesmart.quality.outcomes import QUALITY_LOG
+from salesmart.quality.constraints import RANGE_CONSTRAINTS, VALUE_CONSTRAINTS, AuditFailure
+from salesmart.quality.feeds import Feed
 from salesmart.session import materialize
 from salesmart.sources.staging import CUTOVER, Staging
 from salesmart.sources.tables import Table
-from salesmart.sources.warehouse import BATCH_LOG, BATCH_STATUSES, Warehouse
-
-
-class AuditFailure(RuntimeError):
-    """A loaded table breaks a rule that must always hold."""
-
-
-_BAD_VERSION = f"version_number < if(is_current, 1, {PLACEHOLDER_VERSION})"
-
-# Each table's range constraints, as the condition under which a row breaks them. These are the
-# ones that raw rows can break too.
-VALUE_CONSTRAINTS = {
-    PRODUCT: {"ck_dim_product_amounts": "least(unit_cost, list_price) < 0"},
-    STORE: {"ck_dim_store_square_feet": "square_feet < 0"},
-    PROMOTION: {
-        "ck_dim_promotion_window": "end_date < start_date",
-        "ck_dim_promotion_pct": "discount_pct < 0 OR discount_pct > 1",
-    },
-    SALES: {
-        "ck_fact_sales_quantity": "quantity = 0",
-        "ck_fact_sales_amounts": "least(unit_price, unit_cost, discount_amount, tax_amount) < 0",
-        "ck_fact_sales_line_number": "order_line_number < 1",
-    },
-    INVENTORY: {
-        "ck_fact_inventory_quantities": (
-            "least(quantity_on_hand, quantity_on_order, reorder_point) < 0"
-        ),
-        "ck_fact_inventory_value": "inventory_value_amount < 0",
-    },
-}
-
-# The constraints on columns that only the warehouse itself fills.
-BOOKKEEPING_CONSTRAINTS = {
-    DATE.table: {
-        "ck_dim_date_month": "month_number < 0 OR month_number > 12",
-        "ck_dim_date_quarter": "quarter_number < 0 OR quarter_number > 4",
-        "ck_dim_date_week": "week_of_year < 0 OR week_of_year > 53",
-        "ck_dim_date_day": "day_of_month < 0 OR day_of_month > 31",
-    },
-    CUSTOMER.table: {
-        "ck_dim_customer_validity": "valid_to < valid_from",
-        "ck_dim_customer_version": _BAD_VERSION,
-    },
-    PRODUCT.table: {
-        "ck_dim_product_validity": "valid_to < valid_from",
-        "ck_dim_product_version": _BAD_VERSION,
-    },
-    BATCH_LOG: {
-        "ck_etl_batch_status": f"batch_status NOT IN ({listed(map(literal, BATCH_STATUSES))})",
-        "ck_etl_batch_rowcounts": (
-            "least(rows_read, rows_inserted, rows_updated, rows_rejected) < 0"
-        ),
-        "ck_etl_batch_timespan": "ended_at < started_at",
-    },
-    QUALITY_LOG: {
-        "ck_dq_result_severity": f"severity NOT IN ('{WARN}', '{ERROR}')",
-        "ck_dq_result_counts": "records_failed < 0 OR records_failed > records_checked",
-    },
-}
+from salesmart.sources.warehouse import BATCH_LOG, Warehouse
 
 # How raw rows spell the constrained columns. An unreadable value is null and breaks nothing.
 _RAW_VALUES = {
@@ -124,11 +57,9 @@ def check_ranges(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.batch_log() if table is BATCH_LOG else stored.read(table)
         return rows.where(f"{table.surrogate_key} > 0") if table.surrogate_key else rows
 
-    by_table = [
-        *((subject.table, constraints) for subject, constraints in VALUE_CONSTRAINTS.items()),
-        *BOOKKEEPING_CONSTRAINTS.items(),
-    ]
-    results = union_all(_violations(rows_of(table), each, "loaded") for table, each in by_table)
+    results = union_all(
+        _violations(rows_of(table), each, "loaded") for table, each in RANGE_CONSTRAINTS.items()
+    )
     return require_none(results, "constraint_name", "loaded_violations")
 
 
@@ -162,13 +93,12 @@ def check_uniqueness(star: Star) -> DataFrame:
     return require_none(results, "table_name", "loaded_repeated_keys")
 
 
-def count_orphans(star: Star, **dimensions_of: Star) -> DataFrame:
-    """For each foreign key of the star's facts, the rows whose member another star lacks.
+def count_orphans(star: Star, stale: Star | None = None) -> DataFrame:
+    """For each foreign key of the star's facts, the rows whose member its dimension lacks.
 
-    Each keyword names a result column and the star whose dimensions it is counted against. Facts
-    are counted per member first, so only distinct members meet the dimensions.
+    Given ``stale`` dimensions, also the rows for which those lack a member of the same id and
+    version. Facts are counted per member first, so only distinct members meet the dimensions.
     """
-    member = ["dimension_name", "member"]
 
     def spelt(columns: Iterable[str]) -> str:
         return f"concat_ws(chr(31), {listed(columns)})"
@@ -187,27 +117,26 @@ def count_orphans(star: Star, **dimensions_of: Star) -> DataFrame:
         )
         return union_all([counted, star.spark.sql(f"SELECT inline(array({names})), 0L AS facts")])
 
-    def members(holder: str, role: Role) -> DataFrame:
-        identity = star.link(role).values()
-        rows = dimensions_of[holder].all_members(role.dimension, identity)
-        return rows.selectExpr(
-            f"'{role.dimension.table.name}' AS dimension_name",
-            f"{spelt(identity)} AS member",
-            f"'{holder}' AS holder",
-        )
-
-    roles = {role.dimension: role for fact in FACTS for role in fact.roles}.values()
-    held = aggregate(
-        union_all(members(holder, role) for holder in dimensions_of for role in roles),
-        member,
-        **{f"in_{holder}": f"bool_or(holder = '{holder}')" for holder in dimensions_of},
-    )
-    return aggregate(
-        union_all(map(uses, FACTS)).join(held, member, "left"),
-        ["fact_name", "role_name"],
-        fact_rows="sum(facts)",
-        **{holder: f"sum(if(in_{holder}, 0, facts))" for holder in dimensions_of},
-    )
+    def members(holder: Star, **spellings: Callable[[Role], Iterable[str]]) -> DataFrame:
+        roles = {role.dimension: role for fact in FACTS for role in fact.roles}.values()
+        return union_all(
+            holder.all_members(
+                role.dimension, {name for columns in spellings.values() for name in columns(role)}
+            ).selectExpr(
+                f"'{role.dimension.table.name}' AS dimension_name",
+                *(f"{spelt(columns(role))} AS {name}" for name, columns in spellings.items()),
+            )
+            for role in roles
+        ).distinct()
+
+    held = members(star, member=lambda role: star.link(role).values(), identity=_identity)
+    pointers = union_all(map(uses, FACTS)).join(held, ["dimension_name", "member"], "left")
+    counts = {"fact_rows": "sum(facts)", "orphan_rows": "sum(if(identity IS NULL, facts, 0))"}
+    if stale:
+        restored = members(stale, identity=_identity).selectExpr("*", "true AS is_restored")
+        pointers = pointers.join(restored, ["dimension_name", "identity"], "left")
+        counts["orphan_rows_if_stale"] = "sum(if(is_restored, 0, facts))"
+    return aggregate(pointers, ["fact_name", "role_name"], **counts)
 
 
 def audit_check_constraints(
@@ -217,9 +146,8 @@ def audit_check_constraints(
 
     Any violation in the warehouse fails the job. One that was never loaded is loaded first.
     """
-    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not has_been_loaded(warehouse.snapshot()):
-        load_increment(warehouse, staging)
+    staging = Staging.in_folder(spark, data_dir)
+    warehouse = loaded_warehouse(staging, warehouse_dir)
     staged = union_all(
         _violations(
             staging.read(subject.feed.source).selectExpr(*named(_RAW_VALUES[subject])),
@@ -241,7 +169,10 @@ def audit_check_constraints(
 def audit_unique_keys(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The repeats that the loads had to absorb, beside proof that none reached a loaded table."""
+    """The repeats that the loads had to absorb, beside proof that none reached a stored table.
+
+    A warehouse that was never loaded is loaded first.
+    """
     staging = Staging.in_folder(spark, data_dir)
     inputs = union_all(
         _input_copies(staging, subject.feed).selectExpr(
@@ -252,18 +183,28 @@ def audit_unique_keys(
         )
         for subject in (STORE, CUSTOMER, PRODUCT, *FACTS)
     )
-    return inputs.join(check_uniqueness(open_star(spark, warehouse_dir or data_dir)), "table_name")
+    star = StoredStar(loaded_warehouse(staging, warehouse_dir).snapshot())
+    return inputs.join(check_uniqueness(star), "table_name")
 
 
-def audit_foreign_keys(spark: SparkSession, data_dir: str, backup_day: date = CUTOVER) -> DataFrame:
-    """Orphaned facts for all eleven foreign keys.
+def audit_foreign_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, backup_day: date = CUTOVER
+) -> DataFrame:
+    """Orphans among the stored facts, for all eleven foreign keys.
 
     ``orphan_rows_if_stale`` are those that there would be if the dimensions were restored from a
-    backup taken just before ``backup_day``.
+    backup taken just before ``backup_day``. A warehouse that was never loaded is loaded first.
     """
     staging = Staging.in_folder(spark, data_dir)
-    star, stale = StagedStar(staging), StagedStar(staging.before(backup_day))
-    return count_orphans(star, orphan_rows=star, orphan_rows_if_stale=stale)
+    star = StoredStar(loaded_warehouse(staging, warehouse_dir).snapshot())
+    return count_orphans(star, StagedStar(staging.before(backup_day)))
+
+
+def _identity(role: Role) -> list[str]:
+    """The columns that name a role's member in any warehouse."""
+    if role.is_date:
+        return [role.dimension.key]
+    return [*role.dimension.natural_key, *["version_number"] * role.dimension.is_versioned]
 
 
 def _violations(rows: DataFrame, constraints: Mapping[str, str], prefix: str) -> DataFrame:

@@ -28,7 +28,7 @@ def audit_warehouse(warehouse: Warehouse) -> None:
 def check_foreign_keys(star: Star) -> None:
     """Fail if any fact points to a member that its dimension lacks."""
     foreign_key = "concat(fact_name, '.', role_name)"
-    require_none(count_orphans(star, orphan_rows=star), foreign_key, "orphan_rows")
+    require_none(count_orphans(star), foreign_key, "orphan_rows")
 
 
 def check_validity_periods(star: Star) -> None:

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.facts.star import open_star
+from salesmart.facts.star import StoredStar, open_star
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.functions.measures import money, total
 from salesmart.mart.rollups import CUSTOMER_RFM, SALES_MONTHLY, read_rollup
 from salesmart.mart.views import VIEWS
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
+from salesmart.plans.loads import loaded_warehouse
 from salesmart.quality.cleansing import read_valid
 from salesmart.quality.feeds import EXTRACT_FEEDS, ORDER_LINES, Feed
 from salesmart.quality.outcomes import profile_loads
+from salesmart.quality.validation import superseded_rows
 from salesmart.sources.staging import Staging
 from salesmart.sources.tables import RECENCY
 
@@ -20,14 +22,15 @@ def audit_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row of every load as inserted, updated, unchanged, superseded or rejected."""
     staging = Staging.in_folder(spark, data_dir)
     profile = profile_loads(staging, EXTRACT_FEEDS).drop("outcomes")
+    fates = (count(staging, feed) for count in (_effects, superseded_rows) for feed in EXTRACT_FEEDS)
     return aggregate(
-        union_all([profile, *(_effects(staging, feed) for feed in EXTRACT_FEEDS)]),
+        union_all([profile, *fates]),
         ["source_object", "load_date"],
         rows_read="sum(rows_read)",
         rows_inserted="count_if(effect = 'inserted')",
         rows_updated="count_if(effect = 'updated')",
         rows_unchanged="count_if(effect = 'unchanged')",
-        rows_superseded="sum(rows_valid) - count(effect)",
+        rows_superseded="coalesce(sum(rows_superseded), 0)",
         rows_rejected="sum(rows_read) - sum(rows_valid)",
     )
 
@@ -35,13 +38,15 @@ def audit_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_revenue_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Net sales from the clean lines through the fact to the view and both rollups.
+    """Net sales from the clean lines through the stored fact to the view and both rollups.
 
     The view and the monthly rollup must equal the fact. Clean lines exceed it by their superseded
-    rows, and the customer rollup lacks the sales of reserved customers.
+    rows, and the customer rollup lacks the sales of reserved customers. A warehouse that was never
+    loaded is loaded first.
     """
-    star = open_star(spark, warehouse_dir or data_dir)
-    lines = read_valid(Staging.in_folder(spark, data_dir), ORDER_LINES)
+    staging = Staging.in_folder(spark, data_dir)
+    star = StoredStar(loaded_warehouse(staging, warehouse_dir).snapshot())
+    lines = read_valid(staging, ORDER_LINES)
     objects = {
         "clean_order_lines": lines.selectExpr(
             "quantity * unit_price - discount_amount AS net_sales_amount"

@@ -16,12 +16,12 @@ import salesmart
 from salesmart.audits.gate import audit_warehouse
 from salesmart.audits.logs import batch_history
 from salesmart.dimensions.model import DIMENSIONS
-from salesmart.facts.model import FACTS, INVENTORY, SALES
+from salesmart.facts.model import INVENTORY, SALES, STORED_FACTS
 from salesmart.functions.dates import CALENDAR_END, CALENDAR_START
 from salesmart.mart.adhoc import Question, adhoc_star_query
 from salesmart.plans.build import publish_mart, refresh_mart
-from salesmart.plans.landing import land_deliveries, landing_overview, load_deliveries
-from salesmart.plans.loads import load_history, load_increment
+from salesmart.plans.landing import land_deliveries, landing_overview, load_deliveries, load_landed
+from salesmart.plans.loads import LoadOptions, load_history, load_increment
 from salesmart.quality.outcomes import QUALITY_LOG
 from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.session import build_session
@@ -51,14 +51,25 @@ STREAMS = {
 
 
 def load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, cutover: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    cutover: date | None = None,
+    placeholders: bool = False,
+    by_day: bool | None = None,
 ) -> DataFrame:
-    """Load what has been staged since the last load or, given a cutover, the history before it."""
+    """Load the staged rows not taken yet or, given a cutover, the history before it.
+
+    Name the warehouse itself as data_dir to load what was landed or extracted into it.
+    """
     staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if cutover:
-        load_history(warehouse, staging, cutover)
+    options = LoadOptions(placeholders=placeholders, by_day=by_day)
+    if Warehouse(spark, data_dir).root.uri == warehouse.root.uri:
+        load_landed(warehouse, options=options)
+    elif cutover:
+        load_history(warehouse, staging, cutover, options)
     else:
-        load_increment(warehouse, staging)
+        load_increment(warehouse, staging, options)
     return history(spark, warehouse_dir)
 
 
@@ -117,7 +128,7 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     stored = warehouse.snapshot()
     publish_mart(stored)
-    star = (each.table for each in (*DIMENSIONS, *FACTS))
+    star = (each.table for each in (*DIMENSIONS, *STORED_FACTS))
     for table in (*star, QUALITY_LOG, REJECTED_RECORD, CHANNEL_DAILY_REVENUE, STOCK_POSITIONS):
         stored.read(table).createOrReplaceTempView(table.name)
     warehouse.batch_log().createOrReplaceTempView(BATCH_LOG.name)

@@ -1,8 +1,8 @@
 """A second, independent statement of each job's result, as DuckDB SQL over the input tables.
 
 The statements lie in the ``sql`` folder of each package, named for what they compute, and the
-tests compare the jobs with them. A statement may select from another by name; with the suffix
-``_at_cutover`` it gets that result over only the rows that landed before the cutover.
+tests compare the jobs with them. A statement may select from another by name; with one of the
+suffixes below it gets that result over only some of the landed rows.
 """
 
 import re
@@ -11,7 +11,13 @@ from pathlib import Path
 
 from salesmart.sources.staging import CUTOVER
 
-_AT_CUTOVER = "_at_cutover"
+_HISTORY = f"_loaded_at < DATE '{CUTOVER}'"
+# At the cutover, a statement of its own also holds back the lines that are dated later.
+_SUFFIXES = {
+    "_at_cutover": _HISTORY,
+    "_of_history": _HISTORY,
+    "_partly_landed": f"{_HISTORY} OR (_load_batch_id % 2 <> 0 AND _source_row_num % 2 <> 0)",
+}
 _SOURCE = re.compile(r"\b((?:FROM|JOIN)\s+)([a-z_0-9]+)\b")
 _MACRO_CALL = re.compile(r"\{\{(\w+):(.*?)\}\}", re.DOTALL)
 _LANDED = re.compile(r"stg_\w+|ref_promotion|ref_channel")
@@ -84,15 +90,15 @@ def statement_files() -> dict[str, Path]:
 def _definition(name: str) -> str | None:
     if name in statement_files():
         return statement_files()[name].read_text().strip()
-    if not name.endswith(_AT_CUTOVER):
+    if not (suffix := next(filter(name.endswith, _SUFFIXES), None)):
         return None
-    base = name.removesuffix(_AT_CUTOVER)
+    base = name.removesuffix(suffix)
     if _LANDED.fullmatch(base):
-        return f"SELECT * FROM {base} WHERE _loaded_at < DATE '{CUTOVER}'"
+        return f"SELECT * FROM {base} WHERE {_SUFFIXES[suffix]}"
 
     def narrowed(match: re.Match) -> str:
         is_narrowed = match[2] in statement_files() or _LANDED.fullmatch(match[2])
-        return match[0] + _AT_CUTOVER if is_narrowed else match[0]
+        return match[0] + suffix if is_narrowed else match[0]
 
     return _SOURCE.sub(narrowed, _definition(base))
 

@@ -1,9 +1,15 @@
 """The calendar dimension. It is generated from rules, once, and never changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.functions.dates import CALENDAR_END, CALENDAR_START, yyyymmdd
+from salesmart.functions.dates import KNOWN_DATES, Period, yyyymmdd
 from salesmart.functions.expressions import listed, literal
+from salesmart.sources.warehouse import Snapshot
+
+# The mark that holds the first and last day of a warehouse's calendar.
+CALENDAR_SPAN = "dim_date.span"
 
 # A fiscal year is named after the calendar year in which it ends.
 FISCAL_YEAR_FIRST_MONTH = 7
@@ -35,11 +41,16 @@ def role_attributes(prefix: str) -> dict[str, str]:
     return {f"{prefix}_{name}": column for name, column in ROLE_NAMES.items()}
 
 
-def calendar(spark: SparkSession) -> DataFrame:
+def calendar_span(stored: Snapshot) -> Period:
+    """The days that have a key in this warehouse."""
+    return tuple(map(date.fromisoformat, stored.marks.get(CALENDAR_SPAN, ()))) or KNOWN_DATES
+
+
+def calendar(spark: SparkSession, span: Period = KNOWN_DATES) -> DataFrame:
     """One row per calendar day, without the reserved members. Weeks are ISO weeks."""
-    length = (CALENDAR_END - CALENDAR_START).days + 1
+    length = (span[1] - span[0]).days + 1
     days = spark.range(0, length, numPartitions=1).selectExpr(
-        f"date_add({literal(CALENDAR_START)}, CAST(id AS int)) AS full_date"
+        f"date_add({literal(span[0])}, CAST(id AS int)) AS full_date"
     )
     fiscal_day = f"add_months(full_date, {(13 - FISCAL_YEAR_FIRST_MONTH) % 12})"
     return days.selectExpr(

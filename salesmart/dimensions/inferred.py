@@ -1,86 +1,46 @@
 """Placeholders for members that facts mention before their master feed does.
 
-A placeholder is version 0 of its id. It holds from the first fact that needs it until version 1
-begins, so the ordinary as-of lookup finds it, and it is never the current version.
+A placeholder is version 1 of its id, with the values of the Unknown member and no source row. The
+member's first row fills it in place. In a dimension with placeholders, version 1 also answers for
+all days before it begins, so it does not matter whether the fact or the member arrives first.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.model import UNKNOWN, Dimension, is_real
-from salesmart.functions.dates import HIGH_DATE
-from salesmart.functions.expressions import aggregate, listed, literal, with_columns
-from salesmart.operators.combine import union_all
+from salesmart.functions.expressions import literal, with_columns
 from salesmart.sources.warehouse import Batch, Snapshot
 
-PLACEHOLDER_VERSION = 0
-IS_PLACEHOLDER = f"(version_number = {PLACEHOLDER_VERSION})"
-IS_UNFILLED = f"({IS_PLACEHOLDER} AND valid_to = {literal(HIGH_DATE)})"
+# Among real members.
+IS_UNFILLED = "(loaded_at IS NULL)"
 
 
 def has_placeholders(stored: Snapshot, dimension: Dimension) -> bool:
-    """Whether members of the dimension have ever been inferred."""
+    """Whether the dimension takes placeholders. Once it does, it always will."""
     return stored.marks.get(_mark(dimension), False)
 
 
-def unresolved(stored: Snapshot, dimension: Dimension, mentions: DataFrame, day: str) -> DataFrame:
-    """The ``mentions`` of a real id that has no member on their ``day``."""
-    lookup = Lookup(dimension, dimension.real_members(stored), {"member_key": dimension.key})
-    is_missing = f"member_key = {UNKNOWN.key} AND {is_real(*dimension.natural_key)}"
-    return look_up(mentions, [lookup], day).where(is_missing).drop("member_key")
-
-
-def add_placeholders(batch: Batch, dimension: Dimension, missing: DataFrame, day: str) -> None:
-    """Add placeholders, or start them earlier, to cover the ``unresolved`` mentions given."""
+def add_placeholders(batch: Batch, dimension: Dimension, mentions: DataFrame) -> None:
+    """Give every real id among ``mentions`` that the dimension lacks a placeholder."""
     (natural_id,) = dimension.natural_key
-    needed = aggregate(missing, [natural_id], needed_from=f"min({day})")
-    closed = batch.read(dimension.table, partitions=[False])
+    ids = mentions.select(natural_id).where(is_real(natural_id)).distinct()
+    missing = ids.join(batch.read(dimension.table, [True]), natural_id, "left_anti")
     blank = {
-        **{column: dimension.reserved_value(UNKNOWN, column) for column in dimension.table.types},
-        dimension.key: "NULL",
-        "version_number": literal(PLACEHOLDER_VERSION),
-        "is_current": "false",
-        "dw_inserted_at": literal(batch.started_at),
+        column: dimension.reserved_value(UNKNOWN, column)
+        for column in dimension.table.types
+        if column not in (dimension.key, natural_id)
     }
-    placeholders = with_columns(
-        closed.where(IS_PLACEHOLDER).join(needed, natural_id, "full"),
-        **{
-            **{column: f"coalesce({column}, {value})" for column, value in blank.items()},
-            **_where("needed_from IS NOT NULL", batch, valid_from="needed_from"),
-        },
-    ).drop("needed_from")
-    others = closed.where(f"NOT {IS_PLACEHOLDER}")
-    batch.replace(dimension.table, union_all([others, placeholders]), partitions=[False])
+    batch.append(dimension.table, batch.stamp(with_columns(missing, **blank)))
     batch.marks[_mark(dimension)] = True
-    fill_placeholders(batch, dimension)
-
-
-def fill_placeholders(batch: Batch, dimension: Dimension) -> None:
-    """Give placeholders the attributes of version 1 once it exists. Their keys stay."""
-    natural_id, *attributes = dimension.feed.column_names
-    first_versions = (
-        batch.read(dimension.table)
-        .where("version_number = 1")
-        .selectExpr(natural_id, f"struct(valid_from, {listed(attributes)}) AS first")
-    )
-    closed = batch.read(dimension.table, partitions=[False])
-    filling = _where(
-        "first IS NOT NULL",
-        batch,
-        valid_to="date_sub(first.valid_from, 1)",
-        **{column: f"first.{column}" for column in attributes},
-    )
-    waiting = closed.where(IS_UNFILLED).join(first_versions, natural_id, "left")
-    if waiting.where("first IS NOT NULL").isEmpty():
-        return
-    filled = with_columns(waiting, **filling).drop("first")
-    batch.replace(dimension.table, union_all([closed.where(f"NOT {IS_UNFILLED}"), filled]), [False])
 
 
-def _where(condition: str, batch: Batch, **changes: str) -> dict[str, str]:
-    """Expressions that apply ``changes`` and the batch's stamps where a condition holds."""
-    changes |= {"dw_batch_id": literal(batch.batch_id), "dw_updated_at": literal(batch.started_at)}
-    return {column: f"if({condition}, {value}, {column})" for column, value in changes.items()}
+def covering(stored: Snapshot, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Members with ``valid_from`` as the first day for which they answer a lookup."""
+    if not has_placeholders(stored, dimension):
+        return members
+    return with_columns(members, valid_from=f"if(version_number = 1, {literal(date.min)}, valid_from)")
 
 
 def _mark(dimension: Dimension) -> str:

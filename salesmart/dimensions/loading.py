@@ -1,29 +1,37 @@
 """Merge staged loads into the stored dimensions.
 
-A member's stored row takes part as its first observation, so one window pass applies any number
-of loads. Rows no later than the last one applied are ignored, which makes a load repeatable.
+Every clean row is kept in a log. Loads that follow all before them are merged in one window pass,
+with each member's current row as its first observation. A row of an earlier load, or of a day that
+was already loaded, can split, move or undo a version, which the versions alone cannot show; then
+the members concerned are told again from the log. So loads may come in any order, and repeatedly.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.dimensions.calendar import calendar
-from salesmart.dimensions.inferred import fill_placeholders, has_placeholders
-from salesmart.dimensions.members import first_load_date, flag_combinations, observations, versions
+from salesmart.dimensions.calendar import calendar, calendar_span
+from salesmart.dimensions.inferred import IS_UNFILLED
+from salesmart.dimensions.members import flag_combinations, observations, versions
 from salesmart.dimensions.model import DATE, DIMENSIONS, ORDER_JUNK, Dimension, is_real
 from salesmart.functions.expressions import listed, literal, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.history import keep_history, overwrite_history
+from salesmart.operators.latest import latest_per_key
+from salesmart.quality.cleansing import LOAD_DATE
 from salesmart.quality.validation import clean_input
 from salesmart.session import run_together
 from salesmart.sources.staging import REF_ORDER_FLAG, Staging
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Batch
 
+# A version keeps its key for as long as it opens on the same day, or remains the first.
+_OPENING = "if(version_number = 1, DATE'0001-01-01', valid_from)"
+
 
 def load_dimensions(
     batch: Batch, staging: Staging, dimensions: Iterable[Dimension] = DIMENSIONS
@@ -32,45 +40,37 @@ def load_dimensions(
     run_together(batch.spark, (partial(_load, batch, staging, each) for each in dimensions))
 
 
-def merge_versions(
-    batch: Batch, dimension: Dimension, clean: DataFrame, first_load: date | None
-) -> None:
-    """Type 2: close changed versions, open their successors and overwrite the rest in place."""
-    observed = observations(dimension, clean, F.expr(literal(first_load)))
-    if batch.holds(dimension.table):
-        current = batch.read(dimension.table, partitions=[True])
-        continued = keep_history(
-            _after_stored(dimension, current, "valid_from", observed),
-            dimension.natural_key,
-            RECENCY,
-            dimension.tracked,
-            fixed=[*dimension.fixed, "stored"],
-        )
-        history = with_columns(
-            continued,
-            version_number="version_number + coalesce(stored.version_number - 1, 0)",
-            stored="if(version_number = 1, stored, NULL)",
-        )
-    else:
-        history = versions(dimension, observed)
-    batch.replace(dimension.table, table_rows(batch, dimension, history), partitions=[True])
-    if has_placeholders(batch, dimension):
-        fill_placeholders(batch, dimension)
-
-
-def merge_overwrites(batch: Batch, dimension: Dimension, clean: DataFrame) -> None:
-    """Type 1: insert new members and overwrite those that changed."""
-    observed = clean.where(is_real(*dimension.natural_key)).selectExpr(
-        "*", "load_date AS effective_date", "load_date AS first_load_date"
-    )
-    fixed = ["first_load_date"]
-    if batch.holds(dimension.table):
-        stored = batch.read(dimension.table)
-        observed = _after_stored(dimension, stored, "last_changed_date", observed)
-        fixed.append("stored")
-    compared = dimension.feed.column_names
-    members = overwrite_history(observed, dimension.natural_key, RECENCY, compared, fixed)
-    batch.replace(dimension.table, table_rows(batch, dimension, members))
+def apply_rows(batch: Batch, dimension: Dimension, staged: DataFrame, clean: DataFrame) -> None:
+    """Give the ``clean`` ones of some ``staged`` rows their place in a dimension by load day."""
+    earliest, latest = staged.selectExpr(f"min({LOAD_DATE})", f"max({LOAD_DATE})").first()
+    if earliest is None:
+        if not batch.holds(dimension.table):
+            batch.replace(dimension.table, dimension.reserved_members(batch.spark))
+        return
+    mark = f"{dimension.table.name}.load_dates"
+    known = list(map(date.fromisoformat, batch.marks.get(mark, [])))
+    first_load = min([earliest, *known])
+    batch.marks[mark] = [first_load.isoformat(), max([latest, *known]).isoformat()]
+    log = replace(dimension.feed.clean_table, name=f"{dimension.feed.clean_name}_log")
+    logged = batch.read(log)
+
+    def has_late_rows() -> bool:
+        overlap = f"load_date BETWEEN {literal(earliest)} AND {literal(known[1])}"
+        row = listed([*dimension.natural_key, *RECENCY])
+        sent, seen = (rows.where(overlap).selectExpr(f"struct({row}) row") for rows in (clean, logged))
+        return earliest <= known[1] and not sent.join(seen, "row", "left_anti").isEmpty()
+
+    def merge() -> None:
+        everything = union_all([logged, clean])
+        if known and earliest < known[0]:
+            # Only the first load holds for all earlier time, so a new one concerns every member.
+            _retell(batch, dimension, everything, everything, first_load)
+        elif not dimension.is_versioned or (known and has_late_rows()):
+            _retell(batch, dimension, everything, clean, first_load)
+        else:
+            _merge_versions(batch, dimension, clean, first_load)
+
+    run_together(batch.spark, [merge, partial(batch.append, log, clean)])
 
 
 def table_rows(batch: Batch, dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -116,48 +116,79 @@ def seed_reserved_members(batch: Batch) -> int:
     return sum(run_together(batch.spark, (partial(seed, each) for each in DIMENSIONS)))
 
 
-def known_first_load(batch: Batch, dimension: Dimension) -> date | None:
-    """The day of the feed's first load. The warehouse remembers it, as staging may be emptied."""
-    day = batch.marks.get(f"{dimension.table.name}.first_load_date")
-    return date.fromisoformat(day) if day else None
-
-
-def note_first_load(batch: Batch, dimension: Dimension, day: date | None) -> date | None:
-    """Move the known first load back to ``day`` if that is earlier, and return the first load."""
-    first_load = min(filter(None, [known_first_load(batch, dimension), day]), default=None)
-    if first_load:
-        batch.marks[f"{dimension.table.name}.first_load_date"] = first_load.isoformat()
-    return first_load
-
-
 def _load(batch: Batch, staging: Staging, dimension: Dimension) -> None:
     if dimension is DATE:
         if batch.last_key(DATE.table) <= 0:
-            batch.replace(DATE.table, DATE.with_reserved(calendar(batch.spark)))
+            days = calendar(batch.spark, calendar_span(batch))
+            batch.replace(DATE.table, DATE.with_reserved(days))
     elif dimension is ORDER_JUNK:
         add_flag_combinations(batch, staging.read(REF_ORDER_FLAG))
-    elif dimension.is_versioned:
-        if not (first_load := known_first_load(batch, dimension)):
-            (earliest,) = first_load_date(staging.read(dimension.feed.source)).first()
-            first_load = note_first_load(batch, dimension, earliest)
-        merge_versions(batch, dimension, clean_input(batch, staging, dimension.feed), first_load)
     else:
-        merge_overwrites(batch, dimension, clean_input(batch, staging, dimension.feed))
+        feed = dimension.feed
+        apply_rows(batch, dimension, staging.read(feed.source), clean_input(batch, staging, feed))
 
 
-def _after_stored(
-    dimension: Dimension, stored: DataFrame, effective_since: str, observed: DataFrame
-) -> DataFrame:
-    """Each member's stored row, followed by the observations that are later than it."""
-    seeds = stored.where(f"{dimension.key} > 0").selectExpr(
-        "*", "struct(*) AS stored", f"{effective_since} AS effective_date"
+def _merge_versions(batch: Batch, dimension: Dimension, clean: DataFrame, first_load: date) -> None:
+    """Close changed versions, open their successors and overwrite the rest in place."""
+    observed = observations(dimension, clean, F.expr(literal(first_load)))
+    if batch.holds(dimension.table):
+        continued = keep_history(
+            _after_stored(dimension, batch.read(dimension.table, partitions=[True]), observed),
+            dimension.natural_key,
+            RECENCY,
+            dimension.tracked,
+            fixed=[*dimension.fixed, "stored"],
+        )
+        history = with_columns(
+            continued,
+            version_number="version_number + coalesce(stored.version_number - 1, 0)",
+            stored="if(version_number = 1, stored, NULL)",
+        )
+    else:
+        history = versions(dimension, observed)
+    batch.replace(dimension.table, table_rows(batch, dimension, history), partitions=[True])
+
+
+def _retell(
+    batch: Batch, dimension: Dimension, logged: DataFrame, mentions: DataFrame, first_load: date
+) -> None:
+    """Tell the members among ``mentions`` again from all their ``logged`` rows."""
+    key, untouched = list(dimension.natural_key), None
+    stored = dimension.real_members(batch)
+    if dimension.is_versioned:
+        logged = logged.join(mentions.select(*key), key, "left_semi")
+        untouched = stored.join(mentions.select(*key), key, "left_anti")
+    standing = latest_per_key(logged, [*key, "load_date"], RECENCY)
+    if dimension.is_versioned:
+        members = versions(dimension, observations(dimension, standing, F.expr(literal(first_load))))
+    else:
+        observed = standing.where(is_real(*key)).selectExpr(
+            "*", "load_date AS effective_date", "load_date AS first_load_date"
+        )
+        compared = dimension.feed.column_names
+        members = overwrite_history(observed, key, RECENCY, compared, ["first_load_date"])
+    opening = f"{_OPENING if dimension.is_versioned else 0} AS opening"
+    matched = members.selectExpr("*", opening).join(
+        stored.selectExpr(*key, opening, "struct(*) AS stored"), [*key, "opening"], "left"
+    )
+    batch.replace(dimension.table, table_rows(batch, dimension, matched), kept=untouched)
+
+
+def _after_stored(dimension: Dimension, current: DataFrame, observed: DataFrame) -> DataFrame:
+    """Each member's stored row, followed by the observations that are later than it.
+
+    A placeholder gives way to the first observation, which inherits its ``stored`` row.
+    """
+    seeds = current.where(f"{dimension.key} > 0").selectExpr(
+        "*", "struct(*) AS seed", "valid_from AS effective_date"
     )
-    arrival = f"struct({listed(RECENCY)})"
-    member = f"PARTITION BY {listed(dimension.natural_key)}"
-    applied = f"max(if(stored IS NOT NULL, {arrival}, NULL)) OVER ({member})"
-    return (
-        union_all([observed, seeds])
-        .selectExpr(*observed.columns, "stored", f"{applied} AS _applied")
-        .where(f"stored IS NOT NULL OR _applied IS NULL OR {arrival} > _applied")
-        .drop("_applied")
+    member = f"OVER (PARTITION BY {listed(dimension.natural_key)})"
+    rows = union_all([observed, seeds]).selectExpr(
+        *observed.columns,
+        "seed IS NOT NULL AS _is_seed",
+        f"any_value(seed, true) {member} AS stored",
+        f"count(*) {member} AS _rows",
     )
+    is_later = f"struct({listed(RECENCY)}) > struct({listed(f'stored.{c}' for c in RECENCY)})"
+    is_wanted = f"if(_is_seed, _rows = 1 OR NOT {IS_UNFILLED}, {is_later})"
+    return rows.where(is_wanted).drop("_is_seed", "_rows")

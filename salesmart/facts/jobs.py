@@ -30,6 +30,33 @@ SALES_IDENTITY = (
     "order_status",
 )
 SALES_SUMMARY = (*SALES_IDENTITY, "quantity", "net_sales_amount", "gross_profit_amount")
+SALES_COLUMNS = (
+    *SALES_IDENTITY,
+    "payment_method",
+    "shipping_priority",
+    "is_gift",
+    "quantity",
+    "unit_price",
+    "unit_cost",
+    "discount_amount",
+    "tax_amount",
+    "gross_sales_amount",
+    "total_cost_amount",
+    "net_sales_amount",
+    "gross_profit_amount",
+)
+INVENTORY_COLUMNS = (
+    "snapshot_date_key",
+    "product_id",
+    "product_version",
+    "store_id",
+    "quantity_on_hand",
+    "quantity_on_order",
+    "reorder_point",
+    "inventory_value_amount",
+    "is_stockout",
+    "clean_rows",
+)
 
 
 def fact_sales_load(
@@ -48,21 +75,7 @@ def fact_sales_load(
         load_dimensions(batch, staging)
         restate_facts(batch)
         load_sales(batch, read_clean(staging, SALES.feed), first_day, last_day)
-    return StoredStar(batch).sales(
-        *SALES_IDENTITY,
-        "payment_method",
-        "shipping_priority",
-        "is_gift",
-        "quantity",
-        "unit_price",
-        "unit_cost",
-        "discount_amount",
-        "tax_amount",
-        "gross_sales_amount",
-        "total_cost_amount",
-        "net_sales_amount",
-        "gross_profit_amount",
-    )
+    return StoredStar(batch).sales(*SALES_COLUMNS)
 
 
 def fact_inventory_load(
@@ -74,18 +87,7 @@ def fact_inventory_load(
         load_dimensions(batch, staging, [role.dimension for role in INVENTORY.roles])
         restate_facts(batch)
         load_inventory(batch, read_clean(staging, INVENTORY.feed))
-    return StoredStar(batch).inventory(
-        "snapshot_date_key",
-        "product_id",
-        "product_version",
-        "store_id",
-        "quantity_on_hand",
-        "quantity_on_order",
-        "reorder_point",
-        "inventory_value_amount",
-        "is_stockout",
-        "clean_rows",
-    )
+    return StoredStar(batch).inventory(*INVENTORY_COLUMNS)
 
 
 def fact_sales_year_backfill(

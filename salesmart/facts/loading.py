@@ -1,35 +1,38 @@
 """Upsert clean rows into the stored facts.
 
-Only the months that incoming rows fall in are read and rewritten. The latest source row wins a
+Only the periods that incoming rows fall in are read and rewritten. The latest source row wins a
 key whenever it arrives, so a load can be repeated, split or reordered without changing the result.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from salesmart.dimensions.calendar import calendar_span
+from salesmart.dimensions.inferred import IS_UNFILLED, add_placeholders, covering, has_placeholders
 from salesmart.dimensions.lookup import Lookup, look_up
-from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact, Role
+from salesmart.facts.layout import by_location, with_partitions
+from salesmart.facts.model import INVENTORY, POSITION_LOG, PRODUCT, SALES, SENT, Fact
 from salesmart.facts.rows import (
     dated_lines,
     dated_positions,
-    standing_lines,
     with_profit,
+    with_revenue,
     with_stock_value,
 )
-from salesmart.functions.dates import date_key, month_of_key
-from salesmart.functions.expressions import aggregate, literal, with_columns
-from salesmart.operators.latest import latest_with_totals
-from salesmart.operators.upsert import upsert
+from salesmart.functions.expressions import aggregate, listed, literal, with_columns
+from salesmart.operators.combine import union_all
+from salesmart.operators.latest import latest_per_key, latest_with_totals
 from salesmart.quality.feeds import WARN
 from salesmart.quality.outcomes import log_outcomes
-from salesmart.sources.tables import RECENCY, Table
-from salesmart.sources.warehouse import Batch
+from salesmart.session import run_together
+from salesmart.sources.merging import merge_into
+from salesmart.sources.tables import RECENCY
+from salesmart.sources.warehouse import IS_UNCHANGED, Batch, Snapshot
 
-# The first year partition also takes all earlier and unknown dates; p_max takes all later ones.
-FIRST_PARTITION_YEAR = 2022
-LAST_PARTITION_YEAR = 2026
+_STOCK_FIGURES = ("quantity_on_hand", "quantity_on_order", "reorder_point", "inventory_value_amount")
 
 
 def load_sales(
@@ -37,80 +40,107 @@ def load_sales(
 ) -> None:
     """Upsert the clean order lines of a range of order dates, against the batch's dimensions."""
     lines = lines.where(f"order_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
-    months = months_to_rewrite(batch, SALES.table, lines, SALES.day.name)
-    batch.replace(SALES.table, merge_sales(batch, lines, months), months)
-
-
-def merge_sales(batch: Batch, lines: DataFrame, months: Sequence[int]) -> DataFrame:
-    """The stored sales of some months with clean order lines of those months upserted."""
-    year = f"greatest(order_date_key DIV 10000, {FIRST_PARTITION_YEAR})"
-    incoming = with_columns(
-        with_profit(resolve_keys(batch, SALES, lines)),
-        year_partition=f"if({year} > {LAST_PARTITION_YEAR}, 'p_max', concat('p_', {year}))",
-        order_month_key=month_of_key("order_date_key"),
-    )
-    return _merge(batch, SALES, incoming, months)
+    if has_placeholders(batch, PRODUCT.dimension):
+        add_placeholders(batch, PRODUCT.dimension, lines)
+    for fact, sent in by_location(batch, placed(batch, SALES, lines)).items():
+        standing = with_revenue(latest_per_key(sent, SALES.grain, RECENCY))
+        incoming = _with_sent_ids(with_profit(resolve_keys(batch, SALES, standing, sent)))
+        merge_into(batch, fact.table, batch.stamp(incoming), sent, SALES.grain)
 
 
 def load_inventory(batch: Batch, positions: DataFrame) -> None:
     """Upsert clean stock positions, against the batch's dimensions.
 
     Positions with an unresolved day, product or store can fall on the same key, where they
-    overwrite each other instead of adding up. How many did is logged as a warning.
+    overwrite each other instead of adding up. How many did is logged as a warning. All positions
+    are also kept as sent, so that they can be told apart again once their members arrive.
     """
-    resolved = resolve_keys(batch, INVENTORY, positions)
-    standing = latest_with_totals(
-        resolved.drop(*INVENTORY.feed.key), INVENTORY.grain, RECENCY, clean_rows="count(*)"
+    sent = placed(batch, INVENTORY, positions)
+    days = days_of(INVENTORY, sent) if batch.holds(POSITION_LOG) else []
+    known = union_all([logged_positions(batch, days), with_columns(sent, is_sent="true")])
+    run_together(
+        batch.spark,
+        [partial(batch.append, POSITION_LOG, sent), partial(recount_days, batch, known, days)],
     )
-    incoming = with_columns(
-        with_stock_value(standing), snapshot_month_key=month_of_key("snapshot_date_key")
-    )
-    months = months_to_rewrite(batch, INVENTORY.table, positions, INVENTORY.day.name)
-    batch.replace(INVENTORY.table, _merge(batch, INVENTORY, incoming, months), months)
     _log_overwritten_positions(batch)
 
 
-def resolve_keys(batch: Batch, fact: Fact, clean: DataFrame) -> DataFrame:
-    """Clean rows with the key of every role; of sales the standing lines, with their day's cost."""
-    lookups = [key_lookup(batch, fact, role) for role in fact.roles if not role.is_date]
-    if fact is SALES:
-        return look_up(standing_lines(clean), lookups, fact.day.name, dated_lines(clean))
-    return look_up(dated_positions(clean), lookups, fact.day.name, clean)
+def placed(stored: Snapshot, fact: Fact, clean: DataFrame) -> DataFrame:
+    """Clean rows with their date keys and partitions in this warehouse."""
+    dated = dated_positions if fact is INVENTORY else dated_lines
+    return with_partitions(stored, fact, dated(clean, calendar_span(stored)))
+
 
+def resolve_keys(
+    stored: Snapshot, fact: Fact, rows: DataFrame, mentions: DataFrame | None = None
+) -> DataFrame:
+    """Add the key of every role to rows with natural ids; to sales also the cost of their day.
+
+    Placeholders serve sales only; stock of a product that is not listed yet is Unknown.
+    """
+    lookups = []
+    for role in fact.looked_up:
+        members, wanted = role.dimension.real_members(stored), {role.key: role.dimension.key}
+        if role is PRODUCT and fact is INVENTORY:
+            members = members.where(f"NOT {IS_UNFILLED}")
+        elif role is PRODUCT:
+            members, wanted["unit_cost"] = covering(stored, role.dimension, members), "unit_cost"
+        lookups.append(Lookup(role.dimension, members, wanted))
+    return look_up(rows, lookups, fact.day.name, mentions)
 
-def key_lookup(batch: Batch, fact: Fact, role: Role) -> Lookup:
-    """The lookup of what a fact stores about a role: its key and, for sales, the product's cost."""
-    cost = {"unit_cost": "unit_cost"} if fact is SALES and role is PRODUCT else {}
-    wanted = {role.key: role.dimension.key, **cost}
-    return Lookup(role.dimension, role.dimension.real_members(batch), wanted)
 
+def days_of(fact: Fact, rows: DataFrame) -> list[Row]:
+    """Each ``day`` key among placed rows, with its ``period``. The calendar bounds them."""
+    days = rows.selectExpr(f"{fact.day.key} AS day", f"{fact.period_key} AS period")
+    return days.distinct().collect()
 
-def months_to_rewrite(batch: Batch, table: Table, rows: DataFrame, day: str) -> list[int]:
-    """The stored months that ``rows`` may touch. The calendar bounds them to 133."""
-    stored = set(map(int, batch.partitions(table)))
-    if not stored:
-        return []
-    months = rows.selectExpr(f"{date_key(day)} AS day_key").selectExpr(month_of_key("day_key"))
-    return sorted(stored & {month for (month,) in months.distinct().collect()})
 
+def logged_positions(stored: Snapshot, days: Sequence[Row]) -> DataFrame:
+    """All positions that were ever sent for some days."""
+    logged = stored.read(POSITION_LOG, {row.period for row in days}).where(_is_among(days))
+    return with_columns(logged, is_sent="false")
 
-def _merge(batch: Batch, fact: Fact, incoming: DataFrame, months: Sequence[int]) -> DataFrame:
-    """The new content of some months of a fact, given rows that are unique at its grain.
 
-    A key that is sent again keeps its surrogate key and insert time, and takes this batch's id
-    and time whether or not its values change.
+def recount_days(batch: Batch, positions: DataFrame, days: Sequence[Row]) -> None:
+    """Replace the stock facts of some days from all their positions.
+
+    A key keeps its insert time, and its other stamps too unless one of its positions ``is_sent``.
     """
-    incoming = batch.stamp(incoming)
-    if not months:
-        return incoming
-    return upsert(
-        batch.read(fact.table, months),
-        incoming,
-        fact.grain,
+    standing = latest_with_totals(
+        resolve_keys(batch, INVENTORY, positions, positions),
+        INVENTORY.grain,
         RECENCY,
-        from_stored=[column for column in (fact.table.surrogate_key, "dw_inserted_at") if column],
-        from_incoming=["dw_batch_id", "dw_updated_at"],
+        clean_rows=f"count(DISTINCT {listed(INVENTORY.feed.key)}, load_date)",
+        is_sent="bool_or(is_sent)",
     )
+    periods = {row.period for row in days}
+    stored = batch.read(INVENTORY.table, periods)
+    former = stored.where(_is_among(days)).selectExpr(*INVENTORY.grain, "struct(*) AS former")
+    valued = with_partitions(batch, INVENTORY, with_stock_value(standing))
+    rows = with_columns(
+        batch.stamp(valued).join(former, list(INVENTORY.grain), "left"),
+        dw_inserted_at="coalesce(former.dw_inserted_at, dw_inserted_at)",
+        **{
+            stamp: f"if(is_sent OR former IS NULL, {stamp}, former.{stamp})"
+            for stamp in ("dw_batch_id", "dw_updated_at")
+        },
+        **{IS_UNCHANGED: " AND ".join(f"former.{name} <=> {name}" for name in _STOCK_FIGURES)},
+    )
+    batch.replace(INVENTORY.table, rows, periods, kept=stored.where(f"NOT {_is_among(days)}"))
+
+
+def _is_among(days: Sequence[Row]) -> str:
+    return f"snapshot_date_key IN ({listed(str(row.day) for row in days)})" if days else "false"
+
+
+def _with_sent_ids(sales: DataFrame) -> DataFrame:
+    """Keep what a later lookup would need. Without history, a member once found stays found."""
+    ids = {
+        SENT + name: f"if({role.dimension.is_versioned} OR {role.key} = -1, {name}, NULL)"
+        for role in SALES.looked_up
+        for name in role.dimension.natural_key
+    }
+    return with_columns(sales, **ids, **{SENT + SALES.day.name: SALES.day.name})
 
 
 def _log_overwritten_positions(batch: Batch) -> None:

@@ -1,7 +1,7 @@
 """The two facts: their grain, their layout, and the dimensions they reach under business names."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from salesmart.dimensions import model as dimensions
 from salesmart.dimensions.calendar import role_attributes
@@ -12,6 +12,9 @@ from salesmart.quality import feeds
 from salesmart.quality.feeds import Feed
 from salesmart.sources.tables import LINEAGE, STAMPS, Table
 
+# A sale keeps its order date and ids under this prefix, so that it can be looked up again.
+SENT = "sent_"
+
 
 @dataclass(frozen=True, eq=False)
 class Role:
@@ -52,9 +55,19 @@ class Fact:
 
     @property
     def month_key(self) -> str:
-        """The finest partition column: the event's month as yyyyMM."""
+        """The partition column that holds the event's month as yyyyMM."""
+        return self.table.partition_by[-2]
+
+    @property
+    def period_key(self) -> str:
+        """The finest partition column: the event's day or month, as the warehouse is laid out."""
         return self.table.partition_by[-1]
 
+    @property
+    def looked_up(self) -> list[Role]:
+        """The roles whose keys come from their dimensions."""
+        return [role for role in self.roles if not role.is_date]
+
 
 def _role(name: str, dimension: Dimension, *same_name: str, **renamed: str) -> Role:
     attributes = {**{column: column for column in same_name}, **renamed}
@@ -122,9 +135,12 @@ SALES = Fact(
         "tax_amount decimal(12,2), gross_sales_amount decimal(14,2), "
         "total_cost_amount decimal(14,2), net_sales_amount decimal(14,2), "
         f"gross_profit_amount decimal(14,2), {LINEAGE}, {STAMPS}, "
-        "year_partition string, order_month_key int",
+        "sent_order_date date, sent_customer_id string, sent_product_id string, "
+        "sent_store_id string, sent_promotion_id string, sent_channel_id string, "
+        "sent_order_status string, sent_payment_method string, sent_shipping_priority string, "
+        "sent_is_gift boolean, year_partition string, order_month_key int, order_period_key int",
         surrogate_key="sales_key",
-        partition_by=("year_partition", "order_month_key"),
+        partition_by=("year_partition", "order_month_key", "order_period_key"),
         sort_by=("order_date_key",),
     ),
     feed=feeds.ORDER_LINES,
@@ -145,8 +161,9 @@ INVENTORY = Fact(
         "fact_inventory_snapshot",
         "snapshot_date_key int, product_key bigint, store_key bigint, quantity_on_hand int, "
         "quantity_on_order int, reorder_point int, inventory_value_amount decimal(14,2), "
-        f"is_stockout boolean, clean_rows bigint, {LINEAGE}, {STAMPS}, snapshot_month_key int",
-        partition_by=("snapshot_month_key",),
+        f"is_stockout boolean, clean_rows bigint, {LINEAGE}, {STAMPS}, "
+        "snapshot_month_key int, snapshot_period_key int",
+        partition_by=("snapshot_month_key", "snapshot_period_key"),
         sort_by=("snapshot_date_key", "product_key", "store_key"),
     ),
     feed=feeds.INVENTORY,
@@ -158,3 +175,14 @@ INVENTORY = Fact(
 )
 
 FACTS = (SALES, INVENTORY)
+
+ARCHIVED_SALES = replace(SALES, table=replace(SALES.table, name="fact_sales_archive"))
+STORED_FACTS = (*FACTS, ARCHIVED_SALES)
+
+# Every clean position that was sent to the stock fact, under its natural ids.
+POSITION_LOG = Table(
+    "staging",
+    "clean_inventory_log",
+    f"{feeds.INVENTORY.clean_table.schema}, snapshot_date_key int, snapshot_period_key int",
+    partition_by=("snapshot_period_key",),
+)

@@ -1,75 +1,119 @@
-"""Keep stored facts on the version of their day when dimension history changes after them.
+"""Keep stored facts on the member and version of their day when dimensions change after them.
 
-A change that arrives after the facts of its own day, or a row of an earlier load, takes days away
-from a version that facts already point to. Left alone, those facts would show the wrong tier or
-cost, a recount would double a stock position, and a removed version would orphan its sales.
+A member that is listed late, a change that arrives after the facts of its own day, a row of an
+earlier load and a filled placeholder all alter what a lookup would answer. Left alone, facts would
+stay on Unknown, show the wrong tier or cost, or point to a version that is gone.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from salesmart.dimensions.lookup import look_up
-from salesmart.facts.loading import key_lookup
-from salesmart.facts.model import CUSTOMER, FACTS, PRODUCT, SALES, Fact, Role
+from salesmart.dimensions.inferred import IS_UNFILLED, covering, has_placeholders
+from salesmart.facts.layout import UNKNOWN_PERIOD
+from salesmart.facts.loading import days_of, logged_positions, recount_days, resolve_keys
+from salesmart.facts.model import (
+    INVENTORY,
+    POSITION_LOG,
+    PRODUCT,
+    SALES,
+    SENT,
+    STORED_FACTS,
+    Fact,
+    Role,
+)
 from salesmart.facts.rows import with_profit
-from salesmart.functions.dates import LOW_DATE, day_of_key
-from salesmart.functions.expressions import literal, with_columns
+from salesmart.functions.expressions import aggregate, listed, literal, with_columns
 from salesmart.operators.combine import union_all
-from salesmart.operators.latest import latest_per_key
 from salesmart.operators.skew import join_hot
+from salesmart.session import materialize, run_together
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Batch
 
 
 def restate_facts(batch: Batch) -> None:
-    """Move the facts whose version lost their day in this batch. Call it before loading facts.
+    """Look up again the facts whose member changed in this batch. Call it before loading facts.
 
-    Only months that hold such a fact are rewritten, which after a regular load is none.
+    Only periods that hold such a fact are rewritten, which after a regular load is none.
     """
-    for role in (CUSTOMER, PRODUCT):
-        facts = [fact for fact in FACTS if role in fact.roles and batch.holds(fact.table)]
-        if not facts or not batch.wrote(role.dimension.table):
-            continue
-        shortened = _shortened_versions(batch, role)
-        if first_day := shortened.selectExpr("min(lost_from)").first()[0]:
-            for fact in facts:
-                _restate(batch, fact, role, shortened, first_day)
-
-
-def _shortened_versions(batch: Batch, role: Role) -> DataFrame:
-    """Versions that lost days, with the period they have ``kept``: null if they are gone."""
-    table, period = role.dimension.table, "struct(valid_from, valid_to)"
-    before = batch.replaced(table).selectExpr(
-        role.key, *role.dimension.natural_key, f"{period} AS had"
+    facts = [fact for fact in STORED_FACTS if batch.holds(fact.table)]
+    roles = [role for role in SALES.looked_up if batch.wrote(role.dimension.table)]
+    if not facts or not roles:
+        return
+    changes = materialize(union_all(_changes(batch, role) for role in roles), "changes")
+    first_days = dict(aggregate(changes, ["role"], day="min(changed_from)").collect())
+    run_together(batch.spark, (partial(_restate, batch, f, changes, first_days) for f in facts))
+
+
+def _changes(batch: Batch, role: Role) -> DataFrame:
+    """Each ``member`` for which lookups now answer otherwise, and from which day on."""
+    dimension, table = role.dimension, role.dimension.table
+    labels = [f"'{role.name}' AS role", f"{_member(role)} AS member"]
+    if not dimension.is_versioned:
+        new = batch.written(table).where(f"dw_inserted_at = {literal(batch.started_at)}")
+        return new.selectExpr(*labels, f"{literal(date.min)} AS changed_from")
+    before, after = batch.replaced(table), batch.written(table)
+    if has_placeholders(batch, dimension) != has_placeholders(batch.before, dimension):
+        before, after = batch.before.read(table), batch.read(table)
+    listed_from = f"if({IS_UNFILLED}, NULL, valid_from)"
+    versions = union_all(
+        covering(state, dimension, with_columns(rows.where(f"{role.key} > 0"), listed=listed_from))
+        for state, rows in ((batch.before, before), (batch, after))
     )
-    after = batch.written(table).selectExpr(role.key, f"{period} AS kept")
-    lost_from = (
-        f"CASE WHEN kept IS NULL OR kept.valid_from > had.valid_from THEN {literal(LOW_DATE)} "
-        "WHEN kept.valid_to < had.valid_to THEN date_add(kept.valid_to, 1) END"
+    answer = [role.key, "valid_from", "listed", *(["unit_cost"] if role is PRODUCT else [])]
+    compared = aggregate(
+        versions,
+        [*dimension.natural_key, *answer],
+        changed_from="CASE WHEN count(*) = 1 THEN valid_from "
+        "WHEN min(valid_to) < max(valid_to) THEN date_add(min(valid_to), 1) END",
     )
-    compared = with_columns(before.join(after, role.key, "left"), lost_from=lost_from)
-    return compared.where("lost_from IS NOT NULL").drop("had")
+    return compared.where("changed_from IS NOT NULL").selectExpr(*labels, "changed_from")
 
 
-def _restate(batch: Batch, fact: Fact, role: Role, shortened: DataFrame, first_day: date) -> None:
-    day = day_of_key(fact.day.key)
-    is_outside = f"{day} < kept.valid_from OR {day} > kept.valid_to"
-    is_lost = f"kept IS NULL OR ({fact.day.key} > 0 AND ({is_outside}))"
+def _restate(batch: Batch, fact: Fact, changes: DataFrame, first_days: dict[str, date]) -> None:
+    table, prefix = (POSITION_LOG, "") if fact is INVENTORY else (fact.table, SENT)
 
-    def stored(months: list, how: str) -> DataFrame:
-        return join_hot(batch.read(fact.table, months), shortened, [role.key], how, is_lost)
+    def concerned(role: Role) -> DataFrame:
+        month = first_days[role.name].year * 10000 + first_days[role.name].month * 100
+        periods = [p for p in map(int, batch.partitions(table)) if p >= month or p == UNKNOWN_PERIOD]
+        rows = batch.read(table, periods).dropna(subset=prefix + role.dimension.natural_key[0])
+        return join_hot(
+            with_columns(rows, member=_member(role, prefix)),
+            changes.where(f"role = '{role.name}'"),
+            ["member"],
+            "left_semi",
+            f"{prefix}{fact.day.name} >= changed_from",
+            spread_by=RECENCY,
+        )
 
-    months = [month for month in batch.partitions(fact.table) if month >= f"{first_day:%Y%m}"]
-    if months:
-        # The calendar bounds the number of months.
-        affected = stored(months, "left_semi").select(fact.month_key).distinct()
-        months = [month for (month,) in affected.collect()]
-    if not months:
+    if not (found := [concerned(role) for role in fact.roles if role.name in first_days]):
         return
-    moved = look_up(stored(months, "inner"), [key_lookup(batch, fact, role)], day)
-    moved = with_columns(moved, dw_updated_at=literal(batch.started_at))
-    rows = union_all([stored(months, "left_anti"), with_profit(moved) if fact is SALES else moved])
-    if role.key in fact.grain:
-        rows = latest_per_key(rows, fact.grain, RECENCY)
-    batch.replace(fact.table, rows, months)
+    if fact is not INVENTORY:
+        _move_sales(batch, fact, union_all(found))
+    elif days := days_of(fact, union_all(found)):
+        recount_days(batch, logged_positions(batch, days), days)
+
+
+def _move_sales(batch: Batch, fact: Fact, concerned: DataFrame) -> None:
+    concerned = materialize(concerned.select("sales_key", fact.day.key, fact.period_key), "moved")
+    if not (periods := {row.period for row in days_of(fact, concerned)}):
+        return
+    stored = batch.read(fact.table, periods)
+    ids = {name.removeprefix(SENT): name for name in stored.columns if name.startswith(SENT)}
+    sent = with_columns(stored.join(concerned, "sales_key", "left_semi"), **ids, former="struct(*)")
+    moved = with_columns(
+        with_profit(resolve_keys(batch, fact, sent)),
+        dw_updated_at=literal(batch.started_at),
+        **{
+            role.key: f"if(former.{role.key} = -1, {role.key}, former.{role.key})"
+            for role in fact.looked_up
+            if not role.dimension.is_versioned
+        },
+    )
+    batch.replace(fact.table, moved, periods, kept=stored.join(concerned, "sales_key", "left_anti"))
+
+
+def _member(role: Role, prefix: str = "") -> str:
+    columns = (f"string({prefix}{name})" for name in role.dimension.natural_key)
+    return f"concat_ws(chr(31), {listed(columns)})"

@@ -5,22 +5,23 @@ from pyspark.sql import DataFrame
 from salesmart.dimensions.model import NOT_APPLICABLE
 from salesmart.facts.model import SALES
 from salesmart.functions import measures
-from salesmart.functions.dates import date_key
+from salesmart.functions.dates import KNOWN_DATES, Period, date_key
 from salesmart.functions.expressions import literal, with_columns
 from salesmart.operators.latest import latest_per_key
 from salesmart.sources.tables import RECENCY
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
+def dated_lines(lines: DataFrame, calendar: Period = KNOWN_DATES) -> DataFrame:
     """Clean order lines with their date keys.
 
     Nothing is missing from a line that has not shipped yet or had no promotion, so those are Not
     Applicable; a ship date that cannot be read is Unknown.
     """
+    shipped = date_key("shipped_date", calendar)
     return with_columns(
         lines,
-        order_date_key=date_key("order_date"),
-        ship_date_key=f"if(shipped_date_blank, {NOT_APPLICABLE.key}, {date_key('shipped_date')})",
+        order_date_key=date_key("order_date", calendar),
+        ship_date_key=f"if(shipped_date_blank, {NOT_APPLICABLE.key}, {shipped})",
         promotion_id=promotion_or_none("promotion_id"),
     )
 
@@ -48,9 +49,9 @@ def with_profit(lines: DataFrame) -> DataFrame:
     return with_columns(costed, gross_profit_amount=measures.GROSS_PROFIT)
 
 
-def dated_positions(positions: DataFrame) -> DataFrame:
+def dated_positions(positions: DataFrame, calendar: Period = KNOWN_DATES) -> DataFrame:
     """Clean stock positions with their date key."""
-    return with_columns(positions, snapshot_date_key=date_key("snapshot_date"))
+    return with_columns(positions, snapshot_date_key=date_key("snapshot_date", calendar))
 
 
 def with_stock_value(positions: DataFrame) -> DataFrame:

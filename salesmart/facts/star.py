@@ -24,7 +24,7 @@ from salesmart.facts.rows import (
     with_profit,
     with_stock_value,
 )
-from salesmart.functions.dates import date_key, key_between
+from salesmart.functions.dates import Period, date_key, key_between
 from salesmart.functions.expressions import aggregate, named
 from salesmart.functions.measures import TOTAL_TYPE
 from salesmart.operators.latest import latest_per_key
@@ -33,8 +33,6 @@ from salesmart.sources.staging import Staging
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Snapshot, Warehouse
 
-Period = tuple[date, date]
-
 _NEEDS_COST = {"unit_cost", "total_cost_amount", "gross_profit_amount", "gross_margin_pct"}
 
 
@@ -105,7 +103,7 @@ class Star(ABC):
         self, rows: DataFrame, keys: Mapping[str, str], wanted: Mapping[str, str]
     ) -> DataFrame:
         renamed = (f"{column} AS {name}" for name, column in {**keys, **wanted}.items())
-        # The calendar is a fixed 4,020 rows.
+        # The calendar has one row for each day of a fixed span, by default 4,020.
         return rows.join(F.broadcast(self.calendar.selectExpr(*renamed)), list(keys))
 
 

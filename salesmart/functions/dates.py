@@ -4,6 +4,9 @@ from datetime import date
 
 from salesmart.functions.expressions import literal
 
+# A first and a last day, both included.
+Period = tuple[date, date]
+
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 KNOWN_DATES = (CALENDAR_START, CALENDAR_END)
@@ -18,9 +21,9 @@ def yyyymmdd(day: str) -> str:
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def date_key(day: str) -> str:
+def date_key(day: str, calendar: Period = KNOWN_DATES) -> str:
     """The calendar key of a date; -1 (Unknown) for null and for days outside the calendar."""
-    in_calendar = f"{day} BETWEEN {literal(CALENDAR_START)} AND {literal(CALENDAR_END)}"
+    in_calendar = f"{day} BETWEEN {literal(calendar[0])} AND {literal(calendar[1])}"
     return f"if({in_calendar}, {yyyymmdd(day)}, -1)"
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from salesmart.dimensions.lookup import AS_IS
 from salesmart.facts.model import INVENTORY, SALES, Fact
-from salesmart.facts.star import Period, Star, open_star
+from salesmart.facts.star import Star, open_star
+from salesmart.functions.dates import Period
 from salesmart.functions.expressions import Value, aggregate
 from salesmart.functions.measures import average_stock, margin, ratio, total
 

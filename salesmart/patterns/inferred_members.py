@@ -2,54 +2,71 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.dimensions.inferred import IS_PLACEHOLDER, IS_UNFILLED, add_placeholders, unresolved
-from salesmart.dimensions.loading import load_dimensions
+from salesmart.dimensions.inferred import IS_UNFILLED
 from salesmart.dimensions.model import PRODUCT
-from salesmart.facts.loading import load_sales
 from salesmart.facts.model import SALES
-from salesmart.facts.restating import restate_facts
-from salesmart.facts.rows import dated_lines, standing_lines
+from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
 from salesmart.operators.skew import join_hot
-from salesmart.quality.cleansing import read_clean
-from salesmart.session import materialize
+from salesmart.plans.loads import LoadOptions, has_been_loaded, load_history, load_increment
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
 
+_WITH_PLACEHOLDERS = LoadOptions(placeholders=True)
+
 
 def dim_product_inferred(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Move sales of products unknown on their day from the Unknown member to placeholders.
+    """Run a load with placeholders, and list the products that sold before they were known.
 
-    Returns the placeholders with the sales on them. From now on every product load of this
-    warehouse fills those that the feed has caught up with, so the facts need no second visit.
+    Each comes with those early sales, and with its first version if the feed has caught up.
     """
-    staging = Staging.in_folder(spark, data_dir)
-    lines = read_clean(staging, SALES.feed)
-    mentions = standing_lines(lines).selectExpr(*SALES.grain, "product_id", "order_date")
-    with Warehouse(spark, warehouse_dir).batch("infer_products") as batch:
-        load_dimensions(batch, staging, [PRODUCT])
-        restate_facts(batch)
-        early = materialize(unresolved(batch, PRODUCT, mentions, "order_date"), "early-sales")
-        add_placeholders(batch, PRODUCT, early, "order_date")
-        load_sales(batch, join_hot(dated_lines(lines), early, SALES.grain, "left_semi"))
-    placeholders = batch.read(PRODUCT.table, partitions=[False]).where(IS_PLACEHOLDER)
-    sales = aggregate(
-        batch.read(SALES.table),
-        ["product_key"],
-        fact_rows="count(*)",
+    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stored = load_increment(warehouse, staging, _WITH_PLACEHOLDERS)
+    daily = aggregate(
+        stored.read(SALES.table),
+        ["product_key", "sent_order_date"],
+        lines="count(*)",
         net_sales=total("net_sales_amount"),
     )
-    return placeholders.join(sales, "product_key").selectExpr(
+    first_versions = PRODUCT.real_members(stored).where("version_number = 1")
+    products = first_versions.selectExpr(
+        "product_key",
         "product_id",
-        "valid_from AS first_order_date",
-        "fact_rows",
-        "net_sales",
         f"NOT {IS_UNFILLED} AS is_filled",
-        f"if({IS_UNFILLED}, NULL, date_add(valid_to, 1)) AS filled_date",
+        f"if({IS_UNFILLED}, NULL, valid_from) AS filled_date",
         "product_name",
         "category",
         "unit_cost",
     )
+    early = daily.join(products, "product_key").where("NOT is_filled OR sent_order_date < filled_date")
+    figures = {
+        "first_order_date": "min(sent_order_date)",
+        "fact_rows": "sum(lines)",
+        "net_sales": total("net_sales"),
+    }
+    return aggregate(early, products.columns, **figures).select(
+        "product_id", *figures, *products.columns[2:]
+    )
+
+
+def warehouse_placeholder_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the regular loads with placeholders, and return all sales with the product they got.
+
+    A warehouse that was never loaded gets its historical load first.
+    """
+    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if not has_been_loaded(warehouse.snapshot()):
+        load_history(warehouse, staging, options=_WITH_PLACEHOLDERS)
+    stored = load_increment(warehouse, staging, _WITH_PLACEHOLDERS)
+    members = ["customer_id", "customer_version", "product_id", "product_version", "category"]
+    rest = "store_id promotion_id channel_id quantity unit_cost net_sales_amount gross_profit_amount"
+    sales = StoredStar(stored).sales("product_key", *SALES.grain, *members, *rest.split())
+    unfilled = PRODUCT.real_members(stored).where(IS_UNFILLED).selectExpr("product_key", "true AS bare")
+    return join_hot(sales, unfilled, ["product_key"], "left").selectExpr(
+        *SALES.grain, *members, "bare IS NOT NULL AS is_placeholder", *rest.split()
+    )

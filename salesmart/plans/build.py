@@ -1,28 +1,25 @@
 """From staging all the way to the mart and its reports."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import DIMENSIONS
-from salesmart.facts.loading import load_sales
-from salesmart.facts.model import FACTS, SALES
+from salesmart.facts.model import FACTS
 from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import literal
 from salesmart.functions.measures import total
 from salesmart.mart.rollups import ROLLUPS, refresh_rollups
 from salesmart.mart.views import VIEWS, publish_view
 from salesmart.operators.combine import union_all
-from salesmart.plans.loads import load_increment
-from salesmart.quality.cleansing import read_clean
+from salesmart.plans.loads import load_history, load_increment
 from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.reports import customers, drill_across, outlets, products, promotions, stock, trends
 from salesmart.session import run_together
 from salesmart.sources.staging import CUTOVER, Staging
-from salesmart.sources.warehouse import Snapshot, Warehouse
+from salesmart.sources.warehouse import Snapshot, Warehouse, serve_view
 
 STANDARD_REPORTS = (
     trends.monthly_revenue_growth,
@@ -58,12 +55,19 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
 
 
 def publish_mart(stored: Snapshot) -> dict[str, DataFrame]:
-    """Make the six views and two rollups available to ``spark.sql``, and return them by name."""
-    star = StoredStar(stored)
-    rollups = {table.name: stored.read(table) for table in ROLLUPS}
-    for name, rollup in rollups.items():
-        rollup.createOrReplaceTempView(name)
-    return {**{name: publish_view(star, name) for name in VIEWS}, **rollups}
+    """Make the six views and two rollups available to ``spark.sql``, and return them by name.
+
+    The names move on to each later batch that this application publishes.
+    """
+    views = {name: publish_view(StoredStar(stored), name) for name in VIEWS}
+    for table in ROLLUPS:
+        views[table.name] = serve_view(stored, table.name, partial(Snapshot.read, table=table))
+    return views
+
+
+def attach_mart(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """``publish_mart`` in any session, over the last batch of a stored warehouse."""
+    return publish_mart(Warehouse(spark, warehouse_dir).snapshot())
 
 
 def write_reports(warehouse: Warehouse) -> str:
@@ -102,19 +106,44 @@ def warehouse_full_build(
 
 
 def mart_refresh(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
-    """In a scratch warehouse, refresh the mart over the sales history and again over all sales.
+    """In a scratch warehouse, refresh the mart after the historical load and after the next one.
 
     Shows how the rollups move with a load; ``refresh_mart`` is the step to schedule.
     """
     staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark)
-    stages = (
-        (staging.before(cutover), staging.before(cutover), cutover - timedelta(days=1)),
-        (staging.since(cutover), staging, date.max),
-    )
     refreshes = []
-    for number, (masters, lines, last_day) in enumerate(stages, start=1):
-        with warehouse.batch(SALES.table.name) as batch:
-            load_dimensions(batch, masters)
-            load_sales(batch, read_clean(lines, SALES.feed), last_day=last_day)
+    for number, load in enumerate((partial(load_history, cutover=cutover), load_increment), start=1):
+        load(warehouse, staging)
         refreshes.append(refresh_mart(warehouse).selectExpr(f"{number} AS refresh_number", "*"))
     return union_all(refreshes)
+
+
+def mart_live_views(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
+    """In a scratch warehouse, show what the six named views hold at three stages.
+
+    These are: after the historical load, after the next load, and in a session that attaches then.
+    """
+    staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark)
+    publish_mart(load_history(warehouse, staging, cutover))
+    stages = [_view_totals(spark)]
+    load_increment(warehouse, staging)
+    stages.append(_view_totals(spark))
+    newcomer = spark.newSession()
+    attach_mart(newcomer, warehouse.root.path)
+    stages.append(_view_totals(newcomer))
+    return union_all(rows.selectExpr(f"{n} AS stage", "*") for n, rows in enumerate(stages, start=1))
+
+
+def _view_totals(session: SparkSession) -> DataFrame:
+    amounts = {
+        "vw_sales_detail": total("net_sales_amount"),
+        "vw_inventory_detail": total("inventory_value_amount"),
+        "vw_product_current": total("list_price"),
+    }
+    return session.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS view_name, count(*) AS row_count, "
+            f"{amounts.get(name, 'NULL')} AS amount FROM {name}"
+            for name in VIEWS
+        )
+    )

@@ -1,34 +1,58 @@
 """The regular batches: one historical load, then incremental loads.
 
-A load takes whatever has landed since the last successful one. That position is published with
-the data, so after a failure the same call is all the repair there is.
+A load takes every staged row that no successful load has taken. The record of those is published
+with the data, so after a failure the same call is all the repair there is.
 """
 
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.dimensions.calendar import CALENDAR_SPAN
+from salesmart.dimensions.inferred import add_placeholders, has_placeholders
 from salesmart.dimensions.loading import load_dimensions
-from salesmart.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
+from salesmart.dimensions.model import CUSTOMER, DATE, DIMENSIONS, PRODUCT, STORE, Dimension
+from salesmart.facts.layout import BY_DAY
 from salesmart.facts.loading import load_inventory, load_sales
-from salesmart.facts.model import INVENTORY, SALES, Fact
+from salesmart.facts.model import ARCHIVED_SALES, FACTS, INVENTORY, SALES, STORED_FACTS, Fact
 from salesmart.facts.restating import restate_facts
-from salesmart.functions.expressions import listed, literal
+from salesmart.functions.dates import KNOWN_DATES, Period
+from salesmart.functions.expressions import listed, literal, with_columns
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
+from salesmart.plans.accounting import fact_fates, member_fates
+from salesmart.quality.constraints import check_batch
 from salesmart.quality.feeds import EXTRACT_FEEDS, FACT_FEEDS, LIST_FEEDS, MASTER_FEEDS
 from salesmart.quality.quarantine import REJECTED_LIST_ENTRY, quarantine_feeds
 from salesmart.quality.replay import RECOVERED_LINES
-from salesmart.quality.validation import account_for_rows, write_clean_tables
+from salesmart.quality.validation import Validation
 from salesmart.session import run_together
+from salesmart.sources.intake import LANDINGS, Intake
 from salesmart.sources.staging import CUTOVER, Staging
-from salesmart.sources.warehouse import SYSTEM, Batch, Snapshot, Warehouse
+from salesmart.sources.warehouse import Batch, Snapshot, Warehouse
+
+# With fewer order lines than this, a day's file would cost more to open than a month's to rewrite.
+LINES_FOR_DAILY_FILES = 50_000_000
 
-_READ_THROUGH = "staging.read_through"
 _HELD_BACK_FROM = "staging.held_back_from"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """Choices that a warehouse keeps once a load has made them.
+
+    With ``placeholders``, a sale of an unknown product adds that product. The ``calendar``, and
+    whether facts are stored ``by_day`` or by month, are fixed by the first load; by default the
+    latter follows from its size.
+    """
+
+    placeholders: bool = False
+    calendar: Period = KNOWN_DATES
+    by_day: bool | None = None
+
+
 class Load:
     """The stages of one load, working on an open batch.
 
@@ -36,15 +60,28 @@ class Load:
     the order lines dated from that day on. The next load takes those from the stored clean tables.
     """
 
-    def __init__(self, batch: Batch, staging: Staging, cutover: date | None = None) -> None:
-        self.batch = batch
-        self.cutover = cutover
-        self.new = _take_new_rows(batch, staging.before(cutover) if cutover else staging)
+    def __init__(
+        self,
+        batch: Batch,
+        staging: Staging,
+        cutover: date | None = None,
+        options: LoadOptions = LoadOptions(),
+    ) -> None:
+        self.batch, self.cutover, self.options = batch, cutover, options
+        tables = [feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)]
+        self.intake = Intake(batch, staging.before(cutover) if cutover else staging, tables)
+        self.validation = Validation(batch, self.intake.new)
+        if batch.last_key(DATE.table) <= 0:
+            batch.marks[CALENDAR_SPAN] = [day.isoformat() for day in options.calendar]
+        if not any(batch.holds(fact.table) for fact in STORED_FACTS):
+            is_large = self.intake.landed_rows(SALES.feed.source) >= LINES_FOR_DAILY_FILES
+            batch.marks[BY_DAY] = is_large if options.by_day is None else options.by_day
 
     def run(self) -> None:
-        """Run both halves. Within each, steps that do not need one another run side by side."""
+        """Run both halves and check the result. Independent steps run side by side."""
         self.prepare()
         self.complete()
+        check_batch(self.batch)
 
     def prepare(self) -> None:
         """Write the clean tables and bring the dimensions up to date."""
@@ -53,61 +90,96 @@ class Load:
             batch.spark,
             [
                 self._load_dimensions,
-                partial(write_clean_tables, batch, self.new, FACT_FEEDS),
-                partial(quarantine_feeds, batch, self.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
+                partial(self.validation.clean, FACT_FEEDS),
+                partial(quarantine_feeds, batch, self.intake.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
+                self.intake.record,
             ],
         )
 
     def complete(self) -> None:
-        """Load the facts, and write the quarantine and the quality log."""
-        accounting = partial(account_for_rows, self.batch, self.new)
-        run_together(self.batch.spark, [self._load_facts, accounting])
+        """Load the facts, and write the quarantine, the quality log and the row accounts."""
+        batch = self.batch
+        offered = {fact: self._offered(fact) for fact in FACTS}
+        batch.marks[_HELD_BACK_FROM] = self.cutover and self.cutover.isoformat()
+        steps = [partial(step, offered) for step in (self._load_facts, self._account_for_clean_rows)]
+        run_together(batch.spark, [*steps, self.validation.account])
 
     def _load_dimensions(self) -> None:
-        write_clean_tables(self.batch, self.new, MASTER_FEEDS)
-        load_dimensions(self.batch, self.new)
+        batch = self.batch
+        self.validation.clean(MASTER_FEEDS)
+        load_dimensions(batch, self.intake.new)
+        if self.options.placeholders and not has_placeholders(batch, PRODUCT):
+            sales = union_all(batch.read(fact.table) for fact in (SALES, ARCHIVED_SALES))
+            add_placeholders(batch, PRODUCT, sales.selectExpr("sent_product_id AS product_id"))
+
+    def _offered(self, fact: Fact) -> DataFrame:
+        """The new clean rows, those held back, and those recovered since the last load."""
+        batch, clean = self.batch, fact.feed.clean_table
+
+        def is_held(cutover: date | str | None) -> str:
+            return f"order_date >= DATE'{cutover}'" if cutover and fact is SALES else str(bool(cutover))
+
+        resumed = batch.before.read(clean).where(is_held(batch.marks.get(_HELD_BACK_FROM)))
+        if fact is SALES and batch.last_written(RECOVERED_LINES) > batch.before.last_written(clean):
+            resumed = union_all([resumed, batch.read(RECOVERED_LINES)])
+        return union_all(
+            with_columns(rows, is_resumed=str(rows is resumed), is_held=is_held(self.cutover))
+            for rows in (batch.written(clean), resumed)
+        )
 
-    def _load_facts(self) -> None:
-        """Upsert the new clean rows, those held back, and those recovered since the last load."""
+    def _load_facts(self, offered: dict[Fact, DataFrame]) -> None:
         batch = self.batch
         restate_facts(batch)
-        lines = batch.written(SALES.feed.clean_table)
-        positions = batch.written(INVENTORY.feed.clean_table)
-        if held_from := batch.marks.pop(_HELD_BACK_FROM, None):
-            earlier = batch.before.read(SALES.feed.clean_table)
-            lines = union_all([lines, earlier.where(f"order_date >= DATE'{held_from}'")])
-            positions = union_all([positions, batch.before.read(INVENTORY.feed.clean_table)])
-        if batch.last_written(RECOVERED_LINES) > batch.before.last_written(SALES.feed.clean_table):
-            lines = union_all([lines, batch.read(RECOVERED_LINES)])
-        if self.cutover:
-            batch.marks[_HELD_BACK_FROM] = self.cutover.isoformat()
-            load_sales(batch, lines, last_day=self.cutover - timedelta(days=1))
-        else:
-            run_together(
-                batch.spark,
-                [partial(load_sales, batch, lines), partial(load_inventory, batch, positions)],
-            )
-
-
-def load_history(warehouse: Warehouse, staging: Staging, cutover: date = CUTOVER) -> Batch:
+        steps = [partial(load_sales, batch, offered[SALES].where("NOT is_held"))]
+        if not self.cutover:
+            steps.append(partial(load_inventory, batch, offered[INVENTORY]))
+        run_together(batch.spark, steps)
+        for fact in STORED_FACTS:
+            batch.account(fact.feed.source.name, **batch.effects.get(fact.table, {}))
+
+    def _account_for_clean_rows(self, offered: dict[Fact, DataFrame]) -> None:
+        batch = self.batch
+        members = (member_fates(batch, dimension) for dimension in (STORE, CUSTOMER, PRODUCT))
+        facts = (fact_fates(batch, fact, rows) for fact, rows in offered.items())
+        for fates in union_all([*members, *facts]).fillna(0).collect():
+            counts = fates.asDict()
+            batch.account(counts.pop("source_object"), **counts)
+
+
+def load_history(
+    warehouse: Warehouse,
+    staging: Staging,
+    cutover: date = CUTOVER,
+    options: LoadOptions = LoadOptions(),
+) -> Batch:
     """Fill an empty warehouse with its dimensions and all sales from before the cutover."""
     with warehouse.batch("historical_load") as batch:
-        if _READ_THROUGH in batch.marks:
+        if has_been_loaded(batch):
             raise ValueError("this warehouse already has its history; run an incremental load")
-        Load(batch, staging, cutover).run()
+        Load(batch, staging, cutover, options).run()
     return batch
 
 
-def load_increment(warehouse: Warehouse, staging: Staging) -> Batch:
+def load_increment(
+    warehouse: Warehouse, staging: Staging, options: LoadOptions = LoadOptions()
+) -> Batch:
     """Load everything that the warehouse has not taken yet; into an empty one, all of staging."""
     with warehouse.batch("incremental_load") as batch:
-        Load(batch, staging).run()
+        Load(batch, staging, options=options).run()
     return batch
 
 
 def has_been_loaded(stored: Snapshot) -> bool:
     """Whether a historical or incremental load has been published."""
-    return _READ_THROUGH in stored.marks
+    return stored.last_written(LANDINGS) > 0
+
+
+def loaded_warehouse(staging: Staging, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse in a folder, after loading all of staging if it was never loaded."""
+    warehouse = Warehouse(staging.spark, warehouse_dir)
+    if not has_been_loaded(warehouse.snapshot()):
+        load_increment(warehouse, staging)
+    return warehouse
 
 
 def warehouse_historical_load(
@@ -149,27 +221,6 @@ def warehouse_incremental_load(
     )
 
 
-def _take_new_rows(batch: Batch, landed: Staging) -> Staging:
-    """The rows past each feed's position, which this counts and moves to their end.
-
-    A feed that this very batch has landed is new as a whole, and was counted then.
-    """
-    tables = [feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)]
-    followed = {table.name for table in tables if not batch.wrote(table)}
-    positions = batch.marks.get(_READ_THROUGH, {})
-    new = landed.after(
-        {name: datetime.fromisoformat(positions[name]) for name in followed & positions.keys()}
-    )
-    extents = new.extents(tables)
-    taken = [extent for name, extent in extents.items() if name in followed]
-    senders = {extent.main_sender for extent in extents.values() if extent.main_sender}
-    batch.source_system = listed(sorted(senders)) or SYSTEM
-    batch.count(rows_read=sum(extent.rows for extent in taken))
-    moved = {extent.name: extent.last_loaded_at.isoformat() for extent in taken}
-    batch.marks[_READ_THROUGH] = positions | moved
-    return new.within(extents)
-
-
 def _dimension_changes(batch: Batch, dimension: Dimension) -> DataFrame:
     history = "valid_to" if dimension.is_versioned else "last_changed_date"
     content = f"struct({listed(dimension.feed.column_names)}, {history})"

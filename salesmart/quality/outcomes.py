@@ -42,22 +42,28 @@ REFERENTIAL_RULES = {
 }
 
 
+def rule_counts(feed: Feed, among: str = "true") -> str:
+    """An aggregate over judged rows: each rule of the feed, with the rows that break it."""
+    outcomes = listed(
+        f"struct('{rule.name}' AS rule_name, '{rule.rule_type}' AS rule_type, "
+        f"'{rule.severity}' AS severity, "
+        f"count_if({among} AND ({rule.broken_when})) AS records_failed)"
+        for rule in feed.rules
+    )
+    return f"array({outcomes})"
+
+
 def profile_loads(staging: Staging, feeds: Sequence[Feed]) -> DataFrame:
     """One row per feed and load day, from one scan: rows read, rows valid and each rule's count."""
 
     def profile(feed: Feed) -> DataFrame:
-        outcomes = listed(
-            f"struct('{rule.name}' AS rule_name, '{rule.rule_type}' AS rule_type, "
-            f"'{rule.severity}' AS severity, count_if({rule.broken_when}) AS records_failed)"
-            for rule in feed.rules
-        )
         return aggregate(
             judge(feed, staging.read(feed.source)),
             ["load_date"],
             source_object=literal(feed.source.name),
             rows_read="count(*)",
             rows_valid="count_if(reject_rule IS NULL)",
-            outcomes=f"array({outcomes})",
+            outcomes=rule_counts(feed),
         )
 
     return union_all(map(profile, feeds))

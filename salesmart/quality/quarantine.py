@@ -21,6 +21,9 @@ REJECTED_RECORD = Table(
     "raw_line string, rejected_at timestamp",
 )
 
+# The rule under which a line of a file is quarantined that cannot be cut into its fields.
+MALFORMED_LINE = "malformed_line"
+
 # Refused entries of the hand-kept lists. Their owners send a corrected entry; none is replayed.
 REJECTED_LIST_ENTRY = replace(REJECTED_RECORD, name="rejected_list_entry")
 

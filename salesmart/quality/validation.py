@@ -1,13 +1,14 @@
 """The validation stage of a batch: clean tables, quarantine, quality log and reconciliation."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.functions.expressions import aggregate, literal, with_columns
+from salesmart.functions.expressions import aggregate, listed, literal, named, with_columns
 from salesmart.operators.combine import union_all
-from salesmart.quality.cleansing import read_clean
+from salesmart.quality.cleansing import LOAD_DATE, judge, read_clean, read_valid
 from salesmart.quality.feeds import ERROR, EXTRACT_FEEDS, ORDER_LINES, Feed
 from salesmart.quality.outcomes import (
     KNOWN_IDS,
@@ -16,20 +17,117 @@ from salesmart.quality.outcomes import (
     log_outcomes,
     profile_loads,
     referential_outcomes,
+    rule_counts,
 )
-from salesmart.quality.quarantine import REJECTED_RECORD, quarantine_feeds
+from salesmart.quality.quarantine import MALFORMED_LINE, REJECTED_RECORD, quarantine_feeds
 from salesmart.session import materialize, run_together
 from salesmart.sources.staging import Staging
+from salesmart.sources.tables import RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 
+_RAW_COLUMNS = {f"raw_{name}": name for name in ORDER_LINES.source.types}
 
-def write_clean_tables(batch: Batch, staging: Staging, feeds: Iterable[Feed]) -> None:
-    """Replace the feeds' typed clean tables with the usable rows of ``staging``."""
+# The clean order lines as they are written: beside them, in a folder of their own, the raw rejects.
+_JUDGED_LINES = replace(
+    ORDER_LINES.clean_table,
+    schema=f"{ORDER_LINES.clean_table.schema}, "
+    + listed(f"{raw} {ORDER_LINES.source.types[name]}" for raw, name in _RAW_COLUMNS.items())
+    + ", is_rejected boolean",
+    partition_by=("is_rejected",),
+)
+
+
+class UnaccountedRows(RuntimeError):
+    """Some staged rows were neither stored, nor superseded, nor quarantined; or twice."""
+
+
+class Validation:
+    """The validation of staged rows in a batch: ``clean`` each feed, then ``account`` for all."""
 
-    def write(feed: Feed) -> None:
-        batch.replace(feed.clean_table, read_clean(staging, feed))
+    def __init__(self, batch: Batch, staging: Staging) -> None:
+        self.batch, self.staging = batch, staging
+        self._bad_lines = ORDER_LINES.source.empty(batch.spark)
 
-    run_together(batch.spark, (partial(write, feed) for feed in feeds))
+    def clean(self, feeds: Iterable[Feed]) -> None:
+        """Replace the feeds' typed clean tables with their usable rows."""
+        run_together(self.batch.spark, (partial(self._clean, feed) for feed in feeds))
+
+    def account(self) -> DataFrame:
+        """Quarantine and log what cleaning left out, and return the reconciliation.
+
+        Raises ``UnaccountedRows`` unless the rows of every feed and load day add up.
+        """
+        batch, suspects = self.batch, Staging(self.batch.spark, self._suspects)
+        profile, *_ = run_together(
+            batch.spark,
+            [
+                lambda: materialize(self._profile(), "profile"),
+                partial(quarantine_feeds, batch, suspects, EXTRACT_FEEDS),
+                self._log_unknown_ids,
+            ],
+        )
+        reconciliation = materialize(_reconcile(batch, profile), "reconciliation")
+        gap = "abs(rows_read - rows_rejected - rows_superseded - rows_clean)"
+        unaccounted = reconciliation.selectExpr(
+            "load_date",
+            "concat(source_object, '_rows_reconciled') AS rule_name",
+            "'RECONCILIATION' AS rule_type",
+            "source_object AS target_object",
+            f"{literal(ERROR)} AS severity",
+            "rows_read AS records_checked",
+            f"{gap} AS records_failed",
+        )
+        sums = {name: f"sum({name})" for name in ("rows_read", "rows_rejected", "rows_superseded")}
+        feeds = aggregate(reconciliation, ["source_object"], gap=f"sum({gap})", **sums).collect()
+        for feed in feeds:
+            batch.account(feed.source_object, **{name: feed[name] for name in sums})
+        if gaps := [f"{feed.source_object}: {feed.gap} rows" for feed in feeds if feed.gap]:
+            raise UnaccountedRows(listed(gaps))
+        outcomes = feed_outcomes(self.staging, EXTRACT_FEEDS, profile)
+        log_outcomes(batch, union_all([outcomes, unaccounted]))
+        return reconciliation
+
+    def _clean(self, feed: Feed) -> None:
+        """Order lines, by far the most rows, are parsed once: the same write sets rejects aside."""
+        batch = self.batch
+        if feed is not ORDER_LINES:
+            batch.replace(feed.clean_table, read_clean(self.staging, feed))
+            return
+        judged = judge(feed, self.staging.read(feed.source)).selectExpr(
+            *(f"{column.expression} AS {column.name}" for column in feed.columns),
+            "load_date",
+            "source_system",
+            *RECENCY,
+            *(f"if(reject_rule IS NULL, NULL, {name}) AS {raw}" for raw, name in _RAW_COLUMNS.items()),
+            "reject_rule IS NOT NULL AS is_rejected",
+        )
+        batch.replace(_JUDGED_LINES, judged)
+        rejected = batch.read(_JUDGED_LINES, [True])
+        self._bad_lines = rejected.selectExpr(*named({v: k for k, v in _RAW_COLUMNS.items()}))
+        batch.drop(_JUDGED_LINES, [True])
+
+    def _suspects(self, table: Table) -> DataFrame:
+        return self._bad_lines if table is ORDER_LINES.source else self.staging.read(table)
+
+    def _profile(self) -> DataFrame:
+        """What staging holds by feed and load day. Only a rejected order line can break a rule."""
+        others = [feed for feed in EXTRACT_FEEDS if feed is not ORDER_LINES]
+        days = self.staging.read(ORDER_LINES.source).selectExpr(f"{LOAD_DATE} AS load_date")
+        lines = aggregate(
+            union_all([days, judge(ORDER_LINES, self._bad_lines)]),
+            ["load_date"],
+            source_object=literal(ORDER_LINES.source.name),
+            rows_read="count_if(reject_rule IS NULL)",
+            outcomes=rule_counts(ORDER_LINES, among="reject_rule IS NOT NULL"),
+        )
+        superseded = (superseded_rows(self.staging, feed) for feed in others)
+        return union_all([lines, profile_loads(self.staging, others), *superseded])
+
+    def _log_unknown_ids(self) -> None:
+        batch = self.batch
+        batch.replace(KNOWN_IDS, known_ids(self.staging, batch.read(KNOWN_IDS)))
+        lines = self.staging.read(ORDER_LINES.source)
+        log_outcomes(batch, referential_outcomes(lines, batch.read(KNOWN_IDS)))
 
 
 def clean_input(batch: Batch, staging: Staging, feed: Feed) -> DataFrame:
@@ -39,44 +137,24 @@ def clean_input(batch: Batch, staging: Staging, feed: Feed) -> DataFrame:
     return read_clean(staging, feed)
 
 
-def account_for_rows(batch: Batch, staging: Staging) -> DataFrame:
-    """Quarantine and log what ``write_clean_tables`` left out; return the reconciliation."""
-
-    def log_unknown_ids() -> None:
-        batch.replace(KNOWN_IDS, known_ids(staging, batch.read(KNOWN_IDS)))
-        lines = staging.read(ORDER_LINES.source)
-        log_outcomes(batch, referential_outcomes(lines, batch.read(KNOWN_IDS)))
-
-    profile, *_ = run_together(
-        batch.spark,
-        [
-            lambda: materialize(profile_loads(staging, EXTRACT_FEEDS), "profile"),
-            partial(quarantine_feeds, batch, staging, EXTRACT_FEEDS),
-            log_unknown_ids,
-        ],
-    )
-    reconciliation = _reconcile(batch, profile)
-    unaccounted = reconciliation.selectExpr(
-        "load_date",
-        "concat(source_object, '_rows_reconciled') AS rule_name",
-        "'RECONCILIATION' AS rule_type",
-        "source_object AS target_object",
-        f"{literal(ERROR)} AS severity",
-        "rows_read AS records_checked",
-        "abs(rows_read - rows_rejected - rows_superseded - rows_clean) AS records_failed",
+def superseded_rows(staging: Staging, feed: Feed) -> DataFrame:
+    """By load day, the valid rows beyond one for each key, counted in staging itself."""
+    return aggregate(
+        read_valid(staging, feed),
+        ["load_date"],
+        source_object=literal(feed.source.name),
+        rows_superseded=f"count(*) - count(DISTINCT {listed(feed.key)})",
     )
-    log_outcomes(batch, union_all([feed_outcomes(staging, EXTRACT_FEEDS, profile), unaccounted]))
-    return reconciliation
 
 
 def validate_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Validate all five feeds and show per table and load day where every staged row went."""
-    staging = Staging.in_folder(spark, data_dir)
     with Warehouse(spark, warehouse_dir).batch("validate_staging") as batch:
-        write_clean_tables(batch, staging, EXTRACT_FEEDS)
-        reconciliation = account_for_rows(batch, staging)
+        validation = Validation(batch, Staging.in_folder(spark, data_dir))
+        validation.clean(EXTRACT_FEEDS)
+        reconciliation = validation.account()
     return reconciliation
 
 
@@ -88,15 +166,15 @@ def _reconcile(batch: Batch, profile: DataFrame) -> DataFrame:
         )
         for feed in EXTRACT_FEEDS
     )
-    stored_rejects = batch.written(REJECTED_RECORD).selectExpr(
-        "source_object", "load_date", "false AS is_clean"
-    )
+    # A malformed line is quarantined on landing, and never reaches staging.
+    rejects = batch.written(REJECTED_RECORD).where(f"reject_rule <> '{MALFORMED_LINE}'")
+    stored_rejects = rejects.selectExpr("source_object", "load_date", "false AS is_clean")
     counts = aggregate(
         union_all([profile.drop("outcomes"), stored_rejects, *stored_clean]),
         ["source_object", "load_date"],
         rows_read="coalesce(sum(rows_read), 0)",
         rows_rejected="count_if(NOT is_clean)",
-        rows_superseded="coalesce(sum(rows_valid), 0) - count_if(is_clean)",
+        rows_superseded="coalesce(sum(rows_superseded), 0)",
         rows_clean="count_if(is_clean)",
     )
     return with_columns(

@@ -8,26 +8,35 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import aggregate
 from salesmart.sources.filesystem import Folder
 
 
-def list_deliveries(spark: SparkSession, inbox: str, feeds: Iterable[str]) -> dict[date, list[str]]:
-    """The delivery days, oldest first, each with those of ``feeds`` that were delivered."""
-    folder, deliveries = Folder(spark, inbox), {}
-    for feed in feeds:
-        for name in folder.glob(f"feed_name={feed}/delivery_date=*"):
-            deliveries.setdefault(date.fromisoformat(name.rpartition("=")[2]), []).append(feed)
-    return dict(sorted(deliveries.items()))
+def list_files(spark: SparkSession, inbox: str, feeds: Iterable[str]) -> DataFrame | None:
+    """The ``path``, ``length``, ``feed_name`` and ``delivery_date`` of the feeds' files, if any."""
+    folder = Folder(spark, inbox)
+    names = [name for feed in feeds for name in folder.glob(f"feed_name={feed}/delivery_date=*")]
+    if not names:
+        return None
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([f"{inbox}/{name}" for name in names]).selectExpr(
+        f"{_in_path(1)} AS path",
+        "length",
+        f"{_in_path(2)} AS feed_name",
+        f"CAST({_in_path(3)} AS date) AS delivery_date",
+    )
 
 
-def read_delivery(spark: SparkSession, inbox: str, day: date, feeds: Iterable[str]) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, inbox: str, day: date, feeds: Iterable[str], files: DataFrame | None = None
+) -> DataFrame:
     """A delivery's ``feed_name``, ``file_name``, ``line_number`` and ``line``, without headers.
 
     Files are read in splits, so a large one takes many tasks. A line's number is its place in its
     split plus the lines of the splits before, which a counting scan supplies. Empty lines are
-    skipped but keep their numbers.
+    skipped but keep their numbers. ``files``, from ``list_files``, narrows the delivery to those.
     """
     folders = [f"{inbox}/feed_name={feed}/delivery_date={day}" for feed in feeds]
     lines = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -37,6 +46,9 @@ def read_delivery(spark: SparkSession, inbox: str, day: date, feeds: Iterable[st
         "monotonically_increasing_id() AS scanned",
     )
     splits = aggregate(lines, ["path", "split"], first_scanned="min(scanned)", size="count(*)")
+    if files is not None:
+        wanted = files.selectExpr("path AS wanted")
+        splits = splits.join(wanted, F.expr(f"{_in_path(1, 'path')} = wanted"), "left_semi")
     lines_before = "sum(size) OVER (PARTITION BY path ORDER BY split) - size"
     part = "r'/file_name=([^/]+)/first_line=([0-9]+)/[^/]+$'"
     first_line = f"coalesce(try_cast(regexp_extract(path, {part}, 2) AS bigint), 1)"
@@ -45,7 +57,7 @@ def read_delivery(spark: SparkSession, inbox: str, day: date, feeds: Iterable[st
     located = splits.selectExpr(
         "path",
         "split",
-        "regexp_extract(path, '.*/feed_name=([^/]+)/delivery_date=', 1) AS feed_name",
+        f"{_in_path(2, 'path')} AS feed_name",
         f"if(path RLIKE {part}, {part_of}, {whole_file}) AS file_name",
         f"{first_line} + {lines_before} - first_scanned AS shift",
     )
@@ -61,5 +73,10 @@ def read_delivery(spark: SparkSession, inbox: str, day: date, feeds: Iterable[st
     )
 
 
+def _in_path(part: int, path: str = "_metadata.file_path") -> str:
+    """Part 1 of a file's path is its place in the inbox, 2 its feed and 3 its delivery day."""
+    return f"regexp_extract({path}, '.*/(feed_name=([^/]+)/delivery_date=([^/]+)/.*)', {part})"
+
+
 def _unescape(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"

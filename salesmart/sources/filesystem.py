@@ -15,6 +15,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    @property
+    def uri(self) -> str:
+        """The one spelling that all paths to this folder share."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def glob(self, pattern: str, only_last: bool = False) -> list[str]:
         """The sorted names that match a pattern such as ``log/*.json``, or only the last one."""
         plain_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)

@@ -1,13 +1,12 @@
 """The raw inputs. Business columns of the feeds are all text, so no bad value can stop landing."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.functions.expressions import aggregate, listed, literal
-from salesmart.operators.combine import union_all
+from salesmart.functions.expressions import listed, literal
 from salesmart.sources.tables import Table
 
 # The first day of regular loading. What landed earlier is the historical load.
@@ -93,61 +92,17 @@ class Staging:
 
     def before(self, day: date) -> "Staging":
         """The rows that landed before a day."""
-        return self._where(lambda _: f"_loaded_at < {literal(datetime.combine(day, time.min))}")
+        return self.where(f"_loaded_at < {literal(datetime.combine(day, time.min))}")
 
     def since(self, day: date) -> "Staging":
         """The rows that landed on a day or later."""
-        return self._where(lambda _: f"_loaded_at >= {literal(datetime.combine(day, time.min))}")
-
-    def after(self, moments: Mapping[str, datetime]) -> "Staging":
-        """The rows that landed after the moment given for their table, if one is."""
-
-        def condition(table: Table) -> str:
-            moment = moments.get(table.name)
-            return f"_loaded_at > {literal(moment)}" if moment else "true"
-
-        return self._where(condition)
-
-    def extents(self, tables: Iterable[Table]) -> dict[str, Row]:
-        """Per table with rows: their number, last landing, range of batches and main sender."""
-        audit = ["_load_batch_id", "_loaded_at", "_source_system"]
-        by_sender = aggregate(
-            union_all(
-                self.read(each).selectExpr(f"'{each.name}' AS name", *audit) for each in tables
-            ),
-            ["name", "_source_system"],
-            rows="count(*)",
-            last_loaded_at="max(_loaded_at)",
-            first_batch="min(_load_batch_id)",
-            last_batch="max(_load_batch_id)",
-        )
-        by_table = aggregate(
-            by_sender,
-            ["name"],
-            rows="sum(rows)",
-            last_loaded_at="max(last_loaded_at)",
-            first_batch="min(first_batch)",
-            last_batch="max(last_batch)",
-            main_sender="max_by(_source_system, rows)",
-        )
-        return {extent.name: extent for extent in by_table.collect()}
-
-    def within(self, extents: Mapping[str, Row]) -> "Staging":
-        """The same rows, given their ``extents``, but read without touching other batches.
-
-        Spark skips Parquet row groups by a range of numbers, but not by a zoneless timestamp.
-        """
-
-        def condition(table: Table) -> str:
-            if extent := extents.get(table.name):
-                return f"_load_batch_id BETWEEN {extent.first_batch} AND {extent.last_batch}"
-            return "false"
-
-        return self._where(condition)
-
-    def _where(self, condition: Callable[[Table], str]) -> "Staging":
+        return self.where(f"_loaded_at >= {literal(datetime.combine(day, time.min))}")
+
+    def where(self, condition: str) -> "Staging":
+        """The rows that meet a condition on their audit columns, and all rows that have none."""
+
         def read(table: Table) -> DataFrame:
             rows = self.read(table)
-            return rows.where(condition(table)) if "_loaded_at" in table.types else rows
+            return rows.where(condition) if "_loaded_at" in table.types else rows
 
         return Staging(self.spark, read)

@@ -42,13 +42,14 @@ class Table:
         """Column names mapped to SQL types, in declared order."""
         return column_types(self.schema)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, in their declared types. Only the key may be missing."""
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The declared columns in their types, and any ``extra``. Only the key may be missing."""
         values = {name: name for name in self.types}
         if self.surrogate_key and self.surrogate_key not in rows.columns:
             values[self.surrogate_key] = "NULL"
         return rows.selectExpr(
-            *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.types.items())
+            *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.types.items()),
+            *extra,
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:

@@ -9,11 +9,12 @@ writer at a time and any number of readers.
 import json
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +30,27 @@ BATCH_LOG = Table(
     "etl_batch",
     "batch_id bigint, batch_name string, source_system string, batch_status string, "
     "started_at timestamp, ended_at timestamp, rows_read bigint, rows_inserted bigint, "
-    "rows_updated bigint, rows_rejected bigint, error_message string",
+    "rows_updated bigint, rows_unchanged bigint, rows_rejected bigint, error_message string",
 )
 BATCH_STATUSES = ("RUNNING", "SUCCESS", "FAILED", "ABORTED")
 
 # The source system of rows and batches that the warehouse makes itself.
 SYSTEM = "SYSTEM"
 
+# Rows to be written may carry this column, to count a resend that alters nothing as such.
+IS_UNCHANGED = "_is_unchanged"
+
 _LOG_FOLDER = f"{BATCH_LOG.layer}/{BATCH_LOG.name}"
 
+# By session and view name: the warehouse that the view follows, and how to build it.
+_served_views: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
+
 
 class Snapshot:
     """All tables as one batch left them.
 
-    ``marks`` are the small notes that one batch leaves for the next, such as how far each feed
-    has been read and the last surrogate key of each table.
+    ``marks`` are the small notes that one batch leaves for the next, such as the last value of
+    each surrogate key.
     """
 
     def __init__(
@@ -76,15 +83,17 @@ class Snapshot:
         """The table's rows, or only those with the given values of its last partition column."""
         folders = self.folders.get(table.name, [])
         if partitions is not None:
-            folders = [folder for folder in folders if _is_among(folder, partitions)]
-        return self._read_folders(table, folders)
+            folders = _among(folders, partitions)
+        return self.read_folders(table, folders)
 
-    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that the table has, or had in another snapshot."""
         if not folders:
             return table.empty(self.spark)
         base = f"{self.root.path}/{table.layer}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
+        undeclared = {part.partition("=")[0] for part in folders[0].split("/")} - set(table.types)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop(*undeclared)
 
 
 class Batch(Snapshot):
@@ -96,7 +105,11 @@ class Batch(Snapshot):
         self.name = name
         self.source_system = SYSTEM
         self.started_at = datetime.now(timezone.utc)
-        self._counters = Counter(rows_read=0, rows_inserted=0, rows_updated=0, rows_rejected=0)
+        # What its checks found, and what its last write did to each table.
+        self.violations: dict[str, int] = {}
+        self.effects: dict[Table, dict[str, int]] = {}
+        self._counters = Counter({name: 0 for name in BATCH_LOG.types if name.startswith("rows_")})
+        self._accounts = defaultdict(Counter)
         self._lock = threading.Lock()
 
     def stamp(self, rows: DataFrame) -> DataFrame:
@@ -115,47 +128,69 @@ class Batch(Snapshot):
         return self.replace(table, rows, partitions=())
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[object] | None = None,
+        kept: DataFrame | None = None,
     ) -> int:
-        """Put rows in the place of the whole table, or of some partitions; return how many."""
+        """Put rows in the place of the whole table, or of some partitions; return how many.
+
+        ``kept`` are stored rows that stay as they are, and so need not be shuffled into files.
+        """
         base = f"{table.layer}/{table.name}/"
         folder = f"{base}write={self.batch_id:06d}-{uuid.uuid4().hex[:8]}"
-        seen = self._write(table, rows, f"{self.root.path}/{folder}")
+        seen = self._write(table, rows, kept, f"{self.root.path}/{folder}")
         leaves = self.root.glob(folder + "".join(f"/{column}=*" for column in table.partition_by))
+        self.drop(table, self.partitions(table) if partitions is None else partitions)
         with self._lock:
-            stored = [] if partitions is None else self.folders.get(table.name, [])
-            kept = [leaf for leaf in stored if not _is_among(leaf, partitions)]
-            self.folders[table.name] = kept + [leaf.removeprefix(base) for leaf in leaves]
-            self.marks[f"{table.name}.batch_id"] = self.batch_id
+            self.folders[table.name] += [leaf.removeprefix(base) for leaf in leaves]
             if table.surrogate_key:
                 last_key = max(self.last_key(table), seen["last_key"] or 0)
-                self.marks[f"{table.name}.last_key"] = last_key
-        self.count(rows_inserted=seen.get("inserted", 0), rows_updated=seen.get("updated", 0))
+                self.marks[f"{table.surrogate_key}.last"] = last_key
+        self.effects[table] = {name: seen[name] for name in seen if name.startswith("rows_")}
+        self.count(**self.effects[table])
         return seen["written"]
 
+    def drop(self, table: Table, partitions: Collection[object]) -> None:
+        """Take partitions out of a table. Their files stay, for readers of earlier snapshots."""
+        with self._lock:
+            stored = self.folders.get(table.name, [])
+            gone = set(_among(stored, partitions))
+            self.folders[table.name] = [leaf for leaf in stored if leaf not in gone]
+            self.marks[f"{table.name}.batch_id"] = self.batch_id
+
     def wrote(self, table: Table) -> bool:
         """Whether this batch has written to the table."""
         return self.last_written(table) == self.batch_id
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this batch has written to the table."""
-        own = set(self.folders.get(table.name, [])) - set(self.before.folders.get(table.name, []))
-        return self._read_folders(table, sorted(own))
+        return self.read_folders(table, self._own_folders(table))
+
+    def written_partitions(self, table: Table) -> set[str]:
+        """The partitions that those rows lie in."""
+        return set(map(_partition_of, self._own_folders(table)))
 
     def replaced(self, table: Table) -> DataFrame:
         """The rows that the table had before, and that this batch's writes took the place of."""
         gone = set(self.before.folders.get(table.name, [])) - set(self.folders.get(table.name, []))
-        return self._read_folders(table, sorted(gone))
+        return self.read_folders(table, sorted(gone))
 
     def last_key(self, table: Table) -> int:
-        """The greatest surrogate key that the table has ever held, 0 before the first."""
-        return self.marks.get(f"{table.name}.last_key", 0)
+        """The greatest value that the table's surrogate key has had anywhere, at first 0."""
+        return self.marks.get(f"{table.surrogate_key}.last", 0)
 
     def count(self, **rows: int) -> None:
         """Add to the row counters with which the batch is logged."""
         with self._lock:
             self._counters.update(rows)
 
+    def account(self, feed: str, **rows: int) -> None:
+        """Add to what the log says became of one feed's rows."""
+        with self._lock:
+            self._accounts[feed].update(rows)
+
     def log_record(self) -> dict[str, Any]:
         """The batch's entry in the log while it runs."""
         return {
@@ -165,30 +200,45 @@ class Batch(Snapshot):
             "batch_status": "RUNNING",
             "started_at": self.started_at.isoformat(),
             **self._counters,
+            "accounts": self._accounts,
+            "violations": self.violations,
         }
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> dict[str, Any]:
+    def _own_folders(self, table: Table) -> list[str]:
+        former = self.before.folders.get(table.name, [])
+        return sorted(set(self.folders.get(table.name, [])).difference(former))
+
+    def _write(
+        self, table: Table, rows: DataFrame, kept: DataFrame | None, path: str
+    ) -> dict[str, Any]:
         """Write rows and return what was observed of them.
 
         New keys and the counts both arise in the writing stage, after the last shuffle. Of a task
         that is run twice only one attempt commits, so keys stay distinct and counts exact. Keys
         have gaps, which spares them a shuffle of their own.
         """
-        rows, metrics = table.conform(rows), {"written": "count(*)"}
+        metrics, effect = {"written": "count(*)"}, "''"
+        if "dw_batch_id" in table.types:
+            effect = f"""CASE WHEN dw_batch_id <> {self.batch_id} THEN ''
+                WHEN dw_inserted_at = {literal(self.started_at)} THEN 'rows_inserted'
+                WHEN {IS_UNCHANGED if IS_UNCHANGED in rows.columns else False} THEN 'rows_unchanged'
+                ELSE 'rows_updated' END"""
+            effects = ("rows_inserted", "rows_updated", "rows_unchanged")
+            metrics |= {name: f"count_if(_effect = '{name}')" for name in effects}
+        rows = table.conform(rows, f"{effect} AS _effect")
         if table.sort_by:
-            gathered = rows.hint("rebalance", *table.partition_by)
-            rows = gathered.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            rows = rows.hint("rebalance", *table.partition_by)
+        if kept is not None:
+            rows = rows.union(table.conform(kept, "'' AS _effect"))
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         if key := table.surrogate_key:
             new_key = f"{self.last_key(table) + 1}L + monotonically_increasing_id()"
             keyed = f"coalesce({key}, CAST({new_key} AS {table.types[key]}))"
             rows, metrics["last_key"] = with_columns(rows, **{key: keyed}), f"max({key})"
-        if "dw_batch_id" in table.types:
-            is_new = f"dw_inserted_at = {literal(self.started_at)}"
-            metrics["inserted"] = f"count_if(dw_batch_id = {self.batch_id} AND {is_new})"
-            metrics["updated"] = f"count_if(dw_batch_id = {self.batch_id} AND NOT {is_new})"
         observation = Observation()
         observed = rows.observe(observation, *map(F.expr, named(metrics)))
-        observed.write.partitionBy(*table.partition_by).parquet(path)
+        observed.drop("_effect").write.partitionBy(*table.partition_by).parquet(path)
         return observation.get
 
 
@@ -229,12 +279,14 @@ class Warehouse:
             self._close(batch.log_record(), "FAILED", error_message=message)
             raise
         self._close(batch.log_record(), "SUCCESS", folders=batch.folders, marks=batch.marks)
+        self._renew_views(batch)
 
-    def batch_log(self) -> DataFrame:
-        """One row per batch, in its last logged state."""
+    def batch_log(self, *details: str) -> DataFrame:
+        """One row per batch, in its last logged state; ``details`` declare further fields."""
+        schema = ", ".join([BATCH_LOG.schema, *details])
         if not self.last_batch_id():
-            return BATCH_LOG.empty(self.spark)
-        records = self.spark.read.schema(BATCH_LOG.schema).json(f"{self.root.path}/{_LOG_FOLDER}")
+            return self.spark.createDataFrame([], schema)
+        records = self.spark.read.schema(schema).json(f"{self.root.path}/{_LOG_FOLDER}")
         return latest_per_key(records, ["batch_id"], ["ended_at"])
 
     def unused_folders(self, since_batch: int) -> list[str]:
@@ -245,7 +297,7 @@ class Warehouse:
         oldest = self.snapshot(since_batch)
         used = {f"{table}/{leaf}" for table, leaves in oldest.folders.items() for leaf in leaves}
         found = {
-            name for depth in range(3) for name in self.root.glob("*/*/write=*" + "/*=*" * depth)
+            name for depth in range(4) for name in self.root.glob("*/*/write=*" + "/*=*" * depth)
         }
         leaves = found - {name.rpartition("/")[0] for name in found}
         return sorted(
@@ -259,6 +311,13 @@ class Warehouse:
         last = self.root.glob(f"{_LOG_FOLDER}/*.start.json", only_last=True)
         return int(last[0].rpartition("/")[2].partition(".")[0]) if last else 0
 
+    def _renew_views(self, batch: Batch) -> None:
+        for session, views in list(_served_views.items()):
+            for name, (uri, build) in list(views.items()):
+                if session.sparkContext is self.spark.sparkContext and uri == self.root.uri:
+                    stored = Snapshot(session, self.root, batch.batch_id, batch.folders, batch.marks)
+                    build(stored).createOrReplaceTempView(name)
+
     def _read_record(self, batch_id: int, event: str) -> dict[str, Any] | None:
         name = _record_name(batch_id, event)
         return json.loads(self.root.read_text(name)) if self.root.glob(name) else None
@@ -269,6 +328,21 @@ class Warehouse:
         self.root.create_text(_record_name(record["batch_id"], "end"), json.dumps(closing))
 
 
+def serve_view(stored: Snapshot, name: str, build: Callable[[Snapshot], DataFrame]) -> DataFrame:
+    """Name a view for ``spark.sql``, and renew it after each batch this application publishes."""
+    view = build(stored)
+    view.createOrReplaceTempView(name)
+    _served_views.setdefault(stored.spark, {})[name] = (stored.root.uri, build)
+    return view
+
+
+def serve_fixed_view(view: DataFrame, name: str) -> DataFrame:
+    """Name a view for ``spark.sql`` that follows no warehouse."""
+    _served_views.get(view.sparkSession, {}).pop(name, None)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def _record_name(batch_id: int, event: str) -> str:
     return f"{_LOG_FOLDER}/{batch_id:012d}.{event}.json"
 
@@ -281,5 +355,6 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _is_among(folder: str, partitions: Collection[object]) -> bool:
-    return _partition_of(folder).lower() in {str(value).lower() for value in partitions}
+def _among(folders: Sequence[str], partitions: Collection[object]) -> list[str]:
+    wanted = {str(value).lower() for value in partitions}
+    return [folder for folder in folders if _partition_of(folder).lower() in wanted]

@@ -1,7 +1,8 @@
 """Feed the star from the source system's log of changes, in place of full extracts.
 
-Inserts and updates go through the usual rules. A deleted order line leaves the fact. A deleted
-customer or product keeps its history, which old sales still need, and is flagged as deleted.
+Inserts and updates go through the usual rules, and an entry of an unknown table or operation is
+quarantined. A deleted order line leaves the fact. A deleted customer or product keeps its history,
+which old sales still need, and is flagged as deleted.
 """
 
 from functools import partial
@@ -10,48 +11,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.dimensions.model import CUSTOMER, PRODUCT
-from salesmart.facts.loading import merge_sales, months_to_rewrite
+from salesmart.facts.layout import by_location
+from salesmart.facts.loading import days_of, load_sales, placed
 from salesmart.facts.model import SALES
 from salesmart.facts.restating import restate_facts
-from salesmart.functions.dates import date_key
-from salesmart.functions.expressions import listed, named
+from salesmart.functions.expressions import listed, literal, named, with_columns
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
 from salesmart.operators.skew import join_hot
 from salesmart.quality.cleansing import clean_rows, judge, rejected_rows
-from salesmart.quality.feeds import ORDER_LINES, Feed
+from salesmart.quality.feeds import CUSTOMERS, ORDER_LINES, PRODUCTS, Feed
 from salesmart.quality.quarantine import quarantine
 from salesmart.session import run_together
+from salesmart.sources.merging import bucket_of, merge_into, touched_partitions
 from salesmart.sources.staging import business_columns
 from salesmart.sources.tables import LINEAGE, RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 from salesmart.streaming.follow import Inbox, follow
 from salesmart.streaming.history import update_history
 
-# One entry per changed source row, ordered by its first three columns. table_name names the row's
-# staging table and operation is INSERT, UPDATE or DELETE. row_image is the row after the change as
-# a JSON object of texts; for a deletion its key columns are enough.
+SOURCE_SYSTEM = "CHANGE_LOG"
+
+_TABLE_NAMES = {CUSTOMERS: "customer", PRODUCTS: "product", ORDER_LINES: "order_line"}
+_FIELDS = dict.fromkeys(name for feed in _TABLE_NAMES for name in business_columns(feed.source))
+_IS_OPERATION = "trim(operation) IN ('I', 'U', 'D')"
+
+# One entry per changed source row, in the order of committed_at and log_position. row_image is the
+# whole row after an insert or update; for a deletion its key fields are enough.
 CHANGE_LOG = Table(
     "staging",
-    "change_log",
-    "committed_at timestamp_ntz, transaction_id bigint, change_number bigint, table_name string, "
-    "operation string, row_image string",
+    "source_change_log",
+    "log_position bigint, committed_at timestamp_ntz, table_name string, operation string, "
+    f"row_image struct<{listed(f'{name}:string' for name in _FIELDS)}>",
 )
+_LINEAGE = {
+    "source_system": literal(SOURCE_SYSTEM),
+    "loaded_at": "committed_at",
+    "load_batch_id": "0L",
+    "source_file": "CAST(NULL AS string)",
+    "source_row_num": "log_position",
+}
 
 # Deletions are remembered, so that an older update which arrives late cannot revive a line.
 DELETED_SALES = Table(
     "warehouse",
     "deleted_sales",
-    f"order_number string, order_line_number int, order_date_key int, {LINEAGE}",
+    "order_number string, order_line_number int, order_date_key int, "
+    f"{LINEAGE}, order_period_key int",
+    partition_by=("order_period_key",),
+    sort_by=("order_date_key",),
 )
 MEMBER_STATUS = Table(
     "warehouse",
     "source_member_status",
-    f"dimension_name string, natural_id string, is_deleted boolean, {LINEAGE}",
+    f"dimension_name string, natural_id string, is_deleted boolean, {LINEAGE}, bucket int",
+    partition_by=("bucket",),
+    sort_by=("natural_id",),
 )
 
-SOURCE_SYSTEM = "CHANGE_LOG"
-
 
 def stream_changes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Apply arriving ``CHANGE_LOG`` entries to customers, products and the sales fact."""
@@ -65,48 +82,62 @@ def apply_changes(batch: Batch, changes: DataFrame) -> None:
         written = _as_staged(changes, dimension.feed).where("NOT is_deleted")
         steps.append(partial(update_history, batch, written, dimension))
     lines = _as_staged(changes, ORDER_LINES)
-    written, deleted = lines.where("NOT is_deleted"), _deleted_keys(lines.where("is_deleted"))
-    steps.append(partial(quarantine, batch, rejected_rows(ORDER_LINES, written)))
-    steps.append(partial(batch.append, DELETED_SALES, deleted))
+    written = lines.where("NOT is_deleted")
+    rejects = union_all([rejected_rows(ORDER_LINES, written), _unrecognised(changes)])
+    steps.append(partial(quarantine, batch, rejects))
+    steps.append(partial(_delete_sales, batch, lines.where("is_deleted")))
     run_together(batch.spark, steps)
     restate_facts(batch)
 
-    clean = clean_rows(ORDER_LINES, written)
-    months = months_to_rewrite(batch, SALES.table, union_all([clean, deleted]), "order_date")
-    arrival = f"struct({listed(RECENCY)})"
-    deletions = batch.read(DELETED_SALES).selectExpr(*SALES.grain, f"{arrival} AS deletion")
-    merged = merge_sales(batch, clean, months)
-    standing = join_hot(merged, deletions, SALES.grain, "left_anti", f"deletion > {arrival}")
-    batch.replace(SALES.table, standing, months)
+    clean = placed(batch, SALES, clean_rows(ORDER_LINES, written))
+    deletions = batch.read(DELETED_SALES, {row.period for row in days_of(SALES, clean)})
+    load_sales(batch, _not_deleted_since(clean, deletions))
 
 
 def _as_staged(changes: DataFrame, feed: Feed) -> DataFrame:
     """A feed's log entries as rows of its staging table, whose recency is the log's order."""
-    fields = listed(f"{column} string" for column in business_columns(feed.source))
-    return changes.where(f"table_name = '{feed.source.name}'").selectExpr(
-        f"inline(array(from_json(row_image, '{fields}')))",
-        "operation <=> 'DELETE' AS is_deleted",
-        "transaction_id AS _load_batch_id",
-        "committed_at AS _loaded_at",
-        f"'{SOURCE_SYSTEM}' AS _source_system",
-        "change_number AS _source_row_num",
-        "CAST(NULL AS string) AS _source_file",
+    entries = changes.where(f"trim(table_name) = '{_TABLE_NAMES[feed]}' AND {_IS_OPERATION}")
+    return entries.selectExpr(
+        *(f"row_image.{column}" for column in business_columns(feed.source)),
+        "trim(operation) = 'D' AS is_deleted",
+        *(f"{value} AS _{name}" for name, value in _LINEAGE.items()),
     )
 
 
-def _deleted_keys(deletions: DataFrame) -> DataFrame:
-    """The last deletion of each fact key. One whose key cannot be read names no loaded line."""
-    key = {
-        each.name: each.expression for each in ORDER_LINES.columns if each.name in ORDER_LINES.key
-    }
-    keyed = judge(ORDER_LINES, deletions).where("trim(order_number) <> ''")
-    readable = keyed.selectExpr(*named(key), *RECENCY).dropna(subset=list(key))
-    dated = readable.selectExpr("*", f"{date_key('order_date')} AS order_date_key")
-    return latest_per_key(dated, SALES.grain, RECENCY)
+def _unrecognised(changes: DataFrame) -> DataFrame:
+    is_table = f"trim(table_name) IN ({listed(map(literal, _TABLE_NAMES.values()))})"
+    return changes.where(f"({is_table} AND {_IS_OPERATION}) IS NOT TRUE").selectExpr(
+        f"'{CHANGE_LOG.name}' AS source_object",
+        "CAST(committed_at AS date) AS load_date",
+        *named(_LINEAGE),
+        "'change_entry_recognised' AS reject_rule",
+        f"if({is_table}, operation, table_name) AS bad_value",
+        "'table or operation is not known' AS reject_reason",
+        "to_json(row_image) AS raw_payload",
+    )
+
+
+def _delete_sales(batch: Batch, deletions: DataFrame) -> None:
+    """Note and apply the last deletion of each key. One without a readable key names no line."""
+    typed = judge(ORDER_LINES, deletions.where("trim(order_number) <> ''")).selectExpr(
+        *(f"{column.expression} AS {column.name}" for column in ORDER_LINES.columns), *RECENCY
+    )
+    readable = placed(batch, SALES, typed.dropna(subset=list(ORDER_LINES.key)))
+    batch.append(DELETED_SALES, latest_per_key(readable, SALES.grain, RECENCY))
+    for fact, own in by_location(batch, batch.written(DELETED_SALES)).items():
+        if periods := touched_partitions(batch, fact.table, own):
+            standing = _not_deleted_since(batch.read(fact.table, periods), own)
+            batch.replace(fact.table, fact.table.empty(batch.spark), periods, kept=standing)
+
+
+def _not_deleted_since(lines: DataFrame, deletions: DataFrame) -> DataFrame:
+    arrival = f"struct({listed(RECENCY)})"
+    deletions = deletions.selectExpr(*SALES.grain, f"{arrival} AS deletion")
+    return join_hot(lines, deletions, SALES.grain, "left_anti", f"deletion > {arrival}")
 
 
 def _update_member_status(batch: Batch, changes: DataFrame) -> None:
-    reported = (
+    reported = union_all(
         _as_staged(changes, dimension.feed).selectExpr(
             f"'{dimension.table.name}' AS dimension_name",
             f"trim({dimension.natural_key[0]}) AS natural_id",
@@ -115,5 +146,6 @@ def _update_member_status(batch: Batch, changes: DataFrame) -> None:
         )
         for dimension in (CUSTOMER, PRODUCT)
     )
-    known = union_all([*reported, batch.read(MEMBER_STATUS)]).where("natural_id <> ''")
-    batch.replace(MEMBER_STATUS, latest_per_key(known, ["dimension_name", "natural_id"], RECENCY))
+    sent = with_columns(reported.where("natural_id <> ''"), bucket=bucket_of("natural_id"))
+    key = ["dimension_name", "natural_id"]
+    merge_into(batch, MEMBER_STATUS, latest_per_key(sent, key, RECENCY), sent, key)

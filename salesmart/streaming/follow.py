@@ -4,6 +4,7 @@ Each micro-batch, here called a piece, is one warehouse batch. State lives in wa
 not in a state store, so there is no watermark and no row is ever too late.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,9 @@ from salesmart.session import run_together
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Batch, Warehouse
 
+# A warehouse takes one writer at a time, so the streams of one application take turns at it.
+_turns: dict[str, threading.Lock] = {}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -41,11 +45,12 @@ def follow(
     rows, so it is recognised and skipped.
     """
     mark = f"streams.{name}.last_piece"
+    turn = _turns.setdefault(warehouse.root.uri, threading.Lock())
 
     def on_piece(piece: DataFrame, piece_id: int) -> None:
         if piece_id <= warehouse.snapshot().marks.get(mark, -1):
             return
-        with warehouse.batch(name) as batch:
+        with turn, warehouse.batch(name) as batch:
             _, rows = run_together(batch.spark, [partial(apply_piece, batch, piece), piece.count])
             batch.count(rows_read=rows)
             batch.marks[mark] = piece_id

@@ -1,41 +1,19 @@
-"""Dimension history from extract rows that may arrive in any order.
+"""Dimension history from extract rows that may arrive in any order."""
 
-A row of an earlier load can split, move or remove a version, which the versions alone cannot
-show. So every clean row is kept in a log. A piece that is later than all before it is merged like
-any load; any other has the members that it mentions told again from their log.
-"""
-
-from dataclasses import replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.dimensions.inferred import has_placeholders
-from salesmart.dimensions.loading import (
-    known_first_load,
-    merge_versions,
-    note_first_load,
-    table_rows,
-)
-from salesmart.dimensions.members import observations, versions
+from salesmart.dimensions.loading import apply_rows
 from salesmart.dimensions.model import CUSTOMER, Dimension
 from salesmart.facts.restating import restate_facts
-from salesmart.functions.expressions import literal, with_columns
-from salesmart.operators.combine import union_all
-from salesmart.operators.latest import latest_per_key
-from salesmart.quality.cleansing import LOAD_DATE, clean_rows, rejected_rows
+from salesmart.quality.cleansing import clean_rows, rejected_rows
 from salesmart.quality.quarantine import quarantine
 from salesmart.session import run_together
-from salesmart.sources.tables import RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 from salesmart.streaming.follow import Inbox, follow
 
-# A version keeps its key for as long as it opens on the same day, or remains the first.
-_OPENING = "if(version_number = 1, DATE'0001-01-01', valid_from) AS opening"
-
 
 def stream_history(
     warehouse: Warehouse, inbox: Inbox, dimension: Dimension = CUSTOMER
@@ -51,62 +29,10 @@ def stream_history(
 
 def update_history(batch: Batch, staged: DataFrame, dimension: Dimension) -> None:
     """Give raw rows their place in a dimension's history by load day; quarantine invalid ones."""
-    earliest, latest = staged.selectExpr(f"min({LOAD_DATE})", f"max({LOAD_DATE})").first()
-    if earliest is None:
-        return
-    log, mark = _log_table(dimension), f"{dimension.table.name}.logged_through"
-    former_first_load = known_first_load(batch, dimension)
-    first_load = note_first_load(batch, dimension, earliest)
-    logged_through = batch.marks.get(mark, "")
-    arrived = clean_rows(dimension.feed, staged)
-    if batch.last_written(dimension.table) > batch.last_written(log):
-        loaded = log.conform(_as_rows(dimension.real_members(batch), former_first_load))
-        arrived = union_all([arrived, loaded])
-        (logged_through,) = loaded.selectExpr("coalesce(string(max(load_date)), '')").first()
     run_together(
         batch.spark,
         [
-            partial(batch.append, log, arrived),
+            partial(apply_rows, batch, dimension, staged, clean_rows(dimension.feed, staged)),
             partial(quarantine, batch, rejected_rows(dimension.feed, staged)),
         ],
     )
-    if earliest.isoformat() > logged_through:
-        merge_versions(batch, dimension, batch.written(log), first_load)
-    else:
-        _retell(batch, dimension, first_load, everyone=first_load != former_first_load)
-    batch.marks[mark] = max(logged_through, latest.isoformat())
-
-
-def _retell(batch: Batch, dimension: Dimension, first_load: date, everyone: bool) -> None:
-    """Tell again the members that the batch logged; an earlier first load concerns ``everyone``."""
-    if has_placeholders(batch, dimension):
-        raise ValueError(f"{dimension.table.name} has inferred members and needs loads in order")
-    key, log = list(dimension.natural_key), _log_table(dimension)
-    stored = dimension.real_members(batch)
-    logged, untouched = batch.read(log), dimension.table.empty(batch.spark)
-    if not everyone:
-        mentioned = batch.written(log).select(*key)
-        logged = logged.join(mentioned, key, "left_semi")
-        untouched = stored.join(mentioned, key, "left_anti")
-    standing = latest_per_key(logged, [*key, "load_date"], RECENCY)
-    history = versions(dimension, observations(dimension, standing, F.expr(literal(first_load))))
-    matched = history.selectExpr("*", _OPENING).join(
-        stored.selectExpr(*key, _OPENING, "struct(*) AS stored"), [*key, "opening"], "left"
-    )
-    batch.replace(dimension.table, union_all([untouched, table_rows(batch, dimension, matched)]))
-
-
-def _log_table(dimension: Dimension) -> Table:
-    return replace(dimension.feed.clean_table, name=f"{dimension.feed.clean_name}_log")
-
-
-def _as_rows(stored: DataFrame, first_load: date | None) -> DataFrame:
-    """Log rows that tell the history which batch loads stored: each version's first and last."""
-    opened_at = f"CAST(greatest(valid_from, {literal(first_load)}) AS timestamp_ntz)"
-    both_ends = stored.selectExpr("*", f"explode(array({opened_at}, loaded_at)) AS seen_at")
-    return with_columns(
-        both_ends,
-        loaded_at="seen_at",
-        load_date="CAST(seen_at AS date)",
-        source_system="dw_source_system",
-    )

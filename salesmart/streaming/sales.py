@@ -3,16 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.dimensions.lookup import Lookup, look_up
 from salesmart.dimensions.model import CHANNEL
-from salesmart.facts.loading import load_sales, months_to_rewrite
+from salesmart.facts.loading import load_sales, placed
 from salesmart.facts.model import SALES
-from salesmart.facts.rows import dated_lines
-from salesmart.functions.dates import month_of_key
-from salesmart.functions.expressions import aggregate, with_columns
+from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import NET_SALES, total
 from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
@@ -20,6 +17,7 @@ from salesmart.quality.cleansing import clean_rows, rejected_rows
 from salesmart.quality.feeds import ORDER_LINES
 from salesmart.quality.quarantine import quarantine
 from salesmart.session import run_together
+from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import LINEAGE, RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 from salesmart.streaming.follow import Inbox, follow
@@ -30,8 +28,8 @@ CHANNEL_LINES = Table(
     "channel_standing_lines",
     "order_number string, order_line_number int, order_date_key int, channel_id string, "
     "quantity int, unit_price decimal(12,2), discount_amount decimal(12,2), "
-    f"{LINEAGE}, order_month_key int",
-    partition_by=("order_month_key",),
+    f"{LINEAGE}, order_period_key int",
+    partition_by=("order_period_key",),
     sort_by=("order_date_key",),
 )
 CHANNEL_DAILY_REVENUE = Table(
@@ -66,13 +64,9 @@ def stream_channel_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
 
 
 def update_channel_revenue(batch: Batch, staged: DataFrame) -> None:
-    """Apply raw order lines, and total again only the months that they fall in."""
-    lines = clean_rows(ORDER_LINES, staged)
-    months = months_to_rewrite(batch, CHANNEL_LINES, lines, "order_date")
-    month = month_of_key("order_date_key")
-    incoming = CHANNEL_LINES.conform(with_columns(dated_lines(lines), order_month_key=month))
-    known = union_all([incoming, batch.read(CHANNEL_LINES, months)])
-    batch.replace(CHANNEL_LINES, latest_per_key(known, SALES.grain, RECENCY), months)
+    """Apply raw order lines, and total again only the periods that they fall in."""
+    sent = placed(batch, SALES, clean_rows(ORDER_LINES, staged))
+    merge_into(batch, CHANNEL_LINES, latest_per_key(sent, SALES.grain, RECENCY), sent, SALES.grain)
 
     channels = CHANNEL.real_members(batch)
     known_channel = Lookup(CHANNEL, channels, {"channel_id": "channel_id"})
@@ -83,5 +77,6 @@ def update_channel_revenue(batch: Batch, staged: DataFrame) -> None:
         units_sold="sum(quantity)",
         revenue=total(NET_SALES),
     )
-    untouched = batch.read(CHANNEL_DAILY_REVENUE).where(~F.expr(month).isin(months))
+    days = batch.written(CHANNEL_LINES).select("order_date_key").distinct()
+    untouched = batch.read(CHANNEL_DAILY_REVENUE).join(days, "order_date_key", "left_anti")
     batch.replace(CHANNEL_DAILY_REVENUE, union_all([untouched, totals]))

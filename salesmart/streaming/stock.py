@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.dates import date_key
 from salesmart.functions.expressions import with_columns
 from salesmart.functions.measures import IS_BELOW_REORDER_POINT, IS_STOCKOUT
-from salesmart.operators.combine import union_all
 from salesmart.operators.latest import latest_per_key
 from salesmart.quality.cleansing import valid_rows
 from salesmart.quality.feeds import INVENTORY
+from salesmart.sources.merging import bucket_of, merge_into
 from salesmart.sources.tables import LINEAGE, RECENCY, Table
 from salesmart.sources.warehouse import Batch, Warehouse
 from salesmart.streaming.follow import Inbox, follow
@@ -19,7 +19,9 @@ STOCK_POSITIONS = Table(
     "stock_positions",
     "product_id string, store_id string, snapshot_date date, quantity_on_hand int, "
     "quantity_on_order int, reorder_point int, is_stockout boolean, "
-    f"is_below_reorder_point boolean, {LINEAGE}",
+    f"is_below_reorder_point boolean, {LINEAGE}, bucket int",
+    partition_by=("bucket",),
+    sort_by=("store_id",),
 )
 
 
@@ -33,11 +35,11 @@ def stream_stock(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def update_stock_positions(batch: Batch, staged: DataFrame) -> None:
     """Apply raw snapshots. A late snapshot of an earlier day never replaces a newer one."""
-    incoming = with_columns(
+    sent = with_columns(
         valid_rows(INVENTORY, staged).where(f"{date_key('snapshot_date')} > 0"),
         is_stockout=IS_STOCKOUT,
         is_below_reorder_point=IS_BELOW_REORDER_POINT,
+        bucket=bucket_of("store_id"),
     )
-    known = union_all([STOCK_POSITIONS.conform(incoming), batch.read(STOCK_POSITIONS)])
-    newest = latest_per_key(known, ["product_id", "store_id"], ["snapshot_date", *RECENCY])
-    batch.replace(STOCK_POSITIONS, newest)
+    key, order = ["product_id", "store_id"], ["snapshot_date", *RECENCY]
+    merge_into(batch, STOCK_POSITIONS, latest_per_key(sent, key, order), sent, key, order)

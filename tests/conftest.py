@@ -27,6 +27,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run many small plans once each, on which the optimising compiler is wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

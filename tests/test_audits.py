@@ -9,11 +9,11 @@ from datetime import date
 import pytest
 
 from salesmart.audits import constraints, gate, reconciliation, reserved, versions
-from salesmart.audits.constraints import AuditFailure
 from salesmart.dimensions.model import CUSTOMER, STORE
 from salesmart.facts.model import SALES
 from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import with_columns
+from salesmart.quality.constraints import AuditFailure
 from salesmart.sources.warehouse import Warehouse
 from tests.building import frame, values
 
@@ -35,9 +35,7 @@ def damage(spark, built_dir, tmp_path):
     "audit",
     [
         constraints.audit_foreign_keys,
-        constraints.audit_unique_keys,
         reconciliation.audit_batch_reconciliation,
-        reconciliation.audit_revenue_totals,
         reserved.dim_reserved_members,
         versions.audit_customer_version_sales,
     ],
@@ -84,18 +82,22 @@ def test_a_value_out_of_range_fails(damage):
         constraints.check_ranges(warehouse)
 
 
-def test_a_doubled_fact_fails(damage):
+def test_a_doubled_fact_fails(spark, data_dir, damage):
     warehouse = damage(SALES.table, lambda rows: rows.union(rows.where("order_number = 'SO-A'")))
     with pytest.raises(AuditFailure, match="fact_sales: 1 "):
-        constraints.check_uniqueness(StoredStar(warehouse.snapshot()))
+        constraints.audit_unique_keys(spark, data_dir, warehouse.root.path)
 
 
-def test_a_lost_reserved_member_fails_and_orphans_its_facts(damage):
+def test_a_lost_reserved_member_fails_and_orphans_its_facts(spark, data_dir, damage):
     stored = damage(STORE.table, lambda rows: rows.where("store_key <> -1")).snapshot()
     with pytest.raises(AuditFailure, match="dim_store"):
         reserved.check_reserved_members(stored)
     with pytest.raises(AuditFailure, match="fact_sales.store"):
         gate.check_foreign_keys(StoredStar(stored))
+    orphans = constraints.audit_foreign_keys(spark, data_dir, stored.root.path)
+    assert values(orphans.where("orphan_rows > 0"), "role_name") == ["store", "store"]
+    totals = reconciliation.audit_revenue_totals(spark, data_dir, stored.root.path)
+    assert values(totals.where("object_name = 'sales_detail'"), "gap_to_fact <> 0") == [True]
 
 
 def test_versions_that_share_a_single_day_fail(damage):

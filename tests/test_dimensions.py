@@ -8,7 +8,7 @@ import pytest
 
 from salesmart.dimensions import jobs
 from salesmart.dimensions.calendar import calendar
-from salesmart.dimensions.inferred import add_placeholders, unresolved
+from salesmart.dimensions.inferred import add_placeholders
 from salesmart.dimensions.loading import load_dimensions, seed_reserved_members
 from salesmart.dimensions.model import CUSTOMER, DIMENSIONS, ORDER_JUNK, PRODUCT, STORE
 from salesmart.functions.dates import HIGH_DATE, LOW_DATE
@@ -117,6 +117,12 @@ def test_a_second_change_on_the_same_day_amends_the_open_version(warehouse):
     assert values(second, *validity) == values(first, *validity)
 
 
+def test_a_correction_on_the_same_day_undoes_the_version(warehouse):
+    load(warehouse, CUSTOMER, customer(), customer(loaded="2025-10-01T01:00", loyalty_tier="Gold"))
+    stored = load(warehouse, CUSTOMER, customer(loaded="2025-10-01T02:00"))
+    assert values(stored, "version_number", "loyalty_tier", "valid_to") == [(1, "Silver", HIGH_DATE)]
+
+
 def test_only_a_changed_store_is_stamped_again(warehouse):
     first = load(warehouse, STORE, store("S-1"), store("S-2"), store("S-3"))
     later = [store("S-1", "2025-07-01"), store("S-2", "2025-07-01", store_name="New")]
@@ -148,16 +154,17 @@ def test_seeding_reserved_members_again_adds_nothing(warehouse):
 
 def test_a_placeholder_is_filled_in_place_when_the_feed_catches_up(spark, warehouse):
     load(warehouse, PRODUCT, product())
-    for day in (date(2025, 8, 2), date(2025, 8, 1)):
+    for _ in range(2):
         with warehouse.batch("infer") as batch:
-            mentions = frame(spark, "product_id string, day date", [("P-A", day), ("P-NEW", day)])
-            add_placeholders(batch, PRODUCT, unresolved(batch, PRODUCT, mentions, "day"), "day")
-    ((key, name),) = values(batch.read(PRODUCT.table, [False]), "product_key", "product_name")
+            mentions = frame(spark, "product_id string", [("P-A",), ("P-NEW",), ("N/A",)])
+            add_placeholders(batch, PRODUCT, mentions)
+    inferred = PRODUCT.real_members(batch).where("product_id <> 'P-A'")
+    ((key, name),) = values(inferred, "product_key", "product_name")
     stored = load(warehouse, PRODUCT, product("P-NEW", "2025-09-01", unit_cost="4.50"))
-    placeholder = stored.where("version_number = 0")
+    placeholder = stored.where("product_id = 'P-NEW'")
     assert name == "Unknown"
     assert values(placeholder, "product_key", "unit_cost", "valid_from", "valid_to") == [
-        (key, Decimal("4.50"), date(2025, 8, 1), date(2025, 8, 31))
+        (key, Decimal("4.50"), date(2025, 9, 1), HIGH_DATE)
     ]
 
 

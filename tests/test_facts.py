@@ -34,7 +34,7 @@ def test_job_matches_its_statement(check, job):
 def test_a_backfill_leaves_the_files_of_other_months_alone(check, warehouse):
     check(jobs.fact_sales_year_backfill, warehouse.root.path)
     before, after = (set(warehouse.snapshot(n).read(SALES.table).inputFiles()) for n in (1, 2))
-    changed = {tuple(name.split("/")[-3:-1]) for name in before ^ after}
+    changed = {tuple(name.split("/")[-4:-2]) for name in before ^ after}
     assert before & after and changed == {
         ("year_partition=p_2025", f"order_month_key=20250{month}") for month in range(1, 7)
     }
@@ -76,8 +76,8 @@ def test_an_amendment_keeps_the_key_and_an_earlier_row_never_replaces_it(warehou
     assert values(second, "order_number", "quantity") == [("SO-1", 9), ("SO-2", 3), ("SO-3", 3)]
     kept = ("sales_key", "order_number", "dw_inserted_at")
     assert values(second, *kept)[:2] == values(first, *kept)
-    counters = values(warehouse.batch_log(), "batch_id", "rows_inserted", "rows_updated")
-    assert counters == [(1, 2, 0), (2, 1, 2)]
+    counters = ("batch_id", "rows_inserted", "rows_updated", "rows_unchanged")
+    assert values(warehouse.batch_log(), *counters) == [(1, 2, 0, 0), (2, 1, 1, 1)]
 
 
 def test_facts_follow_a_change_that_arrives_later_on_their_own_day(spark, warehouse):
@@ -120,3 +120,11 @@ def test_unresolved_positions_overwrite_each_other_with_a_warning(warehouse):
     assert values(stored, "product_key", "quantity_on_hand") == [(-1, 3)]
     log = warehouse.snapshot().read(QUALITY_LOG)
     assert values(log, "severity", "records_checked", "records_failed") == [("WARN", 3, 2)]
+
+
+def test_positions_that_overwrite_each_other_are_counted_across_batches(warehouse):
+    rows = [position("2025-10-01", product_id=product_id) for product_id in ("P-X", "P-Y")]
+    for row in (*rows, rows[1]):
+        stored = send(warehouse, INVENTORY, row)
+    assert values(stored, "clean_rows") == [2]
+    assert values(warehouse.snapshot().read(QUALITY_LOG), "records_failed") == [0, 1, 1]

@@ -2,6 +2,8 @@
 
 import pytest
 
+from salesmart.audits.gate import audit_warehouse
+from salesmart.facts.model import SALES
 from salesmart.patterns import bridge, coverage, customer_history, fulfilment, inferred_members
 from tests.building import values
 
@@ -11,13 +13,22 @@ from tests.building import values
     [
         customer_history.dim_customer_type6,
         fulfilment.fact_order_fulfilment,
-        inferred_members.dim_product_inferred,
+        inferred_members.warehouse_placeholder_load,
     ],
 )
 def test_job_matches_its_statement(check, job):
     check(job)
 
 
+def test_inferring_products_stores_a_whole_sound_warehouse(check, expected, warehouse):
+    check(inferred_members.dim_product_inferred, warehouse.root.path)
+    sales = warehouse.snapshot().read(SALES.table)
+    assert values(sales, "count(*)", "count_if(store_key = -1)") == expected(
+        "SELECT count(*), count(*) FILTER (store_id = 'UNKNOWN') FROM fact_sales_load"
+    )
+    audit_warehouse(warehouse)
+
+
 def test_sales_share_a_profile_key_exactly_when_they_share_the_profile(check):
     rows = check(customer_history.dim_customer_mini, open_columns=["profile_key"])
     keyed = set(values(rows, "profile_key", "loyalty_tier", "customer_segment"))

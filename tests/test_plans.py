@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from salesmart.audits.gate import audit_warehouse
-from salesmart.audits.logs import warehouse_batch_history
+from salesmart.audits.logs import batch_history, warehouse_batch_history
 from salesmart.dimensions.model import DATE, DIMENSIONS
-from salesmart.facts.model import FACTS, SALES
+from salesmart.facts.model import ARCHIVED_SALES, FACTS, SALES
 from salesmart.mart.rollups import sales_monthly_rollup
 from salesmart.operators.combine import union_all
-from salesmart.plans import build, drills, loads
+from salesmart.plans import archiving, build, drills, from_source, loads
 from salesmart.quality.replay import quarantine_replay
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
@@ -34,7 +34,12 @@ def test_history_then_an_increment(spark, check, expected, data_dir, warehouse):
     before, after = (values(warehouse.snapshot(n).read(SALES.table), *identity) for n in (1, 2))
     assert set(before) < set(after)
 
-    batches = warehouse_batch_history(spark, data_dir, folder).collect()
+    accounts = warehouse_batch_history(spark, data_dir, folder)
+    assert values(accounts, "is_reconciled") == [True] * 10
+    ((held, resumed),) = values(accounts, "sum(rows_held_back)", "sum(rows_resumed)")
+    assert held == resumed > 0
+
+    batches = batch_history(warehouse).collect()
     assert sorted(batch.batch_name for batch in batches) == ["historical_load", "incremental_load"]
     for batch in batches:
         sizes = [loaded_rows(warehouse.snapshot(n)) for n in (batch.batch_id - 1, batch.batch_id)]
@@ -65,6 +70,28 @@ def test_a_stopped_load_is_unseen_and_can_be_run_again(check):
     ]
 
 
+def test_rows_that_come_into_view_out_of_order_are_caught_up_with(check):
+    check(drills.warehouse_catch_up_load)
+
+
+def test_views_follow_later_loads_and_reach_a_new_session(check):
+    check(build.mart_live_views)
+
+
+def test_the_source_system_reaches_the_sales_view(check):
+    check(from_source.source_warehouse_load)
+
+
+def test_archiving_keeps_every_key_and_leaves_the_files_of_live_years_alone(check, warehouse):
+    check(archiving.fact_sales_archive, warehouse.root.path)
+    before, after = (set(warehouse.snapshot(n).read(SALES.table).inputFiles()) for n in (1, 2))
+    assert after < before
+    again = archiving.archive_sales(warehouse, 2024)
+    assert again.folders == again.before.folders
+    sales = union_all(again.read(fact.table) for fact in (SALES, ARCHIVED_SALES))
+    assert values(sales, "count(DISTINCT sales_key) = count(*)") == [True]
+
+
 def test_each_refresh_replaces_the_rollups(check):
     refreshes = check(build.mart_refresh, open_columns=["refreshed_at"])
     times = [moment for _, moment in values(refreshes, "refresh_number", "refreshed_at")]

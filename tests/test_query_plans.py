@@ -20,6 +20,7 @@ from salesmart.quality.feeds import ORDER_LINES
 from salesmart.reports.outlets import channel_daily_revenue
 from salesmart.reports.products import top_products
 from salesmart.reports.trends import margin_trend_by_tier, monthly_revenue_growth
+from salesmart.sources.intake import Intake
 from salesmart.sources.staging import CUTOVER, STG_CUSTOMER, STG_ORDER_LINE, Staging
 from salesmart.sources.tables import RECENCY
 from tests.building import customer, line, rows_of, stage
@@ -67,11 +68,15 @@ def test_a_period_is_filtered_before_the_shuffle(spark, data_dir, plan_of):
     assert "20240331" in plan.split("Exchange")[1]
 
 
-def test_a_load_can_skip_the_row_groups_of_earlier_batches(spark, samples, plan_of):
-    new = Staging.in_folder(spark, str(samples / "sf0.001")).since(CUTOVER)
-    rows = new.within(new.extents([STG_CUSTOMER])).read(STG_CUSTOMER)
+def test_a_load_can_skip_the_row_groups_of_earlier_batches(spark, samples, warehouse, plan_of):
+    staging = Staging.in_folder(spark, str(samples / "sf0.001"))
+    for landed in (staging.before(CUTOVER), staging):
+        with warehouse.batch("intake") as batch:
+            intake = Intake(batch, landed, [STG_CUSTOMER])
+            intake.record()
+    rows = intake.new.read(STG_CUSTOMER)
     assert "GreaterThanOrEqual(_load_batch_id,2)" in plan_of(rows)
-    assert rows.count() == new.read(STG_CUSTOMER).count()
+    assert rows.count() == staging.since(CUTOVER).read(STG_CUSTOMER).count()
 
 
 def test_a_period_prunes_stored_partitions(spark, built_dir, plan_of):

@@ -1,10 +1,11 @@
 """Streams end in the same state as a batch over all rows, however those are cut and ordered."""
 
-import json
 from datetime import date, datetime
 from functools import partial
+from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,7 +19,7 @@ from salesmart.quality.cleansing import read_clean
 from salesmart.quality.feeds import ORDER_LINES
 from salesmart.quality.quarantine import REJECTED_RECORD
 from salesmart.sources.staging import STG_CUSTOMER, STG_INVENTORY, STG_ORDER_LINE, Staging
-from salesmart.streaming.change_log import CHANGE_LOG, MEMBER_STATUS, stream_changes
+from salesmart.streaming.change_log import MEMBER_STATUS, stream_changes
 from salesmart.streaming.follow import Inbox, follow
 from salesmart.streaming.history import stream_history, update_history
 from salesmart.streaming.sales import (
@@ -27,7 +28,17 @@ from salesmart.streaming.sales import (
     stream_sales_fact,
 )
 from salesmart.streaming.stock import STOCK_POSITIONS, stream_stock
-from tests.building import channel, customer, line, position, rows_of, stage, to_arrow, values
+from tests.building import (
+    channel,
+    customer,
+    line,
+    position,
+    rows_of,
+    stage,
+    to_arrow,
+    values,
+    write_rows,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -46,9 +57,9 @@ def arrive(warehouse, tmp_path):
     return run
 
 
-def newest_first(data_dir, table, count):
+def newest_first(data_dir, table, pieces):
     rows = pq.read_table(f"{data_dir}/{table.name}.parquet").sort_by([("_loaded_at", "descending")])
-    size = len(rows) // count + 1
+    size = len(rows) // pieces + 1
     return [rows.slice(start, size) for start in range(0, len(rows), size)]
 
 
@@ -149,20 +160,45 @@ def test_a_late_old_snapshot_does_not_replace_a_newer_one(arrive):
     assert values(stored.read(STOCK_POSITIONS), *columns) == [(date(2025, 10, 2), 10, False, True)]
 
 
+def test_stock_snapshots_in_reverse_order(data_dir, arrive, expected):
+    stored = arrive(stream_stock, *newest_first(data_dir, STG_INVENTORY, 3))
+    columns = "product_id, store_id, snapshot_date, quantity_on_hand"
+    assert_same_rows(
+        stored.read(STOCK_POSITIONS).select(columns.split(", ")).collect(),
+        expected(f"""
+            SELECT DISTINCT ON (product_id, store_id) {columns}
+            FROM valid_inventory WHERE year(snapshot_date) BETWEEN 2020 AND 2030
+            ORDER BY snapshot_date DESC, _loaded_at DESC, _load_batch_id DESC, _source_row_num DESC
+        """),
+    )
+
+
+def test_two_streams_share_a_warehouse(warehouse, tmp_path):
+    streams = {stream_sales_fact: line(), stream_history: customer()}
+    for table, row in streams.values():
+        write_rows(tmp_path / table.name / "0.parquet", table, [(table, row)])
+    running = [start(warehouse, Inbox(str(tmp_path / row[0].name))) for start, row in streams.items()]
+    for query in running:
+        query.awaitTermination()
+    assert values(warehouse.batch_log(), "batch_status") == ["SUCCESS", "SUCCESS"]
+    assert values(StoredStar(warehouse.snapshot()).sales("customer_id"), "customer_id") == ["C-A"]
+
+
 def test_inserts_updates_and_deletes_from_the_change_log(arrive):
+    positions = count()
+
     def changes(*entries):
-        rows = (
-            (
-                datetime(2025, 3, day),
-                day,
-                place,
-                table.name,
-                operation,
-                json.dumps(image, default=str),
-            )
-            for place, (day, operation, (table, image)) in enumerate(entries)
-        )
-        return to_arrow(CHANGE_LOG.schema, rows)
+        rows = [
+            {
+                "log_position": next(positions),
+                "committed_at": datetime(2025, 3, day),
+                "table_name": "customer" if table is STG_CUSTOMER else " order_line",
+                "operation": operation[0],
+                "row_image": {name: value for name, value in image.items() if name[0] != "_"},
+            }
+            for day, operation, (table, image) in entries
+        ]
+        return pa.Table.from_pylist(rows)
 
     key_only = {"order_number": "SO-2", "order_line_number": "1", "ordered_at": "2025-03-10"}
     stored = arrive(
@@ -182,6 +218,7 @@ def test_inserts_updates_and_deletes_from_the_change_log(arrive):
             (14, "INSERT", line("SO-5", ordered_at="2025-03-14")),
             (14, "INSERT", line("SO-6", quantity="0")),
             (15, "DELETE", customer()),
+            (15, "MERGE", line("SO-7")),
         ),
     )
     columns = ("order_number", "quantity", "customer_loyalty_tier")
@@ -191,4 +228,7 @@ def test_inserts_updates_and_deletes_from_the_change_log(arrive):
         ("SO-5", 3, "Gold"),
     ]
     assert values(stored.read(MEMBER_STATUS), "natural_id", "is_deleted") == [("C-A", True)]
-    assert values(stored.read(REJECTED_RECORD), "reject_rule") == ["orderline_quantity_non_zero"]
+    assert values(stored.read(REJECTED_RECORD), "reject_rule") == [
+        "change_entry_recognised",
+        "orderline_quantity_non_zero",
+    ]
