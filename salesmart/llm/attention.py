@@ -26,7 +26,7 @@ _SCORE_LIMIT = 30
 
 @dataclass(frozen=True)
 class Blocks:
-    """Texts padded to whole blocks: what is read and predicted at each of the tokens' ``places``."""
+    """Texts padded to whole blocks: what is read and predicted at the tokens' ``places``."""
 
     inputs: np.ndarray
     targets: np.ndarray

@@ -41,7 +41,8 @@ class Signer:
         while not signers or len(missed) > max(allowed_misses - 2 * math.sqrt(allowed_misses), 0):
             signers.append(signer := cls._random(random, width, _REPETITIONS_PER_TRY))
             missed = missed[(signer.sign(originals[missed]) != signer.sign(edited[missed])).all(0)]
-        return cls(width, *(np.vstack(part) for part in zip(*((s.coins, s.places) for s in signers))))
+        coins = np.vstack([signer.coins for signer in signers])
+        return cls(width, coins, np.vstack([signer.places for signer in signers]))
 
     @classmethod
     def _random(cls, random: np.random.Generator, width: int, repetitions: int) -> "Signer":
@@ -77,5 +78,6 @@ def _edited_pairs(
         shift = random.integers(-1, 2, (_TRIALS, 1))
         sources = np.clip(columns + shift * (columns >= place), 0, columns[-1])
         new = random.integers(1, 1 << 64, (_TRIALS, 1), np.uint64)
-        texts = np.where((columns == place) & (shift < 1), new, np.take_along_axis(texts, sources, 1))
+        shifted = np.take_along_axis(texts, sources, axis=1)
+        texts = np.where((columns == place) & (shift < 1), new, shifted)
     return originals, texts[:, :width]

@@ -40,7 +40,9 @@ _WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50)
 _LONGEST_PIECE = 59
 _SLICE_BYTES = 4 * 1024 * 1024
 _CELLS_AT_ONCE = 1 << 17
-_MATCHES = f"document {DOCUMENT_TYPE}, item_id bigint, item_words bigint, edits bigint, end_word bigint"
+_MATCHES = (
+    f"document {DOCUMENT_TYPE}, item_id bigint, item_words bigint, edits bigint, end_word bigint"
+)
 
 
 def find_contamination(
@@ -81,7 +83,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` with these settings finds no item."""
     found = find_contamination(docs, benchmark, **settings)
-    flagged = materialize(found.selectExpr("struct(doc_id, text_hash) document").distinct(), "flagged")
+    flagged = found.selectExpr("struct(doc_id, text_hash) AS document")
+    flagged = materialize(flagged.distinct(), "flagged")
     return unboxed(join_hot(boxed(docs, document=DOCUMENT), flagged, ["document"], "left_anti"))
 
 
@@ -193,7 +196,12 @@ class ItemIndex:
                     yield window, table.items[entry], window - table.offsets[entry]
 
     def _verify(
-        self, item: np.ndarray, start: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray
+        self,
+        item: np.ndarray,
+        start: np.ndarray,
+        words: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The edits and end of each item's best match near ``start`` in ``words[low:high]``."""
         lengths, margin = self.lengths[item], 2 * self.edits[item]

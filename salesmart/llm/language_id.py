@@ -139,11 +139,10 @@ def keep_identified(
     languages: Iterable[str] | None = None,
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """The rows, unchanged, whose main language is wanted (by default, any) and has ``min_share``."""
+    """The rows, unchanged, whose main language is wanted (or any) and has ``min_share``."""
     wanted = listed(map(literal, [None, *(model.languages if languages is None else languages)]))
-    return unboxed(
-        _judged(docs, model).where(f"verdict.lang_pred IN ({wanted}) AND verdict.score >= {min_share}")
-    )
+    is_kept = f"verdict.lang_pred IN ({wanted}) AND verdict.score >= {min_share}"
+    return unboxed(_judged(docs, model).where(is_kept))
 
 
 def _judged(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -177,9 +176,9 @@ def _judge(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
         [names.take(labels[starts]), firsts.astype(np.int32), sizes.astype(np.int32)],
         ["lang", "first", "words"],
     )
+    runs = pa.ListArray.from_arrays(span_offsets, runs)
     return pa.StructArray.from_arrays(
-        [names.take(best), shares.max(axis=1).clip(0, 1), pa.ListArray.from_arrays(span_offsets, runs)],
-        ["lang_pred", "score", "spans"],
+        [names.take(best), shares.max(axis=1).clip(0, 1), runs], ["lang_pred", "score", "spans"]
     )
 
 
@@ -187,10 +186,10 @@ def _sample(labelled: DataFrame, passages: int, characters: int, seed: int) -> p
     """Passages by language: those whose texts come first in a random order of their language."""
     # There is one row for each language.
     sizes = aggregate(labelled, ["lang"], texts="approx_count_distinct(text)").collect()
-    size = f"map({listed(f'{literal(lang)}, {texts}L' for lang, texts in sizes or [('', 0)])})[lang]"
+    entries = listed(f"{literal(lang)}, {texts}L" for lang, texts in sizes or [("", 0)])
     placed = with_columns(
         labelled,
-        place=f"shiftrightunsigned(xxhash64({seed}, text), 1) / pow(2, 63) * {size}",
+        place=f"shiftrightunsigned(xxhash64({seed}, text), 1) / pow(2, 63) * map({entries})[lang]",
         text=f"substr(text, greatest(length(text) - {characters}, 0) DIV 2 + 1, {characters})",
     )
     first = placed.where(f"place < {2 * passages}").distinct().orderBy("place", "lang", "text")

@@ -91,9 +91,8 @@ def scan_licenses(
         scanned.selectExpr("row", "posexplode(blocks) AS (block, tokens)"), sets, threshold
     )
     label = f"array({listed(map(literal, templates.values()))})[template]"
-    found = aggregate(
-        pairs, ["row"], found=f"sort_array(collect_set(struct(block, {label} AS label, containment)))"
-    )
+    match = f"struct(block, {label} AS label, containment)"
+    found = aggregate(pairs, ["row"], found=f"sort_array(collect_set({match}))")
     return scanned.join(found, "row", "left").selectExpr(
         "doc_id",
         "n_words",

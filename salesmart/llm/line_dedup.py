@@ -38,16 +38,13 @@ def drop_repeated_lines(
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     stretches = materialize(_stretches(docs), "stretches")
-    sequences = aggregate(
-        stretches,
-        ["symbols", "sizes"],
-        earliest="min(struct(document, line))",
-        copies="count(*)",
+    merged = aggregate(
+        stretches, ["symbols", "sizes"], earliest="min(struct(document, line))", copies="count(*)"
     )
-    sequences = materialize(with_columns(sequences, seq="monotonically_increasing_id()"), "sequences")
+    sequences = materialize(with_columns(merged, seq="monotonically_increasing_id()"), "sequences")
     verdicts = materialize(_judge(sequences, min_lines, min_bytes), "verdicts")
 
-    judged = join_hot(stretches.drop("sizes"), verdicts, ["symbols"], "inner", spread_by=["document"])
+    judged = join_hot(stretches, verdicts, ["symbols"], "inner", spread_by=["document"])
     offsets = "if(struct(document, line) = earliest, in_earliest, in_others)"
     per_document = aggregate(
         judged,
@@ -71,7 +68,7 @@ def _stretches(docs: DataFrame) -> DataFrame:
         .select("document", "line", "digest.*")
     )
     repeated = aggregate(lines, ["high", "low"], places="count(*)").where("places > 1")
-    ids = materialize(repeated.selectExpr("high", "low", "monotonically_increasing_id() symbol"), "ids")
+    ids = materialize(with_columns(repeated, symbol="monotonically_increasing_id()"), "ids")
     named = join_hot(lines, ids, ["high", "low"], "inner", spread_by=["document", "line"])
     stretch = "line - row_number() OVER (PARTITION BY document ORDER BY line)"
     return aggregate(
@@ -102,7 +99,8 @@ def _judge(sequences: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     runs = lcp_intervals(materialize(runs.drop("earliest", "depths"), "runs"))
     runs = materialize(runs.select("seq", "start", "depth", "interval", "place"), "intervals")
     firsts = aggregate(runs, ["depth", "interval"], first="min(place)", members="count(*)")
-    later = join_hot(runs, firsts.where("members > 1"), ["depth", "interval"], "inner", "place > first")
+    repeats = firsts.where("members > 1")
+    later = join_hot(runs, repeats, ["depth", "interval"], "inner", "place > first")
     covered = later.selectExpr("seq", "explode(sequence(start, start + depth - 1)) AS at")
     deleted = aggregate(covered, ["seq"], in_earliest="collect_set(at)")
 

@@ -111,7 +111,9 @@ def train_model(texts: DataFrame, vocabulary_size: int, training: Training) -> S
     return model
 
 
-def _take_turn(model: SubwordModel, texts: DataFrame, training: Training, rate: float) -> SubwordModel:
+def _take_turn(
+    model: SubwordModel, texts: DataFrame, training: Training, rate: float
+) -> SubwordModel:
     """The mean of the tasks' copies, each weighted by the tokens that it learnt from."""
     ends = np.cumsum([value.size for value in model.weights.values()])
     learn = partial(_train_copy, model=model, training=training, rate=rate)
@@ -163,7 +165,8 @@ def _train_copy(
     optimiser, random, tokens = Adam(model.weights, rate), np.random.default_rng(training.seed), 0
     for ids, offsets in slices:
         count = -(-np.diff(offsets) // _PASSAGE_TOKENS)
-        starts = np.repeat(offsets[:-1], count) + spans(np.zeros_like(count), count) * _PASSAGE_TOKENS
+        numbers = spans(np.zeros_like(count), count)
+        starts = np.repeat(offsets[:-1], count) + numbers * _PASSAGE_TOKENS
         lengths, order = np.diff(starts, append=len(ids)), random.permutation(len(starts))
         for batch in np.array_split(order, min(-(-len(ids) // training.batch_tokens), len(order))):
             chosen = ids[spans(starts[batch], lengths[batch])]

@@ -46,7 +46,8 @@ class Level:
             f"if({name} = {literal(branch)}, {round(weight * _WEIGHT_UNITS)}L, NULL)"
             for branch, weight in self.weights.items()
         )
-        return f"coalesce({listed([*listed_weights, f'{round(self.default_weight * _WEIGHT_UNITS)}L'])})"
+        default = f"{round(self.default_weight * _WEIGHT_UNITS)}L"
+        return f"coalesce({listed([*listed_weights, default])})"
 
 
 def mix_sources(

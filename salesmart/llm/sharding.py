@@ -101,8 +101,8 @@ def _scatter_large_groups(
     if not (large := is_large(weights)):
         return records, weights
     # Nothing tells these rows apart but a number, which must be stored to stay the same.
-    numbered = with_columns(records.where(large), key="xxhash64(key, monotonically_increasing_id())")
-    numbered = materialize(numbered, "repeats")
+    numbered_key = "xxhash64(key, monotonically_increasing_id())"
+    numbered = materialize(with_columns(records.where(large), key=numbered_key), "repeats")
     return (
         records.where(f"NOT {large}").unionByName(numbered),
         weights.where(f"NOT {large}").unionByName(_weigh(numbered)),

@@ -117,8 +117,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     first = "min(struct(document.doc_id IS NULL AS unnamed, document))"
     prints = materialize(aggregate(signed, ["fingerprint"], first=first, rows="count(*)"), "prints")
     linked = connected_components(close_pairs(prints, max_distance))
-    prints = prints.join(linked.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
-    prints = materialize(with_columns(prints, component="coalesce(component, fingerprint)"), "linked")
+    prints = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    prints = with_columns(prints.drop("size"), component="coalesce(component, fingerprint)")
+    prints = materialize(prints, "linked")
     components = aggregate(
         prints, ["component"], keeper="min(first).document", component_size="sum(rows)"
     )
@@ -149,10 +150,11 @@ def _join_variants(left: DataFrame, right: DataFrame, max_distance: int) -> Data
 
     def variants(entries: DataFrame, name: str, bit: int) -> DataFrame:
         kept = "mask ^ shiftleft(1L, wildcard)"
+        variant = f"xxhash64({kept}, fingerprint & ({kept}))"
         return (
             entries.selectExpr("*", "explode(sequence(low, high - 1)) AS wildcard")
             .where(f"wildcard = low OR getbit(fingerprint, wildcard) = {bit}")
-            .selectExpr(f"xxhash64({kept}, fingerprint & ({kept})) AS variant", f"fingerprint {name}")
+            .selectExpr(f"{variant} AS variant", f"fingerprint AS {name}")
         )
 
     return (

@@ -184,13 +184,14 @@ def _serialise(
         for page in batch.to_pylist():
             original = page["original"] or page
             response_id = _record_id(date, page["sha"], original["page_id"], original["url"])
+            digest = base64.b32encode(bytes.fromhex(page["sha"])).decode()
             headers = {
                 "WARC-Type": "response",
                 "WARC-Record-ID": response_id,
                 "WARC-Date": date,
                 "WARC-Target-URI": quote(page["url"], _URI_PUNCTUATION),
                 "WARC-Page-ID": page["page_id"],
-                "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(page["sha"])).decode(),
+                "WARC-Payload-Digest": f"sha1:{digest}",
                 "Content-Type": "application/http; msgtype=response",
             }
             if page["original"]:
@@ -238,7 +239,7 @@ def _parse(files: Iterable[pa.RecordBatch], segmented: bool) -> Iterator[pa.Reco
                     continue
                 head = {column: headers.get(name) for column, name in _HEADERS.items()}
                 rows.append({"head": {"archive": path, **head}, "block": block, "fault": fault})
-                size += len(block or b"") + len(path) + sum(map(len, headers.values()))
+                size += len(block) + len(path) + sum(map(len, headers.values()))
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RAW)
                     rows, size = [], 0
@@ -251,10 +252,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         "coalesce(head.origin_id, head.record_id, head.archive) AS origin",
         "try_cast(head.segment AS int) AS number",
         "*",
-    )
-    once = aggregate(
-        parts.repartition("origin"), ["origin", "number", "block"], head="min(head)", fault="max(fault)"
-    )
+    ).repartition("origin")
+    once = aggregate(parts, ["origin", "number", "block"], head="min(head)", fault="max(fault)")
     grouped = aggregate(
         once,
         ["origin"],
@@ -273,13 +272,9 @@ def _reassemble(segments: DataFrame) -> DataFrame:
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filled = (
-        batch.set_column(batch.schema.get_field_index("block"), "block", batch["block"].fill_null(b""))
-        for batch in batches
-    )
-    for batch in in_slices(filled, "block", _BATCH_BYTES):
-        head = batch["head"]
-        given = (head.field("record_type"), head.field("content_type"), batch["block"], batch["fault"])
+    for batch in in_slices(batches, "block", _BATCH_BYTES):
+        head, block = batch["head"], batch["block"]
+        given = (head.field("record_type"), head.field("content_type"), block, batch["fault"])
         decoded = zip(*map(_decode_block, *(column.to_pylist() for column in given)))
         yield pa.record_batch([head, batch["segments"], *map(list, decoded)], schema=_DECODED)
 

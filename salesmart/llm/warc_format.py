@@ -51,7 +51,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes | None, str | None]]:
+def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
     """The headers (names in lower case), block and fault of each record, gzipped or not.
 
     After bytes that are no record, reading resumes at the next version line.
@@ -68,12 +68,12 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes | None
                 yield record
             elif line.strip() and not is_skipping:
                 is_skipping = True
-                yield {}, None, "not a record"
+                yield {}, b"", "not a record"
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {}, None, "damaged compression"
+        yield {}, b"", "damaged compression"
 
 
-def _parse_record(stream: BinaryIO) -> tuple[dict[str, str], bytes | None, str | None]:
+def _parse_record(stream: BinaryIO) -> tuple[dict[str, str], bytes, str | None]:
     headers, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
@@ -83,10 +83,10 @@ def _parse_record(stream: BinaryIO) -> tuple[dict[str, str], bytes | None, str |
             name = name.strip().lower()
             headers[name] = value.strip(" \t")
     if not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
-        return headers, None, "bad content length"
+        return headers, b"", "bad content length"
     # Read in steps, so that a false length cannot claim more memory than the archive fills.
     parts, missing = [], int(headers["content-length"])
     while missing and (part := stream.read(min(missing, 1 << 24))):
         parts.append(part)
         missing -= len(part)
-    return (headers, None, "truncated record") if missing else (headers, b"".join(parts), None)
+    return (headers, b"", "truncated record") if missing else (headers, b"".join(parts), None)
