@@ -188,5 +188,8 @@ def _cluster(bigrams: np.ndarray, classes: int) -> np.ndarray:
     for _ in range(_CLUSTERING_PASSES):
         smoothed = profiles + 0.01
         assigned = np.argmax(bigrams @ np.log(smoothed / smoothed.sum(axis=1)[:, None]).T, axis=1)
+        # A class that has lost all its rows gets back the one that it began with.
+        emptied = np.setdiff1d(np.arange(len(profiles)), assigned[bigrams.any(axis=1)])
+        assigned[emptied + 1] = emptied
         profiles = (np.arange(len(profiles))[:, None] == assigned) @ bigrams
     return assigned
