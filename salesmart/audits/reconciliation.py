@@ -22,7 +22,9 @@ def audit_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row of every load as inserted, updated, unchanged, superseded or rejected."""
     staging = Staging.in_folder(spark, data_dir)
     profile = profile_loads(staging, EXTRACT_FEEDS).drop("outcomes")
-    fates = (count(staging, feed) for count in (_effects, superseded_rows) for feed in EXTRACT_FEEDS)
+    fates = (
+        count(staging, feed) for count in (_effects, superseded_rows) for feed in EXTRACT_FEEDS
+    )
     return aggregate(
         union_all([profile, *fates]),
         ["source_object", "load_date"],

@@ -40,7 +40,8 @@ def covering(stored: Snapshot, dimension: Dimension, members: DataFrame) -> Data
     """Members with ``valid_from`` as the first day for which they answer a lookup."""
     if not has_placeholders(stored, dimension):
         return members
-    return with_columns(members, valid_from=f"if(version_number = 1, {literal(date.min)}, valid_from)")
+    first_day = f"if(version_number = 1, {literal(date.min)}, valid_from)"
+    return with_columns(members, valid_from=first_day)
 
 
 def _mark(dimension: Dimension) -> str:

@@ -56,8 +56,8 @@ def apply_rows(batch: Batch, dimension: Dimension, staged: DataFrame, clean: Dat
 
     def has_late_rows() -> bool:
         overlap = f"load_date BETWEEN {literal(earliest)} AND {literal(known[1])}"
-        row = listed([*dimension.natural_key, *RECENCY])
-        sent, seen = (rows.where(overlap).selectExpr(f"struct({row}) row") for rows in (clean, logged))
+        row = f"struct({listed([*dimension.natural_key, *RECENCY])}) AS row"
+        sent, seen = (rows.where(overlap).selectExpr(row) for rows in (clean, logged))
         return earliest <= known[1] and not sent.join(seen, "row", "left_anti").isEmpty()
 
     def merge() -> None:
@@ -160,7 +160,8 @@ def _retell(
         untouched = stored.join(mentions.select(*key), key, "left_anti")
     standing = latest_per_key(logged, [*key, "load_date"], RECENCY)
     if dimension.is_versioned:
-        members = versions(dimension, observations(dimension, standing, F.expr(literal(first_load))))
+        observed = observations(dimension, standing, F.expr(literal(first_load)))
+        members = versions(dimension, observed)
     else:
         observed = standing.where(is_real(*key)).selectExpr(
             "*", "load_date AS effective_date", "load_date AS first_load_date"

@@ -23,10 +23,11 @@ def with_partitions(stored: Snapshot, fact: Fact, rows: DataFrame) -> DataFrame:
     """Add a fact's partition columns. A period, the unit of rewriting, is yyyyMMdd or yyyyMM00."""
     day, month = fact.day.key, month_of_key(fact.day.key)
     year = f"greatest({day} DIV 10000, {FIRST_PARTITION_YEAR})"
+    by_day = stored.marks.get(BY_DAY, False)
     values = {
         "year_partition": f"if({year} > {LAST_PARTITION_YEAR}, 'p_max', concat('p_', {year}))",
         fact.month_key: month,
-        fact.period_key: f"if({stored.marks.get(BY_DAY, False)} AND {day} > 0, {day}, {month} * 100)",
+        fact.period_key: f"if({by_day} AND {day} > 0, {day}, {month} * 100)",
     }
     return with_columns(rows, **{name: values[name] for name in fact.table.partition_by})
 

@@ -32,7 +32,7 @@ from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import IS_UNCHANGED, Batch, Snapshot
 
-_STOCK_FIGURES = ("quantity_on_hand", "quantity_on_order", "reorder_point", "inventory_value_amount")
+_STOCK_FIGURES = "quantity_on_hand quantity_on_order reorder_point inventory_value_amount".split()
 
 
 def load_sales(

@@ -76,7 +76,7 @@ def _restate(batch: Batch, fact: Fact, changes: DataFrame, first_days: dict[str,
 
     def concerned(role: Role) -> DataFrame:
         month = first_days[role.name].year * 10000 + first_days[role.name].month * 100
-        periods = [p for p in map(int, batch.partitions(table)) if p >= month or p == UNKNOWN_PERIOD]
+        periods = [p for p in map(int, batch.partitions(table)) if not UNKNOWN_PERIOD < p < month]
         rows = batch.read(table, periods).dropna(subset=prefix + role.dimension.natural_key[0])
         return join_hot(
             with_columns(rows, member=_member(role, prefix)),

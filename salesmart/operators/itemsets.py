@@ -68,7 +68,8 @@ def _pairs(
         "*", f"int(coalesce(ceil(size / {large_basket}), 1)) AS blocks"
     )
     kept = join_hot(sized, aside, member, "left").where("array_contains(aside, basket) IS NOT TRUE")
-    kept = materialize(kept.selectExpr("* EXCEPT (aside)", "aside IS NOT NULL has_aside"), "itemsets")
+    kept = kept.selectExpr("* EXCEPT (aside)", "aside IS NOT NULL AS has_aside")
+    kept = materialize(kept, "itemsets")
 
     candidates = aggregate(
         pairs_within(kept.where("has_aside"), group), [*member, "rarer"], shared="count(*)"

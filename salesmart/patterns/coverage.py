@@ -34,7 +34,7 @@ def promotion_coverage_unsold(
     star = StagedStar(staging)
     listings = materialize(_known_listings(star, staging.read(PROMOTION_LISTING)), "listings")
     days = listings.selectExpr("*", f"explode({calendar_days('start_date', 'end_date')}) AS day")
-    days = with_columns(with_columns(days, date_key=date_key("day")), month_key=month_of_key("date_key"))
+    days = with_columns(days, date_key=date_key("day"), month_key=month_of_key(date_key("day")))
     with Warehouse(spark, warehouse_dir).batch(PROMOTION_COVERAGE.name) as batch:
         batch.replace(PROMOTION_COVERAGE, days)
 

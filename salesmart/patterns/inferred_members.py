@@ -41,7 +41,8 @@ def dim_product_inferred(
         "category",
         "unit_cost",
     )
-    early = daily.join(products, "product_key").where("NOT is_filled OR sent_order_date < filled_date")
+    is_early = "NOT is_filled OR sent_order_date < filled_date"
+    early = daily.join(products, "product_key").where(is_early)
     figures = {
         "first_order_date": "min(sent_order_date)",
         "fact_rows": "sum(lines)",
@@ -64,9 +65,11 @@ def warehouse_placeholder_load(
         load_history(warehouse, staging, options=_WITH_PLACEHOLDERS)
     stored = load_increment(warehouse, staging, _WITH_PLACEHOLDERS)
     members = ["customer_id", "customer_version", "product_id", "product_version", "category"]
-    rest = "store_id promotion_id channel_id quantity unit_cost net_sales_amount gross_profit_amount"
-    sales = StoredStar(stored).sales("product_key", *SALES.grain, *members, *rest.split())
-    unfilled = PRODUCT.real_members(stored).where(IS_UNFILLED).selectExpr("product_key", "true AS bare")
+    amounts = ["quantity", "unit_cost", "net_sales_amount", "gross_profit_amount"]
+    rest = ["store_id", "promotion_id", "channel_id", *amounts]
+    sales = StoredStar(stored).sales("product_key", *SALES.grain, *members, *rest)
+    unfilled = PRODUCT.real_members(stored).where(IS_UNFILLED)
+    unfilled = unfilled.selectExpr("product_key", "true AS is_unfilled")
     return join_hot(sales, unfilled, ["product_key"], "left").selectExpr(
-        *SALES.grain, *members, "bare IS NOT NULL AS is_placeholder", *rest.split()
+        *SALES.grain, *members, "is_unfilled IS TRUE AS is_placeholder", *rest
     )

@@ -51,7 +51,9 @@ def fact_fates(batch: Batch, fact: Fact, offered: DataFrame) -> DataFrame:
     keyed = placed(batch, fact, offered)
     if fact is INVENTORY:
         keyed = resolve_keys(batch, fact, keyed)
-    keys = aggregate(keyed, [*fact.grain, "is_held"], rows="count(*)", resumed="count_if(is_resumed)")
+    keys = aggregate(
+        keyed, [*fact.grain, "is_held"], rows="count(*)", resumed="count_if(is_resumed)"
+    )
     return keys.selectExpr(
         f"'{fact.feed.source.name}' AS source_object",
         "sum(resumed) AS rows_resumed",

@@ -35,7 +35,10 @@ def archive_sales(warehouse: Warehouse, first_live_year: int) -> Batch:
 
 
 def fact_sales_archive(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_live_year: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_live_year: int = 2024,
 ) -> DataFrame:
     """Archive the earlier order years, run the next load, and show where each year's sales are.
 
@@ -52,10 +55,9 @@ def fact_sales_archive(
         for name, fact in (("live", SALES), ("archive", ARCHIVED_SALES))
     )
     view = publish_view(StoredStar(stored), "vw_sales_detail")
+    marked = (moved.selectExpr(year, "1 AS moved"), view.selectExpr("order_year", "1 AS shown"))
     return aggregate(
-        union_all(
-            [*located, moved.selectExpr(year, "1 AS moved"), view.selectExpr("order_year", "1 AS shown")]
-        ),
+        union_all([*located, *marked]),
         ["order_year"],
         location="max(location)",
         rows_moved="count(moved)",

@@ -111,8 +111,8 @@ def mart_refresh(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) ->
     Shows how the rollups move with a load; ``refresh_mart`` is the step to schedule.
     """
     staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark)
-    refreshes = []
-    for number, load in enumerate((partial(load_history, cutover=cutover), load_increment), start=1):
+    refreshes, loads = [], (partial(load_history, cutover=cutover), load_increment)
+    for number, load in enumerate(loads, start=1):
         load(warehouse, staging)
         refreshes.append(refresh_mart(warehouse).selectExpr(f"{number} AS refresh_number", "*"))
     return union_all(refreshes)
@@ -131,7 +131,7 @@ def mart_live_views(spark: SparkSession, data_dir: str, cutover: date = CUTOVER)
     newcomer = spark.newSession()
     attach_mart(newcomer, warehouse.root.path)
     stages.append(_view_totals(newcomer))
-    return union_all(rows.selectExpr(f"{n} AS stage", "*") for n, rows in enumerate(stages, start=1))
+    return union_all(rows.selectExpr(f"{n} AS stage", "*") for n, rows in enumerate(stages, 1))
 
 
 def _view_totals(session: SparkSession) -> DataFrame:

@@ -101,7 +101,7 @@ class Load:
         batch = self.batch
         offered = {fact: self._offered(fact) for fact in FACTS}
         batch.marks[_HELD_BACK_FROM] = self.cutover and self.cutover.isoformat()
-        steps = [partial(step, offered) for step in (self._load_facts, self._account_for_clean_rows)]
+        steps = [partial(self._load_facts, offered), partial(self._account_for_clean_rows, offered)]
         run_together(batch.spark, [*steps, self.validation.account])
 
     def _load_dimensions(self) -> None:
@@ -117,7 +117,9 @@ class Load:
         batch, clean = self.batch, fact.feed.clean_table
 
         def is_held(cutover: date | str | None) -> str:
-            return f"order_date >= DATE'{cutover}'" if cutover and fact is SALES else str(bool(cutover))
+            if not cutover:
+                return "false"
+            return f"order_date >= DATE'{cutover}'" if fact is SALES else "true"
 
         resumed = batch.before.read(clean).where(is_held(batch.marks.get(_HELD_BACK_FROM)))
         if fact is SALES and batch.last_written(RECOVERED_LINES) > batch.before.last_written(clean):

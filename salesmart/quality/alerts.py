@@ -40,7 +40,7 @@ def dq_sla_alerts(
     """
     staging = Staging.in_folder(spark, data_dir).where(f"date(_loaded_at) <= {literal(as_of)}")
     loads = materialize(profile_loads(staging, EXTRACT_FEEDS).drop("outcomes"), "loads")
-    # A load without rows, on the eve of the first real one, stands for the time before a feed's own.
+    # A load without rows, on the eve of the very first, stands for the time before a feed's own.
     names = listed(literal(feed.source.name) for feed in EXTRACT_FEEDS)
     eve = loads.selectExpr("min(load_date) - 1 AS load_date").dropna()
     beginnings = eve.selectExpr("*", f"explode(array({names})) AS source_object")
@@ -55,7 +55,7 @@ def dq_sla_alerts(
         rejects=f"if(rows_read - rows_valid > rows_read * {rate}, load_date, NULL)",
     ).unpivot(["source_object", "last_day"], ["stale", "rejects"], "alert_type", "first_day")
 
-    # Spans that follow without a gap end equally far from the days that they and earlier ones cover.
+    # Within a run of spans, a span's last day less all days covered so far stays the same.
     alert = ["source_object", "alert_type"]
     length = "datediff(last_day, first_day) + 1"
     covered = f"sum({length}) OVER (PARTITION BY {listed(alert)} ORDER BY first_day)"

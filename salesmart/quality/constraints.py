@@ -98,7 +98,9 @@ def check_batch(batch: Batch) -> None:
 
 def _out_of_range(batch: Batch) -> list[DataFrame]:
     by_table = RANGE_CONSTRAINTS | {ARCHIVED_SALES.table: RANGE_CONSTRAINTS[SALES.table]}
-    return [batch.written(table).where(" OR ".join(each.values())) for table, each in by_table.items()]
+    return [
+        batch.written(table).where(" OR ".join(each.values())) for table, each in by_table.items()
+    ]
 
 
 def _repeated_keys(batch: Batch) -> list[DataFrame]:
@@ -109,7 +111,9 @@ def _repeated_keys(batch: Batch) -> list[DataFrame]:
 
 
 def _several_current(batch: Batch) -> list[DataFrame]:
-    return [_repeated(batch.read(each.table, [True]), each.natural_key) for each in (CUSTOMER, PRODUCT)]
+    return [
+        _repeated(batch.read(each.table, [True]), each.natural_key) for each in (CUSTOMER, PRODUCT)
+    ]
 
 
 def _repeated(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:

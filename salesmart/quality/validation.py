@@ -93,12 +93,13 @@ class Validation:
         if feed is not ORDER_LINES:
             batch.replace(feed.clean_table, read_clean(self.staging, feed))
             return
+        raw = {to: f"if(reject_rule IS NULL, NULL, {name})" for to, name in _RAW_COLUMNS.items()}
         judged = judge(feed, self.staging.read(feed.source)).selectExpr(
             *(f"{column.expression} AS {column.name}" for column in feed.columns),
             "load_date",
             "source_system",
             *RECENCY,
-            *(f"if(reject_rule IS NULL, NULL, {name}) AS {raw}" for raw, name in _RAW_COLUMNS.items()),
+            *named(raw),
             "reject_rule IS NOT NULL AS is_rejected",
         )
         batch.replace(_JUDGED_LINES, judged)

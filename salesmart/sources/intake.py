@@ -62,8 +62,9 @@ class Intake:
                 batch.count(rows_read=0 if is_counted else taken)
 
     def _landings(self) -> DataFrame:
+        landed = (_identified(table, self._landed(table)).select(_ROW) for table in self.tables)
         seen = aggregate(
-            union_all(_identified(table, self._landed(table)).select(_ROW) for table in self.tables),
+            union_all(landed),
             _LANDING,
             seen_count="count(*)",
             seen_checksum="bit_xor(xxhash64(source_file, source_row_num))",

@@ -16,7 +16,10 @@ from tests.building import rows_of, to_arrow
 from tests.comparing import assert_matches_sql, connect
 from tests.odd_rows import odd_rows
 
-SOURCE_TABLES = ("lineitem", "orders", "customer", "nation", "region")
+SOURCE_TABLES = ("lineitem", "orders", "customer", "nation", "region", "part", "supplier")
+
+# Tests run many small plans once each, on which the JVM's optimising compiler is wasted.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +30,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many small plans once each, on which the optimising compiler is wasted.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

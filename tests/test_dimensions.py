@@ -120,7 +120,7 @@ def test_a_second_change_on_the_same_day_amends_the_open_version(warehouse):
 def test_a_correction_on_the_same_day_undoes_the_version(warehouse):
     load(warehouse, CUSTOMER, customer(), customer(loaded="2025-10-01T01:00", loyalty_tier="Gold"))
     stored = load(warehouse, CUSTOMER, customer(loaded="2025-10-01T02:00"))
-    assert values(stored, "version_number", "loyalty_tier", "valid_to") == [(1, "Silver", HIGH_DATE)]
+    assert values(stored, "version_number", "loyalty_tier", "is_current") == [(1, "Silver", True)]
 
 
 def test_only_a_changed_store_is_stamped_again(warehouse):

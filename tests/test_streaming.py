@@ -177,7 +177,9 @@ def test_two_streams_share_a_warehouse(warehouse, tmp_path):
     streams = {stream_sales_fact: line(), stream_history: customer()}
     for table, row in streams.values():
         write_rows(tmp_path / table.name / "0.parquet", table, [(table, row)])
-    running = [start(warehouse, Inbox(str(tmp_path / row[0].name))) for start, row in streams.items()]
+    running = [
+        start(warehouse, Inbox(str(tmp_path / row[0].name))) for start, row in streams.items()
+    ]
     for query in running:
         query.awaitTermination()
     assert values(warehouse.batch_log(), "batch_status") == ["SUCCESS", "SUCCESS"]
