@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import aggregate, listed, literal, with_columns
 from salesmart.llm.batches import folded_words, in_slices, mixed, offsets_of, sum_rows
-from salesmart.llm.corpus import TEXT, boxed, unboxed
+from salesmart.llm.corpus import TEXT, unboxed
 from salesmart.llm.crf import Chain
 
 UNDETERMINED = "und"
@@ -25,8 +25,8 @@ SAMPLE_PASSAGES = 4_000
 PASSAGE_CHARACTERS = 1_000
 LEXICON_WORDS = 2_000
 TRAINING_STEPS = 80
-# A document is kept if its main language has this share; a text in two languages always has.
-MIN_SHARE = 0.4
+# A document is kept if its main language has this share, which leaves room for long quotations.
+MIN_SHARE = 0.6
 
 _SEPARATOR = r"[^\p{L}\p{M}]+\p{M}*|^\p{M}+"
 _FEATURE_BITS = 18
@@ -37,9 +37,7 @@ _MEAN_SPAN_WORDS = 20
 _LEARNING_RATE = 0.1
 _LABEL_BYTES_PER_SLICE = 8 * 1024 * 1024
 _LETTERS_AT_ONCE = 1 << 18
-_VERDICT = (
-    "lang_pred string, score double, spans array<struct<lang: string, first: int, words: int>>"
-)
+_GUESS = "lang_pred string, score double, spans array<struct<lang: string, first: int, words: int>>"
 
 
 @dataclass(frozen=True)
@@ -130,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. Columns with one of the three names are replaced.
     """
     names = ("lang_pred", "score", "spans")
-    return unboxed(_judged(docs, model), **{name: f"verdict.{name}" for name in names})
+    return unboxed(_judged(docs, model), **{name: f"guess.{name}" for name in names})
 
 
 def keep_identified(
@@ -141,19 +139,19 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose main language is wanted (or any) and has ``min_share``."""
     wanted = listed(map(literal, [None, *(model.languages if languages is None else languages)]))
-    is_kept = f"verdict.lang_pred IN ({wanted}) AND verdict.score >= {min_share}"
+    is_kept = f"guess.lang_pred IN ({wanted}) AND guess.score >= {min_share}"
     return unboxed(_judged(docs, model).where(is_kept))
 
 
 def _judged(docs: DataFrame, model: LanguageModel) -> DataFrame:
     limit = _LABEL_BYTES_PER_SLICE // max(len(model.languages), 4)
 
-    @F.arrow_udf(_VERDICT)
-    def verdict(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_GUESS)
+    def guess(texts: pa.Array) -> pa.Array:
         slices = in_slices([pa.record_batch({"text": texts})], "text", limit)
         return pa.concat_arrays([_judge(model, part["text"]) for part in slices])
 
-    return docs.select(F.struct("*").alias("row"), verdict(F.expr(TEXT)).alias("verdict"))
+    return docs.select(F.struct("*").alias("row"), guess(F.expr(TEXT)).alias("guess"))
 
 
 def _judge(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
