@@ -123,7 +123,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     components = aggregate(
         prints, ["component"], keeper="min(first).document", component_size="sum(rows)"
     )
-    named = join_hot(prints.select("fingerprint", "component"), components, ["component"], "inner")
+    named = join_hot(prints, components, ["component"], "inner", spread_by=["fingerprint"])
     return join_hot(signed, named, ["fingerprint"], "inner", spread_by=["document"])
 
 
