@@ -42,9 +42,9 @@ def drop_repeated_lines(
         stretches, ["symbols", "sizes"], earliest="min(struct(document, line))", copies="count(*)"
     )
     sequences = materialize(with_columns(merged, seq="monotonically_increasing_id()"), "sequences")
-    verdicts = materialize(_judge(sequences, min_lines, min_bytes), "verdicts")
+    repeats = materialize(_judge(sequences, min_lines, min_bytes), "repeats")
 
-    judged = join_hot(stretches, verdicts, ["symbols"], "inner", spread_by=["document"])
+    judged = join_hot(stretches, repeats, ["symbols"], "inner", spread_by=["document"])
     offsets = "if(struct(document, line) = earliest, in_earliest, in_others)"
     per_document = aggregate(
         judged,

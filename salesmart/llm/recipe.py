@@ -8,7 +8,7 @@ SHARDS = 24
 
 # The sources of each domain; every other source is general web text.
 DOMAINS = {
-    "reference": ("src1", "src2", "src3", "src4"),
+    "books": ("src1", "src2", "src3", "src4"),
     "news": ("src5", "src6", "src7", "src8", "src9"),
     "forums": ("src10", "src11", "src12", "src13", "src14"),
 }
@@ -21,7 +21,7 @@ _DOMAIN_CASES = " ".join(
 MIXTURE = (
     Level(
         f"CASE {_DOMAIN_CASES} ELSE 'web' END",
-        {"web": 0.4, "reference": 0.25, "news": 0.2, "forums": 0.15},
+        {"web": 0.4, "books": 0.25, "news": 0.2, "forums": 0.15},
     ),
     Level("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, default_weight=0.05),
     Level("source"),

@@ -3,7 +3,7 @@
 Every record gets a 64-bit key. Keys are sampled in proportion to the records' sizes, and quantiles
 of the sample cut the key space into ranges. The ranges are measured exactly; one that is too large
 for a task, or that would overfill its shard, is sampled and cut again. A shard is a run of ranges.
-Only splitters and range totals reach the driver.
+Only splitters and range totals are collected.
 """
 
 import math

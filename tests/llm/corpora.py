@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for their own columns.
-CLASHING = "row document words key size path tokens lines removed verdict span `odd.name`".split()
+CLASHING = "row document words key size path tokens lines removed guess span `odd.name`".split()
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
