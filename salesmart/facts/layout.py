@@ -32,14 +32,14 @@ def with_partitions(stored: Snapshot, fact: Fact, rows: DataFrame) -> DataFrame:
     return with_columns(rows, **{name: values[name] for name in fact.table.partition_by})
 
 
-def is_archived(first_live_year: int) -> str:
-    """True for the sales of earlier years. Those without a known day stay live."""
-    return f"order_date_key BETWEEN 1 AND {first_live_year * 10000}"
+def has_periods(stored: Snapshot) -> bool:
+    """Whether any table is stored by period, after which their length can no longer change."""
+    return any("_period_key=" in leaves[0] for leaves in stored.folders.values() if leaves)
 
 
 def by_location(stored: Snapshot, lines: DataFrame) -> dict[Fact, DataFrame]:
-    """Rows with an ``order_date_key``, split by the sales table that they belong in."""
+    """Dated rows, split by the sales table they belong in. Those without a known day stay live."""
     if not (year := stored.marks.get(FIRST_LIVE_YEAR)):
         return {SALES: lines}
-    archived = is_archived(year)
+    archived = f"order_date_key BETWEEN 1 AND {year * 10000}"
     return {SALES: lines.where(f"NOT {archived}"), ARCHIVED_SALES: lines.where(archived)}

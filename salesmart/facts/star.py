@@ -7,7 +7,6 @@ warehouse or straight on staging; both give the same rows.
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession

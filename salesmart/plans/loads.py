@@ -14,7 +14,7 @@ from salesmart.dimensions.calendar import CALENDAR_SPAN
 from salesmart.dimensions.inferred import add_placeholders, has_placeholders
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import CUSTOMER, DATE, DIMENSIONS, PRODUCT, STORE, Dimension
-from salesmart.facts.layout import BY_DAY
+from salesmart.facts.layout import BY_DAY, has_periods
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import ARCHIVED_SALES, FACTS, INVENTORY, SALES, STORED_FACTS, Fact
 from salesmart.facts.restating import restate_facts
@@ -73,7 +73,7 @@ class Load:
         self.validation = Validation(batch, self.intake.new)
         if batch.last_key(DATE.table) <= 0:
             batch.marks[CALENDAR_SPAN] = [day.isoformat() for day in options.calendar]
-        if not any(batch.holds(fact.table) for fact in STORED_FACTS):
+        if not has_periods(batch):
             is_large = self.intake.landed_rows(SALES.feed.source) >= LINES_FOR_DAILY_FILES
             batch.marks[BY_DAY] = is_large if options.by_day is None else options.by_day
 
