@@ -86,7 +86,7 @@ def _judge(sequences: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """
 
     def counts(start: str, depth: str) -> str:
-        size = f"aggregate(slice(sizes, {start} + 1, {depth}), 0L, (total, size) -> total + size)"
+        size = f"aggregate(sequence(0, {depth} - 1), 0L, (sum, at) -> sum + sizes[{start} + at])"
         return f"({depth} >= {min_lines} OR {size} >= {min_bytes})"
 
     suffixes = suffix_array(sequences)
@@ -100,7 +100,7 @@ def _judge(sequences: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     runs = materialize(runs.select("seq", "start", "depth", "interval", "place"), "intervals")
     firsts = aggregate(runs, ["depth", "interval"], first="min(place)", members="count(*)")
     repeats = firsts.where("members > 1")
-    later = join_hot(runs, repeats, ["depth", "interval"], "inner", "place > first")
+    later = join_hot(runs, repeats, ["depth", "interval"], "inner", "place > first", ["place"])
     covered = later.selectExpr("seq", "explode(sequence(start, start + depth - 1)) AS at")
     deleted = aggregate(covered, ["seq"], in_earliest="collect_set(at)")
 
@@ -127,7 +127,9 @@ def _delete_lines(docs: DataFrame, deletions: DataFrame) -> DataFrame:
     )
     everywhere = "sequence(0, size(lines) - 1)"
     rows = with_columns(rows, filled=f"filter({everywhere}, at -> {_is_filled('lines[at]')})")
-    kept = f"array_except({everywhere}, transform(removed, line -> filled[line]))"
+    # Bound to a variable, the list is built once per row even if the optimizer inlines it.
+    cut = "transform(array(filled), places -> transform(removed, line -> places[line]))[0]"
+    kept = f"array_except({everywhere}, {cut})"
     firsts = "filter(removed, (line, n) -> NOT get(removed, n - 1) <=> line - 1)"
     lasts = "filter(removed, (line, n) -> NOT get(removed, n + 1) <=> line + 1)"
     return unboxed(

@@ -76,5 +76,11 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_very_long_copy_is_cut_in_one_run(spark):
+    many = "\n".join(map(str, range(30_000)))
+    result = drop_repeated_lines(documents(spark, [(1, many), (2, f"head\n{many}\ntail")]))
+    assert sorted(result.select("doc_id", "text").collect()) == [(1, many), (2, "head\ntail")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
