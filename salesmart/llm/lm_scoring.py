@@ -75,7 +75,8 @@ def score_documents(
     scores = encoded.select("row", "ids").mapInArrow(
         score, "row bigint, score double, n_subwords bigint"
     )
-    rare = join_hot(encoded.selectExpr("row", "explode(rare) AS word"), counts, ["word"], "inner")
+    rare = encoded.selectExpr("row", "explode(rare) AS word")
+    rare = join_hot(rare, counts, ["word"], "inner", spread_by=["row"])
     rare = aggregate(rare, ["row"], rare_known="count(*)", rare_logs="sum(log10(n + 1))")
     numerators = f"log_counts + coalesce(rare_logs, 0) + log10({ends + 1})"
     return (

@@ -165,11 +165,12 @@ def _responses_and_revisits(pages: DataFrame) -> DataFrame:
     counted = aggregate(captures, ["content"], original=latest, captures="count(*)")
     repeated = materialize(counted.where("captures > 1").drop("captures"), "repeated")
 
-    marked = join_hot(pages, repeated, ["content"], "left")
+    marked = join_hot(pages, repeated, ["content"], "left", spread_by=["page_id", "url"])
     originals = marked.where("(page_id, url) = (original.page_id, original.url)")
     originals = originals.dropDuplicates(["content"])
     digests = originals.selectExpr("content", "original", "sha1(payload) AS sha")
-    revisits = join_hot(captures, digests, ["content"], "inner", "capture <> original.capture")
+    is_other = "capture <> original.capture"
+    revisits = join_hot(captures, digests, ["content"], "inner", is_other, spread_by=["capture"])
     responses = marked.where("original IS NULL").unionByName(originals).drop("original")
     return union_all(
         [with_columns(responses, sha="sha1(payload)"), with_columns(revisits, payload="X''")]
