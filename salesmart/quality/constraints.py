@@ -125,7 +125,8 @@ def _orphans(batch: Batch) -> list[DataFrame]:
         batch.replaced(each.table).join(batch.written(each.table), each.key, "left_anti").select()
         for each in DIMENSIONS
     )
-    read = batch.read if union_all(lost).count() else batch.written
+    had_facts = any(batch.before.holds(fact.table) for fact in STORED_FACTS)
+    read = batch.read if had_facts and union_all(lost).count() else batch.written
 
     def orphans(fact: Fact) -> DataFrame:
         rows = read(fact.table).select(*(role.key for role in fact.roles))

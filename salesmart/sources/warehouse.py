@@ -66,6 +66,7 @@ class Snapshot:
         self.batch_id = batch_id
         self.folders = folders
         self.marks = marks
+        self._opened: dict[tuple, DataFrame] = {}
 
     def holds(self, table: Table) -> bool:
         """Whether any files are stored for the table."""
@@ -88,8 +89,12 @@ class Snapshot:
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that the table has, or had in another snapshot."""
-        if not folders:
-            return table.empty(self.spark)
+        # A written folder never changes, so the same ones need to be listed only once.
+        if (name := (table, frozenset(folders))) not in self._opened:
+            self._opened[name] = self._open(table, folders) if folders else table.empty(self.spark)
+        return self._opened[name]
+
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         base = f"{self.root.path}/{table.layer}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
         undeclared = {part.partition("=")[0] for part in folders[0].split("/")} - set(table.types)
@@ -102,6 +107,7 @@ class Batch(Snapshot):
     def __init__(self, before: Snapshot, batch_id: int, name: str) -> None:
         super().__init__(before.spark, before.root, batch_id, {**before.folders}, {**before.marks})
         self.before = before
+        self._opened = before._opened
         self.name = name
         self.source_system = SYSTEM
         self.started_at = datetime.now(timezone.utc)
