@@ -95,12 +95,13 @@ def train_model(texts: DataFrame, vocabulary_size: int, training: Training) -> S
     count_bigrams = partial(_count_bigrams, rows=rows, size=training.embeddings)
     bigrams = _summed(texts, count_bigrams, training.embeddings**2).reshape(training.embeddings, -1)
     classes = np.unique(_cluster(bigrams, training.classes)[rows], return_inverse=True)[1]
-    # One more of each subword leaves none impossible.
-    class_counts = np.bincount(classes, counts + 1)
+    # No subword may be impossible, but thousands of unseen ones must not outweigh their class.
+    smoothed = counts + 0.01
+    class_counts = np.bincount(classes, smoothed)
     weights = initial_weights(
         training.embeddings, training.width, class_counts / class_counts.sum(), training.seed
     )
-    model = SubwordModel(rows, classes, np.log((counts + 1) / class_counts[classes]), weights)
+    model = SubwordModel(rows, classes, np.log(smoothed / class_counts[classes]), weights)
 
     tasks = max(math.ceil(counts.sum() / training.turns / training.task_tokens), 1)
     turns = training.epochs * training.turns
