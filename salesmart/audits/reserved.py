@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.audits.constraints import require_none
 from salesmart.dimensions.loading import load_dimensions, seed_reserved_members
 from salesmart.dimensions.model import DIMENSIONS, PROMOTION, RESERVED, Reserved
-from salesmart.facts.loading import resolve_keys
+from salesmart.facts.loading import placed, resolve_keys
 from salesmart.facts.model import SALES, Role
+from salesmart.facts.rows import with_revenue
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
+from salesmart.operators.latest import latest_per_key
 from salesmart.quality.cleansing import read_clean
 from salesmart.sources.staging import Staging
+from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Snapshot, Warehouse
 
 
@@ -69,7 +72,9 @@ def dim_reserved_members(
         load_dimensions(batch, staging)
         seed_reserved_members(batch)
         check_reserved_members(batch)
-    return reserved_member_usage(resolve_keys(batch, SALES, read_clean(staging, SALES.feed)))
+    sent = placed(batch, SALES, read_clean(staging, SALES.feed))
+    standing = with_revenue(latest_per_key(sent, SALES.grain, RECENCY))
+    return reserved_member_usage(resolve_keys(batch, SALES, standing, sent))
 
 
 def _member_name(role: Role, member: Reserved) -> str:

@@ -18,9 +18,6 @@ from tests.odd_rows import odd_rows
 
 SOURCE_TABLES = ("lineitem", "orders", "customer", "nation", "region", "part", "supplier")
 
-# Tests run many small plans once each, on which the JVM's optimising compiler is wasted.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,7 +27,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
