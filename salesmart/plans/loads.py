@@ -4,6 +4,7 @@ A load takes every staged row that no successful load has taken. The record of t
 with the data, so after a failure the same call is all the repair there is.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.dimensions.calendar import CALENDAR_SPAN
 from salesmart.dimensions.inferred import add_placeholders, has_placeholders
 from salesmart.dimensions.loading import load_dimensions
-from salesmart.dimensions.model import CUSTOMER, DATE, DIMENSIONS, PRODUCT, STORE, Dimension
+from salesmart.dimensions.model import (
+    CUSTOMER,
+    DATE,
+    DIMENSIONS,
+    ORDER_JUNK,
+    PRODUCT,
+    STORE,
+    Dimension,
+)
 from salesmart.facts.layout import BY_DAY, has_periods
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import ARCHIVED_SALES, FACTS, INVENTORY, SALES, STORED_FACTS, Fact
@@ -58,6 +67,7 @@ class Load:
 
     With a ``cutover`` it sees only what landed before that day, and holds back all inventory and
     the order lines dated from that day on. The next load takes those from the stored clean tables.
+    A load without rows to take only looks at the order flags and its options.
     """
 
     def __init__(
@@ -71,6 +81,11 @@ class Load:
         tables = [feed.source for feed in (*EXTRACT_FEEDS, *LIST_FEEDS)]
         self.intake = Intake(batch, staging.before(cutover) if cutover else staging, tables)
         self.validation = Validation(batch, self.intake.new)
+        self.is_idle = has_been_loaded(batch.before) and not (
+            any(map(self.intake.landed_rows, tables))
+            or batch.marks.get(_HELD_BACK_FROM)
+            or _has_recovered_lines(batch.before)
+        )
         if batch.last_key(DATE.table) <= 0:
             batch.marks[CALENDAR_SPAN] = [day.isoformat() for day in options.calendar]
         if not has_periods(batch):
@@ -86,10 +101,13 @@ class Load:
     def prepare(self) -> None:
         """Write the clean tables and bring the dimensions up to date."""
         batch = self.batch
+        if self.is_idle:
+            self._load_dimensions([ORDER_JUNK])
+            return
         run_together(
             batch.spark,
             [
-                self._load_dimensions,
+                partial(self._load_dimensions, DIMENSIONS),
                 partial(self.validation.clean, FACT_FEEDS),
                 partial(quarantine_feeds, batch, self.intake.new, LIST_FEEDS, REJECTED_LIST_ENTRY),
                 self.intake.record,
@@ -99,15 +117,18 @@ class Load:
     def complete(self) -> None:
         """Load the facts, and write the quarantine, the quality log and the row accounts."""
         batch = self.batch
+        if self.is_idle:
+            restate_facts(batch)
+            return
         offered = {fact: self._offered(fact) for fact in FACTS}
         batch.marks[_HELD_BACK_FROM] = self.cutover and self.cutover.isoformat()
         steps = [partial(self._load_facts, offered), partial(self._account_for_clean_rows, offered)]
         run_together(batch.spark, [*steps, self.validation.account])
 
-    def _load_dimensions(self) -> None:
+    def _load_dimensions(self, dimensions: Sequence[Dimension]) -> None:
         batch = self.batch
-        self.validation.clean(MASTER_FEEDS)
-        load_dimensions(batch, self.intake.new)
+        self.validation.clean(each.feed for each in dimensions if each.feed in MASTER_FEEDS)
+        load_dimensions(batch, self.intake.new, dimensions)
         if self.options.placeholders and not has_placeholders(batch, PRODUCT):
             sales = union_all(batch.read(fact.table) for fact in (SALES, ARCHIVED_SALES))
             add_placeholders(batch, PRODUCT, sales.selectExpr("sent_product_id AS product_id"))
@@ -122,7 +143,7 @@ class Load:
             return f"order_date >= DATE'{cutover}'" if fact is SALES else "true"
 
         resumed = batch.before.read(clean).where(is_held(batch.marks.get(_HELD_BACK_FROM)))
-        if fact is SALES and batch.last_written(RECOVERED_LINES) > batch.before.last_written(clean):
+        if fact is SALES and _has_recovered_lines(batch.before):
             resumed = union_all([resumed, batch.read(RECOVERED_LINES)])
         return union_all(
             with_columns(rows, is_resumed=str(rows is resumed), is_held=is_held(self.cutover))
@@ -223,6 +244,10 @@ def warehouse_incremental_load(
     )
 
 
+def _has_recovered_lines(stored: Snapshot) -> bool:
+    return stored.last_written(RECOVERED_LINES) > stored.last_written(SALES.feed.clean_table)
+
+
 def _dimension_changes(batch: Batch, dimension: Dimension) -> DataFrame:
     history = "valid_to" if dimension.is_versioned else "last_changed_date"
     content = f"struct({listed(dimension.feed.column_names)}, {history})"
