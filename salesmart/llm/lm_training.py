@@ -6,6 +6,7 @@ turn, every task trains a copy on its part of that turn's texts, and Spark avera
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from salesmart.functions.expressions import aggregate
 from salesmart.llm.attention import STRIDE, Adam, Blocks, Pass, Weights, initial_weights
 from salesmart.llm.batches import in_slices, offsets_of, spans, sum_rows
 
@@ -26,6 +26,7 @@ _SLICE_BYTES = 2 * 1024 * 1024
 _SCORED_AT_ONCE = 4_096
 _PASSAGE_TOKENS = 16 * STRIDE
 _CLUSTERING_PASSES = 15
+_TREE_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -129,17 +130,30 @@ def _take_turn(
 
 
 def _summed(texts: DataFrame, vector_of: Callable[..., np.ndarray], size: int) -> np.ndarray:
-    """The sum over all tasks of a vector, of fixed size, that each makes from its texts."""
+    """The sum over all tasks of a vector, of fixed size, that each makes from its texts.
 
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(unpack_ids(part["ids"]) for part in in_slices(batches, "ids", _SLICE_BYTES))
-        places = np.flatnonzero(vector)
-        yield pa.record_batch({"place": places, "value": vector[places]})
+    Each vector is one row, and rows are added up a tree, so that no task receives more than a few.
+    """
+
+    def pack(vector: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"vector": [zlib.compress(vector, level=1)]})
+
+    def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        rows = (zlib.decompress(row.as_py()) for batch in batches for row in batch["vector"])
+        return sum(map(np.frombuffer, rows), np.zeros(size))
+
+    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = in_slices(batches, "ids", _SLICE_BYTES)
+        yield pack(vector_of(unpack_ids(part["ids"]) for part in slices))
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pack(add(batches))
 
-    parts = texts.select("ids").mapInArrow(entries, "place bigint, value double")
-    sums, total = aggregate(parts, ["place"], value="sum(value)").toArrow(), np.zeros(size)
-    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return total
+    vectors = texts.select("ids").mapInArrow(make, "vector binary")
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _TREE_FAN_IN)
+    while tasks := tasks // _TREE_FAN_IN:
+        vectors = vectors.repartition(tasks + 1).mapInArrow(combine, vectors.schema)
+    return add(vectors.toArrow().to_batches())
 
 
 def _count_subwords(slices: Iterable[tuple], size: int) -> np.ndarray:
