@@ -60,11 +60,12 @@ def drop_near_duplicates(
     It is the row with the smallest id; a null id comes last, and a hash of the text breaks ties.
     """
     keepers = _grouped(docs, shingle_words, max_distance).where("document = keeper")
+    # An inner join on a key of exactly the stored type shares the window's shuffle of the texts.
     once = with_columns(
-        boxed(docs, document=DOCUMENT),
+        boxed(docs, document=f"CAST({DOCUMENT} AS {DOCUMENT_TYPE})"),
         repeat="row_number() OVER (PARTITION BY document ORDER BY document)",
     ).where("repeat = 1")
-    return unboxed(once.join(keepers.select("document").distinct(), "document", "left_semi"))
+    return unboxed(once.join(keepers.select("document").distinct(), "document"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
