@@ -28,7 +28,7 @@ from salesmart.operators.latest import latest_per_key, latest_with_totals
 from salesmart.quality.feeds import WARN
 from salesmart.quality.outcomes import log_outcomes
 from salesmart.session import run_together
-from salesmart.sources.merging import merge_into
+from salesmart.sources.merging import Revision, merge_into
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import IS_UNCHANGED, Batch, Snapshot
 
@@ -36,16 +36,24 @@ _STOCK_FIGURES = "quantity_on_hand quantity_on_order reorder_point inventory_val
 
 
 def load_sales(
-    batch: Batch, lines: DataFrame, first_day: date = date.min, last_day: date = date.max
+    batch: Batch,
+    lines: DataFrame,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    revision: Revision | None = None,
 ) -> None:
-    """Upsert the clean order lines of a range of order dates, against the batch's dimensions."""
+    """Upsert the clean order lines of a range of order dates, against the batch's dimensions.
+
+    A ``revision`` of the live sales is stored by the same write.
+    """
     lines = lines.where(f"order_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
     if has_placeholders(batch, PRODUCT.dimension):
         add_placeholders(batch, PRODUCT.dimension, lines)
     for fact, sent in by_location(batch, placed(batch, SALES, lines)).items():
         standing = with_revenue(latest_per_key(sent, SALES.grain, RECENCY))
         incoming = _with_sent_ids(with_profit(resolve_keys(batch, SALES, standing, sent)))
-        merge_into(batch, fact.table, batch.stamp(incoming), sent, SALES.grain)
+        revised = revision if fact is SALES else None
+        merge_into(batch, fact.table, batch.stamp(incoming), sent, SALES.grain, revision=revised)
 
 
 def load_inventory(batch: Batch, positions: DataFrame) -> None:

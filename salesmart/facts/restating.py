@@ -28,22 +28,73 @@ from salesmart.functions.expressions import aggregate, listed, literal, with_col
 from salesmart.operators.combine import union_all
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize, run_together
+from salesmart.sources.merging import Revision
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Batch
 
 
+class Restatement:
+    """What a batch's dimension changes mean for its stored facts. Make it before loading facts."""
+
+    def __init__(self, batch: Batch) -> None:
+        self.batch = batch
+        self._first_days: dict[str, date] = {}
+        roles = [role for role in SALES.looked_up if batch.wrote(role.dimension.table)]
+        if roles and any(batch.holds(fact.table) for fact in STORED_FACTS):
+            self._changed = materialize(union_all(_changes(batch, r) for r in roles), "changes")
+            first_days = aggregate(self._changed, ["role"], day="min(changed_from)")
+            self._first_days = dict(first_days.collect())
+
+    def apply(self, fact: Fact) -> None:
+        """Rewrite the periods that hold a fact whose member changed."""
+        batch = self.batch
+        if fact is INVENTORY:
+            if (found := self._concerned(fact)) and (days := days_of(fact, union_all(found))):
+                recount_days(batch, logged_positions(batch, days), days)
+        elif revision := self.revision(fact):
+            stored = batch.read(fact.table, revision.partitions)
+            kept = stored.join(revision.keys, list(fact.grain), "left_anti")
+            batch.replace(fact.table, revision.rows, revision.partitions, kept)
+
+    def revision(self, sales: Fact) -> Revision | None:
+        """The sales whose member changed, if any: looked up again, but not yet stored."""
+        if not (found := self._concerned(sales)):
+            return None
+        concerned = materialize(union_all(found).select(*sales.grain, sales.period_key), "moved")
+        if not (periods := {row.period for row in days_of(sales, concerned)}):
+            return None
+        keys = concerned.select(*sales.grain)
+        stored = self.batch.read(sales.table, periods).join(keys, list(sales.grain), "left_semi")
+        return Revision(_looked_up_again(self.batch, sales, stored), keys, periods)
+
+    def _concerned(self, fact: Fact) -> list[DataFrame]:
+        """For each role that has changes, the stored rows that they reach."""
+        roles = fact.roles if self.batch.holds(fact.table) else ()
+        return [self._reached(fact, role) for role in roles if role.name in self._first_days]
+
+    def _reached(self, fact: Fact, role: Role) -> DataFrame:
+        batch, first_day = self.batch, self._first_days[role.name]
+        table, prefix = (POSITION_LOG, "") if fact is INVENTORY else (fact.table, SENT)
+        month = first_day.year * 10000 + first_day.month * 100
+        periods = [p for p in map(int, batch.partitions(table)) if not UNKNOWN_PERIOD < p < month]
+        rows = batch.read(table, periods).dropna(subset=prefix + role.dimension.natural_key[0])
+        return join_hot(
+            with_columns(rows, member=_member(role, prefix)),
+            self._changed.where(f"role = '{role.name}'"),
+            ["member"],
+            "left_semi",
+            f"{prefix}{fact.day.name} >= changed_from",
+            spread_by=RECENCY,
+        )
+
+
 def restate_facts(batch: Batch) -> None:
     """Look up again the facts whose member changed in this batch. Call it before loading facts.
 
     Only periods that hold such a fact are rewritten, which after a regular load is none.
     """
-    facts = [fact for fact in STORED_FACTS if batch.holds(fact.table)]
-    roles = [role for role in SALES.looked_up if batch.wrote(role.dimension.table)]
-    if not facts or not roles:
-        return
-    changes = materialize(union_all(_changes(batch, role) for role in roles), "changes")
-    first_days = dict(aggregate(changes, ["role"], day="min(changed_from)").collect())
-    run_together(batch.spark, (partial(_restate, batch, f, changes, first_days) for f in facts))
+    restatement = Restatement(batch)
+    run_together(batch.spark, (partial(restatement.apply, fact) for fact in STORED_FACTS))
 
 
 def _changes(batch: Batch, role: Role) -> DataFrame:
@@ -71,38 +122,10 @@ def _changes(batch: Batch, role: Role) -> DataFrame:
     return compared.where("changed_from IS NOT NULL").selectExpr(*labels, "changed_from")
 
 
-def _restate(batch: Batch, fact: Fact, changes: DataFrame, first_days: dict[str, date]) -> None:
-    table, prefix = (POSITION_LOG, "") if fact is INVENTORY else (fact.table, SENT)
-
-    def concerned(role: Role) -> DataFrame:
-        month = first_days[role.name].year * 10000 + first_days[role.name].month * 100
-        periods = [p for p in map(int, batch.partitions(table)) if not UNKNOWN_PERIOD < p < month]
-        rows = batch.read(table, periods).dropna(subset=prefix + role.dimension.natural_key[0])
-        return join_hot(
-            with_columns(rows, member=_member(role, prefix)),
-            changes.where(f"role = '{role.name}'"),
-            ["member"],
-            "left_semi",
-            f"{prefix}{fact.day.name} >= changed_from",
-            spread_by=RECENCY,
-        )
-
-    if not (found := [concerned(role) for role in fact.roles if role.name in first_days]):
-        return
-    if fact is not INVENTORY:
-        _move_sales(batch, fact, union_all(found))
-    elif days := days_of(fact, union_all(found)):
-        recount_days(batch, logged_positions(batch, days), days)
-
-
-def _move_sales(batch: Batch, fact: Fact, concerned: DataFrame) -> None:
-    concerned = materialize(concerned.select("sales_key", fact.day.key, fact.period_key), "moved")
-    if not (periods := {row.period for row in days_of(fact, concerned)}):
-        return
-    stored = batch.read(fact.table, periods)
+def _looked_up_again(batch: Batch, fact: Fact, stored: DataFrame) -> DataFrame:
     ids = {name.removeprefix(SENT): name for name in stored.columns if name.startswith(SENT)}
-    sent = with_columns(stored.join(concerned, "sales_key", "left_semi"), **ids, former="struct(*)")
-    moved = with_columns(
+    sent = with_columns(stored, **ids, former="struct(*)")
+    return with_columns(
         with_profit(resolve_keys(batch, fact, sent)),
         dw_updated_at=literal(batch.started_at),
         **{
@@ -111,7 +134,6 @@ def _move_sales(batch: Batch, fact: Fact, concerned: DataFrame) -> None:
             if not role.dimension.is_versioned
         },
     )
-    batch.replace(fact.table, moved, periods, kept=stored.join(concerned, "sales_key", "left_anti"))
 
 
 def _member(role: Role, prefix: str = "") -> str:

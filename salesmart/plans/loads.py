@@ -26,7 +26,7 @@ from salesmart.dimensions.model import (
 from salesmart.facts.layout import BY_DAY, has_periods
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import ARCHIVED_SALES, FACTS, INVENTORY, SALES, STORED_FACTS, Fact
-from salesmart.facts.restating import restate_facts
+from salesmart.facts.restating import Restatement, restate_facts
 from salesmart.functions.dates import KNOWN_DATES, Period
 from salesmart.functions.expressions import listed, literal, with_columns
 from salesmart.functions.measures import total
@@ -151,12 +151,19 @@ class Load:
         )
 
     def _load_facts(self, offered: dict[Fact, DataFrame]) -> None:
-        batch = self.batch
-        restate_facts(batch)
-        steps = [partial(load_sales, batch, offered[SALES].where("NOT is_held"))]
-        if not self.cutover:
-            steps.append(partial(load_inventory, batch, offered[INVENTORY]))
-        run_together(batch.spark, steps)
+        batch, restatement = self.batch, Restatement(self.batch)
+
+        def sales() -> None:
+            restatement.apply(ARCHIVED_SALES)
+            lines = offered[SALES].where("NOT is_held")
+            load_sales(batch, lines, revision=restatement.revision(SALES))
+
+        def stock() -> None:
+            restatement.apply(INVENTORY)
+            if not self.cutover:
+                load_inventory(batch, offered[INVENTORY])
+
+        run_together(batch.spark, [sales, stock])
         for fact in STORED_FACTS:
             batch.account(fact.feed.source.name, **batch.effects.get(fact.table, {}))
 

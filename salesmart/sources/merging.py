@@ -1,6 +1,7 @@
 """Upserts into stored tables, at the cost of what arrives."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,15 @@ from salesmart.sources.warehouse import IS_UNCHANGED, Batch
 BUCKETS = 16
 
 
+@dataclass(frozen=True)
+class Revision:
+    """New values for some stored ``rows``, with their ``partitions`` and cheaply read ``keys``."""
+
+    rows: DataFrame
+    keys: DataFrame
+    partitions: Collection[int]
+
+
 def bucket_of(column: str) -> str:
     """The partition of a row in a state table."""
     return f"CAST(pmod(xxhash64({column}), {BUCKETS}) AS int)"
@@ -32,6 +42,7 @@ def merge_into(
     sent: DataFrame,
     key: Sequence[str],
     order: Sequence[str] = RECENCY,
+    revision: Revision | None = None,
 ) -> None:
     """Upsert ``incoming`` rows, unique on ``key``; of two with one key the later in ``order`` wins.
 
@@ -39,16 +50,24 @@ def merge_into(
     partitions are rewritten, and of their rows only those with a key that was sent are merged; the
     others are copied as they lie. A key that is sent again keeps its surrogate key and insert
     time, and takes this batch's id and time whether or not its values change.
+
+    A ``revision`` takes effect first, in the same write, so that no partition is rewritten twice.
     """
-    if not (partitions := touched_partitions(batch, table, sent)):
+    revised = revision.partitions if revision else ()
+    if not (partitions := {*touched_partitions(batch, table, sent), *revised}):
         batch.append(table, incoming)
         return
     stored, keys = batch.read(table, partitions), sent.select(*key)
+    if revision:
+        stored = stored.join(revision.keys, list(key), "left_anti")
+    rivals = stored.join(keys, list(key), "left_semi")
+    if revision:
+        rivals = rivals.unionByName(table.conform(revision.rows))
     lasting = [name for name in (table.surrogate_key, "dw_inserted_at") if name in table.types]
     values = (n for n in table.types if n not in (*lasting, *RECENCY) and not n.startswith("dw_"))
     content = f"xxhash64({listed(values)})"
     merged = upsert(
-        with_columns(stored.join(keys, list(key), "left_semi"), former_content=content),
+        with_columns(rivals, former_content=content),
         table.conform(incoming),
         key,
         order,

@@ -90,6 +90,28 @@ def test_facts_heal_when_members_arrive_and_only_their_days_are_rewritten(spark,
     assert "order_period_key=20250310" in untouched
 
 
+def test_healed_and_resent_lines_share_one_write(spark, warehouse):
+    first = [line(order, "2025-07-02", store_id="S-NEW") for order in ("SO-1", "SO-2", "SO-3")]
+    later = [
+        store("S-NEW", "2025-07-03"),
+        line("SO-2", "2025-07-03", store_id="S-NEW", quantity="1"),
+        line("SO-3", "2025-07-01", quantity="2"),
+    ]
+    before = load_increment(warehouse, stage(spark, *usual_masters(), *first))
+    after = load_increment(warehouse, stage(spark, *later))
+    columns = ("order_number", "store_id", "quantity")
+    assert values(StoredStar(after).sales(*columns), *columns) == [
+        ("SO-1", "S-NEW", 3),
+        ("SO-2", "S-NEW", 1),
+        ("SO-3", "S-NEW", 3),
+    ]
+    old, new = (state.read(SALES.table) for state in (before, after))
+    assert values(old, "order_number", "sales_key") == values(new, "order_number", "sales_key")
+    effects = after.effects[SALES.table]
+    assert effects == {"rows_inserted": 0, "rows_updated": 1, "rows_unchanged": 1}
+    assert len(warehouse.root.glob("warehouse/fact_sales/write=000002-*")) == 1
+
+
 def test_profit_is_the_same_whether_the_sale_or_its_product_comes_first(spark, warehouse):
     loads = [
         [product(), line("SO-1", product_id="P-1"), product("P-2", "2025-07-01")],
