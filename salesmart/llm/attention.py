@@ -6,6 +6,7 @@ of a batch are one batched product. The model predicts the next token's class; t
 its class is a corpus count (Goodman, ICASSP 2001), which spares a softmax over the vocabulary.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,12 @@ Weights = dict[str, np.ndarray]
 
 # How far each place of a window lies behind each place of its block; the future is negative.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
-# Scores are kept within this, so that their exponentials need no shift to stay finite.
-_SCORE_LIMIT = 30
+# Exponentials are taken as powers of two, which are faster.
+_LOG2_E = math.log2(math.e)
+# Exponents are kept within this, so that their powers need no shift to stay finite.
+_SCORE_LIMIT = 30 * _LOG2_E
+# Products of so few rows stay in the cache, and BLAS takes them without repacking the operands.
+_TILE_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -74,58 +79,65 @@ class Pass:
         self.weights, self.blocks = weights, blocks
         embedded = weights["embedding"].take(blocks.inputs, axis=0)
         self.own = embedded[STRIDE:]
-        count, width = len(self.own) // STRIDE, embedded.shape[1]
-        strides = (STRIDE * embedded.strides[0], *embedded.strides)
-        self.windows = as_strided(embedded, (count, WINDOW, width), strides, writeable=False)
-        self.queries = (self.own @ weights["query"]).reshape(count, STRIDE, width)
-
-        self.attention = _exponentials(self.queries @ self.windows.mT)
-        self.attention *= _exponentials(weights["distance"][_DISTANCE]) * (_DISTANCE >= 0)
+        self.windows = _windows(embedded)
+        # The same windows stored by columns, since products with a transposed operand are slow.
+        self.keys = _windows(np.asfortranarray(embedded)).mT
+        self.queries = _project(self.own, weights["query"]).reshape(-1, STRIDE, embedded.shape[1])
+
+        self.attention = _powers_of_two((self.queries * _LOG2_E) @ self.keys)
+        nearness = _powers_of_two(weights["distance"] * _LOG2_E)
+        self.attention *= nearness[_DISTANCE] * (_DISTANCE >= 0)
         self.attention[blocks.first_blocks, :, :STRIDE] = 0
         self.attention *= 1 / _sum_last(self.attention)
-        self.mixed = (self.attention @ self.windows).reshape(-1, width)
-        self.hidden = self.mixed @ weights["value"] + self.own
-
-        logits = self.hidden @ weights["output"]
-        logits += weights["bias"]
-        self.odds = _exponentials(logits)
-        self.totals = _sum_last(self.odds)[blocks.places, 0]
+        self.mixed = (self.attention @ self.windows).reshape(self.own.shape)
+        self.hidden = _project(self.mixed, weights["value"])
+        self.hidden += self.own
+
+        logits = _project(self.hidden, weights["output"] * _LOG2_E)
+        by_block = logits.reshape(len(self.queries), -1)
+        by_block += np.tile(weights["bias"] * _LOG2_E, STRIDE)
+        self.odds = _powers_of_two(logits)
+        self.totals = _sum_last(self.odds).take(blocks.places)
         self.hits = blocks.places * self.odds.shape[1] + blocks.targets
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each token's class."""
-        return np.log(self.odds.ravel()[self.hits] / self.totals)
+        return np.log(self.odds.take(self.hits) / self.totals)
 
     def gradients(self) -> Weights:
-        """The gradients of the mean negative log probability."""
-        weights, blocks = self.weights, self.blocks
-        scale = np.zeros((len(self.odds), 1), self.odds.dtype)
-        scale[blocks.places, 0] = 1 / (self.totals * len(self.hits))
-        d_logits = self.odds * scale
+        """The gradients of the mean negative log probability. This uses the pass's arrays up."""
+        weights, blocks, d_logits = self.weights, self.blocks, self.odds
+        del self.odds
+        scale = np.zeros(len(d_logits), d_logits.dtype)
+        scale[blocks.places] = 1 / (self.totals * len(self.hits))
+        d_logits *= scale[:, None]
         d_logits.ravel()[self.hits] -= 1 / len(self.hits)
-        d_hidden = d_logits @ weights["output"].T
-        d_mixed = (d_hidden @ weights["value"].T).reshape(self.queries.shape)
+        d_output = _outer_sum(self.hidden, d_logits)
+        d_bias = _sum_first(d_logits.reshape(len(self.queries), STRIDE, -1)).sum(axis=0)
+        d_hidden = _project(d_logits, weights["output"].T)
+        d_value = _outer_sum(self.mixed, d_hidden)
+        d_mixed = _project(d_hidden, weights["value"].T).reshape(self.queries.shape)
 
-        d_scores = d_mixed @ self.windows.mT
-        d_scores -= _sum_last(d_mixed * self.mixed.reshape(d_mixed.shape))
+        d_windows = self.attention.mT @ d_mixed
+        d_scores = d_mixed @ self.keys
+        d_mixed *= self.mixed.reshape(d_mixed.shape)
+        d_scores -= _sum_last(d_mixed)
         d_scores *= self.attention
+        d_distance = np.bincount(_DISTANCE.clip(0).ravel(), _sum_first(d_scores).ravel())
         d_queries = (d_scores @ self.windows).reshape(self.own.shape)
-        d_windows = self.attention.mT @ d_mixed
         d_windows += d_scores.mT @ self.queries
 
+        d_hidden += _project(d_queries, weights["query"].T)
         d_embedded = np.zeros((len(d_windows) + 1, *self.queries.shape[1:]), d_windows.dtype)
-        d_embedded[1:] = (d_hidden + d_queries @ weights["query"].T).reshape(self.queries.shape)
-        d_embedded[1:] += d_windows[:, STRIDE:]
+        np.add(d_hidden.reshape(self.queries.shape), d_windows[:, STRIDE:], out=d_embedded[1:])
         d_embedded[:-1] += d_windows[:, :STRIDE]
-        inputs, rows = blocks.inputs.astype(np.intp), len(weights["embedding"])
-        columns = d_embedded.reshape(len(inputs), -1).T
         return {
-            "embedding": np.transpose([np.bincount(inputs, column, rows) for column in columns]),
-            "query": self.own.T @ d_queries,
-            "value": self.mixed.T @ d_hidden,
-            "distance": np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
-            "output": self.hidden.T @ d_logits,
-            "bias": np.ones(len(d_logits), d_logits.dtype) @ d_logits,
+            "embedding": _sum_by_row(d_embedded, blocks.inputs, weights["embedding"]),
+            "query": _outer_sum(self.own, d_queries),
+            "value": d_value,
+            "distance": d_distance,
+            "output": d_output,
+            "bias": d_bias,
         }
 
 
@@ -150,8 +162,49 @@ class Adam:
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-7)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _windows(embedded: np.ndarray) -> np.ndarray:
+    """A view of each block together with the block before it."""
+    shape = (len(embedded) // STRIDE - 1, WINDOW, embedded.shape[1])
+    strides = (STRIDE * embedded.strides[0], *embedded.strides)
+    return as_strided(embedded, shape, strides, writeable=False)
+
+
+def _powers_of_two(scores: np.ndarray) -> np.ndarray:
+    """In place. Looking for a score beyond the limit is much cheaper than clipping them all."""
+    if max(scores.max(), -scores.min()) > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return np.exp2(scores, out=scores)
+
+
+def _tiles(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[begin : begin + _TILE_ROWS] for begin in range(0, len(rows), _TILE_ROWS)]
+
+
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, tile by tile."""
+    matrix = np.ascontiguousarray(matrix)
+    projected = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    for tile, result in zip(_tiles(rows), _tiles(projected)):
+        np.matmul(tile, matrix, out=result)
+    return projected
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, tile by tile."""
+    return sum(one.T @ other for one, other in zip(_tiles(left), _tiles(right)))
+
+
+def _sum_by_row(values: np.ndarray, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each row of the table, the sum of the values that were read from it."""
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    sums = np.zeros(table.size, values.dtype)
+    np.add.at(sums, cells.ravel(), values.ravel())
+    return sums.reshape(table.shape)
+
+
+def _sum_first(values: np.ndarray) -> np.ndarray:
+    sums = np.ones(len(values), values.dtype) @ values.reshape(len(values), -1)
+    return sums.reshape(values.shape[1:])
 
 
 def _sum_last(values: np.ndarray) -> np.ndarray:
