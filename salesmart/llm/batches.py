@@ -22,6 +22,8 @@ def in_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that ``column`` holds about ``limit`` bytes or list items."""
     for batch in batches:
+        # Workers are reused, and Arrow's allocator would keep what their earlier tasks freed.
+        pa.default_memory_pool().release_unused()
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         starts = offsets_of(measure(values).to_numpy())[:-1]
