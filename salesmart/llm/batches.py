@@ -5,10 +5,12 @@ Rows of varying length are held as one flat array and ``offsets``: row ``i`` is
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # An odd 64-bit constant (2^64 over the golden ratio) for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -16,6 +18,23 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Scripts that are written without spaces; each of their characters counts as a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the actions run within send Python batches of about ``size`` bytes; rows stay whole.
+
+    A batch is held in the JVM's Arrow buffers, in its socket buffer and in the Python worker, all
+    outside the heap. So an executor's overhead is several times the batch size for each core.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
 
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int

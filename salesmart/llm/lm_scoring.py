@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import aggregate, with_columns
-from salesmart.llm.batches import in_slices, offsets_of, split_words, sum_rows, take_rows
+from salesmart.llm.batches import (
+    batches_of,
+    in_slices,
+    offsets_of,
+    split_words,
+    sum_rows,
+    take_rows,
+)
 from salesmart.llm.corpus import TEXT
-from salesmart.llm.lm_training import ID_TYPE, Training, train_model
+from salesmart.llm.lm_training import ID_TYPE, SubwordModel, Training, train_model
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
@@ -24,7 +31,8 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 48
-_SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 6 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _CARRIED = "doc_id bigint, held_out boolean, draw bigint"
 _ENCODED = "words bigint, common bigint, log_counts double, rare array<string>, ids binary"
 
@@ -54,50 +62,61 @@ def score_documents(
         f"xxhash64({training.seed}, doc_id, text) AS draw",
         f"{TEXT} AS text",
     )
-    counted = texts.where("NOT held_out").select("text").mapInArrow(_count, "word string, n bigint")
-    counts = materialize(aggregate(counted, ["word"], n="sum(n)"), "word-counts")
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        counts = _word_counts(texts.where("NOT held_out"))
+        short = counts.where(f"octet_length(word) BETWEEN 1 AND {_COMMON_WORD_BYTES}")
+        encoder = _Encoder(tokenizer.read_bytes(), _most_frequent(short, common_words))
+        encoded = texts.mapInArrow(encoder.encode, f"{_CARRIED}, {_ENCODED}")
+        encoded = materialize(with_columns(encoded, row="monotonically_increasing_id()"), "encoded")
+        model = train_model(encoded.where("NOT held_out"), encoder.vocabulary_size, training)
+        scored = _scored(encoded.drop("draw", "rare"), model)
+
     total, distinct, ends = counts.selectExpr(
         "coalesce(sum(n), 0)", "count(*)", "coalesce(max(if(word = '', n, 0)), 0)"
     ).first()
-    short = counts.where(f"octet_length(word) BETWEEN 1 AND {_COMMON_WORD_BYTES}")
-    encoder = _Encoder(tokenizer.read_bytes(), _most_frequent(short, common_words))
-    encoded = texts.mapInArrow(encoder.encode, f"{_CARRIED}, {_ENCODED}")
-    encoded = materialize(with_columns(encoded, row="monotonically_increasing_id()"), "encoded")
-
-    model = train_model(encoded.where("NOT held_out"), encoder.vocabulary_size, training)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "ids", _SLICE_BYTES // 4):
-            subwords = pc.binary_length(batch["ids"]).to_numpy() // np.int64(ID_TYPE.itemsize)
-            scores = model.log10_probabilities(batch["ids"])
-            yield pa.record_batch({"row": batch["row"], "score": scores, "n_subwords": subwords})
-
-    scores = encoded.select("row", "ids").mapInArrow(
-        score, "row bigint, score double, n_subwords bigint"
-    )
     rare = encoded.selectExpr("row", "explode(rare) AS word")
     rare = join_hot(rare, counts, ["word"], "inner", spread_by=["row"])
     rare = aggregate(rare, ["row"], rare_known="count(*)", rare_logs="sum(log10(n + 1))")
     numerators = f"log_counts + coalesce(rare_logs, 0) + log10({ends + 1})"
-    return (
-        encoded.join(scores, "row")
-        .join(rare, "row", "left")
-        .selectExpr(
-            "doc_id",
-            "held_out",
-            "words + 1 AS n_tokens",
-            f"common + coalesce(rare_known, 0) + {min(ends, 1)} AS n_known",
-            f"{total}L AS train_tokens",
-            f"{numerators} - (words + 1) * log10({total + distinct + 1}) AS base_score",
-            "score",
-            "n_subwords",
-        )
+    return scored.join(rare, "row", "left").selectExpr(
+        "doc_id",
+        "held_out",
+        "words + 1 AS n_tokens",
+        f"common + coalesce(rare_known, 0) + {min(ends, 1)} AS n_known",
+        f"{total}L AS train_tokens",
+        f"{numerators} - (words + 1) * log10({total + distinct + 1}) AS base_score",
+        "score",
+        "n_subwords",
     )
 
 
+def _scored(encoded: DataFrame, model: SubwordModel) -> DataFrame:
+    """The rows with ``score`` and ``n_subwords`` for ``ids``; stored, so none is scored twice."""
+    carried = encoded.drop("ids").schema
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "ids", _SLICE_BYTES // 2):
+            sizes = pc.binary_length(batch["ids"]).to_numpy()
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in carried.names},
+                    "score": model.log10_probabilities(batch["ids"]),
+                    "n_subwords": sizes // np.int64(ID_TYPE.itemsize),
+                }
+            )
+
+    scored = encoded.mapInArrow(score, f"{carried.toDDL()}, score double, n_subwords bigint")
+    return materialize(scored, "scored")
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    counted = texts.select("text").mapInArrow(_count, "word string, n bigint")
+    return materialize(aggregate(counted, ["word"], n="sum(n)"), "word-counts")
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words by batch. The end token is the empty word, which no text can hold."""
-    for batch in in_slices(batches, "text", 4 * _SLICE_BYTES):
+    for batch in in_slices(batches, "text", _BATCH_BYTES):
         yield pa.record_batch(
             split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten(), ["word", "n"]
         )
