@@ -1,5 +1,6 @@
 """What a database would enforce as constraints, and their check before a batch is published."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -82,20 +83,28 @@ def check_batch(batch: Batch) -> None:
     only if a dimension has lost a key that they might point to.
     """
     checks = {
-        "range": _out_of_range,
-        "unique": _repeated_keys,
-        "foreign_key": _orphans,
-        "one_current": _several_current,
+        _out_of_range: "range",
+        _repeated_keys: "unique",
+        _written_orphans: "foreign_key",
+        _abandoned_facts: "foreign_key",
+        _several_current: "one_current",
     }
 
-    def run(name: str) -> None:
-        batch.violations[name] = union_all(rows.select() for rows in checks[name](batch)).count()
+    def run(check: Callable[[Batch], list[DataFrame]]) -> int:
+        return _count_rows(check(batch))
 
-    run_together(batch.spark, (partial(run, name) for name in checks))
-    if broken := [f"{name}: {batch.violations[name]}" for name in checks if batch.violations[name]]:
+    counts = run_together(batch.spark, (partial(run, check) for check in checks))
+    batch.violations = dict.fromkeys(checks.values(), 0)
+    for kind, count in zip(checks.values(), counts):
+        batch.violations[kind] += count
+    if broken := [f"{kind}: {count}" for kind, count in batch.violations.items() if count]:
         raise AuditFailure(f"the batch breaks constraints ({listed(broken)})")
 
 
+def _count_rows(parts: list[DataFrame]) -> int:
+    return union_all(rows.select() for rows in parts).count() if parts else 0
+
+
 def _out_of_range(batch: Batch) -> list[DataFrame]:
     by_table = RANGE_CONSTRAINTS | {ARCHIVED_SALES.table: RANGE_CONSTRAINTS[SALES.table]}
     return [
@@ -120,21 +129,32 @@ def _repeated(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return aggregate(rows, key, copies="count(*)").where("copies > 1")
 
 
-def _orphans(batch: Batch) -> list[DataFrame]:
+def _written_orphans(batch: Batch) -> list[DataFrame]:
+    facts = (fact for fact in STORED_FACTS if batch.wrote(fact.table))
+    return [_orphans(batch, fact, batch.written(fact.table)) for fact in facts]
+
+
+def _abandoned_facts(batch: Batch) -> list[DataFrame]:
+    """Orphans among the facts that the batch left alone, if any dimension has lost a key."""
+    facts = [fact for fact in STORED_FACTS if batch.untouched_folders(fact.table)]
     lost = (
-        batch.replaced(each.table).join(batch.written(each.table), each.key, "left_anti").select()
+        batch.replaced(each.table).join(batch.written(each.table), each.key, "left_anti")
         for each in DIMENSIONS
+        if batch.wrote(each.table)
     )
-    had_facts = any(batch.before.holds(fact.table) for fact in STORED_FACTS)
-    read = batch.read if had_facts and union_all(lost).count() else batch.written
-
-    def orphans(fact: Fact) -> DataFrame:
-        rows = read(fact.table).select(*(role.key for role in fact.roles))
-        for role in fact.roles:
-            keys = batch.read(role.dimension.table).selectExpr(
-                f"{role.dimension.key} AS {role.key}", f"true AS has_{role.name}"
-            )
-            rows = rows.join(keys, role.key, "left")
-        return rows.where(" OR ".join(f"has_{role.name} IS NULL" for role in fact.roles))
-
-    return [orphans(fact) for fact in STORED_FACTS if fact is SALES or batch.holds(fact.table)]
+    if not facts or not _count_rows(list(lost)):
+        return []
+    return [
+        _orphans(batch, fact, batch.read_folders(fact.table, batch.untouched_folders(fact.table)))
+        for fact in facts
+    ]
+
+
+def _orphans(batch: Batch, fact: Fact, facts: DataFrame) -> DataFrame:
+    rows = facts.select(*(role.key for role in fact.roles))
+    for role in fact.roles:
+        keys = batch.read(role.dimension.table).selectExpr(
+            f"{role.dimension.key} AS {role.key}", f"true AS has_{role.name}"
+        )
+        rows = rows.join(keys, role.key, "left")
+    return rows.where(" OR ".join(f"has_{role.name} IS NULL" for role in fact.roles))

@@ -183,6 +183,10 @@ class Batch(Snapshot):
         gone = set(self.before.folders.get(table.name, [])) - set(self.folders.get(table.name, []))
         return self.read_folders(table, sorted(gone))
 
+    def untouched_folders(self, table: Table) -> list[str]:
+        """The table's folders that earlier batches wrote and this one has kept."""
+        return sorted(set(self.folders.get(table.name, [])).difference(self._own_folders(table)))
+
     def last_key(self, table: Table) -> int:
         """The greatest value that the table's surrogate key has had anywhere, at first 0."""
         return self.marks.get(f"{table.surrogate_key}.last", 0)
