@@ -43,18 +43,28 @@ def samples():
 
 
 @pytest.fixture(scope="session")
-def data_dir(samples, tmp_path_factory):
+def with_odd_rows(samples, tmp_path_factory):
+    """Make a folder of the sample tables of one size, with the odd rows added."""
+
+    def make(size):
+        folder, extra = tmp_path_factory.mktemp("staging"), odd_rows()
+        for table in {table for table, _ in extra}:
+            sample = pq.read_table(samples / size / f"{table.name}.parquet")
+            added = to_arrow(table.schema, rows_of(table, extra))
+            shared = [name for name in added.column_names if name in sample.column_names]
+            combined = pa.concat_tables([sample, added.select(shared)], promote_options="default")
+            pq.write_table(combined, folder / f"{table.name}.parquet")
+        for name in SOURCE_TABLES:
+            shutil.copyfile(samples / size / f"{name}.parquet", folder / f"{name}.parquet")
+        return str(folder)
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def data_dir(with_odd_rows):
     """The smallest sample tables, with the odd rows added."""
-    folder, extra = tmp_path_factory.mktemp("staging"), odd_rows()
-    for table in {table for table, _ in extra}:
-        sample = pq.read_table(samples / "sf0.001" / f"{table.name}.parquet")
-        added = to_arrow(table.schema, rows_of(table, extra))
-        added = added.select([name for name in added.column_names if name in sample.column_names])
-        combined = pa.concat_tables([sample, added], promote_options="default")
-        pq.write_table(combined, folder / f"{table.name}.parquet")
-    for name in SOURCE_TABLES:
-        shutil.copyfile(samples / "sf0.001" / f"{name}.parquet", folder / f"{name}.parquet")
-    return str(folder)
+    return with_odd_rows("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from salesmart import cross_checks
 from salesmart.audits.gate import audit_warehouse
 from salesmart.audits.logs import constraint_checks, feed_accounts
 from salesmart.dimensions.jobs import history_columns
@@ -20,10 +21,11 @@ from salesmart.quality.validation import UnaccountedRows
 from salesmart.reports.outlets import store_ranking
 from salesmart.sources.staging import Staging
 from tests.building import customer, line, position, product, stage, store, usual_masters, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
 
 
-def test_loading_batch_by_batch_equals_a_single_build(spark, data_dir, warehouse, expected):
+def test_loading_batch_by_batch_equals_a_single_build(spark, with_odd_rows, warehouse):
+    data_dir = with_odd_rows("sf0.01")
     staging = Staging.in_folder(spark, data_dir)
     for landed in (*(f"_load_batch_id <= {last}" for last in range(1, 7)), "true"):
         star = StoredStar(load_increment(warehouse, staging.where(landed)))
@@ -34,8 +36,10 @@ def test_loading_batch_by_batch_equals_a_single_build(spark, data_dir, warehouse
         "fact_inventory_load": star.inventory(*INVENTORY_COLUMNS),
         "store_ranking": store_ranking(spark, warehouse.root.path),
     }
-    for name, rows in results.items():
-        assert_same_rows(rows.collect(), expected(f"SELECT {', '.join(rows.columns)} FROM {name}"))
+    with connect(data_dir) as connection:
+        for name, rows in results.items():
+            query = cross_checks.complete(f"SELECT {', '.join(rows.columns)} FROM {name}")
+            assert_same_rows(rows.collect(), connection.sql(query).fetchall())
     assert set(values(feed_accounts(warehouse), "is_reconciled")) == {True}
 
 
