@@ -9,6 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import chain
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -163,26 +164,30 @@ OPERATIONS = (load, land, load_files, refresh, audit, history, unused, stream, s
 
 
 def find_jobs() -> list[Callable[..., DataFrame]]:
-    """The library's jobs: its public functions from a session and ``data_dir`` to a DataFrame."""
-    jobs = []
+    """The jobs of all warehouse packages."""
     packages = (importlib.import_module(f"salesmart.{name}") for name in JOB_PACKAGES)
-    modules = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
-    for found in chain.from_iterable(modules):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == found.name != __name__ and not name.startswith("_")
-            takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if is_own and takes_data and signature.return_annotation is DataFrame:
-                jobs.append(function)
+    found = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
+    modules = (importlib.import_module(each.name) for each in chain.from_iterable(found))
+    return [job for module in modules for job in jobs_of(module)]
+
+
+def jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
+    """A module's jobs: its public functions from a session and ``data_dir`` to a DataFrame."""
+    jobs = []
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        if is_own and takes_data and signature.return_annotation is DataFrame:
+            jobs.append(function)
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per operation and job, with the function's parameters as its arguments."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """One command per function, by default per operation and job, with its parameters."""
     parser = argparse.ArgumentParser(prog="salesmart", description=salesmart.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*OPERATIONS, *find_jobs()):
+    for function in functions or (*OPERATIONS, *find_jobs()):
         description = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(
             function.__name__, help=description.split("\n")[0], description=description
@@ -195,9 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> None:
+    """Run one command: one of ``functions``, or by default one of the warehouse's."""
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, output, rows = (arguments.pop(name) for name in ("function", "output", "rows"))
     result = function(SparkSession.getActiveSession() or build_session(), **arguments)
     if result is not None and output:
