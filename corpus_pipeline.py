@@ -7,13 +7,15 @@ unchanged. An empty input gives an empty output. Settings are in ``salesmart/llm
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import cli
 from salesmart.llm import recipe
 from salesmart.llm.corpus import read_table
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.language_id import keep_identified, train_language_model
 from salesmart.llm.mixing import keep_mixture
-from salesmart.llm.sharding import assign_shards
+from salesmart.llm.sharding import assign_shards, write_shards
 from salesmart.llm.simhash import drop_near_duplicates
+from salesmart.operators.combine import union_all
 from salesmart.session import materialize
 
 
@@ -54,9 +56,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is stored as Parquet and reread."""
+def stage_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The folder's documents and what each stage made of them, stored as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
+    results = {"documents": docs}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        results[name] = docs = materialize(stage(spark, docs, sf_dir), name)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the result of the last."""
+    *_, last = stage_results(spark, sf_dir).values()
+    return last
+
+
+def build_shards(spark: SparkSession, data_dir: str, shards_dir: str) -> DataFrame:
+    """Write a corpus's shards to a new folder, and report how much each stage kept."""
+    results = stage_results(spark, data_dir)
+    write_shards(results["sharding"], shards_dir)
+    return union_all(
+        docs.selectExpr(
+            f"{step} AS step",
+            f"'{name}' AS stage",
+            "count(*) AS documents",
+            "coalesce(sum(octet_length(text)), 0) AS text_bytes",
+        )
+        for step, (name, docs) in enumerate(results.items())
+    ).orderBy("step")
+
+
+if __name__ == "__main__":
+    cli.main(functions=[build_shards])
