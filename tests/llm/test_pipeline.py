@@ -3,6 +3,8 @@ import shutil
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from salesmart import cli
+from salesmart.llm import queries
 from salesmart.session import materialize
 from tests.llm.corpora import documents, odd_documents
 
@@ -31,6 +33,26 @@ def test_the_sample_corpus_becomes_shards_without_copies(spark, corpus_dir):
     assert {row.shard for row in rows} == set(range(24))
 
 
+def test_the_command_writes_shards_and_reports_what_each_stage_kept(spark, samples, tmp_path):
+    corpus, shards, report = samples / "sf0.001", tmp_path / "shards", tmp_path / "report"
+    arguments = ["build_shards", str(corpus), str(shards), "--output", str(report)]
+    cli.main(arguments, [corpus_pipeline.build_shards])
+    kept = pq.read_table(report).sort_by("step").to_pydict()
+    texts = pq.read_table(shards)["text"].to_pylist()
+    assert kept["stage"] == ["documents", *(name for name, _ in corpus_pipeline.STAGES)]
+    assert kept["documents"] == sorted(kept["documents"], reverse=True)
+    assert kept["documents"][0] == len(pq.read_table(corpus / "documents.parquet"))
+    assert kept["documents"][-1] == len(texts) > 0
+    assert kept["text_bytes"][-1] == sum(len(text.encode()) for text in texts)
+
+
+def test_every_operator_is_a_command():
+    jobs = cli.jobs_of(queries)
+    parser = cli.build_parser(jobs)
+    assert len(jobs) == 10
+    assert [parser.parse_args([job.__name__, "corpus"]).function for job in jobs] == jobs
+
+
 def test_an_empty_corpus_gives_no_shards(spark, corpus_dir, tmp_path):
     shutil.copyfile(f"{corpus_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
