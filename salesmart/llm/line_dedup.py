@@ -14,20 +14,18 @@ from salesmart.llm.suffix_array import lcp_intervals, suffix_array
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
-MIN_LINES = 3
-MIN_BYTES = 200
-
 _LINES = f"split({TEXT}, '\\n')"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
+    docs: DataFrame, min_lines: int = 1, min_bytes: int | None = None
 ) -> DataFrame:
     """Every row, its ``text`` without the runs of lines that began earlier in the corpus too.
 
-    A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes. Earlier means in a document
-    with a smaller id (null first; a hash of the text breaks ties) or higher up in the same one,
-    even overlapping. Lines end at line feeds and are compared by 128 bits of hash. Blank lines are
+    Every run counts, down to one short line. A caller who raises ``min_lines`` spares shorter runs,
+    except those that reach ``min_bytes`` bytes, if given. Earlier means in a document with a
+    smaller id (null first; a hash of the text breaks ties) or higher up in the same one, even
+    overlapping. Lines end at line feeds and are compared by 128 bits of hash. Blank lines are
     passed over and stay.
 
     Rows gain ``n_lines``, ``removed_lines``, ``removed_runs`` (the ``first`` and ``last`` line of
@@ -79,13 +77,15 @@ def _stretches(docs: DataFrame) -> DataFrame:
     ).selectExpr("document", "line", "parts.symbol AS symbols", "parts.size AS sizes")
 
 
-def _judge(sequences: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+def _judge(sequences: DataFrame, min_lines: int, min_bytes: int | None) -> DataFrame:
     """The offsets to delete ``in_earliest`` copy of each sequence and ``in_others``.
 
     A longer run is covered by its runs of ``min_lines`` lines, so no deeper interval is needed.
     """
 
     def counts(start: str, depth: str) -> str:
+        if min_bytes is None:
+            return f"{depth} >= {min_lines}"
         size = f"aggregate(sequence(0, {depth} - 1), 0L, (sum, at) -> sum + sizes[{start} + at])"
         return f"({depth} >= {min_lines} OR {size} >= {min_bytes})"
 

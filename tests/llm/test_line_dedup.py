@@ -10,7 +10,7 @@ from salesmart.llm.suffix_array import suffix_array
 from tests.llm.corpora import documents, frame, in_order
 
 
-def plain_dedup(texts, min_lines=3, min_bytes=200):
+def plain_dedup(texts, min_lines=1, min_bytes=0):
     """Each text without repeats, and its longest repeat, from a list of every run of any length."""
     runs = []
     for text in texts:
@@ -58,6 +58,15 @@ def test_dense_and_overlapping_repeats_match_brute_force(spark, settings):
     assert [(row.text, row.longest_repeat) for row in rows] == plain_dedup(texts, 4, 17)
 
 
+def test_only_the_first_copy_of_a_short_footer_stays(spark):
+    footers = ["Back to top"] * 40 + ["Home\nContact"] * 40 + ["x"] * 2
+    texts = [f"body {n}\n{footer}" for n, footer in enumerate(footers)]
+    rows = drop_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [
+        text if n in (0, 40, 80) else f"body {n}" for n, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows(spark):
     many = "\n".join(map(str, range(60_000)))
     rows = [(1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc"), (None, "7\n8\n9"), (5, many)]
