@@ -1,9 +1,10 @@
 """Shards of near equal size, by range partitioning on sampled splitters.
 
-Every record gets a 64-bit key. Keys are sampled in proportion to the records' sizes, and quantiles
-of the sample cut the key space into ranges. The ranges are measured exactly; one that is too large
-for a task, or that would overfill its shard, is sampled and cut again. A shard is a run of ranges.
-Only splitters and range totals are collected.
+A record's key is a pair: the 64-bit hash of its group, and its part of the group if that is large.
+Keys are sampled in proportion to the records' sizes, and quantiles of the sample cut the key space
+into ranges. The ranges are measured exactly; one that is too large for a task, or that would
+overfill its shard, is sampled and cut again. A shard is a run of ranges. Only splitters and range
+totals are collected.
 """
 
 import math
@@ -18,13 +19,15 @@ from salesmart.llm.corpus import TEXT, boxed, unboxed
 from salesmart.session import materialize
 
 RECORD_SIZE = f"CAST(octet_length({TEXT}) AS bigint) + 8"
-# A range, and a group that is kept together, is at most this part of a shard and this large.
+# A range, and a group that is never split, is at most this part of a shard and this large.
 RANGES_PER_SHARD = 64
 MAX_RANGE_BYTES = 1 << 30
 
 _SAMPLES_PER_SPLITTER = 8
 # A range that lies across the end of a shard is cut this finely, to close in on the exact place.
 _PIECES_AT_A_BORDER = 64
+_KEY = "struct(hash, part)"
+_IN_RANGE = "OVER (PARTITION BY span ORDER BY hash, part, member)"
 
 
 def assign_shards(
@@ -38,9 +41,10 @@ def assign_shards(
     """Add ``shard`` (from 0) and ``slot`` (the place in the shard, from 0, without gaps).
 
     ``size``, ``group`` and ``identity`` are SQL expressions. Records come in a seeded random order
-    in which those of one group stay together, unless the group is larger than a range may be. No
-    shard's size is further from the mean than the larger of that limit and the largest record, so
-    a shard may be empty when records are few.
+    in which those of one group always follow each other. A group is split only where a shard ends
+    within it, and only if it is larger than a range may be. No shard's size is further from the
+    mean than the larger of that limit and the largest record, so a shard may be empty when records
+    are few.
 
     Null is a group and an identity like any other, and a size that is null or below 1 counts as 1.
     Repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced.
@@ -50,13 +54,14 @@ def assign_shards(
     records = boxed(
         rows,
         size=f"greatest(CAST({size} AS bigint), 1)",
-        key=f"xxhash64({seed}, {group})",
+        hash=f"xxhash64({seed}, {group})",
+        part="0L",
         member=f"xxhash64({identity})",
     )
     weights = materialize(_weigh(records), "weights")
     total, largest = weights.selectExpr("coalesce(sum(size), 1)", "max(largest)").first()
     limit = max(min(total // (shards * RANGES_PER_SHARD), MAX_RANGE_BYTES), largest or 1)
-    records, weights = _scatter_large_groups(records, weights, limit)
+    records, weights = _subdivide_large_groups(records, weights, limit)
     ranges = _balanced_ranges(weights, total, shards, limit)
 
     shard_of, first_slot, filled = [], [], Counter()
@@ -66,7 +71,7 @@ def assign_shards(
         first_slot.append(filled[shard])
         filled[shard] += span.rows
     placed = with_columns(records, span=_range_of([span.low for span in ranges[1:]]))
-    in_range = "row_number() OVER (PARTITION BY span ORDER BY key, member) - 1"
+    in_range = f"row_number() {_IN_RANGE} - 1"
     return unboxed(
         placed,
         shard=f"CAST({_longs(shard_of)}[span] AS int)",
@@ -81,28 +86,32 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _weigh(records: DataFrame) -> DataFrame:
     return aggregate(
-        records, ["key", "member"], size="sum(size)", largest="max(size)", rows="count(*)"
+        records, ["hash", "part", "member"], size="sum(size)", largest="max(size)", rows="count(*)"
     )
 
 
-def _scatter_large_groups(
+def _subdivide_large_groups(
     records: DataFrame, weights: DataFrame, limit: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the members of a group above the limit keys of their own; there are few such groups."""
+    """Give the members of a group above the limit parts of their own; there are few such groups.
 
-    def is_large(totals: DataFrame) -> str | None:
-        keys = totals.where(f"size > {limit} AND rows > 1").select("key").collect()
-        return f"key IN ({listed(f'{row.key}L' for row in keys)})" if keys else None
+    They keep the group's hash, so ranges can end between them but no other record sorts there.
+    """
+
+    def is_large(totals: DataFrame, name: str) -> str | None:
+        found = totals.where(f"size > {limit} AND rows > 1").selectExpr(name).collect()
+        return f"{name} IN ({listed(f'{row[0]}L' for row in found)})" if found else None
 
-    if not (large := is_large(aggregate(weights, ["key"], size="sum(size)", rows="sum(rows)"))):
+    groups = aggregate(weights, ["hash"], size="sum(size)", rows="sum(rows)")
+    if not (large := is_large(groups, "hash")):
         return records, weights
-    own_key = f"if({large}, xxhash64(key, member), key)"
-    records, weights = with_columns(records, key=own_key), with_columns(weights, key=own_key)
-    if not (large := is_large(weights)):
+    own_part = f"if({large}, member, part)"
+    records, weights = with_columns(records, part=own_part), with_columns(weights, part=own_part)
+    if not (large := is_large(weights, "xxhash64(hash, member)")):
         return records, weights
     # Nothing tells these rows apart but a number, which must be stored to stay the same.
-    numbered_key = "xxhash64(key, monotonically_increasing_id())"
-    numbered = materialize(with_columns(records.where(large), key=numbered_key), "repeats")
+    numbered_part = "xxhash64(part, monotonically_increasing_id())"
+    numbered = materialize(with_columns(records.where(large), part=numbered_part), "repeats")
     return (
         records.where(f"NOT {large}").unionByName(numbered),
         weights.where(f"NOT {large}").unionByName(_weigh(numbered)),
@@ -131,36 +140,40 @@ def _balanced_ranges(weights: DataFrame, total: int, shards: int, limit: int) ->
 
 def _sample_splitters(
     weights: DataFrame,
-    splitters: Sequence[int],
+    splitters: Sequence[Row],
     sizes: Sequence[int],
     pieces: Sequence[int],
     draw: int,
-) -> list[int]:
+) -> list[Row]:
     """Keys that cut each range into about its number of pieces: quantiles of a weighted sample."""
     strides = (max(size // count, 1) if count else 0 for size, count in zip(sizes, pieces))
     ranged = with_columns(weights, span=_range_of(splitters))
     ranged = with_columns(ranged, stride=f"{_longs(strides)}[span]").where("stride > 0")
     # A sampled key stands for this many bytes, or for itself if it is larger and so always drawn.
     stands_for = f"stride DIV {_SAMPLES_PER_SPLITTER} + 1"
-    sample = ranged.where(f"pmod(xxhash64({draw}, key, member), {stands_for}) < size")
+    sample = ranged.where(f"pmod(xxhash64({draw}, hash, part, member), {stands_for}) < size")
     sample = with_columns(sample, weight=f"greatest(size, {stands_for})")
-    running = with_columns(sample, upto="sum(weight) OVER (PARTITION BY span ORDER BY key, member)")
+    running = with_columns(sample, upto=f"sum(weight) {_IN_RANGE}")
     quantiles = running.where("upto DIV stride > (upto - weight) DIV stride")
-    return [row.key for row in quantiles.select("key").collect()]
+    return [row.key for row in quantiles.selectExpr(f"{_KEY} AS key").collect()]
 
 
-def _measure(weights: DataFrame, splitters: Sequence[int]) -> list[Row]:
-    ranged = with_columns(weights, span=_range_of(splitters))
+def _measure(weights: DataFrame, splitters: Sequence[Row]) -> list[Row]:
+    ranged = with_columns(weights, span=_range_of(splitters), key=_KEY)
     totals = aggregate(
         ranged, ["span"], size="sum(size)", rows="sum(rows)", low="min(key)", high="max(key)"
     )
     return sorted(totals.collect())
 
 
-def _range_of(splitters: Sequence[int]) -> str:
-    """How many of the sorted splitters are at or below ``key``, by binary search."""
+def _range_of(splitters: Sequence[Row]) -> str:
+    """How many of the sorted splitters are at or below a row's key, by binary search."""
     steps = listed(str(1 << power) for power in range(len(splitters).bit_length(), -1, -1))
-    is_passed = f"get({_longs(splitters)}, passed + step - 1) <= key"
+    its_hash, its_part = (
+        f"get({_longs(splitter[field] for splitter in splitters)}, passed + step - 1)"
+        for field in ("hash", "part")
+    )
+    is_passed = f"{its_hash} < hash OR ({its_hash} = hash AND {its_part} <= part)"
     return f"aggregate(array({steps}), 0, (passed, step) -> passed + if({is_passed}, step, 0))"
 
 

@@ -50,6 +50,19 @@ def test_a_hot_text_and_a_hot_row_are_spread_and_small_groups_stay_whole(spark):
     assert spread == {"hot text", "hot row"}
 
 
+@pytest.mark.parametrize("doc_id", ["id", "if(id < 300, NULL, id)"])
+def test_a_large_group_is_contiguous_and_split_only_where_a_shard_ends(spark, doc_id):
+    docs = spark.range(3_000).selectExpr(
+        f"{doc_id} AS doc_id", "if(id < 300, concat('copy ', id % 3), string(id)) AS text"
+    )
+    rows = assign_shards(docs, 5).orderBy("shard", "slot").collect()
+    assert len(rows) == 3_000
+    assert_balanced(rows, 5, text_size)
+    for group in range(3):
+        places = [at for at, row in enumerate(rows) if row.text == f"copy {group}"]
+        assert places == list(range(places[0], places[0] + 100))
+
+
 def test_places_depend_on_the_seed_but_not_on_partitions(spark):
     docs = spark.range(2_000).selectExpr("id AS doc_id", "string(id % 700) AS text")
     first = set(assign_shards(docs, 5).collect())
