@@ -30,7 +30,6 @@ from salesmart.session import materialize
 
 EDIT_RATE = 0.1
 RECALL = 0.99
-MIN_ITEM_WORDS = 5
 # The most benchmark text whose index is sent to the tasks at once.
 BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -50,7 +49,6 @@ def find_contamination(
     benchmark: DataFrame,
     edit_rate: float = EDIT_RATE,
     recall: float = RECALL,
-    min_item_words: int = MIN_ITEM_WORDS,
     seed: int = 0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -60,19 +58,19 @@ def find_contamination(
     the ``end_word`` before which that match ends. No row is false. An unedited copy is always
     found, and one with all the edits allowed, at random places, with probability ``recall``.
 
-    Null texts are empty, and an item of fewer than ``min_item_words`` proves nothing and is
-    ignored. Repeated rows of either table count once, null ids are ids like any other, and other
+    Items of any length are sought, down to one word. Null texts are empty, and an empty item is in
+    no text. Repeated rows of either table count once, null ids are ids like any other, and other
     columns are ignored. A benchmark larger than ``block_bytes`` takes one scan for each block.
     """
-    if not (0 <= edit_rate < 0.5 and 0 < recall < 1 and min_item_words >= 1):
-        raise ValueError("edit_rate must be below 0.5, recall below 1 and min_item_words positive")
+    if not (0 <= edit_rate < 0.5 and 0 < recall < 1):
+        raise ValueError("edit_rate must be below 0.5 and recall below 1")
     texts = docs.selectExpr(f"{DOCUMENT} AS document", f"{TEXT} AS text")
     items = benchmark.selectExpr("CAST(item_id AS bigint)", f"{TEXT} AS text").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
     blocks, found = math.ceil(size / block_bytes), []
     for block in range(blocks):
         table = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        index = ItemIndex(table, edit_rate, recall, min_item_words, seed)
+        index = ItemIndex(table, edit_rate, recall, seed)
         found.append(materialize(texts.mapInArrow(index.scan, _MATCHES), "matches"))
     best = "min(struct(edits, end_word, item_words))"
     return aggregate(union_all(found), ["document", "item_id"], best=best).select(
@@ -80,9 +78,14 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` with these settings finds no item."""
-    found = find_contamination(docs, benchmark, **settings)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_item_words: int = 1, **settings: float
+) -> DataFrame:
+    """The rows, unchanged, in which ``find_contamination`` with these settings finds no item.
+
+    Any item drops a row. Raise ``min_item_words`` if a benchmark's short items are common phrases.
+    """
+    found = find_contamination(docs, benchmark, **settings).where(f"item_words >= {min_item_words}")
     flagged = found.selectExpr("struct(doc_id, text_hash) AS document")
     flagged = materialize(flagged.distinct(), "flagged")
     return unboxed(join_hot(boxed(docs, document=DOCUMENT), flagged, ["document"], "left_anti"))
@@ -106,9 +109,7 @@ class ItemIndex:
     them has no more than its share of the edits; the item is still verified as a whole.
     """
 
-    def __init__(
-        self, items: pa.Table, edit_rate: float, recall: float, min_words: int, seed: int
-    ) -> None:
+    def __init__(self, items: pa.Table, edit_rate: float, recall: float, seed: int) -> None:
         self.ids = items["item_id"].combine_chunks()
         self.symbols, self.offsets = _hashed_words(items["text"].combine_chunks())
         self.lengths = np.diff(self.offsets)
@@ -119,7 +120,7 @@ class ItemIndex:
         self.has_triple[self._triples(self.symbols)] = True
 
         pieces = defaultdict(list)
-        for item in np.flatnonzero(self.lengths >= min_words):
+        for item in np.flatnonzero(self.lengths):
             count = math.ceil(self.lengths[item] / _LONGEST_PIECE)
             length = self.lengths[item] // count
             width = max(width for width in _WIDTHS if width <= length)

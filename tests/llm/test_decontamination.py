@@ -71,11 +71,22 @@ def test_odd_rows_stay_unless_they_hold_an_item(spark):
     items = [(1, ending), (1, ending), (None, prose(910, 40)), (2, None), (3, ""), (4, "One")]
     docs = documents(spark, odd_documents())
     kept = drop_contaminated(docs, frame(spark, ITEMS, [*items, (5, prose(909, 20))]))
-    leaky = (prose(906, 70_000), prose(909, 40), prose(910, 40))
+    leaky = ("One", prose(906, 70_000), prose(909, 40), prose(910, 40))
     assert kept.columns == docs.columns
     assert in_order(kept.collect()) == in_order(r for r in docs.collect() if r.text not in leaky)
 
 
+def test_items_of_one_to_four_words_are_reported_and_dropped(spark):
+    items = ["ka", "lo mi", "ren tu sa", "vel do pi nor"]
+    texts = [*items, *(f"so {item.upper()}, then" for item in items), "mi lo", "vel do so nor"]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, ITEMS, enumerate(items))
+    found = find_contamination(docs, benchmark).drop("text_hash").collect()
+    assert sorted(found) == [(n, n % 4, n % 4 + 1, 0, n % 4 + 1 + n // 4) for n in range(8)]
+    assert {row.doc_id for row in drop_contaminated(docs, benchmark).collect()} == {8, 9}
+    lenient = drop_contaminated(docs, benchmark, min_item_words=3)
+    assert {row.doc_id for row in lenient.collect()} == {0, 1, 4, 5, 8, 9}
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(spark, ITEMS, [(1, prose(1, 9))])
     assert find_contamination(docs.limit(0), benchmark).count() == 0
