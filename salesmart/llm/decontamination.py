@@ -7,10 +7,11 @@ lower case, so changes of case, punctuation and layout cost nothing.
 A window of each item size starts at every word. Windows are signed by the CGK embedding, a shared
 signature makes a candidate, and each candidate is verified by exact edit distance. Only windows
 that provably cannot match, for lack of word triples of the benchmark, are spared the walk.
+
+Items are signed in tasks too. The signatures of a small benchmark are broadcast and looked up
+during the scan; those of a larger one stay distributed and are joined to the windows' signatures.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,19 +19,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from salesmart.functions.expressions import aggregate
+from salesmart.functions.expressions import aggregate, with_columns
 from salesmart.llm.batches import folded_words, in_slices, mixed, offsets_of, spans
 from salesmart.llm.cgk import Signer
 from salesmart.llm.corpus import DOCUMENT, DOCUMENT_TYPE, TEXT, boxed, unboxed
-from salesmart.operators.combine import union_all
 from salesmart.operators.skew import join_hot
 from salesmart.session import materialize
 
 EDIT_RATE = 0.1
 RECALL = 0.99
-# The most benchmark text whose index is sent to the tasks at once.
+# The most benchmark text whose index is broadcast; more is joined.
 BLOCK_BYTES = 16 * 1024 * 1024
 
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
@@ -39,6 +40,11 @@ _WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50)
 _LONGEST_PIECE = 59
 _SLICE_BYTES = 4 * 1024 * 1024
 _CELLS_AT_ONCE = 1 << 17
+_GRAM = 3
+# A fuller bitmap of grams lets more windows through, but never loses one.
+_MAX_GRAM_BITS = 28
+_SIGNED_PIECES = "signature bigint, item bigint, offset int"
+_SIGNED_WINDOWS = f"document {DOCUMENT_TYPE}, at bigint, signature bigint"
 _MATCHES = (
     f"document {DOCUMENT_TYPE}, item_id bigint, item_words bigint, edits bigint, end_word bigint"
 )
@@ -60,20 +66,27 @@ def find_contamination(
 
     Items of any length are sought, down to one word. Null texts are empty, and an empty item is in
     no text. Repeated rows of either table count once, null ids are ids like any other, and other
-    columns are ignored. A benchmark larger than ``block_bytes`` takes one scan for each block.
+    columns are ignored. A benchmark larger than ``block_bytes`` is joined, to the same result.
     """
     if not (0 <= edit_rate < 0.5 and 0 < recall < 1):
         raise ValueError("edit_rate must be below 0.5 and recall below 1")
     texts = docs.selectExpr(f"{DOCUMENT} AS document", f"{TEXT} AS text")
     items = benchmark.selectExpr("CAST(item_id AS bigint)", f"{TEXT} AS text").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
-    blocks, found = math.ceil(size / block_bytes), []
-    for block in range(blocks):
-        table = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        index = ItemIndex(table, edit_rate, recall, seed)
-        found.append(materialize(texts.mapInArrow(index.scan, _MATCHES), "matches"))
+    items = with_columns(
+        _with_words(items, "item_id bigint").where("size(words) > 0"),
+        item="monotonically_increasing_id()",
+        allowed=f"floor(size(words) * {edit_rate}D + 1e-9)",
+    )
+    items = materialize(items, "items")
+    pieces = _pieces(items)
+    scheme = _Scheme.fit(items, pieces, recall, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(scheme)
+    signed = pieces.mapInArrow(lambda batches: shared.value.sign_pieces(batches), _SIGNED_PIECES)
+    match = _match_by_lookup if size <= block_bytes else _match_by_join
+    found = materialize(match(texts, items, materialize(signed, "signatures"), shared), "matches")
     best = "min(struct(edits, end_word, item_words))"
-    return aggregate(union_all(found), ["document", "item_id"], best=best).select(
+    return aggregate(found, ["document", "item_id"], best=best).select(
         "document.*", "item_id", "best.item_words", "best.edits", "best.end_word"
     )
 
@@ -91,56 +104,168 @@ def drop_contaminated(
     return unboxed(join_hot(boxed(docs, document=DOCUMENT), flagged, ["document"], "left_anti"))
 
 
-@dataclass(frozen=True)
-class _Table:
-    """The sorted ``signatures`` of the pieces of one width, with their item and offset in it."""
+def _with_words(texts: DataFrame, key: str) -> DataFrame:
+    """The column that ``key`` declares, and the ``text`` beside it as hashed ``words``."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            words, offsets = _hashed_words(batch["text"])
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), words.view(np.int64))
+            yield batch.drop_columns("text").append_column("words", lists)
 
-    signer: Signer
-    edits: int
-    signatures: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
+    return texts.mapInArrow(split, f"{key}, words array<bigint>")
 
 
-class ItemIndex:
-    """The signatures of a block of benchmark items.
+def _pieces(items: DataFrame) -> DataFrame:
+    """The ``words`` to sign for each ``item``, with their ``width``, ``offset`` and ``edits``.
 
     Walks over long sequences hardly meet again, so a long item is cut into equal pieces. One of
     them has no more than its share of the edits; the item is still verified as a whole.
     """
+    items = with_columns(items, pieces=f"ceil(size(words) / {_LONGEST_PIECE})")
+    length = "(size(words) DIV pieces)"
+    width = f"array_max(filter(array{_WIDTHS}, width -> width <= {length}))"
+    offset = f"CAST(n * {length} AS int)"
+    piece = f"struct({offset} AS offset, slice(words, {offset} + 1, width) AS words)"
+    return with_columns(items, width=width).selectExpr(
+        "item",
+        "width",
+        "allowed DIV pieces AS edits",
+        f"inline(transform(sequence(0, pieces - 1), n -> {piece}))",
+    )
 
-    def __init__(self, items: pa.Table, edit_rate: float, recall: float, seed: int) -> None:
+
+@dataclass(frozen=True)
+class _Scheme:
+    """The signer and the most edits for each width of piece, and a bitmap of the items' grams."""
+
+    signers: dict[int, Signer]
+    edits: dict[int, int]
+    gram_bits: int
+    grams: np.ndarray
+
+    @classmethod
+    def fit(cls, items: DataFrame, pieces: DataFrame, recall: float, seed: int) -> "_Scheme":
+        """The scheme for a benchmark. Its size is bounded, however many items there are."""
+        widths = aggregate(pieces, ["width"], edits="max(edits)", words="sum(width)").collect()
+        edits = {row.width: row.edits for row in widths}
+        signers = {width: Signer.for_recall(width, edits[width], recall, seed) for width in edits}
+        bits = min(max((32 * sum(row.words for row in widths)).bit_length(), 16), _MAX_GRAM_BITS)
+
+        def list_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, "words", _CELLS_AT_ONCE):
+                words, starts, lengths = _flat(batch["words"])
+                for size in range(1, _GRAM + 1):
+                    own = np.minimum(lengths, _GRAM) == size
+                    places = spans(starts[own], lengths[own] - size + 1)
+                    grams = _gram_hashes([words[places + n] for n in range(size)], bits)
+                    yield pa.record_batch({"cell": grams >> 6, "bit": grams & 63})
+
+        listed = items.select("words").mapInArrow(list_grams, "cell bigint, bit bigint")
+        cells = aggregate(listed, ["cell"], bits="bit_or(shiftleft(1L, int(bit)))").toArrow()
+        grams = np.zeros(1 << (bits - 6), "<i8")
+        grams[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+        return cls(signers, edits, bits, grams.view(np.uint8))
+
+    def sign_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every ``signature`` of the pieces in these batches, with its ``item`` and ``offset``."""
+        for batch in in_slices(batches, "words", _CELLS_AT_ONCE):
+            for width, signer in self.signers.items():
+                pieces = batch.filter(batch["width"].to_numpy() == width)
+                signed = signer.sign(_flat(pieces["words"])[0].reshape(-1, width))
+                piece = np.tile(np.arange(len(pieces)), len(signed))
+                places = pieces.select(["item", "offset"]).take(piece)
+                yield places.add_column(0, "signature", pa.array(signed.ravel().view(np.int64)))
+
+    def sign_texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every ``signature`` of the windows that may match, each ``at`` a word of a document."""
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            for row, at, signed in self.sign_windows(*_hashed_words(batch["text"])):
+                document = batch["document"].take(row)
+                yield pa.record_batch({"document": document, "at": at, "signature": signed})
+
+    def sign_windows(
+        self, words: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each repetition of each window that may match: its text, first word and signature.
+
+        An edit spoils at most three triples, which tells how many a matching window must have. An
+        item shorter than a triple allows no edit, and is its own gram.
+        """
+        # Zeros around each text let a window hang over its ends, where words were deleted.
+        starts = offsets[:-1] + _LONGEST_PIECE * np.arange(1, len(offsets))
+        symbols = np.insert(words, np.repeat(offsets, _LONGEST_PIECE), 0)
+        sizes = {min(width, _GRAM) for width in self.signers}
+        counts = {size: offsets_of(self._has_grams(symbols, size)) for size in sizes}
+        for width, signer in self.signers.items():
+            size, edits, repetitions = min(width, _GRAM), self.edits[width], len(signer.coins)
+            known, grams = counts[size], width - size + 1
+            reach = grams + edits
+            possible = np.flatnonzero(known[reach:] - known[:-reach] >= grams - size * edits)
+            step = max(_CELLS_AT_ONCE // repetitions, 1)
+            for first in range(0, len(possible), step):
+                windows = possible[first : first + step]
+                signed = signer.sign(sliding_window_view(symbols, width)[windows]).T.ravel()
+                row = np.searchsorted(starts, windows + _LONGEST_PIECE // 2, "right").clip(1) - 1
+                row, at = np.repeat([row, windows - starts[row]], repetitions, axis=1)
+                yield row, at, signed.view(np.int64)
+
+    def _has_grams(self, symbols: np.ndarray, size: int) -> np.ndarray:
+        grams = _gram_hashes(sliding_window_view(symbols, size).T, self.gram_bits)
+        return (self.grams[grams >> 3] >> (grams.astype(np.uint8) & 7)) & 1
+
+
+def _match_by_lookup(
+    texts: DataFrame, items: DataFrame, signed: DataFrame, scheme: Broadcast
+) -> DataFrame:
+    index = ItemIndex(items.orderBy("item").toArrow(), signed.orderBy("signature").toArrow())
+    shared = texts.sparkSession.sparkContext.broadcast(index)
+    return texts.mapInArrow(lambda batches: shared.value.scan(batches, scheme.value), _MATCHES)
+
+
+def _match_by_join(
+    texts: DataFrame, items: DataFrame, signed: DataFrame, scheme: Broadcast
+) -> DataFrame:
+    """Two scans for a benchmark of any size: one signs windows, one fetches candidates' words."""
+    windows = texts.mapInArrow(lambda batches: scheme.value.sign_texts(batches), _SIGNED_WINDOWS)
+    met = windows.join(signed, "signature").selectExpr("document", "item", "at - offset AS start")
+    candidates = materialize(met.distinct(), "candidates")
+    wanted = materialize(candidates.select("document").distinct(), "wanted")
+    suspects = join_hot(texts, wanted, ["document"], "left_semi")
+    suspects = _with_words(suspects, f"document {DOCUMENT_TYPE}").dropDuplicates(["document"])
+    patterns = items.withColumnRenamed("words", "pattern")
+    pairs = join_hot(candidates, patterns, ["item"], "inner", spread_by=["document", "start"])
+    pairs = with_columns(
+        join_hot(pairs, suspects, ["document"], "inner"),
+        low="least(greatest(start - 2 * allowed, 0), size(words))",
+        high="least(greatest(start + size(pattern) + 2 * allowed, 0), size(words))",
+    )
+    near = "slice(words, int(low + 1), int(high - low)) AS words"
+    pairs = pairs.selectExpr("document", "item_id", "allowed", "pattern", "low", near)
+    return pairs.mapInArrow(_verify_pairs, _MATCHES)
+
+
+class ItemIndex:
+    """The items of a small benchmark in order of ``item``, and their sorted signatures."""
+
+    def __init__(self, items: pa.Table, signed: pa.Table) -> None:
         self.ids = items["item_id"].combine_chunks()
-        self.symbols, self.offsets = _hashed_words(items["text"].combine_chunks())
-        self.lengths = np.diff(self.offsets)
-        self.edits = np.floor(self.lengths * edit_rate + 1e-9).astype(np.int64)
-
-        self.triple_bits = max((16 * len(self.symbols)).bit_length(), 16)
-        self.has_triple = np.zeros(1 << self.triple_bits, bool)
-        self.has_triple[self._triples(self.symbols)] = True
-
-        pieces = defaultdict(list)
-        for item in np.flatnonzero(self.lengths):
-            count = math.ceil(self.lengths[item] / _LONGEST_PIECE)
-            length = self.lengths[item] // count
-            width = max(width for width in _WIDTHS if width <= length)
-            pieces[width] += [(item, n * length, self.edits[item] // count) for n in range(count)]
-        self.tables = [
-            self._table(width, *np.transpose(rows), recall, seed) for width, rows in pieces.items()
-        ]
-
-    def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.symbols, self.starts, self.lengths = _flat(items["words"].combine_chunks())
+        self.allowed = items["allowed"].to_numpy()
+        self.signatures, self.offsets = signed["signature"].to_numpy(), signed["offset"].to_numpy()
+        self.items = np.searchsorted(items["item"], signed["item"]).astype(np.int32)
+
+    def scan(self, batches: Iterable[pa.RecordBatch], scheme: _Scheme) -> Iterator[pa.RecordBatch]:
         """The verified matches in batches of ``document`` and ``text``."""
         for batch in in_slices(batches, "text", _SLICE_BYTES):
             words, offsets = _hashed_words(batch["text"])
-            # Zeros around each text let a window hang over its ends, where words were deleted.
-            starts = offsets[:-1] + _LONGEST_PIECE * np.arange(1, len(offsets))
-            symbols = np.insert(words, np.repeat(offsets, _LONGEST_PIECE), 0)
-            for window, item, start in self._candidates(symbols):
-                row = np.searchsorted(starts, window + _LONGEST_PIECE // 2, "right").clip(1) - 1
-                row, item, start = np.unique([row, item, start - starts[row]], axis=1)
-                edits, end = self._verify(item, start, words, offsets[row], offsets[row + 1])
-                matches = np.array([row, item, edits, end])[:, edits <= self.edits[item]]
+            for row, item, start in self._candidates(scheme.sign_windows(words, offsets)):
+                lengths, margin = self.lengths[item], 2 * self.allowed[item]
+                around = [start - margin, start + lengths + margin]
+                low, high = np.clip(around, 0, offsets[row + 1] - offsets[row])
+                patterns = (self.symbols, self.starts[item], lengths)
+                edits, end = _verify(patterns, (words, offsets[row] + low, high - low))
+                matches = np.array([row, item, edits, low + end])[:, edits <= self.allowed[item]]
                 row, item, edits, end = np.unique(matches, axis=1)
                 yield pa.record_batch(
                     {
@@ -152,70 +277,47 @@ class ItemIndex:
                     }
                 )
 
-    def _table(
-        self,
-        width: int,
-        items: np.ndarray,
-        offsets: np.ndarray,
-        edits: np.ndarray,
-        recall: float,
-        seed: int,
-    ) -> _Table:
-        signer = Signer.for_recall(width, edits.max(), recall, seed)
-        windows = sliding_window_view(self.symbols, width)[self.offsets[items] + offsets]
-        signatures = signer.sign(windows).ravel()
-        order = np.argsort(signatures)
-        piece = order % len(items)
-        places = (items[piece].astype(np.int32), offsets[piece].astype(np.int32))
-        return _Table(signer, edits.max(), signatures[order], *places)
-
-    def _triples(self, symbols: np.ndarray) -> np.ndarray:
-        hashes = mixed(symbols[:-2], symbols[1:-1], symbols[2:])
-        return (hashes >> np.uint64(64 - self.triple_bits)).view(np.int64)
-
-    def _candidates(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Windows that share a signature with a piece, its item, and where that would start.
-
-        An edit spoils at most three triples, which tells how many a matching window must have.
-        """
-        known = offsets_of(self.has_triple[self._triples(symbols)])
-        for table in self.tables:
-            width = table.signer.width
-            reach = max(width + table.edits - 2, 1)
-            possible = np.flatnonzero(known[reach:] - known[:-reach] >= width - 2 - 3 * table.edits)
-            step = max(_CELLS_AT_ONCE // len(table.signer.coins), 1)
-            for windows in np.split(possible, range(step, len(possible), step)):
-                signed = table.signer.sign(sliding_window_view(symbols, width)[windows]).T.ravel()
-                first = np.searchsorted(table.signatures, signed, "left")
-                count = np.searchsorted(table.signatures, signed, "right") - first
-                # Many items may share a signature, so the collisions are taken in portions too.
-                hits = np.flatnonzero(count)
-                portion = offsets_of(count[hits])[:-1] // _CELLS_AT_ONCE
-                for some in (hits[portion == number] for number in np.unique(portion)):
-                    entry = spans(first[some], count[some])
-                    window = np.repeat(windows[some // len(table.signer.coins)], count[some])
-                    yield window, table.items[entry], window - table.offsets[entry]
-
-    def _verify(
-        self,
-        item: np.ndarray,
-        start: np.ndarray,
-        words: np.ndarray,
-        low: np.ndarray,
-        high: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The edits and end of each item's best match near ``start`` in ``words[low:high]``."""
-        lengths, margin = self.lengths[item], 2 * self.edits[item]
-        begin = np.clip(low + start - margin, low, high)
-        sizes = np.clip(low + start + lengths + margin, low, high) - begin
-        edits, end = np.zeros((2, len(item)), np.int64)
-        order = np.argsort(-lengths)
-        while len(order):
-            some, order = np.split(order, [max(_CELLS_AT_ONCE // lengths[order[0]], 1)])
-            patterns = _padded(self.symbols, self.offsets[item[some]], lengths[some])
-            texts = _padded(words, begin[some], sizes[some])
-            edits[some], end[some] = best_matches(patterns, lengths[some], texts)
-        return edits, begin - low + end
+    def _candidates(self, windows: Iterable[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+        """Texts that share a signature with a piece, its item, and where that would start."""
+        for rows, places, signed in windows:
+            first = np.searchsorted(self.signatures, signed, "left")
+            count = np.searchsorted(self.signatures, signed, "right") - first
+            # Many items may share a signature, so the collisions are taken in portions too.
+            hits = np.flatnonzero(count)
+            portion = offsets_of(count[hits])[:-1] // _CELLS_AT_ONCE
+            for some in (hits[portion == number] for number in np.unique(portion)):
+                entry, window = spans(first[some], count[some]), np.repeat(some, count[some])
+                start = places[window] - self.offsets[entry]
+                yield np.unique([rows[window], self.items[entry], start], axis=1)
+
+
+def _verify_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matches among rows of an item's ``pattern`` and a document's ``words`` from ``low``."""
+    for batch in in_slices(batches, "pattern", _CELLS_AT_ONCE):
+        patterns = _flat(batch["pattern"])
+        edits, end = _verify(patterns, _flat(batch["words"]))
+        yield pa.record_batch(
+            {
+                "document": batch["document"],
+                "item_id": batch["item_id"],
+                "item_words": patterns[2],
+                "edits": edits,
+                "end_word": batch["low"].to_numpy() + end,
+            }
+        ).filter(edits <= batch["allowed"].to_numpy())
+
+
+def _verify(patterns: tuple[np.ndarray, ...], texts: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The edits and end of each pattern's best match. Both sides are values, starts and lengths."""
+    (symbols, starts, lengths), (words, begin, sizes) = patterns, texts
+    best = np.zeros((2, len(lengths)), np.int64)
+    order = np.argsort(-lengths)
+    while len(order):
+        some, order = np.split(order, [max(_CELLS_AT_ONCE // lengths[order[0]], 1)])
+        padded = _padded(symbols, starts[some], lengths[some])
+        near = _padded(words, begin[some], sizes[some])
+        best[:, some] = best_matches(padded, lengths[some], near)
+    return best
 
 
 def best_matches(
@@ -241,6 +343,16 @@ def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return matrix
 
 
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Lists of hashed words as their values, starts and lengths."""
+    lengths = lists.value_lengths().to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy().view(np.uint64), offsets_of(lengths)[:-1], lengths
+
+
+def _gram_hashes(words: Iterable[np.ndarray], bits: int) -> np.ndarray:
+    return (mixed(*words) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of the texts as odd, hence non-zero, hashes, and the texts' offsets among them."""
     vocabulary, words, offsets = folded_words(texts, _SEPARATOR)

@@ -3,6 +3,7 @@ import re
 
 import pyarrow.parquet as pq
 
+from salesmart.llm import decontamination
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
 from salesmart.llm.queries import contaminated_documents
 from tests.llm.corpora import documents, frame, in_order, odd_documents, prose
@@ -87,6 +88,20 @@ def test_items_of_one_to_four_words_are_reported_and_dropped(spark):
     assert {row.doc_id for row in lenient.collect()} == {0, 1, 4, 5, 8, 9}
 
 
+def test_a_large_benchmark_is_joined_to_the_same_result_without_an_index(spark, monkeypatch):
+    chance = random.Random(2)
+    items = [words(prose(n, size)) for n, size in enumerate([1, 2, 3, 4, 9, 25, 59, 130])]
+    leaks = [(n, edited(item, len(item) // 10, chance)) for n, item in enumerate(items * 5)]
+    docs = documents(spark, [*leaks, *odd_documents()])
+    odd_items = [(None, prose(910, 40)), (20, None), (21, prose(908, 40))]
+    benchmark = frame(spark, ITEMS, [*enumerate(map(" ".join, items)), *odd_items])
+    looked_up = find_contamination(docs, benchmark).collect()
+    assert {row.item_id for row in looked_up} == {*range(len(items)), None, 21}
+    monkeypatch.delattr(decontamination, "ItemIndex")
+    joined = find_contamination(docs, benchmark, block_bytes=100).collect()
+    assert in_order(joined) == in_order(looked_up)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(spark, ITEMS, [(1, prose(1, 9))])
     assert find_contamination(docs.limit(0), benchmark).count() == 0
