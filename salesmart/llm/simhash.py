@@ -147,6 +147,9 @@ def _join_variants(left: DataFrame, right: DataFrame, max_distance: int) -> Data
 
     Equal segments share all their variants, but should meet once. So only a segment's first
     wildcard matches any bit; each other one pairs a 0 on the left with a 1 on the right.
+
+    Spark sizes the variants like the fingerprints they come from, though there are some 33 times
+    as many. Left to choose, it would gather millions of them for a broadcast.
     """
 
     def variants(entries: DataFrame, name: str, bit: int) -> DataFrame:
@@ -160,7 +163,7 @@ def _join_variants(left: DataFrame, right: DataFrame, max_distance: int) -> Data
 
     return (
         variants(left, "one", 0)
-        .join(variants(right, "other", 1), "variant")
+        .join(variants(right, "other", 1).hint("merge"), "variant")
         .where(f"bit_count(one ^ other) BETWEEN 1 AND {max_distance}")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
     )

@@ -9,6 +9,7 @@ import xxhash
 
 from salesmart.llm.queries import simhash_groups
 from salesmart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from salesmart.session import materialize
 from tests.llm.corpora import documents, frame, in_order, odd_documents, prose
 
 
@@ -68,6 +69,12 @@ def test_signatures_find_every_close_pair_even_in_a_crowd(spark, distance, crowd
     assert found == {(a, b) for a, b in pairs if (a ^ b).bit_count() <= distance}
 
 
+def test_the_variants_of_a_small_file_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = materialize(spark.range(1_000).selectExpr("xxhash64(id) AS fingerprint"), "prints")
+    close_pairs(prints, 2).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(1, 5_000)
     copies = [(7, text), (3, text.upper()), (9, f"{text} more"), (None, text), (5, prose(2, 50))]
