@@ -111,7 +111,10 @@ def close_pairs(prints: DataFrame, max_distance: int, crowd: int = CROWD) -> Dat
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Rows of ``fingerprints`` with their component's ``keeper`` and ``component_size``."""
+    """Rows of ``fingerprints`` with their component's ``keeper`` and ``component_size``.
+
+    There are nearly as many components as documents, so they are joined by shuffle at any size.
+    """
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError("shingle_words must be positive, and max_distance from 0 to 63")
     signed = materialize(fingerprints(docs, shingle_words), "fingerprints")
@@ -123,9 +126,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = materialize(prints, "linked")
     components = aggregate(
         prints, ["component"], keeper="min(first).document", component_size="sum(rows)"
-    )
+    ).hint("merge")
     named = join_hot(prints, components, ["component"], "inner", spread_by=["fingerprint"])
-    return join_hot(signed, named, ["fingerprint"], "inner", spread_by=["document"])
+    return join_hot(signed, named.hint("merge"), ["fingerprint"], "inner", spread_by=["document"])
 
 
 def _majority_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,13 @@ def test_the_variants_of_a_small_file_of_fingerprints_are_not_broadcast(spark, c
     assert "BroadcastExchange" not in capsys.readouterr().out
 
 
+def test_components_reach_their_documents_without_a_broadcast(spark, capsys):
+    groups = near_duplicate_groups(documents(spark, [(n, prose(n, 30)) for n in range(20)]))
+    assert len(groups.collect()) == 20
+    groups.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(1, 5_000)
     copies = [(7, text), (3, text.upper()), (9, f"{text} more"), (None, text), (5, prose(2, 50))]
