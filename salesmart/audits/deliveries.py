@@ -6,15 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.dimensions.jobs import history_columns
-from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE, Dimension
+from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE, UNKNOWN, Dimension
 from salesmart.facts.jobs import INVENTORY_COLUMNS, SALES_COLUMNS
-from salesmart.facts.model import INVENTORY, SALES, Fact
+from salesmart.facts.model import INVENTORY, SALES, Fact, Role
 from salesmart.facts.star import StoredStar
-from salesmart.functions.expressions import aggregate, literal
+from salesmart.functions.expressions import aggregate, listed, literal, named
 from salesmart.functions.measures import total
 from salesmart.operators.combine import union_all
 from salesmart.plans.landing import FILE_FEEDS
 from salesmart.quality.quarantine import MALFORMED_LINE, REJECTED_RECORD
+from salesmart.session import materialize
+from salesmart.sources.merging import touched_partitions
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Batch, Snapshot
 
@@ -32,6 +34,9 @@ def delivery_effects(spark: SparkSession, batches: Mapping[date, Batch]) -> Data
     """For each batch of ``load_deliveries`` and each feed: its lines, and its table's change.
 
     ``rows_changed`` are earlier rows that now read differently, keys and stamps aside.
+
+    The comparisons run one after the other. As one query, the Spark driver would hold the broadcast
+    dimensions of all days at once.
     """
     figures = [
         part.selectExpr(f"{literal(day)} AS delivery_date", f"'{name}' AS feed_name", "*")
@@ -53,27 +58,60 @@ def _figures(batch: Batch, subject: Fact | Dimension) -> list[DataFrame]:
         f"count_if({is_malformed}) AS rows_malformed",
         f"count_if(NOT {is_malformed}) AS rows_rejected",
     )
-    before, after = _content(batch.before, subject), _content(batch, subject)
-    both = union_all([before.selectExpr("*", "1 AS was"), after.selectExpr("*", "1 AS stands")])
-    compared = aggregate(both, after.columns, was="sum(was)", stands="sum(stands)")
-    totals = {
-        "rows_before": "coalesce(sum(was), 0)",
-        "rows_after": "coalesce(sum(stands), 0)",
-        "rows_changed": "count_if(stands IS NULL)",
-    }
     if isinstance(subject, Fact):
-        totals["amount_after"] = total(f"stands * {subject.amount}")
-        totals["unknown_product_rows"] = "count_if(stands > 0 AND product_id = 'UNKNOWN')"
-    if subject is SALES:
-        totals["profit_after"] = total("stands * gross_profit_amount")
-    return [lines, aggregate(compared, [], **totals)]
+        states = (state.read(subject.table) for state in (batch.before, batch))
+        periods = _periods_to_compare(batch, subject)
+        contents = (_fact_content(state, subject, periods) for state in (batch.before, batch))
+    else:
+        states = contents = [_member_content(state, subject) for state in (batch.before, batch)]
+    return [lines, _totals(subject, *states), materialize(_changed_rows(*contents), "changed")]
 
 
-def _content(stored: Snapshot, subject: Fact | Dimension) -> DataFrame:
+def _totals(subject: Fact | Dimension, before: DataFrame, after: DataFrame) -> DataFrame:
+    totals = {"rows_before": "count(was)", "rows_after": "count_if(was IS NULL)"}
     if isinstance(subject, Fact):
-        columns = SALES_COLUMNS if subject is SALES else INVENTORY_COLUMNS
-        return StoredStar(stored).select(subject, columns)
-    members = subject.real_members(stored)
-    if subject.is_versioned:
-        return history_columns(subject, members)
-    return members.select(*subject.feed.column_names, "first_load_date", "last_changed_date")
+        totals["amount_after"] = total(subject.amount)
+        totals["unknown_product_rows"] = f"count_if({PRODUCT.key} = {UNKNOWN.key})"
+    if subject is SALES:
+        totals["profit_after"] = total("gross_profit_amount")
+    return union_all([before.selectExpr("1 AS was"), after]).selectExpr(*named(totals))
+
+
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = union_all([before, after.selectExpr("*", "1 AS stands")])
+    compared = aggregate(both, after.columns, stands="sum(stands)")
+    return compared.selectExpr("count_if(stands IS NULL) AS rows_changed")
+
+
+def _periods_to_compare(batch: Batch, fact: Fact) -> set[int]:
+    """A fact reads differently only if its period was rewritten or its member renumbered."""
+    periods = set(map(int, batch.changed_partitions(fact.table)))
+    untouched = batch.read_folders(fact.table, batch.untouched_folders(fact.table))
+    for role in fact.looked_up:
+        if role.dimension.is_versioned and batch.wrote(role.dimension.table):
+            reached = untouched.join(_renumbered(batch, role), role.key, "left_semi")
+            periods.update(touched_partitions(batch, fact.table, reached))
+    return periods
+
+
+def _renumbered(batch: Batch, role: Role) -> DataFrame:
+    """The keys of the versions that a late row has moved to another place in their history."""
+    table = role.dimension.table
+    versions = union_all([batch.replaced(table), batch.written(table)])
+    compared = aggregate(versions, [role.key], moved="min(version_number) < max(version_number)")
+    return materialize(compared.where("moved").select(role.key), "renumbered")
+
+
+def _fact_content(stored: Snapshot, fact: Fact, periods: set[int]) -> DataFrame:
+    columns = SALES_COLUMNS if fact is SALES else INVENTORY_COLUMNS
+    rows = StoredStar(stored).select(fact, [*columns, fact.period_key])
+    if not periods:
+        return rows.where("false")
+    return materialize(rows.where(f"{fact.period_key} IN ({listed(map(str, periods))})"), "content")
+
+
+def _member_content(stored: Snapshot, dimension: Dimension) -> DataFrame:
+    members = dimension.real_members(stored)
+    if dimension.is_versioned:
+        return history_columns(dimension, members)
+    return members.select(*dimension.feed.column_names, "first_load_date", "last_changed_date")
