@@ -6,11 +6,19 @@ from uuid import uuid4
 
 import pytest
 
+from salesmart.dimensions.loading import load_dimensions
+from salesmart.dimensions.model import STORE
+from salesmart.facts.loading import load_sales
+from salesmart.facts.model import SALES
+from salesmart.facts.restating import restate_facts
+from salesmart.functions.expressions import literal, named
 from salesmart.operators import sieve
 from salesmart.operators.sieve import Sieve
+from salesmart.quality.cleansing import clean_rows
+from salesmart.session import materialize
 from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import Table
-from tests.building import values
+from tests.building import line, stage, store, values
 
 ROWS = 5_000
 # Text that hardly compresses, so that it outweighs all else in a shuffle.
@@ -33,8 +41,17 @@ def measured(spark):
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {n for job in tracker.getJobIdsForGroup(tag) for n in tracker.getJobInfo(job).stageIds}
     stages = [status.lastStageAttempt(n) for n in ids if tracker.getStageInfo(n)]
-    work.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
-    work.sort_memory = sum(stage.peakExecutionMemory() for stage in stages)
+    work.shuffled = sum(each.shuffleWriteBytes() for each in stages)
+    work.sort_memory = sum(each.peakExecutionMemory() for each in stages)
+
+
+def noisy_rows(spark, feed, usual, **varying):
+    """Stored clean rows like the usual one, with noise for the name of their source system."""
+    table, constants = usual
+    columns = {name: literal(value) for name, value in constants.items()}
+    columns |= {"_source_system": NOISE, "_source_file": "''", "_source_row_num": "id", **varying}
+    staged = table.conform(spark.range(ROWS).selectExpr(*named(columns)))
+    return materialize(clean_rows(feed, staged), "clean")
 
 
 @pytest.mark.parametrize("pages, most_picked", [(sieve.MAX_PAGES, 2_400), (1, 20_000)])
@@ -58,3 +75,16 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, settings)
     expected = [(n, 2 if n < 20 else 1) for n in range(-10, ROWS)]
     assert values(batch.read(NOTES), "id", "sent") == expected
     assert 0 < work.shuffled < NOISE_BYTES / 5
+
+
+def test_healing_shuffles_only_the_sales_of_the_late_member(spark, warehouse, settings):
+    ids = {"order_number": "id", "store_id": "if(id < 20, 'S-A', 'S-B')"}
+    with warehouse.batch("sales") as batch:
+        load_sales(batch, noisy_rows(spark, SALES.feed, line(), **ids))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with warehouse.batch("stores") as batch:
+        load_dimensions(batch, stage(spark, store()), [STORE])
+        with measured(spark) as work:
+            restate_facts(batch)
+    assert values(batch.read(SALES.table), "count(*)", "count_if(store_key > 0)") == [(ROWS, 20)]
+    assert 0 < work.shuffled < NOISE_BYTES / 5
