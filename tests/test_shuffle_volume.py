@@ -88,3 +88,11 @@ def test_healing_shuffles_only_the_sales_of_the_late_member(spark, warehouse, se
             restate_facts(batch)
     assert values(batch.read(SALES.table), "count(*)", "count_if(store_key > 0)") == [(ROWS, 20)]
     assert 0 < work.shuffled < NOISE_BYTES / 5
+
+
+def test_a_line_that_is_sent_once_is_shuffled_only_into_its_file(spark, warehouse):
+    lines = noisy_rows(spark, SALES.feed, line(), order_number="greatest(id, 20)")
+    with warehouse.batch("sales") as batch, measured(spark) as work:
+        load_sales(batch, lines)
+    assert values(batch.read(SALES.table), "source_row_num") == list(range(20, ROWS))
+    assert 0 < work.shuffled < 1.4 * NOISE_BYTES
