@@ -8,8 +8,8 @@ import pytest
 
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.model import STORE
-from salesmart.facts.loading import load_sales
-from salesmart.facts.model import SALES
+from salesmart.facts.loading import load_inventory, load_sales
+from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
 from salesmart.functions.expressions import literal, named
 from salesmart.operators import sieve
@@ -18,7 +18,7 @@ from salesmart.quality.cleansing import clean_rows
 from salesmart.session import materialize
 from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import Table
-from tests.building import line, stage, store, values
+from tests.building import line, position, stage, store, values
 
 ROWS = 5_000
 # Text that hardly compresses, so that it outweighs all else in a shuffle.
@@ -96,3 +96,19 @@ def test_a_line_that_is_sent_once_is_shuffled_only_into_its_file(spark, warehous
         load_sales(batch, lines)
     assert values(batch.read(SALES.table), "source_row_num") == list(range(20, ROWS))
     assert 0 < work.shuffled < 1.4 * NOISE_BYTES
+
+
+def test_a_position_alone_on_its_key_is_shuffled_only_into_its_file(spark, warehouse):
+    ids = {
+        "snapshot_date": "DATE'2025-03-01' + int(greatest(id, 20) % 50)",
+        "store_id": "concat('S-', id DIV 50)",
+        "product_id": "concat('P-', id)",
+    }
+    positions = noisy_rows(spark, INVENTORY.feed, position(None), **ids)
+    with warehouse.batch("stock") as batch:
+        load_dimensions(batch, stage(spark, *(store(f"S-{n}") for n in range(100))), [STORE])
+        with measured(spark) as work:
+            load_inventory(batch, positions)
+    expected = [(n, 21 if n == 20 else 1) for n in range(20, ROWS)]
+    assert values(batch.read(INVENTORY.table), "source_row_num", "clean_rows") == expected
+    assert 0 < work.shuffled < 1.4 * NOISE_BYTES
