@@ -28,6 +28,7 @@ TAKEN_ROWS = Table(
     "taken_row",
     "source_object string, load_batch_id bigint, source_system string, source_file string, "
     "source_row_num bigint",
+    is_bulky=True,
 )
 
 _ROW = list(TAKEN_ROWS.types)

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.dimensions.loading import load_dimensions
@@ -112,3 +113,14 @@ def test_a_position_alone_on_its_key_is_shuffled_only_into_its_file(spark, wareh
     expected = [(n, 21 if n == 20 else 1) for n in range(20, ROWS)]
     assert values(batch.read(INVENTORY.table), "source_row_num", "clean_rows") == expected
     assert 0 < work.shuffled < 1.4 * NOISE_BYTES
+
+
+def test_sales_are_stored_order_by_order_and_tightly_compressed(spark, warehouse):
+    ids = {"order_number": "id % 1000", "order_line_number": "1 + id DIV 1000"}
+    with warehouse.batch("sales") as batch:
+        load_sales(batch, noisy_rows(spark, SALES.feed, line(), **ids))
+    for path in batch.read(SALES.table).inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file://"))
+        orders = file.read(["order_number"])["order_number"].to_pylist()
+        assert orders == sorted(orders)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
