@@ -124,3 +124,13 @@ def test_sales_are_stored_order_by_order_and_tightly_compressed(spark, warehouse
         orders = file.read(["order_number"])["order_number"].to_pylist()
         assert orders == sorted(orders)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_batch_fills_two_folders_without_a_sort_and_restores_the_session(spark, warehouse):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters")
+    before = [spark.conf.get(name) for name in names]
+    rows = spark.range(ROWS).selectExpr("id", "1 AS sent", f"{NOISE} AS text", "id % 2 AS day")
+    with warehouse.batch("notes") as batch, measured(spark) as work:
+        assert batch.append(NOTES, rows) == ROWS
+    assert work.sort_memory == 0
+    assert [spark.conf.get(name) for name in names] == before
