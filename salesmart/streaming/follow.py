@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.session import run_together
+from salesmart.session import run_together, small_sorts
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Batch, Warehouse
 
@@ -59,10 +59,12 @@ def follow(
     if inbox.files_per_piece:
         reader = reader.option("maxFilesPerTrigger", inbox.files_per_piece)
     pace = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    return (
+    writer = (
         reader.parquet(inbox.folder)
         .writeStream.foreachBatch(on_piece)
         .option("checkpointLocation", f"{warehouse.root.path}/meta/streams/{name}")
         .trigger(**pace)
-        .start()
     )
+    # A stream plans its pieces with the settings that the session has when it starts.
+    with small_sorts(warehouse.spark):
+        return writer.start()

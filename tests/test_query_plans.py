@@ -6,24 +6,25 @@ from datetime import date
 
 import pytest
 
-from salesmart.dimensions.loading import load_dimensions
+from salesmart.dimensions.loading import daily_rows, load_dimensions
 from salesmart.dimensions.lookup import Lookup, look_up
-from salesmart.dimensions.members import staged_members
+from salesmart.dimensions.members import staged_members, versions
 from salesmart.dimensions.model import CUSTOMER
 from salesmart.facts.jobs import fact_sales_load
 from salesmart.facts.loading import load_sales
 from salesmart.facts.star import StoredStar, open_star
 from salesmart.functions.expressions import aggregate, literal, named
 from salesmart.mart.views import inventory_detail, sales_detail
-from salesmart.quality.cleansing import clean_rows
+from salesmart.quality.cleansing import clean_rows, read_clean
 from salesmart.quality.feeds import ORDER_LINES
 from salesmart.reports.outlets import channel_daily_revenue
 from salesmart.reports.products import top_products
 from salesmart.reports.trends import margin_trend_by_tier, monthly_revenue_growth
+from salesmart.session import materialize
 from salesmart.sources.intake import Intake
 from salesmart.sources.staging import CUTOVER, STG_CUSTOMER, STG_ORDER_LINE, Staging
 from salesmart.sources.tables import RECENCY
-from tests.building import customer, line, rows_of, stage
+from tests.building import customer, line, rows_of, stage, values
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,6 +104,18 @@ def test_the_widest_view_generates_code_that_the_jvm_will_compile(spark, request
     assert max(map(int, sizes)) < 8_000
 
 
+def test_a_history_is_retold_from_one_sort(spark, plan_of):
+    def stored(*rows):
+        return materialize(read_clean(stage(spark, *rows), CUSTOMER.feed), "clean")
+
+    logged = stored(customer(), customer("C-B"), customer(loaded="2025-08-01", city_name="Ash"))
+    sent = stored(customer(loaded="2025-08-01", city_name="Oak"))
+    days = daily_rows(logged, sent, CUSTOMER.natural_key)
+    history = versions(CUSTOMER, days.selectExpr("*", "load_date AS effective_date"))
+    assert plan_of(history).count("Sort [customer_id") == 1
+    assert values(history, "customer_id", "city") == [("C-A", "Elm"), ("C-A", "Oak")]
+
+
 def hot_lines(spark):
     """Order lines of which one customer holds a third."""
     return spark.range(0, 90_000, numPartitions=8).selectExpr(

@@ -16,9 +16,10 @@ from salesmart.functions.expressions import literal, named
 from salesmart.operators import sieve
 from salesmart.operators.sieve import Sieve
 from salesmart.quality.cleansing import clean_rows
-from salesmart.session import materialize
+from salesmart.session import MAX_SPLIT_BYTES, materialize
 from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import Table
+from salesmart.streaming.follow import Inbox, follow
 from tests.building import line, position, stage, store, values
 
 ROWS = 5_000
@@ -134,3 +135,14 @@ def test_a_batch_fills_two_folders_without_a_sort_and_restores_the_session(spark
         assert batch.append(NOTES, rows) == ROWS
     assert work.sort_memory == 0
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_a_stream_reads_its_pieces_in_small_splits(spark, warehouse, tmp_path):
+    inbox, limits = Inbox(str(tmp_path / "inbox")), []
+    spark.range(3).write.parquet(inbox.folder)
+
+    def note_limit(batch, piece):
+        limits.append(piece.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    follow(warehouse, inbox, NOTES, "notes", note_limit).awaitTermination()
+    assert limits == [str(MAX_SPLIT_BYTES)]
