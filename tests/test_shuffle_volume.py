@@ -15,12 +15,13 @@ from salesmart.facts.restating import restate_facts
 from salesmart.functions.expressions import literal, named
 from salesmart.operators import sieve
 from salesmart.operators.sieve import Sieve
+from salesmart.plans.drills import warehouse_replay_load
 from salesmart.quality.cleansing import clean_rows
 from salesmart.session import MAX_SPLIT_BYTES, materialize
 from salesmart.sources.merging import merge_into
 from salesmart.sources.tables import Table
 from salesmart.streaming.follow import Inbox, follow
-from tests.building import line, position, stage, store, values
+from tests.building import line, position, stage, store, values, write_rows
 
 ROWS = 5_000
 # Text that hardly compresses, so that it outweighs all else in a shuffle.
@@ -146,3 +147,15 @@ def test_a_stream_reads_its_pieces_in_small_splits(spark, warehouse, tmp_path):
 
     follow(warehouse, inbox, NOTES, "notes", note_limit).awaitTermination()
     assert limits == [str(MAX_SPLIT_BYTES)]
+
+
+def test_a_replay_does_not_shuffle_the_periods_that_it_left_alone(spark, warehouse, tmp_path):
+    with warehouse.batch("sales") as batch:
+        load_sales(batch, noisy_rows(spark, SALES.feed, line(), order_number="id"))
+    for table in (SALES.feed.source, INVENTORY.feed.source):
+        write_rows(tmp_path / f"{table.name}.parquet", table, [])
+    with measured(spark) as work:
+        result = warehouse_replay_load(spark, str(tmp_path), warehouse.root.path)
+        counts = values(result, "rows_before", "rows_after", "rows_changed")
+    assert counts == [(0, 0, 0), (ROWS, ROWS, 0)]
+    assert 0 < work.shuffled < NOISE_BYTES / 5
