@@ -156,12 +156,12 @@ class Load:
         def sales() -> None:
             restatement.apply(ARCHIVED_SALES)
             lines = offered[SALES].where("NOT is_held")
-            load_sales(batch, lines, revision=restatement.revision(SALES))
+            load_sales(batch, lines, revision=restatement.revision(SALES), are_stored=True)
 
         def stock() -> None:
             restatement.apply(INVENTORY)
             if not self.cutover:
-                load_inventory(batch, offered[INVENTORY])
+                load_inventory(batch, offered[INVENTORY], are_stored=True)
 
         run_together(batch.spark, [sales, stock])
         for fact in STORED_FACTS:

@@ -159,3 +159,18 @@ def test_a_replay_does_not_shuffle_the_periods_that_it_left_alone(spark, warehou
         counts = values(result, "rows_before", "rows_after", "rows_changed")
     assert counts == [(0, 0, 0), (ROWS, ROWS, 0)]
     assert 0 < work.shuffled < NOISE_BYTES / 5
+
+
+def test_lines_that_are_cleaned_in_passing_are_computed_once(spark, warehouse):
+    lines = noisy_rows(spark, SALES.feed, line(), order_number="id")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for each in batches:
+            computed.add(len(each))
+            yield each
+
+    with warehouse.batch("sales") as batch:
+        load_sales(batch, lines.where("source_row_num < 20"))
+        load_sales(batch, lines.mapInArrow(counted, lines.schema))
+    assert computed.value == batch.read(SALES.table).count() == ROWS
