@@ -8,7 +8,6 @@ from salesmart.facts.model import SALES
 from salesmart.facts.star import StoredStar
 from salesmart.functions.expressions import aggregate
 from salesmart.functions.measures import total
-from salesmart.operators.skew import join_hot
 from salesmart.plans.loads import LoadOptions, has_been_loaded, load_history, load_increment
 from salesmart.sources.staging import Staging
 from salesmart.sources.warehouse import Warehouse
@@ -64,12 +63,17 @@ def warehouse_placeholder_load(
     if not has_been_loaded(warehouse.snapshot()):
         load_history(warehouse, staging, options=_WITH_PLACEHOLDERS)
     stored = load_increment(warehouse, staging, _WITH_PLACEHOLDERS)
-    members = ["customer_id", "customer_version", "product_id", "product_version", "category"]
+    customer = ["customer_id", "customer_version"]
     amounts = ["quantity", "unit_cost", "net_sales_amount", "gross_profit_amount"]
     rest = ["store_id", "promotion_id", "channel_id", *amounts]
-    sales = StoredStar(stored).sales("product_key", *SALES.grain, *members, *rest)
-    unfilled = PRODUCT.real_members(stored).where(IS_UNFILLED)
-    unfilled = unfilled.selectExpr("product_key", "true AS is_unfilled")
-    return join_hot(sales, unfilled, ["product_key"], "left").selectExpr(
-        *SALES.grain, *members, "is_unfilled IS TRUE AS is_placeholder", *rest
+    sales = StoredStar(stored).sales("product_key", *SALES.grain, *customer, *rest)
+    products = stored.read(PRODUCT.table).selectExpr(
+        "product_key",
+        "product_id",
+        "version_number AS product_version",
+        "category",
+        f"(product_key > 0 AND {IS_UNFILLED}) IS TRUE AS is_placeholder",
+    )
+    return sales.join(products, "product_key").select(
+        *SALES.grain, *customer, *products.columns[1:], *rest
     )

@@ -113,3 +113,9 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_dimensions(settings):
+    """Let any table with more than a row or two count as too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
