@@ -7,10 +7,11 @@ from salesmart.dimensions.lookup import Lookup, look_up, look_up_in_slots
 from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
 from salesmart.facts.loading import load_sales
 from salesmart.facts.model import SALES
+from salesmart.facts.restating import restate_facts
 from salesmart.operators import slots
 from salesmart.operators.slots import Slots
-from tests.building import customer, line, product, stage, values
-from tests.test_shuffle_volume import NOISE_BYTES, ROWS, measured, noisy_rows
+from tests.building import customer, line, product, stage, store, values
+from tests.test_shuffle_volume import NOISE, NOISE_BYTES, ROWS, measured, noisy_rows
 
 pytestmark = pytest.mark.usefixtures("large_dimensions")
 
@@ -54,3 +55,15 @@ def test_slots_answer_as_joins_do_and_spread_a_hot_member(spark, monkeypatch):
     assert values(found, *columns) == values(look_up(rows, lookups, "day"), *columns)
     tasks = values(found, "spark_partition_id()")
     assert max(map(tasks.count, set(tasks))) < 700
+
+
+def test_a_late_member_sends_only_its_own_sales_to_be_matched(spark, warehouse):
+    ids = {"order_number": "id", "store_id": f"if(id < 20, 'S-A', {NOISE})", "_source_system": "''"}
+    with warehouse.batch("sales") as batch:
+        load_sales(batch, noisy_rows(spark, SALES.feed, line(), **ids))
+    with warehouse.batch("stores") as batch:
+        load_dimensions(batch, stage(spark, store()), [STORE])
+        with measured(spark) as work:
+            restate_facts(batch)
+    assert values(batch.read(SALES.table), "count(*)", "count_if(store_key > 0)") == [(ROWS, 20)]
+    assert 0 < work.shuffled < NOISE_BYTES / 5
