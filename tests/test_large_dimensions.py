@@ -5,12 +5,12 @@ import pytest
 from salesmart.dimensions.loading import load_dimensions
 from salesmart.dimensions.lookup import Lookup, look_up, look_up_in_slots
 from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
-from salesmart.facts.loading import load_sales
-from salesmart.facts.model import SALES
+from salesmart.facts.loading import load_inventory, load_sales
+from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
 from salesmart.operators import slots
 from salesmart.operators.slots import Slots
-from tests.building import customer, line, product, stage, store, values
+from tests.building import customer, line, position, product, stage, store, values
 from tests.test_shuffle_volume import NOISE, NOISE_BYTES, ROWS, measured, noisy_rows
 
 pytestmark = pytest.mark.usefixtures("large_dimensions")
@@ -67,3 +67,19 @@ def test_a_late_member_sends_only_its_own_sales_to_be_matched(spark, warehouse):
             restate_facts(batch)
     assert values(batch.read(SALES.table), "count(*)", "count_if(store_key > 0)") == [(ROWS, 20)]
     assert 0 < work.shuffled < NOISE_BYTES / 5
+
+
+def test_positions_are_shuffled_once_for_their_lookups_and_their_files(spark, warehouse):
+    ids = {
+        "snapshot_date": "DATE'2025-03-01' + int(greatest(id, 20) % 50)",
+        "product_id": "concat('P-', id DIV 50)",
+        "store_id": "concat('S-', id)",
+    }
+    positions = noisy_rows(spark, INVENTORY.feed, position(None), **ids)
+    with warehouse.batch("stock") as batch:
+        load_dimensions(batch, stage(spark, *(product(f"P-{n}") for n in range(100))), [PRODUCT])
+        with measured(spark) as work:
+            load_inventory(batch, positions)
+    expected = [(n, 21 if n == 20 else 1) for n in range(20, ROWS)]
+    assert values(batch.read(INVENTORY.table), "source_row_num", "clean_rows") == expected
+    assert 0 < work.shuffled < 1.4 * NOISE_BYTES
