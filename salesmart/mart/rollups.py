@@ -49,13 +49,15 @@ def _monthly_sales(star: Star) -> DataFrame:
         "total_cost_amount": "total_cost_amount",
         "gross_profit_amount": "gross_profit_amount",
     }
+    lines = star.sales(*grain, "order_number", "quantity", *amounts.values())
+    # Beside a distinct count, sums are shuffled per order. In rows of their own they add up first.
     totals = aggregate(
-        star.sales(*grain, "order_number", "quantity", *amounts.values()),
+        lines.selectExpr("*", "explode(array(false, true)) AS is_summed"),
         grain,
-        order_count="count(DISTINCT order_number)",
-        line_count="count(*)",
-        total_quantity="sum(quantity)",
-        **{name: total(amount) for name, amount in amounts.items()},
+        order_count="count(DISTINCT if(is_summed, NULL, order_number))",
+        line_count="count_if(is_summed)",
+        total_quantity="sum(if(is_summed, quantity, NULL))",
+        **{name: total(f"if(is_summed, {amount}, NULL)") for name, amount in amounts.items()},
     )
     return with_columns(
         totals.withColumnsRenamed(month),

@@ -1,5 +1,7 @@
 """Dimensions too large to broadcast cost no further shuffle of the facts. All rows are made up."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from salesmart.dimensions.loading import load_dimensions
@@ -8,6 +10,7 @@ from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
+from salesmart.mart.rollups import ROLLUPS, SALES_MONTHLY
 from salesmart.operators import slots
 from salesmart.operators.slots import Slots
 from tests.building import customer, line, position, product, stage, store, values
@@ -83,3 +86,22 @@ def test_positions_are_shuffled_once_for_their_lookups_and_their_files(spark, wa
     expected = [(n, 21 if n == 20 else 1) for n in range(20, ROWS)]
     assert values(batch.read(INVENTORY.table), "source_row_num", "clean_rows") == expected
     assert 0 < work.shuffled < 1.4 * NOISE_BYTES
+
+
+def test_the_monthly_rollup_shuffles_no_amounts_per_order(spark):
+    labels = """order_year_month order_year order_month order_month_name
+        category channel_name channel_group quantity""".split()
+    amounts = "gross_sales discount net_sales total_cost gross_profit".split()
+
+    def shuffled(spread):
+        lines = spark.range(50_000).selectExpr(
+            "string(id DIV 2) AS order_number",
+            *(f"1 AS {name}" for name in labels),
+            *(f"pmod(xxhash64(id, '{name}'), {spread}) AS {name}_amount" for name in amounts),
+        )
+        with measured(spark) as work:
+            (month,) = ROLLUPS[SALES_MONTHLY](SimpleNamespace(sales=lines.select)).collect()
+        assert (month.order_count, month.line_count) == (25_000, 50_000)
+        return work.shuffled
+
+    assert shuffled(10**8) < 1.2 * shuffled(1)
