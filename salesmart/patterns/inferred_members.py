@@ -6,11 +6,13 @@ from salesmart.dimensions.inferred import IS_UNFILLED
 from salesmart.dimensions.model import PRODUCT
 from salesmart.facts.model import SALES
 from salesmart.facts.star import StoredStar
-from salesmart.functions.expressions import aggregate
+from salesmart.functions.dates import LOW_DATE
+from salesmart.functions.expressions import aggregate, literal
 from salesmart.functions.measures import total
+from salesmart.operators.sieve import Sieve
 from salesmart.plans.loads import LoadOptions, has_been_loaded, load_history, load_increment
 from salesmart.sources.staging import Staging
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import Snapshot, Warehouse
 
 _WITH_PLACEHOLDERS = LoadOptions(placeholders=True)
 
@@ -23,13 +25,14 @@ def dim_product_inferred(
     Each comes with those early sales, and with its first version if the feed has caught up.
     """
     staging, warehouse = Staging.in_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = load_increment(warehouse, staging, _WITH_PLACEHOLDERS)
-    daily = aggregate(
-        stored.read(SALES.table),
-        ["product_key", "sent_order_date"],
-        lines="count(*)",
-        net_sales=total("net_sales_amount"),
-    )
+    return early_sales(load_increment(warehouse, staging, _WITH_PLACEHOLDERS))
+
+
+def early_sales(stored: Snapshot) -> DataFrame:
+    """Per product, the stored sales from before its first version began.
+
+    Most products are listed from the low date on. Their sales since then are never shuffled.
+    """
     first_versions = PRODUCT.real_members(stored).where("version_number = 1")
     products = first_versions.selectExpr(
         "product_key",
@@ -40,6 +43,14 @@ def dim_product_inferred(
         "category",
         "unit_cost",
     )
+    late = products.where(f"NOT is_filled OR filled_date > {literal(LOW_DATE)}")
+    likely, rest = Sieve(late.select("product_key")).split(stored.read(SALES.table))
+    daily = aggregate(
+        likely.union(rest.where(f"sent_order_date < {literal(LOW_DATE)}")),
+        ["product_key", "sent_order_date"],
+        lines="count(*)",
+        net_sales=total("net_sales_amount"),
+    )
     is_early = "NOT is_filled OR sent_order_date < filled_date"
     early = daily.join(products, "product_key").where(is_early)
     figures = {

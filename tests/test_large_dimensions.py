@@ -12,7 +12,9 @@ from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
 from salesmart.mart.rollups import ROLLUPS, SALES_MONTHLY
 from salesmart.operators import slots
+from salesmart.operators.combine import union_all
 from salesmart.operators.slots import Slots
+from salesmart.patterns.inferred_members import early_sales
 from tests.building import customer, line, position, product, stage, store, values
 from tests.test_shuffle_volume import NOISE, NOISE_BYTES, ROWS, measured, noisy_rows
 
@@ -105,3 +107,18 @@ def test_the_monthly_rollup_shuffles_no_amounts_per_order(spark):
         return work.shuffled
 
     assert shuffled(10**8) < 1.2 * shuffled(1)
+
+
+def test_early_sales_are_found_without_shuffling_the_others(spark, warehouse):
+    masters = stage(spark, product(), product("P-B", loaded="2025-08-01"))
+    with warehouse.batch("sales") as batch:
+        load_dimensions(batch, masters, [PRODUCT])
+        keys = dict(values(batch.read(PRODUCT.table), "product_id", "product_key"))
+        sales = spark.range(100_000).selectExpr(
+            f"if(id BETWEEN 10 AND 12, {keys['P-B']}, {keys['P-A']}) AS product_key",
+            "DATE'1899-12-30' + int(id) AS sent_order_date",
+        )
+        batch.append(SALES.table, union_all([SALES.table.empty(spark), sales]))
+    with measured(spark) as work:
+        assert values(early_sales(batch), "product_id", "fact_rows") == [("P-A", 2), ("P-B", 3)]
+    assert 0 < work.shuffled < 50_000
