@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.dimensions.loading import load_dimensions
@@ -15,6 +16,7 @@ from salesmart.operators import slots
 from salesmart.operators.combine import union_all
 from salesmart.operators.slots import Slots
 from salesmart.patterns.inferred_members import early_sales
+from salesmart.sources.source_system import EXTRACTS, stage_extracts
 from tests.building import customer, line, position, product, stage, store, values
 from tests.test_shuffle_volume import NOISE, NOISE_BYTES, ROWS, measured, noisy_rows
 
@@ -122,3 +124,15 @@ def test_early_sales_are_found_without_shuffling_the_others(spark, warehouse):
     with measured(spark) as work:
         assert values(early_sales(batch), "product_id", "fact_rows") == [("P-A", 2), ("P-B", 3)]
     assert 0 < work.shuffled < 50_000
+
+
+def test_extracted_order_lines_are_staged_tightly_compressed(warehouse, data_dir):
+    staged = stage_extracts(warehouse, data_dir, [SALES.feed.source]).read(SALES.feed.source)
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in staged.inputFiles()]
+    assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
+
+
+def test_large_orders_are_looked_for_without_sorting_the_source_lines(spark, data_dir):
+    with measured(spark) as work:
+        lines = EXTRACTS[SALES.feed.source](spark, data_dir)
+    assert 0 < work.shuffled < 5 * lines.count()
