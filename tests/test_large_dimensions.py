@@ -11,12 +11,16 @@ from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
+from salesmart.functions.expressions import literal, named
 from salesmart.mart.rollups import ROLLUPS, SALES_MONTHLY
 from salesmart.operators import slots
 from salesmart.operators.combine import union_all
 from salesmart.operators.slots import Slots
 from salesmart.patterns.inferred_members import early_sales
+from salesmart.quality.validation import Validation
+from salesmart.session import materialize
 from salesmart.sources.source_system import EXTRACTS, stage_extracts
+from salesmart.sources.staging import Staging
 from tests.building import customer, line, position, product, stage, store, values
 from tests.test_shuffle_volume import NOISE, NOISE_BYTES, ROWS, measured, noisy_rows
 
@@ -136,3 +140,15 @@ def test_large_orders_are_looked_for_without_sorting_the_source_lines(spark, dat
     with measured(spark) as work:
         lines = EXTRACTS[SALES.feed.source](spark, data_dir)
     assert 0 < work.shuffled < 5 * lines.count()
+
+
+def test_cleaning_a_large_extract_shuffles_only_the_rows_that_repeat(spark, warehouse):
+    table, constants = customer()
+    columns = {name: literal(value) for name, value in constants.items()}
+    columns |= {"customer_id": "greatest(id, 20)", "customer_name": NOISE}
+    columns |= {"_source_file": "''", "_source_row_num": "greatest(id, 20)"}
+    staged = materialize(table.conform(spark.range(ROWS).selectExpr(*named(columns))), "staged")
+    with warehouse.batch("customers") as batch, measured(spark) as work:
+        Validation(batch, Staging(spark, lambda _: staged)).clean([CUSTOMER.feed])
+    assert values(batch.read(CUSTOMER.feed.clean_table), "source_row_num") == list(range(20, ROWS))
+    assert 0 < work.shuffled < NOISE_BYTES / 5
