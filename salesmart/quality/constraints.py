@@ -9,6 +9,7 @@ from salesmart.dimensions.model import CUSTOMER, DATE, DIMENSIONS, PRODUCT, PROM
 from salesmart.facts.model import ARCHIVED_SALES, INVENTORY, SALES, STORED_FACTS, Fact
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.operators.combine import union_all
+from salesmart.operators.skew import fits_broadcast
 from salesmart.quality.feeds import ERROR, WARN
 from salesmart.quality.outcomes import QUALITY_LOG
 from salesmart.session import run_together
@@ -151,10 +152,19 @@ def _abandoned_facts(batch: Batch) -> list[DataFrame]:
 
 
 def _orphans(batch: Batch, fact: Fact, facts: DataFrame) -> DataFrame:
-    rows = facts.select(*(role.key for role in fact.roles))
+    """Facts go to a large dimension only if their distinct keys show that it lacks a member."""
+    rows, faults = facts.select(*(role.key for role in fact.roles)), []
     for role in fact.roles:
         keys = batch.read(role.dimension.table).selectExpr(
             f"{role.dimension.key} AS {role.key}", f"true AS has_{role.name}"
         )
-        rows = rows.join(keys, role.key, "left")
-    return rows.where(" OR ".join(f"has_{role.name} IS NULL" for role in fact.roles))
+        if fits_broadcast(keys) or _lacks_any(keys, facts, role.key):
+            rows = rows.join(keys, role.key, "left")
+            faults.append(f"has_{role.name} IS NULL")
+    return rows.where(" OR ".join(faults) or "false")
+
+
+def _lacks_any(members: DataFrame, facts: DataFrame, key: str) -> bool:
+    # Catalyst would move an anti join below the grouping, and so shuffle every fact.
+    used = facts.select(key).distinct().join(members.selectExpr(key, "true AS held"), key, "left")
+    return not used.where("held IS NULL").isEmpty()

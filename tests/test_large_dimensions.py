@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.dimensions.loading import load_dimensions
+from salesmart.dimensions.loading import load_dimensions, seed_reserved_members
 from salesmart.dimensions.lookup import Lookup, look_up, look_up_in_slots
 from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
 from salesmart.facts.loading import load_inventory, load_sales
@@ -17,6 +17,7 @@ from salesmart.operators import slots
 from salesmart.operators.combine import union_all
 from salesmart.operators.slots import Slots
 from salesmart.patterns.inferred_members import early_sales
+from salesmart.quality.constraints import AuditFailure, check_batch
 from salesmart.quality.validation import Validation
 from salesmart.session import materialize
 from salesmart.sources.source_system import EXTRACTS, stage_extracts
@@ -152,3 +153,21 @@ def test_cleaning_a_large_extract_shuffles_only_the_rows_that_repeat(spark, ware
         Validation(batch, Staging(spark, lambda _: staged)).clean([CUSTOMER.feed])
     assert values(batch.read(CUSTOMER.feed.clean_table), "source_row_num") == list(range(20, ROWS))
     assert 0 < work.shuffled < NOISE_BYTES / 5
+
+
+def test_foreign_keys_are_checked_without_shuffling_sound_facts(spark, warehouse):
+    def sales(count, **keys):
+        usual = {role.key: "-1" for role in SALES.roles}
+        rows = spark.range(count).selectExpr("'SO-A' AS order_number", *named(usual | keys))
+        return union_all([SALES.table.empty(spark), rows])
+
+    with warehouse.batch("sales") as batch:
+        seed_reserved_members(batch)
+        batch.append(SALES.table, sales(200_000))
+        with measured(spark) as work, pytest.raises(AuditFailure, match=r"\(unique: 1\)"):
+            check_batch(batch)
+        assert 0 < work.shuffled < 50_000
+        batch.append(SALES.table, sales(3, customer_key="7", product_key="nullif(-1, id - 1)"))
+        batch.append(SALES.table, sales(2, store_key="NULL"))
+        with pytest.raises(AuditFailure, match="foreign_key: 5"):
+            check_batch(batch)
