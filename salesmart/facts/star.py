@@ -12,22 +12,27 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.dimensions.lookup import Lookup, attribute, look_up
+from salesmart.dimensions.lookup import Lookup, attribute, look_up, look_up_in_slots
 from salesmart.dimensions.members import staged_members
 from salesmart.dimensions.model import DATE, Dimension
 from salesmart.facts.model import INVENTORY, PRODUCT, SALES, Fact, Role
 from salesmart.facts.rows import (
+    dated_lines,
     dated_positions,
+    line_slots,
     promotion_or_none,
     standing_lines,
     with_profit,
+    with_revenue,
     with_stock_value,
 )
 from salesmart.functions.dates import Period, date_key, key_between
 from salesmart.functions.expressions import aggregate, named
 from salesmart.functions.measures import TOTAL_TYPE
 from salesmart.operators.latest import latest_per_key
+from salesmart.operators.slots import SLOT
 from salesmart.quality.cleansing import read_valid
+from salesmart.session import materialize
 from salesmart.sources.staging import Staging
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Snapshot, Warehouse
@@ -183,15 +188,17 @@ class StagedStar(Star):
 
     def describe(self, fact: Fact, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Look up the attributes among ``columns`` for rows that still carry natural ids."""
-        needs_cost = fact is SALES and not _NEEDS_COST.isdisjoint(columns)
-        lookups = []
+        if lookups := self._lookups(fact, columns):
+            rows = look_up(rows, lookups, fact.day.name, self._mentions(fact, lookups))
+        return with_profit(rows) if _needs_cost(fact, columns) else rows
+
+    def _lookups(self, fact: Fact, columns: Collection[str]) -> list[Lookup]:
+        needs_cost, lookups = _needs_cost(fact, columns), []
         for role in fact.roles:
             cost = {"unit_cost": "unit_cost"} if needs_cost and role is PRODUCT else {}
             if not role.is_date and (wanted := _wanted(role, columns) | cost):
                 lookups.append(Lookup(role.dimension, self.members(role.dimension), wanted))
-        if lookups:
-            rows = look_up(rows, lookups, fact.day.name, self._mentions(fact, lookups))
-        return with_profit(rows) if needs_cost else rows
+        return lookups
 
     def _date_keys(self, fact: Fact, days: int) -> DataFrame:
         valid = read_valid(self.staging, fact.feed)
@@ -217,10 +224,30 @@ class StagedStar(Star):
         return self.staging.read(fact.feed.source).selectExpr(*named(cleaned))
 
     def _sales(self, valid: DataFrame, columns: Collection[str]) -> DataFrame:
-        lines = standing_lines(valid)
-        if "sales_key" in columns:
-            lines = lines.selectExpr("*", "monotonically_increasing_id() + 1 AS sales_key")
-        return self.describe(SALES, lines, columns)
+        key = ["monotonically_increasing_id() + 1 AS sales_key"] if "sales_key" in columns else []
+        lookups = self._lookups(SALES, columns)
+        large = [each for each in lookups if each.is_large]
+        if len(large) < 2:
+            return self.describe(SALES, standing_lines(valid).selectExpr("*", *key), columns)
+        lines = self._standing_in_slots(valid, large).selectExpr("*", *key)
+        lines = look_up(lines, [each for each in lookups if not each.is_large], SALES.day.name)
+        return with_profit(lines) if _needs_cost(SALES, columns) else lines
+
+    def _standing_in_slots(self, valid: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """``standing_lines`` with the answers of large dimensions, from one shuffle of the lines.
+
+        Only if copies of a line would overfill their slot are they dropped in a shuffle before it.
+        """
+        feed, day = SALES.feed, SALES.day.name
+        ids = [column for lookup in lookups for column in lookup.dimension.natural_key]
+        typed = self.staging.read(feed.source).selectExpr("*", *named(feed.typed))
+        unjudged = typed.selectExpr(*named({each.name: each.expression for each in feed.columns}))
+        mentions = materialize(dated_lines(unjudged).select(*SALES.grain, day, *ids), "mentions")
+        slots, lines = line_slots(mentions), dated_lines(valid)
+        if slots.are_overfull():
+            lines = latest_per_key(lines, SALES.grain, RECENCY)
+        answered = look_up_in_slots(lines, lookups, day, slots)
+        return with_revenue(latest_per_key(answered, [*SALES.grain, SLOT], RECENCY))
 
     def _inventory(self, valid: DataFrame, columns: Collection[str]) -> DataFrame:
         grain = ["product_id", "store_id", "snapshot_date_key", "product_version"]
@@ -228,6 +255,10 @@ class StagedStar(Star):
         return with_stock_value(latest_per_key(resolved, grain, RECENCY))
 
 
+def _needs_cost(fact: Fact, columns: Collection[str]) -> bool:
+    return fact is SALES and not _NEEDS_COST.isdisjoint(columns)
+
+
 def _wanted(role: Role, columns: Collection[str]) -> dict[str, str]:
     return {name: column for name, column in role.attributes.items() if name in columns}
 

@@ -11,8 +11,10 @@ from salesmart.dimensions.model import CUSTOMER, PRODUCT, STORE
 from salesmart.facts.loading import load_inventory, load_sales
 from salesmart.facts.model import INVENTORY, SALES
 from salesmart.facts.restating import restate_facts
+from salesmart.facts.star import StagedStar
 from salesmart.functions.expressions import literal, named
 from salesmart.mart.rollups import ROLLUPS, SALES_MONTHLY
+from salesmart.mart.views import sales_detail
 from salesmart.operators import slots
 from salesmart.operators.combine import union_all
 from salesmart.operators.slots import Slots
@@ -171,3 +173,33 @@ def test_foreign_keys_are_checked_without_shuffling_sound_facts(spark, warehouse
         batch.append(SALES.table, sales(2, store_key="NULL"))
         with pytest.raises(AuditFailure, match="foreign_key: 5"):
             check_batch(batch)
+
+
+def test_staged_lines_are_shuffled_once_for_their_ranking_and_all_lookups(spark):
+    table, constants = line()
+    columns = {name: literal(value) for name, value in constants.items()}
+    columns |= {"order_number": "greatest(id, 20)", "_source_row_num": "id"}
+    columns |= {"_source_file": f"concat(lpad(id, 4, '0'), {NOISE})"}
+    lines = materialize(table.conform(spark.range(ROWS).selectExpr(*named(columns))), "lines")
+    masters = stage(spark, *(row(f"{n}-A") for row in (customer, product) for n in "CPQRS"))
+    star = StagedStar(Staging(spark, lambda each: lines if each is table else masters.read(each)))
+    wanted = ("source_row_num", "customer_city", "brand")
+    with measured(spark) as work:
+        found = values(star.sales(*wanted), *wanted)
+    assert found == [(n, "Elm", "Brand") for n in range(20, ROWS)]
+    assert 0 < work.shuffled < 1.4 * NOISE_BYTES
+
+
+def test_the_sales_view_is_the_same_over_large_dimensions(check):
+    check(sales_detail, open_columns=("sales_key", "order_is_holiday", "dw_batch_id"))
+
+
+def test_copies_that_would_overfill_a_slot_are_dropped_before_it(spark, monkeypatch, capsys):
+    monkeypatch.setattr(slots, "ROWS_PER_SLOT", 5)
+    masters = (row(f"{n}-A") for row in (customer, product) for n in "CPQRS")
+    star = StagedStar(stage(spark, *masters, *(line(quantity=str(n)) for n in range(1, 21))))
+    sales = star.sales("quantity", "customer_city", "brand")
+    assert values(sales, *sales.columns) == [(20, "Elm", "Brand")]
+    sales.explain()
+    _, below_slots = capsys.readouterr().out.split("Exchange shufflepartitionid")
+    assert "WindowGroupLimit [order_number" in below_slots
