@@ -12,6 +12,7 @@ from salesmart.llm import recipe
 from salesmart.llm.corpus import read_table
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.language_id import keep_identified, train_language_model
+from salesmart.llm.memory import releasing_memory
 from salesmart.llm.mixing import keep_mixture
 from salesmart.llm.sharding import assign_shards, write_shards
 from salesmart.llm.simhash import drop_near_duplicates
@@ -24,27 +25,32 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The languages are learnt from the rows that have a ``lang``; the others are judged alike.
     """
-    return keep_identified(docs, train_language_model(docs, seed=recipe.SEED))
+    with releasing_memory(spark):
+        return keep_identified(docs, train_language_model(docs, seed=recipe.SEED))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies and near copies."""
-    return drop_near_duplicates(docs)
+    with releasing_memory(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds an item of the folder's benchmark; null texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with releasing_memory(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the corpus towards the recipe's weights; a null language or source is a branch too."""
-    return keep_mixture(docs, recipe.MIXTURE, recipe.PIPELINE_BUDGET_SHARE, recipe.SEED)
+    with releasing_memory(spark):
+        return keep_mixture(docs, recipe.MIXTURE, recipe.PIPELINE_BUDGET_SHARE, recipe.SEED)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a ``shard`` and a ``slot``, in place of any columns with those names."""
-    return assign_shards(docs, recipe.SHARDS, seed=recipe.SEED)
+    with releasing_memory(spark):
+        return assign_shards(docs, recipe.SHARDS, seed=recipe.SEED)
 
 
 STAGES = [
