@@ -6,8 +6,9 @@ from salesmart.dimensions.inferred import IS_UNFILLED
 from salesmart.dimensions.model import Dimension, is_real
 from salesmart.facts.loading import placed, resolve_keys
 from salesmart.facts.model import INVENTORY, Fact
-from salesmart.functions.expressions import aggregate, listed, with_columns
+from salesmart.functions.expressions import listed, with_columns
 from salesmart.operators.combine import union_all
+from salesmart.operators.repeats import key_runs
 from salesmart.sources.tables import RECENCY
 from salesmart.sources.warehouse import Batch
 
@@ -51,12 +52,10 @@ def fact_fates(batch: Batch, fact: Fact, offered: DataFrame) -> DataFrame:
     keyed = placed(batch, fact, offered)
     if fact is INVENTORY:
         keyed = resolve_keys(batch, fact, keyed)
-    keys = aggregate(
-        keyed, [*fact.grain, "is_held"], rows="count(*)", resumed="count_if(is_resumed)"
-    )
-    return keys.selectExpr(
+    runs = key_runs(keyed, [*fact.grain, "is_held"], resumed="count_if(is_resumed)")
+    return runs.selectExpr(
         f"'{fact.feed.source.name}' AS source_object",
         "sum(resumed) AS rows_resumed",
         "sum(if(is_held, rows, 0)) AS rows_held_back",
-        "sum(if(is_held, 0, rows - 1)) AS rows_superseded",
+        "sum(if(is_held, 0, rows - keys)) AS rows_superseded",
     )
