@@ -9,6 +9,7 @@ from salesmart.dimensions.model import CUSTOMER, DATE, DIMENSIONS, PRODUCT, PROM
 from salesmart.facts.model import ARCHIVED_SALES, INVENTORY, SALES, STORED_FACTS, Fact
 from salesmart.functions.expressions import aggregate, listed, literal
 from salesmart.operators.combine import union_all
+from salesmart.operators.repeats import key_runs
 from salesmart.operators.skew import fits_broadcast
 from salesmart.quality.feeds import ERROR, WARN
 from salesmart.quality.outcomes import QUALITY_LOG
@@ -114,9 +115,15 @@ def _out_of_range(batch: Batch) -> list[DataFrame]:
 
 
 def _repeated_keys(batch: Batch) -> list[DataFrame]:
-    return [
-        _repeated(batch.read(fact.table, batch.written_partitions(fact.table)), fact.grain)
+    """Facts are grouped key by key only if their runs of keys show that one repeats."""
+    written = (
+        (batch.read(fact.table, batch.written_partitions(fact.table)), fact.grain)
         for fact in STORED_FACTS
+    )
+    return [
+        _repeated(rows, key)
+        for rows, key in written
+        if key_runs(rows, key).where("rows > keys").count()
     ]
 
 
